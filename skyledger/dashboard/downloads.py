@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.dashboard.filters import Choices, passes
-from skyledger.dashboard.read_models import dashboard_rows
+from skyledger.dashboard.filters import Choices, filtered_readings
 from skyledger.functions.temperature import nan_to_null
 from skyledger.operators.star import Star
 from skyledger.sources import exports
@@ -23,9 +22,7 @@ def export_filtered_csv(
     temp_ranges: Choices = ("Unknown", "20–30°C", "≥30°C"),
 ) -> DataFrame:
     """Write the readings that pass the four filters to a folder of CSV files."""
-    selected = dashboard_rows(Star.open(spark, data_dir)).where(
-        passes(conditions=conditions, countries=countries, cities=cities, temp_ranges=temp_ranges)
-    )
+    selected = filtered_readings(spark, data_dir, conditions, countries, cities, temp_ranges)
     folder = export_dir or new_folder(spark, "readings-csv")
     exports.write_csv(selected, folder)
     return exports.read_csv(spark, folder, selected.schema)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.dashboard.read_models import dashboard_rows
 from skyledger.functions.temperature import temp_range
 from skyledger.operators import tallies
 from skyledger.operators.star import Star
@@ -67,6 +68,35 @@ def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select(F.explode(offered).alias("filter_name", "choice")).distinct()
 
 
+def filtered_readings(
+    spark: SparkSession,
+    data_dir: str,
+    conditions: Choices = None,
+    countries: Choices = None,
+    cities: Choices = None,
+    temp_ranges: Choices = None,
+) -> DataFrame:
+    """The dashboard's data table: the readings that pass the four filters."""
+    return dashboard_rows(Star.open(spark, data_dir)).where(
+        passes(conditions=conditions, countries=countries, cities=cities, temp_ranges=temp_ranges)
+    )
+
+
+def selection_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    conditions: Choices = None,
+    countries: Choices = None,
+    cities: Choices = None,
+    temp_ranges: Choices = None,
+) -> DataFrame:
+    """Cities, readings and mean temperature for one selection that has not been saved."""
+    selected = filtered_readings(spark, data_dir, conditions, countries, cities, temp_ranges)
+    return _headline_metrics(
+        selected.agg(F.count_distinct("city_name").alias("city_count"), *tallies.tally())
+    )
+
+
 def filter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities, readings and mean temperature for every saved selection, from one scan of the facts.
 

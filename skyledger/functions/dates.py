@@ -42,7 +42,7 @@ def calendar_attributes(column: str) -> dict[str, Column]:
 
 def month_start(column: str = "full_date") -> Column:
     """The first day of the date's month."""
-    return F.trunc(column, "month").alias("month_start")
+    return F.trunc(column, "month")
 
 
 def utc_now() -> datetime:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,36 +16,41 @@ class ConstraintViolation(ValueError):
     """Rows break a rule that their table declares."""
 
 
-def key_report(source: Snapshot, tables: Sequence[Table]) -> DataFrame:
-    """Per identity and natural key: the table's size, the repeated keys and their surplus rows."""
-    keys = union_all(
-        _key_values(source, table, key)
-        for table in tables
-        for key in ((table.identity,), table.key)
-    )
-    holders = keys.groupBy(*keys.drop("rows").columns).agg(F.sum("rows").alias("rows"))
-    repeated = F.col("is_set") & (F.col("rows") > 1)
-    return holders.groupBy("table_name", "key_columns").agg(
-        F.sum("rows").alias("row_count"),
-        F.count_if(repeated).alias("repeated_keys"),
-        F.sum(F.when(repeated, F.col("rows") - 1).otherwise(0)).alias("surplus_rows"),
-    )
+def key_report(source: Snapshot, table: Table) -> DataFrame:
+    """Per key of the table: its size, the values that repeat and their surplus rows.
+
+    A cheap pass first finds out which keys are broken; only those are counted value by value.
+    """
+    rows = source.read(table)
+    broken = _problems([_repeats(rows, table, key) for key in table.unique_keys])
+    lines = []
+    for key in table.unique_keys:
+        if _repeated(key) in broken:
+            is_set = " AND ".join(f"{column} IS NOT NULL" for column in key)
+            groups = rows.groupBy(*key).count().withColumn("is_set", F.expr(is_set))
+            counts = ("sum(count)", "count_if(is_set AND count > 1)", "sum(if(is_set, count - 1, 0))")
+        else:
+            groups, counts = rows, ("count(*)", "0L", "0L")
+        line = groups.selectExpr(f"'{table.name}'", f"'{','.join(key)}'", *counts)
+        lines.append(
+            line.toDF("table_name", "key_columns", "row_count", "repeated_keys", "surplus_rows")
+        )
+    return union_all(lines)
 
 
 def null_report(source: Snapshot, table: Table) -> DataFrame:
     """Per column, in one scan: the table's size, the nulls, the NaN and whether it is required."""
-    per_column = (
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(column in table.not_null).alias("is_required"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column)).alias("null_count"),
-            F.count_if(F.isnan(column) if sql_type == "double" else F.lit(False)).alias("nan_count"),
-        )
+    lines = ", ".join(
+        f"""struct(
+            '{table.name}' AS table_name,
+            '{column}' AS column_name,
+            {column in table.not_null} AS is_required,
+            count(*) AS row_count,
+            count(*) - count({column}) AS null_count,
+            {f"count_if(isnan({column}))" if sql_type == "double" else "0L"} AS nan_count)"""
         for column, sql_type in table.columns.items()
     )
-    return source.read(table).agg(F.array(*per_column).alias("report")).select(F.inline("report"))
+    return source.read(table).selectExpr(f"array({lines}) AS report").select(F.inline("report"))
 
 
 def orphans(source: Snapshot, table: Table) -> DataFrame:
@@ -55,70 +59,68 @@ def orphans(source: Snapshot, table: Table) -> DataFrame:
     broken = []
     for parent in table.parents:
         column, found = parent.identity, f"found_{parent.identity}"
-        known = source.read(parent).select(F.col(column).alias(found))
-        rows = rows.join(known, F.col(column) == F.col(found), "left")
-        broken.append(F.when(F.col(found).isNull(), F.col(column)).alias(column))
+        known = source.read(parent).selectExpr(column, f"true AS {found}")
+        rows = rows.join(known, column, "left")
+        broken.append(f"if({found}, NULL, {column}) AS {column}")
     columns = [parent.identity for parent in table.parents]
     return (
-        rows.select(F.col(table.identity).alias("row_id"), *broken)
+        rows.selectExpr(f"'{table.name}' AS table_name", f"{table.identity} AS row_id", *broken)
         .dropna(how="all", subset=columns)
-        .unpivot("row_id", columns, "column_name", "missing_id")
-        .where(F.col("missing_id").isNotNull())
-        .select(F.lit(table.name).alias("table_name"), "column_name", "row_id", "missing_id")
+        .unpivot(["table_name", "row_id"], columns, "column_name", "missing_id")
+        .where("missing_id IS NOT NULL")
+        .select("table_name", "column_name", "row_id", "missing_id")
     )
 
 
 def require_values(source: Snapshot, table: Table) -> None:
     """Raise `ConstraintViolation` if a required column of the table holds a null."""
-    _raise_if_any(_missing_values(source, table))
+    _raise_if_any(table, [_missing_values(source.read(table), table)])
 
 
-def enforce(source: Snapshot, tables: Sequence[Table]) -> None:
+def enforce(source: Snapshot, table: Table) -> None:
     """Raise `ConstraintViolation` unless required columns, keys and foreign keys all hold."""
-    missing = [_missing_values(source, table) for table in tables]
-    repeated = key_report(source, tables).selectExpr(
-        "table_name", "'repeated ' || key_columns AS problem", "surplus_rows AS rows"
-    )
-    unknown = [
-        orphans(source, table).selectExpr(
-            "table_name", "'unknown ' || column_name AS problem", "1 AS rows"
-        )
-        for table in tables
-        if table.parents
-    ]
-    _raise_if_any(union_all([*missing, repeated, *unknown]))
-
-
-def _key_values(source: Snapshot, table: Table, key: Sequence[str]) -> DataFrame:
-    """Each row's key in columns named by type, so that all keys can share one narrow shuffle."""
-    rule = [f"'{table.name}' AS table_name", f"'{','.join(key)}' AS key_columns"]
-    slots = {"bigint_1": "NULL", "bigint_2": "NULL", "string_1": "NULL", "date_1": "NULL"}
-    used = Counter()
-    for column in key:
-        sql_type = table.columns[column]
-        used[sql_type] += 1
-        slots[f"{sql_type}_{used[sql_type]}"] = column
-    is_set = " AND ".join(f"{column} IS NOT NULL" for column in key)
-    values = source.read(table).selectExpr(
-        *rule, f"{is_set} AS is_set", "1 AS rows", *(f"{c} AS {slot}" for slot, c in slots.items())
+    rows = source.read(table)
+    checks = [_repeats(rows, table, key) for key in table.unique_keys]
+    checks.append(_missing_values(rows, table))
+    if table.parents:
+        checks.append(orphans(source, table).selectExpr("'unknown ' || column_name AS problem"))
+    _raise_if_any(table, checks)
+
+
+def _repeats(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    """At least one `problem` row if a value of the key repeats, and otherwise none.
+
+    Sixty-four neighbouring ids or dates share one word, with a bit for each, which shrinks the
+    shuffle as many times. A word that stands for more rows than it has bits set holds a repeat.
+    """
+    packed = next((column for column in key if table.columns[column] != "string"), "0")
+    number = f"unix_date({packed})" if table.columns.get(packed) == "date" else packed
+    word = [F.expr(f"shiftright({number}, 6)"), *(column for column in key if column != packed)]
+    repeats = F.expr(f"count(*) > bit_count(bit_or(shiftleft(1L, int({number} & 63))))")
+    return (
+        rows.dropna(subset=list(key))
+        .groupBy(*word)
+        .agg(repeats.alias("repeats"))
+        .where("repeats")
+        .selectExpr(f"'{_repeated(key)}' AS problem")
     )
-    # A weightless row keeps the rule in the report when its table is empty.
-    placeholder = source.spark.range(1, numPartitions=1).selectExpr(*rule, "0 AS rows")
-    return values.unionByName(placeholder, allowMissingColumns=True)
 
 
-def _missing_values(source: Snapshot, table: Table) -> DataFrame:
+def _repeated(key: Sequence[str]) -> str:
+    return f"repeated {' and '.join(key)}"
+
+
+def _missing_values(rows: DataFrame, table: Table) -> DataFrame:
+    cases = " ".join(f"WHEN {column} IS NULL THEN 'null {column}'" for column in table.not_null)
     incomplete = " OR ".join(f"{column} IS NULL" for column in table.not_null)
-    problem = f"null {' or '.join(table.not_null)}"
-    return (
-        source.read(table)
-        .where(incomplete)
-        .selectExpr(f"'{table.name}' AS table_name", f"'{problem}' AS problem", "1 AS rows")
-    )
+    return rows.where(incomplete).selectExpr(f"CASE {cases} END AS problem")
+
+
+def _problems(checks: Sequence[DataFrame]) -> list[str]:
+    """The different problems that the checks find, of which there is at most one per rule."""
+    return sorted(problem for (problem,) in union_all(checks).distinct().collect())
 
 
-def _raise_if_any(problems: DataFrame) -> None:
-    counts = problems.where(F.col("rows") > 0).groupBy("table_name", "problem").sum("rows")
-    found = [f"{table}: {rows} rows with {problem}" for table, problem, rows in counts.collect()]
-    if found:
-        raise ConstraintViolation("; ".join(sorted(found)))
+def _raise_if_any(table: Table, checks: Sequence[DataFrame]) -> None:
+    if problems := _problems(checks):
+        raise ConstraintViolation(f"{table.name} has rows with {', '.join(problems)}")

@@ -83,47 +83,49 @@ def fact_changes(winners: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def upsert(
-    stored: DataFrame, incoming: DataFrame, table: Table, newer_by: Sequence[str] = ()
+    stored: DataFrame,
+    incoming: DataFrame,
+    table: Table,
+    newer_by: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Merge two sets of rows that are unique in the table's key, noting each `merge_action`.
 
     An incoming row replaces every value of its stored match, nulls included, except the identity.
     With `newer_by` it does so only if it is later in those columns; a stored null is earliest.
+    Inserted rows are left without an identity. `carry` names more incoming columns to pass on.
     """
 
-    def values(side: str) -> Column:
-        return F.struct(*(F.col(f"{side}.{column}") for column in newer_by))
+    def order(side: str) -> Column:
+        return F.struct(*(f"{side}.{column}" for column in newer_by))
 
-    old_id, new_id = F.col(f"old.{table.identity}"), F.col(f"new.{table.identity}")
-    takes_new = new_id.isNotNull()
+    takes_new = F.col("is_incoming")
     if newer_by:
-        takes_new &= values("new") > values("old")
-    merged_values = (
+        takes_new &= order("new") > order("old")
+    values = (
         F.when(takes_new, F.col(f"new.{column}")).otherwise(F.col(f"old.{column}")).alias(column)
         for column in table.columns
         if column not in (table.identity, *table.key)
     )
-    action = F.when(old_id.isNull(), INSERTED).when(takes_new, UPDATED).otherwise(KEPT)
+    action = F.when(F.isnull(table.identity), INSERTED).when(takes_new, UPDATED).otherwise(KEPT)
+    flagged = incoming.withColumn("is_incoming", F.lit(True))
     return (
         stored.alias("old")
-        .join(incoming.alias("new"), list(table.key), "full_outer")
-        .select(
-            F.coalesce(old_id, new_id).alias(table.identity),
-            *table.key,
-            *merged_values,
-            action.alias("merge_action"),
-        )
+        .join(flagged.alias("new"), list(table.key), "full_outer")
+        .select(table.identity, *table.key, *values, action.alias("merge_action"), *carry)
     )
 
 
+def with_date_ids(staged: DataFrame, tables: Snapshot) -> DataFrame:
+    """The staged rows whose date the calendar holds, with its `date_id`."""
+    return staged.join(_ids_by_name(tables, DIM_DATE, "date"), "date")
+
+
 def _ids_by_name(tables: Snapshot, dimension: Table, staged_name: str) -> DataFrame:
     (name,) = dimension.key
     return tables.read(dimension).select(dimension.identity, F.col(name).alias(staged_name))
 
 
 def _with_date_and_condition_ids(staged: DataFrame, tables: Snapshot) -> DataFrame:
-    return (
-        staged.where(has_values())
-        .join(_ids_by_name(tables, DIM_DATE, "date"), "date")
-        .join(_ids_by_name(tables, DIM_CONDITIONS, "conditions"), "conditions")
-    )
+    dated = with_date_ids(staged.where(has_values()), tables)
+    return dated.join(_ids_by_name(tables, DIM_CONDITIONS, "conditions"), "conditions")

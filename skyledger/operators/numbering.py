@@ -2,56 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import array_literal
 from skyledger.operators.groups import with_group_values
 from skyledger.sources.scratch import Scratch
 
 
-class Numbered(NamedTuple):
-    """Rows with a `row_no` from 1 to `count`."""
-
-    rows: DataFrame
-    count: int
+def in_order(rows: DataFrame, *order_by: Column | str) -> DataFrame:
+    """The rows sorted into partitions of similar size that are consecutive ranges of the order."""
+    return rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
 
 
-def slice_rows(
-    rows: DataFrame, scratch: Scratch, order_by: Sequence[Column | str] = ()
-) -> DataFrame:
-    """Add `slice`, a row's partition, and `slot`, which counts up by one within the slice.
+def number_rows(rows: DataFrame, scratch: Scratch, column: str, start: int = 1) -> DataFrame:
+    """Number the rows as they lie, partition after partition and without gaps.
 
-    With `order_by`, the slices are consecutive ranges of that order and of similar size. Where
-    the ranges end depends on sampling, so the result is stored: it stays the same if executors
-    are lost while it is in use.
+    Each task numbers its own rows, and the sizes of the partitions say how far to shift them. The
+    rows are stored in between, so their numbers stay the same if executors are lost.
     """
-    if order_by:
-        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return scratch.materialize(
+    sliced = scratch.materialize(
         rows.withColumns({"slice": F.spark_partition_id(), "slot": F.monotonically_increasing_id()})
     )
-
-
-def number_rows(
-    rows: DataFrame, scratch: Scratch, order_by: Sequence[Column | str] = ()
-) -> Numbered:
-    """Number the rows without gaps: by `order_by`, or else in any order and without a shuffle."""
-    sliced = slice_rows(rows, scratch, order_by)
     extents = sorted(sliced.groupBy("slice").agg(F.min("slot"), F.count("*")).collect())
 
     shifts = [0] * (extents[-1]["slice"] + 1 if extents else 1)
-    count = 0
     for slice_no, first_slot, size in extents:
-        shifts[slice_no] = count + 1 - first_slot
-        count += size
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("slice")]
-    return Numbered(sliced.withColumn("row_no", F.col("slot") + shift).drop("slice", "slot"), count)
+        shifts[slice_no] = start - first_slot
+        start += size
+    shift = array_literal(shifts, "bigint")[F.col("slice")]
+    return sliced.withColumn(column, F.col("slot") + shift).drop("slice", "slot")
 
 
 def rank_descending(rows: DataFrame, scratch: Scratch, score: str, unique_by: str) -> DataFrame:
     """Add `rank`: one more than the number of rows with a greater score, nulls coming last."""
-    numbered = number_rows(rows, scratch, [F.desc_nulls_last(score), unique_by]).rows
+    numbered = number_rows(in_order(rows, F.desc_nulls_last(score), unique_by), scratch, "row_no")
     return with_group_values(numbered, [score], unique_by, rank=(F.min, "row_no")).drop("row_no")

@@ -5,13 +5,28 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.temperature import is_finite
 from skyledger.schemas import STAR_TABLES
 from skyledger.sources.warehouse import Snapshot, open_tables
 
+# The readings of one country on one date.
+COUNTRY_DAY = ["date_id", "country_id"]
+
+
+def city_timeline() -> WindowSpec:
+    """Each city's facts in order of date."""
+    return Window.partitionBy("city_id").orderBy("full_date")
+
+
+def day_before(column: str) -> Column:
+    """The column in the city's row for the previous calendar day; null if it has no such row."""
+    timeline = city_timeline()
+    is_next_day = F.datediff("full_date", F.lag("full_date").over(timeline)) == 1
+    return F.when(is_next_day, F.lag(column).over(timeline))
+
 
 @dataclass(frozen=True)
 class Star:
@@ -52,6 +67,10 @@ class Star:
         facts = self.fact_observation.where(F.col("city_id").isin(*ids))
         return replace(self, fact_observation=facts, dim_city=cities)
 
+    def with_date_columns(self, **columns: Column) -> Star:
+        """The star with more calendar columns, computed once per date instead of once per fact."""
+        return replace(self, dim_date=self.dim_date.withColumns(columns))
+
     def facts(self) -> DataFrame:
         """The facts with a known date and condition, with the columns of both dimensions."""
         dated = self.fact_observation.join(self.dim_date, "date_id")

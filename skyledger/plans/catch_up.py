@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import in_calendar, utc_now
 from skyledger.operators import extract
-from skyledger.operators.merge import INSERTED, has_values, winning_facts
-from skyledger.plans.extraction import OBSERVATIONS, QUARANTINED_RESPONSES
-from skyledger.plans.steps import Merge, grow_dimensions, side_by_side, upsert_facts
+from skyledger.operators.merge import INSERTED, has_values
+from skyledger.plans.extraction import INGESTED_OBSERVATIONS, ingest_responses
+from skyledger.plans.steps import Merge, grow_dimensions, upsert_facts
 from skyledger.schemas import API_RESPONSES, FACTS, STAR_TABLES, Table
+from skyledger.session import side_by_side
 from skyledger.sources import landing
 from skyledger.sources.warehouse import Load, Warehouse, open_tables
 
@@ -49,7 +50,7 @@ REPLAYED_RUNS = Table(
     key=("run_date",),
 )
 
-LANDED_OBSERVATIONS = OBSERVATIONS.with_columns(fetched_at="timestamp_ntz", run_date="date")
+DAMAGED_LINES = Table("damaged_lines", {"run_date": "date", "damaged_line": "string"})
 
 # A fact remembers the run that wrote it, so that an older run replayed later cannot undo it.
 _FACTS_BY_RUN = FACTS.with_columns(run_date="date")
@@ -108,13 +109,7 @@ def _unfinished(
     """The runs that the ledger lacks, oldest first, in groups. Creates the ledger if need be."""
     if runs_per_commit < 1:
         raise ValueError("runs_per_commit must be at least 1")
-    with warehouse.begin() as load:
-        if load.holds(ledger):
-            finished = _run_dates(load.read(ledger))
-        else:
-            finished = set()
-            load.create(ledger)
-            load.publish()
+    finished = _run_dates(warehouse.create(ledger).read(ledger))
     pending = sorted(set(runs) - finished)
     for start in range(0, len(pending), runs_per_commit):
         yield pending[start : start + runs_per_commit]
@@ -129,39 +124,27 @@ def _for_every_run(counts: DataFrame, runs: Sequence[date]) -> DataFrame:
 
 
 def _ingest_runs(load: Load, lines: DataFrame, runs: Sequence[date]) -> None:
-    damaged = F.col("damaged_line").isNotNull()
-    for column in API_RESPONSES.required:
-        damaged |= F.col(column).isNull()
-    copies = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-    responses = load.scratch.materialize(copies.withColumn("damaged", damaged))
-    flattened = load.scratch.materialize(
-        extract.flatten_responses(responses.where(~F.col("damaged")).select(*API_RESPONSES.columns))
-    )
-    observations = extract.observations(flattened)
-    damaged_lines = responses.where("damaged").withColumns(
-        {
-            "day_index": F.lit(extract.WHOLE_RESPONSE),
-            "reason": F.lit("bad_line"),
-            "body": F.coalesce("damaged_line", "body"),
-        }
-    )
-    failures = extract.failures(flattened).unionByName(damaged_lines, allowMissingColumns=True)
-    delivered = responses.groupBy("run_date").agg(
-        F.sum("copies").alias("line_count"), F.count_if(~F.col("damaged")).alias("response_count")
-    )
-    observed = observations.groupBy("run_date").agg(
-        F.count("*").alias("observation_count"),
-        F.count("temp").alias("temp_count"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-    )
-    ledger = _for_every_run(delivered.join(observed, "run_date", "left"), runs)
+    is_whole = F.col("damaged_line").isNull()
+    distinct = load.scratch.materialize(lines.groupBy(*lines.columns).count())
     side_by_side(
         load.spark,
-        lambda: load.append(LANDED_OBSERVATIONS, observations),
-        lambda: load.append(QUARANTINED_RESPONSES, failures.hint("rebalance")),
-        lambda: load.append(INGESTED_RUNS, ledger),
+        lambda: ingest_responses(load, distinct.where(is_whole).select(*API_RESPONSES.columns)),
+        lambda: load.append(DAMAGED_LINES, distinct.where(~is_whole)),
     )
+    delivered = distinct.groupBy("run_date").agg(
+        F.sum("count").alias("line_count"), F.count_if(is_whole).alias("response_count")
+    )
+    observed = (
+        load.appended(INGESTED_OBSERVATIONS)
+        .groupBy("run_date")
+        .agg(
+            F.count("*").alias("observation_count"),
+            F.count("temp").alias("temp_count"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )
+    load.append(INGESTED_RUNS, _for_every_run(delivered.join(observed, "run_date", "left"), runs))
 
 
 def _merge_runs(
@@ -173,9 +156,14 @@ def _merge_runs(
     rows_before, _ = side_by_side(
         load.spark, load.read(FACTS).count, lambda: grow_dimensions(load, reports)
     )
-    reporting_runs = F.collect_set("run_date").alias("runs")
-    winners = winning_facts(reports, load, ("run_date", *extract.REPORT_ORDER), reporting_runs)
-    merge = upsert_facts(load, winners, load_time, _FACTS_BY_RUN, newer_by=["run_date"])
+    merge = upsert_facts(
+        load,
+        reports,
+        load_time,
+        order_by=("run_date", *extract.REPORT_ORDER),
+        table=_FACTS_BY_RUN,
+        runs=F.collect_set("run_date"),
+    )
     # The window holds one row per run of this commit.
     inserted_so_far = F.sum("inserted_count").over(Window.orderBy("run_date"))
     ledger = _for_every_run(_changes_per_run(merge), runs)
@@ -184,13 +172,8 @@ def _merge_runs(
 
 def _changes_per_run(merge: Merge) -> DataFrame:
     """Credit each new fact to the first run that reported it; all other reports are updates."""
-    inserted = merge.rewritten.where(F.col("merge_action") == INSERTED)
-    reports = (
-        merge.batch.select("temperature_id", "runs")
-        .join(inserted.select("temperature_id", "merge_action"), "temperature_id", "left")
-        .withColumn("run_date", F.explode("runs"))
-    )
-    inserts = F.col("merge_action").isNotNull() & (F.col("run_date") == F.array_min("runs"))
+    reports = merge.rewritten().withColumn("run_date", F.explode("runs"))
+    inserts = (F.col("merge_action") == INSERTED) & (F.col("run_date") == F.array_min("runs"))
     return reports.groupBy("run_date").agg(
         F.count_if(inserts).alias("inserted_count"), F.count_if(~inserts).alias("updated_count")
     )

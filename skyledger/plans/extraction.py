@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators import extract
 from skyledger.schemas import API_RESPONSES, Table
-from skyledger.sources.warehouse import Warehouse, read_table
+from skyledger.sources.warehouse import Load, Warehouse, read_table
 
 OBSERVATIONS = Table(
     "observations",
@@ -23,6 +24,9 @@ OBSERVATIONS = Table(
     key=("response_id", "day_index"),
 )
 
+# What the ingests keep: every observation ever reported, with when and in which run.
+INGESTED_OBSERVATIONS = OBSERVATIONS.with_columns(fetched_at="timestamp_ntz", run_date="date")
+
 QUARANTINED_RESPONSES = Table(
     "quarantined_responses",
     {
@@ -37,6 +41,13 @@ QUARANTINED_RESPONSES = Table(
 )
 
 
+def ingest_responses(load: Load, responses: DataFrame) -> None:
+    """Append the observations of distinct responses to their table and quarantine the failures."""
+    tables = observed, quarantined = INGESTED_OBSERVATIONS, QUARANTINED_RESPONSES
+    table = F.when(F.isnotnull("date"), observed.name).when(F.isnotnull("reason"), quarantined.name)
+    load.append_routed(extract.flatten_responses(responses), table, *tables)
+
+
 def extract_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the successful responses into one typed row per reported day.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import run_window, utc_now
 from skyledger.operators.merge import conflicting_keys, fact_changes, winning_facts
-from skyledger.plans.steps import grow_dimensions, upsert_facts
+from skyledger.plans.steps import Merge, grow_dimensions, upsert_facts
 from skyledger.schemas import (
     DIM_CITY,
     DIM_CONDITIONS,
@@ -43,8 +43,8 @@ class BatchRefused(ValueError):
 
 def merge_staged(
     warehouse: Warehouse, staged: DataFrame, load_time: datetime, strict: bool = False
-) -> DataFrame:
-    """Upsert staged rows against the dimensions as they are; return all facts with their action.
+) -> Merge:
+    """Upsert staged rows against the dimensions as they are, and publish the facts.
 
     Of several rows for one date and city the greatest id wins. A `strict` merge instead raises
     `BatchRefused` before it writes anything.
@@ -52,9 +52,9 @@ def merge_staged(
     with warehouse.begin() as load:
         if strict and (conflict := conflicting_keys(staged, load).first()):
             raise BatchRefused(f"{conflict.city} is staged more than once for {conflict.date}")
-        merge = upsert_facts(load, winning_facts(staged, load), load_time)
+        merge = upsert_facts(load, staged, load_time)
         load.publish()
-    return merge.facts()
+    return merge
 
 
 def merge_fact(
@@ -72,7 +72,7 @@ def merge_fact(
     """
     source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.adopt(source, FACTS, *FACTS.parents)
-    return merge_staged(warehouse, source.read(STAGING), load_time, strict)
+    return merge_staged(warehouse, source.read(STAGING), load_time, strict).facts()
 
 
 def rolling_window_merge(
@@ -89,6 +89,7 @@ def rolling_window_merge(
     staged = source.read(STAGING).where(F.col("date").between(*window))
     return (
         merge_staged(warehouse, staged, load_time or utc_now())
+        .rewritten()
         .join(calendar.where(F.col("full_date").between(*window)), "date_id")
         .select("temperature_id", "full_date", "city_id", "condition_id", "temp", "merge_action")
     )
@@ -110,7 +111,7 @@ def incremental_load(
     staged = source.read(STAGING)
     with warehouse.begin() as load:
         grow_dimensions(load, staged)
-        merge = upsert_facts(load, winning_facts(staged, load), load_time or utc_now())
+        merge = upsert_facts(load, staged, load_time or utc_now())
         tables = load.publish()
     return (
         merge.facts()

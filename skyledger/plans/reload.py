@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,15 @@ from skyledger.functions.dates import in_calendar, timestamp_literal, utc_now
 from skyledger.operators import constraints, extract
 from skyledger.operators.groups import union_all
 from skyledger.operators.merge import has_values, winning_facts
-from skyledger.operators.numbering import number_rows
+from skyledger.operators.numbering import in_order, number_rows
 from skyledger.operators.star import Star
 from skyledger.plans.extraction import QUARANTINED_RESPONSES
-from skyledger.plans.staging import replace_staging
-from skyledger.plans.steps import grow_dimensions, side_by_side, with_new_ids
-from skyledger.schemas import API_RESPONSES, FACTS, STAGING, STAR_TABLES
+from skyledger.plans.staging import replace_staging, reported_days, with_staging_ids
+from skyledger.plans.steps import grow_dimensions
+from skyledger.schemas import API_RESPONSES, DIMENSIONS, FACTS, STAGING, STAR_TABLES
+from skyledger.session import side_by_side
 from skyledger.sources.scratch import Scratch
-from skyledger.sources.warehouse import Snapshot, Warehouse, open_tables, read_table
+from skyledger.sources.warehouse import Load, Snapshot, Warehouse, open_tables, read_table
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +48,11 @@ def rebuild_star(
             load.save_progress(dimensions_built)
         if stop_before_facts:
             raise ReloadStopped("stopped with the dimensions built and no fact written")
-        facts = with_new_ids(load, FACTS, winning_facts(staged, load)).rows
-        load.replace(FACTS, facts.withColumn("insert_time", timestamp_literal(load_time)))
-        constraints.enforce(load, STAR_TABLES)
+        side_by_side(
+            load.spark,
+            partial(_build_facts, load, staged, load_time),
+            *(partial(constraints.enforce, load, table) for table in DIMENSIONS),
+        )
         return load.publish()
 
 
@@ -115,26 +119,27 @@ def assign_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staged = read_table(spark, data_dir, STAGING)
     keys = staged.where(has_values() & in_calendar("date")).select("date", "city").distinct()
-    numbered = number_rows(keys, Scratch(spark), ["date", "city"]).rows
-    return numbered.withColumnRenamed("row_no", "temperature_id")
+    return number_rows(in_order(keys, "date", "city"), Scratch(spark), "temperature_id")
+
+
+def _build_facts(load: Load, staged: DataFrame, load_time: datetime) -> None:
+    facts = winning_facts(staged, load).withColumn("insert_time", timestamp_literal(load_time))
+    load.replace(FACTS, facts)
+    constraints.enforce(load, FACTS)
 
 
 def _stage_responses(warehouse: Warehouse, deliveries: DataFrame, load_time: datetime) -> Snapshot:
     with warehouse.begin() as load:
-        flattened = load.scratch.materialize(
-            extract.flatten_responses(extract.distinct_responses(deliveries))
+        days = with_staging_ids(load, reported_days(deliveries))
+        load.truncate(QUARANTINED_RESPONSES)
+        is_staged, failures = side_by_side(
+            load.spark,
+            lambda: replace_staging(load, extract.observations(days), load_time),
+            lambda: load.append(QUARANTINED_RESPONSES, extract.failures(days).hint("rebalance")),
         )
-
-        def quarantine() -> int:
-            load.replace(QUARANTINED_RESPONSES, extract.failures(flattened).hint("rebalance"))
-            return load.read(QUARANTINED_RESPONSES).count()
-
-        def stage() -> int:
-            return replace_staging(load, extract.observations(flattened), load_time)
-
-        staged, quarantined = side_by_side(load.spark, stage, quarantine)
-        log.info("staged %d observations, quarantined %d failures", staged, quarantined)
-        if not staged:
+        if failures:
+            log.warning("%d failed responses and bad days are in quarantine", failures)
+        if not is_staged:
             log.warning("the responses hold no observation; staging keeps its previous rows")
         return load.publish()
 

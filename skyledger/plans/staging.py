@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import timestamp_literal, utc_now
 from skyledger.operators import constraints, extract
 from skyledger.operators.groups import latest_per_key
-from skyledger.plans.steps import with_new_ids
+from skyledger.operators.numbering import in_order, number_rows
 from skyledger.schemas import API_RESPONSES, STAGING, Table
 from skyledger.sources.warehouse import Load, Warehouse, open_tables, read_table
 
@@ -25,19 +25,28 @@ COMPACTED_STAGING = Table(
 )
 
 
-def replace_staging(load: Load, observations: DataFrame, load_time: datetime) -> int:
-    """Make the observations the staging table, unless there are none, and return their number.
+def reported_days(deliveries: DataFrame) -> DataFrame:
+    """The flattened responses in order of reporting, ready to be numbered.
 
-    Ids go on from the last one in the order of reporting, so a greater id is always more recent.
+    Whole responses are sorted and then taken apart, so each body is parsed only once.
     """
+    responses = in_order(extract.distinct_responses(deliveries), "fetched_at", "response_id")
+    return extract.flatten_responses(responses).drop("run_date", "fetched_at")
+
+
+def with_staging_ids(load: Load, days: DataFrame) -> DataFrame:
+    """Number `reported_days` on from the last staged id, so that a greater id is more recent."""
+    return number_rows(days, load.scratch, STAGING.identity, start=load.last_id(STAGING) + 1)
+
+
+def replace_staging(load: Load, batch: DataFrame, load_time: datetime) -> bool:
+    """Make numbered observations the staging table; if there are none, leave it and say False."""
     load.create(STAGING)
-    values = ("city", "country", "date", "temp", "conditions", "description")
-    reports = observations.select(*values, *extract.REPORT_ORDER)
-    batch = with_new_ids(load, STAGING, reports, extract.REPORT_ORDER)
-    if batch.count:
-        load.replace(STAGING, batch.rows.withColumn("insert_time", timestamp_literal(load_time)))
-        constraints.require_values(load, STAGING)
-    return batch.count
+    if batch.isEmpty():
+        return False
+    load.replace(STAGING, batch.withColumn("insert_time", timestamp_literal(load_time)))
+    constraints.require_values(load, STAGING)
+    return True
 
 
 def stage_refresh(
@@ -52,9 +61,8 @@ def stage_refresh(
     """
     source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.adopt(source, STAGING)
-    batch = extract.distinct_observations(source.read(API_RESPONSES))
     with warehouse.begin() as load:
-        if replace_staging(load, batch, load_time):
+        if replace_staging(load, _batch(load, source.read(API_RESPONSES)), load_time):
             load.publish()
     return warehouse.current().read(STAGING)
 
@@ -79,7 +87,7 @@ def stage_refresh_by_run(
         (last_good_run,) = load.read(STAGING_RUNS).agg(F.max("staged_run")).first()
         if last_good_run:
             last_good = responses.where(F.col("run_date") == last_good_run)
-            replace_staging(load, extract.distinct_observations(last_good), load_time or utc_now())
+            replace_staging(load, _batch(load, last_good), load_time or utc_now())
         return load.publish().read(STAGING_RUNS)
 
 
@@ -92,6 +100,11 @@ def compact_staging(
     return Warehouse(spark, warehouse_dir).publish_table(COMPACTED_STAGING, latest)
 
 
+def _batch(load: Load, deliveries: DataFrame) -> DataFrame:
+    observations = extract.observations(reported_days(deliveries.where(extract.succeeded())))
+    return with_staging_ids(load, observations.drop("response_id", "day_index"))
+
+
 def _run_outcomes(deliveries: DataFrame, original_rows: int) -> DataFrame:
     faults = F.count_if(extract.succeeded() & F.col("reason").isNotNull())
     days = F.count("date")

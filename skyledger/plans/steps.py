@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import CALENDAR_DAYS, in_calendar, timestamp_literal
+from skyledger.functions.dates import timestamp_literal
 from skyledger.operators import dimensions
-from skyledger.operators.merge import KEPT, upsert
-from skyledger.operators.numbering import Numbered, number_rows
+from skyledger.operators.merge import KEPT, upsert, winning_facts, with_date_ids
 from skyledger.schemas import (
     DIM_CITY,
     DIM_CONDITIONS,
@@ -24,47 +21,31 @@ from skyledger.schemas import (
     FACTS,
     Table,
 )
-from skyledger.sources.warehouse import Load, blocks_of
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run independent steps as concurrent Spark jobs, so that small ones don't idle the cluster."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
-
-
-def with_new_ids(
-    load: Load, table: Table, rows: DataFrame, order_by: Sequence[str] = ()
-) -> Numbered:
-    """Give the rows the table's next ids, without gaps."""
-    numbered = number_rows(rows, load.scratch, order_by)
-    new_id = F.col("row_no") + load.reserve_ids(table, numbered.count)
-    return Numbered(numbered.rows.withColumn(table.identity, new_id).drop("row_no"), numbered.count)
+from skyledger.session import side_by_side
+from skyledger.sources.warehouse import Load, Snapshot, blocks_of
 
 
 def grow_calendar(load: Load) -> None:
     """Add the days that the calendar lacks, with ids that rise with the date."""
-    stored = load.read(DIM_DATE)
-    if stored.where(in_calendar("full_date")).count() < CALENDAR_DAYS:
-        date_id = F.col("day_no") + load.reserve_ids(DIM_DATE, CALENDAR_DAYS)
-        load.append(DIM_DATE, dimensions.absent_dates(stored).withColumn("date_id", date_id))
+    date_id = F.col("day_no") + load.last_id(DIM_DATE)
+    absent = dimensions.absent_dates(load.read(DIM_DATE))
+    load.append(DIM_DATE, absent.withColumn("date_id", date_id))
 
 
 def grow_countries(load: Load, staged: DataFrame) -> None:
     """Add the staged countries that are absent."""
-    _insert(load, DIM_COUNTRY, dimensions.absent_countries(staged, load.read(DIM_COUNTRY)))
+    load.append(DIM_COUNTRY, dimensions.absent_countries(staged, load.read(DIM_COUNTRY)))
 
 
 def grow_cities(load: Load, staged: DataFrame) -> None:
     """Add the absent cities that are staged with a known country."""
     absent = dimensions.absent_cities(staged, load.read(DIM_COUNTRY), load.read(DIM_CITY))
-    _insert(load, DIM_CITY, absent)
+    load.append(DIM_CITY, absent)
 
 
 def grow_conditions(load: Load, staged: DataFrame) -> None:
     """Add the staged conditions that are absent."""
-    _insert(load, DIM_CONDITIONS, dimensions.absent_conditions(staged, load.read(DIM_CONDITIONS)))
+    load.append(DIM_CONDITIONS, dimensions.absent_conditions(staged, load.read(DIM_CONDITIONS)))
 
 
 def grow_dimensions(load: Load, staged: DataFrame) -> None:
@@ -82,45 +63,46 @@ def grow_dimensions(load: Load, staged: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class Merge:
-    """What an upsert did.
+    """What an upsert did to the `blocks` of the fact `table` in `tables`."""
 
-    Attributes:
-        batch: the incoming rows, readable until the load ends.
-        rewritten: the facts in the blocks that the batch fell in, each with its `merge_action`.
-        untouched: all other facts.
-    """
+    tables: Snapshot
+    table: Table
+    blocks: list[int]
 
-    batch: DataFrame
-    rewritten: DataFrame
-    untouched: DataFrame
+    def rewritten(self) -> DataFrame:
+        """The facts in those blocks, each with its `merge_action`."""
+        return self.tables.read(self.table, self.blocks)
 
     def facts(self) -> DataFrame:
         """The whole table after the merge, each fact with its `merge_action`."""
-        return self.rewritten.unionByName(self.untouched.withColumn("merge_action", F.lit(KEPT)))
+        was_rewritten = F.expr(self.table.block_by).isin(self.blocks)
+        action = F.when(was_rewritten, F.col("merge_action")).otherwise(KEPT)
+        return self.tables.read(self.table).withColumn("merge_action", action)
 
 
 def upsert_facts(
     load: Load,
-    winners: DataFrame,
+    staged: DataFrame,
     load_time: datetime,
+    order_by: Sequence[str] = ("id",),
     table: Table = FACTS,
-    newer_by: Sequence[str] = (),
+    **remarks: Column,
 ) -> Merge:
-    """Upsert one row per date and city, rewriting only the blocks of days that they fall in.
+    """Upsert the last loadable row per date and city, rewriting only the staged blocks of days.
 
-    Every incoming row draws an id, and one that meets a stored fact leaves it unused. The gaps
-    spare a second pass over the facts to find out which rows are new.
+    Args:
+        order_by: the staged columns that say which row is the last.
+        table: the fact table. If it has been given columns of `order_by`, its facts remember them
+            and are only replaced by later rows, so that batches may come in any order.
+        remarks: aggregates over a fact's loadable rows, to be shown beside its `merge_action`.
     """
     load.create(table)
-    batch = with_new_ids(load, table, winners).rows
-    blocks = blocks_of(table, batch)
-    untouched = load.read(table).where(~F.expr(table.block_by).isin(*blocks))
-    stamped = batch.withColumn("insert_time", timestamp_literal(load_time))
-    merged = upsert(load.read(table, blocks), stamped, table, newer_by)
-    return Merge(batch, load.replace_blocks(table, merged, "merge_action"), untouched)
-
-
-def _insert(load: Load, table: Table, members: DataFrame) -> None:
-    new = with_new_ids(load, table, members)
-    if new.count:
-        load.append(table, new.rows)
+    blocks = blocks_of(table, with_date_ids(staged, load))
+    aggregates = (remark.alias(name) for name, remark in remarks.items())
+    winners = winning_facts(staged, load, order_by, *aggregates)
+    stamped = winners.withColumn("insert_time", timestamp_literal(load_time))
+    remembered = [column for column in order_by if column in table.columns]
+    merged = upsert(load.read(table, blocks), stamped, table, remembered, carry=list(remarks))
+    annotated = table.with_columns(**dict(merged.select("merge_action", *remarks).dtypes))
+    load.replace_blocks(annotated, merged)
+    return Merge(load, annotated, blocks)

@@ -42,6 +42,11 @@ class Table:
         """Every column that must be set."""
         return (self.identity, *self.required) if self.identity else self.required
 
+    @property
+    def unique_keys(self) -> tuple[tuple[str, ...], ...]:
+        """The identity and the natural key, each as its columns."""
+        return ((self.identity,), self.key) if self.identity else (self.key,)
+
     def with_columns(self, **columns: str) -> Table:
         """The same table with more columns, which are null in rows written without them."""
         return replace(self, columns=self.columns | columns)

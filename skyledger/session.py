@@ -1,14 +1,18 @@
-"""The Spark settings that the jobs are meant to run with."""
+"""The Spark settings that the jobs are meant to run with, and running steps concurrently."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no hints: Spark broadcasts a side that it measures as small, and otherwise
-    # shuffles both and splits the partitions of hot keys.
+    # Spark broadcasts a join side that it measures as small, and otherwise shuffles both sides
+    # and splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -22,3 +26,10 @@ SESSION_SETTINGS = {
 def session_builder(app_name: str = "skyledger") -> SparkSession.Builder:
     """A builder with those settings; master and sizing are left to the caller or spark-submit."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs, so that small ones don't idle the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str):
     """The JVM's file system and path objects for `path`."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -25,10 +25,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a glob, sorted."""
-    system, located = _locate(spark, pattern)
-    return [status.getPath().getName() for status in system.globStatus(located) or ()]
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file and not a folder."""
+    system, located = _locate(spark, path)
+    return system.isFile(located)
+
+
+def partitions(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """The path of each subfolder `<column>=<value>`, by value."""
+    system, located = _locate(spark, f"{folder}/{column}=*")
+    names = (status.getPath().getName() for status in system.globStatus(located) or ())
+    return {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names}
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:

@@ -1,4 +1,4 @@
-"""The landing folder: one line of JSON per delivered response, in a `run_date=...` folder per run."""
+"""The landing folder: a line of JSON per delivered response, in a `run_date=...` folder per run."""
 
 from __future__ import annotations
 
@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.schemas import API_RESPONSES
 from skyledger.sources import files
 
-_RUN_FOLDER = "run_date="
-
 # Spark's default format would cut the time of a call to milliseconds.
 _FULL_PRECISION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -24,8 +23,7 @@ def land_responses(deliveries: DataFrame, landing_dir: str) -> None:
 
 def landed_runs(spark: SparkSession, landing_dir: str) -> list[date]:
     """The runs that have a folder, found without opening a file."""
-    names = files.matching_names(spark, f"{landing_dir}/{_RUN_FOLDER}*")
-    return [date.fromisoformat(name.removeprefix(_RUN_FOLDER)) for name in names]
+    return [date.fromisoformat(run) for run in files.partitions(spark, landing_dir, "run_date")]
 
 
 def read_runs(spark: SparkSession, landing_dir: str, runs: Sequence[date]) -> DataFrame:
@@ -33,4 +31,7 @@ def read_runs(spark: SparkSession, landing_dir: str, runs: Sequence[date]) -> Da
     reader = spark.read.schema(f"{API_RESPONSES.ddl}, damaged_line string").options(
         basePath=landing_dir, columnNameOfCorruptRecord="damaged_line"
     )
-    return reader.json([f"{landing_dir}/{_RUN_FOLDER}{run}" for run in runs])
+    lines = reader.json([f"{landing_dir}/run_date={run}" for run in runs])
+    incomplete = F.expr(" OR ".join(f"{column} IS NULL" for column in API_RESPONSES.required))
+    remains = F.when(incomplete, F.to_json(F.struct(*API_RESPONSES.columns)))
+    return lines.withColumn("damaged_line", F.coalesce("damaged_line", remains))

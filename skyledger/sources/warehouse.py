@@ -10,12 +10,12 @@ from __future__ import annotations
 import copy
 import hashlib
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import ALL_TABLES, Table
@@ -67,6 +67,10 @@ class Snapshot:
         """Whether the table has been created."""
         return table.name in self.manifest.folders
 
+    def has_rows(self, table: Table) -> bool:
+        """Whether any rows have been stored in the table, told without opening a file."""
+        return any(self._locations(table))
+
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has handed out or that any row points to."""
         return self.manifest.last_ids.get(table.identity, 0)
@@ -115,6 +119,7 @@ class Load(Snapshot):
         super().__init__(warehouse.spark, copy.deepcopy(base))
         self.manifest.version += 1
         self.scratch = Scratch(self.spark)
+        self._base = base
         self._root = warehouse.root
         self._unclaimed: list[files.OwnFolder] = []
 
@@ -138,20 +143,29 @@ class Load(Snapshot):
         if restart_ids:
             self.manifest.last_ids.pop(table.identity, None)
 
-    def reserve_ids(self, table: Table, count: int) -> int:
-        """Take the table's next `count` ids and return the last id before them."""
-        last_id = self.last_id(table)
-        self.manifest.last_ids[table.identity] = last_id + count
-        return last_id
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table that is not split into blocks, without rewriting the stored ones."""
+    def append(self, table: Table, rows: DataFrame) -> int:
+        """Add rows to a table that is not split into blocks, and return their number."""
         if table.block_by:
             raise ValueError(f"{table.name} is written block by block")
-        folder = self._new_folder(table)
-        rows.selectExpr(*_declared_columns(table)).write.parquet(folder)
+        folder, count = self._write(table, rows)
         self.create(table)
-        self.manifest.folders[table.name].append(folder)
+        if count:
+            self.manifest.folders[table.name].append(folder)
+        return count
+
+    def append_routed(self, rows: DataFrame, table_name: Column, *tables: Table) -> None:
+        """Add each row to the one of `tables` that `table_name` names, computing the rows once."""
+        columns = {name: sql_type for table in tables for name, sql_type in table.columns.items()}
+        routed = rows.withColumn("table", table_name).where(F.col("table").isNotNull())
+        folder, _ = self._write(Table(tables[0].name, columns), routed, split_by=["table"])
+        self.create(*tables)
+        for name, path in files.partitions(self.spark, folder, "table").items():
+            self.manifest.folders[name].append(path)
+
+    def appended(self, table: Table) -> DataFrame:
+        """The rows that this load has appended to the table."""
+        earlier = set(self._base.folders.get(table.name, ()))
+        return self._scan(table, [f for f in self.manifest.folders[table.name] if f not in earlier])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from what it held so far."""
@@ -161,21 +175,14 @@ class Load(Snapshot):
         else:
             self.append(table, rows)
 
-    def replace_blocks(self, table: Table, rows: DataFrame, *remarks: str) -> DataFrame:
-        """Make `rows` the whole content of each block they fall in, and read them back.
-
-        `remarks` are further columns to write and read back, which the table's readers don't see.
-        """
-        folder = self._new_folder(table)
-        stored = rows.selectExpr(*_declared_columns(table), *remarks)
+    def replace_blocks(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows` the whole content of each block they fall in."""
         # Rebalancing gathers a small block in one file and spreads a large one over many tasks.
-        blocked = stored.withColumn("block", F.expr(table.block_by)).hint("rebalance", "block")
-        blocked.write.partitionBy("block").parquet(folder)
+        blocked = rows.withColumn("block", F.expr(table.block_by)).hint("rebalance", "block")
+        folder, _ = self._write(table, blocked, split_by=["block"])
         self.create(table)
-        rewritten = self.manifest.blocks.setdefault(table.name, {})
-        for name in files.matching_names(self.spark, f"{folder}/block=*"):
-            rewritten[name.removeprefix("block=")] = f"{folder}/{name}"
-        return self.spark.read.schema(stored.schema).parquet(folder).drop("block")
+        written = files.partitions(self.spark, folder, "block")
+        self.manifest.blocks.setdefault(table.name, {}).update(written)
 
     def save_progress(self, step: str) -> None:
         """Keep what is written so far, still unpublished, for a restart to resume from."""
@@ -202,10 +209,29 @@ class Load(Snapshot):
             raise ConcurrentLoad(f"version {version} of {self._root} exists already") from error
         return Snapshot(self.spark, self.manifest)
 
-    def _new_folder(self, table: Table) -> str:
+    def _write(
+        self, table: Table, rows: DataFrame, split_by: Sequence[str] = ()
+    ) -> tuple[str, int]:
+        """Write the rows to a new folder, giving an id to each that lacks one.
+
+        Ids are drawn by the task that writes them, from a range of its own. That takes no pass
+        over the data and keeps them unique when a task is repeated, at the price of gaps.
+        """
+        metrics = [F.count("*").alias("rows")]
+        if table.identity:
+            drawn = F.monotonically_increasing_id() + (self.last_id(table) + 1)
+            given = [table.identity] if table.identity in rows.columns else []
+            rows = rows.withColumn(table.identity, F.coalesce(*given, drawn))
+            metrics.append(F.max(table.identity).alias("last_id"))
         folder = files.OwnFolder(self.spark, f"{self._root}/{table.name}", "load")
         self._unclaimed.append(folder)
-        return folder.path
+        observation = Observation()
+        stored = rows.selectExpr(*_declared_columns(table), *split_by)
+        stored.observe(observation, *metrics).write.partitionBy(*split_by).parquet(folder.path)
+        written = observation.get
+        if written.get("last_id") is not None:
+            self.manifest.last_ids[table.identity] = max(written["last_id"], self.last_id(table))
+        return folder.path, written["rows"]
 
     def _progress_path(self, step: str) -> str:
         return f"{self._root}/_progress/{self.manifest.version:012}-{step}.json"
@@ -227,6 +253,15 @@ class Warehouse:
         """Start changing the current version."""
         return Load(self, self.current().manifest)
 
+    def create(self, *tables: Table) -> Snapshot:
+        """Publish those of the tables that are absent, empty."""
+        current = self.current()
+        if all(current.holds(table) for table in tables):
+            return current
+        with Load(self, current.manifest) as load:
+            load.create(*tables)
+            return load.publish()
+
     def publish_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table in a load of its own and return it as stored."""
         with self.begin() as load:
