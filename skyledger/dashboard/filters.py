@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.dashboard.read_models import dashboard_rows
-from skyledger.functions.temperature import temp_range
+from skyledger.functions.temperature import TEMP_RANGES, temp_range_no
 from skyledger.operators import tallies
 from skyledger.operators.star import Star
 from skyledger.schemas import DASHBOARD_FILTERS, Table
@@ -134,7 +134,9 @@ def filter_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 def _cells(star: Star) -> DataFrame:
     """Tallies at the finest grain that the filters can tell apart."""
-    return tallies.per_city(star, star.facts(), "condition_name", temp_range().alias("temp_range"))
+    cells = tallies.per_city(star, star.facts(), "condition_id", temp_range_no().alias("range_no"))
+    label = F.get(F.lit(list(TEMP_RANGES)), "range_no")
+    return cells.join(star.dim_conditions, "condition_id").withColumn("temp_range", label)
 
 
 def _selected_cells(cells: DataFrame, selections: DataFrame) -> DataFrame:
@@ -171,9 +173,10 @@ def _headline_metrics(totals: DataFrame, *key: str) -> DataFrame:
         F.zeroifnull("record_count").alias("record_count"),
         tallies.mean_temp(),
     )
+    two_decimals = F.lower(F.format_string("%.2f", "avg_temp"))
     text = (
         F.when(F.col("record_count") == 0, NO_READINGS_TEXT)
         .when(F.col("avg_temp").isNull(), NO_TEMPERATURE_TEXT)
-        .otherwise(F.format_string("%.2f", "avg_temp"))
+        .otherwise(F.replace(two_decimals, F.lit("infinity"), F.lit("inf")))
     )
     return metrics.withColumn("avg_text", text)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -13,8 +15,9 @@ from pyspark.sql import functions as F
 from skyledger.operators.groups import top_per_group
 from skyledger.operators.star import Star
 from skyledger.schemas import WAREHOUSE_TABLES, Table
+from skyledger.session import side_by_side
 from skyledger.sources.scratch import Scratch
-from skyledger.sources.warehouse import MissingTable, Snapshot, open_tables
+from skyledger.sources.warehouse import Snapshot, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +35,8 @@ def table_preview(spark: SparkSession, data_dir: str, rows_per_table: int = 500)
     A table that cannot be read is logged and left out.
     """
     source = open_tables(spark, data_dir)
-    shown = []
-    for table in WAREHOUSE_TABLES:
-        try:
-            shown += _first_rows(source, table, rows_per_table)
-        except (MissingTable, PySparkException, Py4JJavaError) as error:
-            log.error("cannot read %s: %s", table.name, error)
+    previews = (partial(_first_rows, source, table, rows_per_table) for table in WAREHOUSE_TABLES)
+    shown = list(chain.from_iterable(side_by_side(spark, *previews)))
     return spark.createDataFrame(pa.Table.from_pylist(shown, _PREVIEW_SCHEMA))
 
 
@@ -67,7 +66,11 @@ def stratified_preview(
 def _first_rows(source: Snapshot, table: Table, count: int) -> list[dict]:
     """Fetched at once: that opens only as many files as needed and shows any read error here."""
     as_json = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
-    rows = source.read(table).select(table.identity, as_json).take(count)
+    try:
+        rows = source.read(table).select(table.identity, as_json).take(count)
+    except (PySparkException, Py4JJavaError) as error:
+        log.error("cannot read %s: %s", table.name, error)
+        return []
     return [
         {"table_name": table.name, "row_no": row_no, "row_id": row_id, "row_json": row_json}
         for row_no, (row_id, row_json) in enumerate(rows, start=1)

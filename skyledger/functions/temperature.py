@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,9 +27,15 @@ def is_finite(column: str = "temp") -> Column:
     return F.abs(column) < math.inf
 
 
-def temp_range(column: str = "temp") -> Column:
-    """The label of the range that the temperature falls in."""
-    label = F.when(nan_to_null(column).isNull(), UNKNOWN_RANGE)
-    for name, upper_bound in BOUNDED_RANGES.items():
+def temp_range(column: str = "temp", labels: Sequence = TEMP_RANGES) -> Column:
+    """The range that the temperature falls in, called by the label at its place in `labels`."""
+    unknown, *bounded, top = labels
+    label = F.when(nan_to_null(column).isNull(), unknown)
+    for name, upper_bound in zip(bounded, BOUNDED_RANGES.values()):
         label = label.when(F.col(column) < upper_bound, name)
-    return label.otherwise(TOP_RANGE)
+    return label.otherwise(top)
+
+
+def temp_range_no(column: str = "temp") -> Column:
+    """The place of the temperature's range in `TEMP_RANGES`, which groups faster than its label."""
+    return temp_range(column, range(len(TEMP_RANGES)))

@@ -39,14 +39,13 @@ def absent_cities(staged: DataFrame, dim_country: DataFrame, dim_city: DataFrame
 
 
 def absent_conditions(staged: DataFrame, dim_conditions: DataFrame) -> DataFrame:
-    """The staged conditions not in `dim_conditions`.
-
-    Each gets the staged description that sorts last, which is null or empty only if all are.
-    """
+    """The staged conditions not in `dim_conditions`, each with its commonest description."""
     conditions = (
         staged.where(F.col("conditions").isNotNull())
-        .groupBy(F.col("conditions").alias("condition_name"))
-        .agg(F.max("description").alias("description"))
+        .groupBy(F.col("conditions").alias("condition_name"), "description")
+        .count()
+        .groupBy("condition_name")
+        .agg(F.max_by("description", F.struct("count", "description")).alias("description"))
     )
     return _not_stored(conditions, dim_conditions, "condition_name")
 

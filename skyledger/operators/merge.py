@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,35 +25,34 @@ def winning_facts(
     """The last loadable row per date and city, with ids in place of names.
 
     A row is loadable if it has values and the dimensions know its date, city and conditions.
-    Cities are looked up last: their dimension may be too large to broadcast, and by then a city
-    that floods staging is down to one row per day.
     """
-    candidates = _with_date_and_condition_ids(staged, tables).select(
-        "date_id", "city", "condition_id", "temp", *order_by
-    )
-    winners = latest_per_key(candidates, ["date_id", "city"], order_by, *aggregates)
-    return winners.join(_ids_by_name(tables, DIM_CITY, "city"), "city").drop("city")
+
+    def latest(rows: DataFrame, city: str) -> DataFrame:
+        candidates = rows.select("date_id", city, "condition_id", "temp", *order_by)
+        return latest_per_key(candidates, ["date_id", city], order_by, *aggregates)
+
+    return _reduce_loadable(staged, tables, latest)
 
 
 def conflicting_keys(staged: DataFrame, tables: Snapshot) -> DataFrame:
     """The cities and dates with several loadable rows, and how many different values those have."""
-    variants = (
-        _with_date_and_condition_ids(staged, tables)
-        .groupBy("city", "date", "condition_id", "temp")
-        .agg(F.count("*").alias("rows"), F.min("id").alias("first"), F.max("id").alias("last"))
-    )
-    return (
-        variants.groupBy("city", "date")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.count("*").alias("variant_count"),
-            F.min("first").alias("first_id"),
-            F.max("last").alias("last_id"),
+
+    def conflicts(rows: DataFrame, city: str) -> DataFrame:
+        return (
+            rows.groupBy(city, "date", "condition_id", "temp")
+            .agg(F.count("*").alias("rows"), F.min("id").alias("first"), F.max("id").alias("last"))
+            .groupBy(city, "date")
+            .agg(
+                F.sum("rows").alias("row_count"),
+                F.count("*").alias("variant_count"),
+                F.min("first").alias("first_id"),
+                F.max("last").alias("last_id"),
+            )
+            .where(F.col("row_count") > 1)
         )
-        .where(F.col("row_count") > 1)
-        .join(_ids_by_name(tables, DIM_CITY, "city"), "city")
-        .drop("city_id")
-    )
+
+    names = _ids_by_name(tables, DIM_CITY, "city")
+    return _reduce_loadable(staged, tables, conflicts).join(names, "city_id").drop("city_id")
 
 
 def fact_changes(winners: DataFrame, facts: DataFrame) -> DataFrame:
@@ -126,6 +125,17 @@ def _ids_by_name(tables: Snapshot, dimension: Table, staged_name: str) -> DataFr
     return tables.read(dimension).select(dimension.identity, F.col(name).alias(staged_name))
 
 
-def _with_date_and_condition_ids(staged: DataFrame, tables: Snapshot) -> DataFrame:
+def _reduce_loadable(
+    staged: DataFrame, tables: Snapshot, per_city_and_day: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    """Aggregate the loadable rows by the city column that is passed on, giving rows with `city_id`.
+
+    A small city dimension is joined first, as ids group faster than names. One too large to
+    broadcast is joined last, when a city that floods staging is down to one row per day.
+    """
     dated = with_date_ids(staged.where(has_values()), tables)
-    return dated.join(_ids_by_name(tables, DIM_CONDITIONS, "conditions"), "conditions")
+    rows = dated.join(_ids_by_name(tables, DIM_CONDITIONS, "conditions"), "conditions")
+    cities = _ids_by_name(tables, DIM_CITY, "city")
+    if tables.is_small(DIM_CITY):
+        return per_city_and_day(rows.join(cities, "city"), "city_id")
+    return per_city_and_day(rows, "city").join(cities, "city").drop("city")

@@ -153,6 +153,7 @@ def _merge_runs(
     reports = load.scratch.materialize(
         extract.distinct_observations(deliveries).where(has_values() & in_calendar("date"))
     )
+    load.create(FACTS)
     rows_before, _ = side_by_side(
         load.spark, load.read(FACTS).count, lambda: grow_dimensions(load, reports)
     )

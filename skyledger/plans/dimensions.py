@@ -58,6 +58,7 @@ def _load_dimension(
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.adopt(open_tables(spark, data_dir), table, *table.parents)
     with warehouse.begin() as load:
+        load.create(table, *table.parents)
         is_new = F.col(table.identity) > load.last_id(table)
         grow(load)
         return load.publish().read(table).withColumn("is_new", is_new)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import run_window, utc_now
 from skyledger.operators.merge import conflicting_keys, fact_changes, winning_facts
-from skyledger.plans.steps import Merge, grow_dimensions, upsert_facts
+from skyledger.plans.steps import grow_dimensions, upsert_facts
 from skyledger.schemas import (
     DIM_CITY,
     DIM_CONDITIONS,
@@ -43,8 +43,8 @@ class BatchRefused(ValueError):
 
 def merge_staged(
     warehouse: Warehouse, staged: DataFrame, load_time: datetime, strict: bool = False
-) -> Merge:
-    """Upsert staged rows against the dimensions as they are, and publish the facts.
+) -> DataFrame:
+    """Upsert staged rows against the dimensions as they are; return all facts with their action.
 
     Of several rows for one date and city the greatest id wins. A `strict` merge instead raises
     `BatchRefused` before it writes anything.
@@ -54,7 +54,7 @@ def merge_staged(
             raise BatchRefused(f"{conflict.city} is staged more than once for {conflict.date}")
         merge = upsert_facts(load, staged, load_time)
         load.publish()
-    return merge
+    return merge.facts()
 
 
 def merge_fact(
@@ -72,7 +72,7 @@ def merge_fact(
     """
     source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.adopt(source, FACTS, *FACTS.parents)
-    return merge_staged(warehouse, source.read(STAGING), load_time, strict).facts()
+    return merge_staged(warehouse, source.read(STAGING), load_time, strict)
 
 
 def rolling_window_merge(
@@ -87,10 +87,13 @@ def rolling_window_merge(
     calendar = warehouse.adopt(source, FACTS, *FACTS.parents).read(DIM_DATE)
     window = run_window(run_date)
     staged = source.read(STAGING).where(F.col("date").between(*window))
+    days = calendar.where(F.col("full_date").between(*window))
+    # With these five ids known, the scan of the facts can skip the rest of history.
+    date_ids = [date_id for (date_id,) in days.select("date_id").collect()]
     return (
         merge_staged(warehouse, staged, load_time or utc_now())
-        .rewritten()
-        .join(calendar.where(F.col("full_date").between(*window)), "date_id")
+        .where(F.col("date_id").isin(date_ids))
+        .join(days, "date_id")
         .select("temperature_id", "full_date", "city_id", "condition_id", "temp", "merge_action")
     )
 

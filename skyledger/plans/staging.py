@@ -64,7 +64,7 @@ def stage_refresh(
     with warehouse.begin() as load:
         if replace_staging(load, _batch(load, source.read(API_RESPONSES)), load_time):
             load.publish()
-    return warehouse.current().read(STAGING)
+        return load.read(STAGING)
 
 
 def stage_refresh_by_run(
@@ -81,9 +81,10 @@ def stage_refresh_by_run(
     """
     source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     responses = source.read(API_RESPONSES)
-    original_rows = warehouse.adopt(source, STAGING).read(STAGING).count()
+    warehouse.adopt(source, STAGING)
     with warehouse.begin() as load:
-        load.replace(STAGING_RUNS, _run_outcomes(responses, original_rows))
+        load.create(STAGING)
+        load.replace(STAGING_RUNS, _run_outcomes(responses, load.read(STAGING).count()))
         (last_good_run,) = load.read(STAGING_RUNS).agg(F.max("staged_run")).first()
         if last_good_run:
             last_good = responses.where(F.col("run_date") == last_good_run)

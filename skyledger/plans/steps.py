@@ -22,7 +22,7 @@ from skyledger.schemas import (
     Table,
 )
 from skyledger.session import side_by_side
-from skyledger.sources.warehouse import Load, Snapshot, blocks_of
+from skyledger.sources.warehouse import Load, Snapshot, blocks_of, in_blocks
 
 
 def grow_calendar(load: Load) -> None:
@@ -75,8 +75,7 @@ class Merge:
 
     def facts(self) -> DataFrame:
         """The whole table after the merge, each fact with its `merge_action`."""
-        was_rewritten = F.expr(self.table.block_by).isin(self.blocks)
-        action = F.when(was_rewritten, F.col("merge_action")).otherwise(KEPT)
+        action = F.when(in_blocks(self.table, self.blocks), F.col("merge_action")).otherwise(KEPT)
         return self.tables.read(self.table).withColumn("merge_action", action)
 
 
@@ -97,7 +96,10 @@ def upsert_facts(
         remarks: aggregates over a fact's loadable rows, to be shown beside its `merge_action`.
     """
     load.create(table)
-    blocks = blocks_of(table, with_date_ids(staged, load))
+    dated = with_date_ids(staged, load)
+    blocks, _ = side_by_side(
+        load.spark, lambda: blocks_of(table, dated), lambda: load.last_id(table)
+    )
     aggregates = (remark.alias(name) for name, remark in remarks.items())
     winners = winning_facts(staged, load, order_by, *aggregates)
     stamped = winners.withColumn("insert_time", timestamp_literal(load_time))

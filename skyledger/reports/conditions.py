@@ -35,9 +35,10 @@ def condition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per condition: its readings, their share of all, its cities and its temperatures."""
     star = Star.open(spark, data_dir)
     extremes = F.min(nan_to_null()).alias("min_temp"), F.max(nan_to_null()).alias("max_temp")
-    per_city = star.facts().groupBy("city_id", "condition_name").agg(*tallies.tally(), *extremes)
+    per_city = star.facts().groupBy("city_id", "condition_id").agg(*tallies.tally(), *extremes)
     return (
         star.with_city(per_city)
+        .join(star.dim_conditions, "condition_id")
         .groupBy("condition_name")
         .agg(
             *tallies.combined(),
@@ -60,16 +61,18 @@ def condition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, how often and how likely one condition follows another on the very next day."""
     star = Star.open(spark, data_dir)
-    pairs = star.facts().select(
-        "city_id",
-        day_before("condition_name").alias("from_condition"),
-        F.col("condition_name").alias("to_condition"),
-    )
+    pairs = star.facts().withColumn("from_id", day_before("condition_id"))
+    earlier = star.dim_conditions.selectExpr("condition_id from_id", "condition_name from_condition")
+    later = star.dim_conditions.selectExpr("condition_id", "condition_name to_condition")
     return (
-        star.with_city(pairs.dropna(subset="from_condition"))
-        .groupBy("country_name", "from_condition", "to_condition")
+        star.with_city(pairs)
+        .groupBy("country_id", "from_id", "condition_id")
         .agg(F.count("*").alias("transition_count"))
-        .withColumn("probability", _share("transition_count", "country_name", "from_condition"))
+        .withColumn("probability", _share("transition_count", "country_id", "from_id"))
+        .join(star.dim_country, "country_id")
+        .join(earlier, "from_id")
+        .join(later, "condition_id")
+        .select("country_name", "from_condition", "to_condition", "transition_count", "probability")
     )
 
 
@@ -79,8 +82,9 @@ def dominant_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     commonest = F.min_by("condition_name", F.struct(-F.col("count"), "condition_name"))
     return star.by_city_name(
         star.facts()
-        .groupBy("city_id", "month_start", "condition_name")
+        .groupBy("city_id", "month_start", "condition_id")
         .count()
+        .join(star.dim_conditions, "condition_id")
         .groupBy("city_id", "month_start")
         .agg(
             commonest.alias("condition_name"),

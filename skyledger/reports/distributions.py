@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import percentile_of_sorted
-from skyledger.functions.temperature import TEMP_RANGES, temp_range
+from skyledger.functions.temperature import TEMP_RANGES, temp_range_no
 from skyledger.operators.star import COUNTRY_DAY, Star
 from skyledger.sources.scratch import Scratch
 
@@ -19,8 +19,8 @@ _MIN_DAYS, _MIN_STDDEV = 3, 1e-6
 
 def temp_range_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's readings in each of the five temperature ranges, the empty ones included."""
-    readings = Star.open(spark, data_dir).readings().withColumn("temp_range", temp_range())
-    counts = F.array(*(F.count_if(F.col("temp_range") == label) for label in TEMP_RANGES))
+    readings = Star.open(spark, data_dir).readings().withColumn("range_no", temp_range_no())
+    counts = F.array(*(F.count_if(F.col("range_no") == no) for no in range(len(TEMP_RANGES))))
     by_range = F.map_from_arrays(F.lit(list(TEMP_RANGES)), counts)
     return (
         readings.groupBy("country_name")

@@ -7,9 +7,6 @@ from dataclasses import dataclass, replace
 # Country of an observation whose source names none.
 DEFAULT_COUNTRY = "Brazil"
 
-# Tables that are merged into are stored in blocks of this many days.
-DAYS_PER_BLOCK = 64
-
 
 @dataclass(frozen=True)
 class Table:
@@ -21,7 +18,7 @@ class Table:
         key: the natural key, which no two rows should share.
         required: columns that must not be null, besides the identity.
         parents: tables whose identity column this one carries as a foreign key.
-        block_by: integer SQL expression that splits the table into separately rewritable blocks.
+        block_by: SQL that numbers a row's day, if the table is partitioned into blocks of days.
     """
 
     name: str
@@ -150,7 +147,7 @@ FACTS = Table(
     identity="temperature_id",
     key=("date_id", "city_id"),
     parents=(DIM_DATE, DIM_CITY, DIM_CONDITIONS),
-    block_by=f"date_id div {DAYS_PER_BLOCK}",
+    block_by="date_id",
 )
 
 DIMENSIONS = (DIM_DATE, DIM_COUNTRY, DIM_CITY, DIM_CONDITIONS)

@@ -45,6 +45,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file, or in all files of the folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """Text that changes when the file, or the set of files in the folder, does."""
     system, located = _locate(spark, path)

@@ -12,16 +12,19 @@ import hashlib
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import ALL_TABLES, Table
+from skyledger.session import broadcast_limit
 from skyledger.sources import files
 from skyledger.sources.scratch import Scratch, new_folder
 
+# Tables that are merged into are partitioned into blocks of this many days.
+DAYS_PER_BLOCK = 64
+
 
 class MissingTable(LookupError):
     """The warehouse holds no such table."""
@@ -38,7 +41,7 @@ class Manifest:
     Attributes:
         folders: per table, the folders that hold its rows.
         blocks: per table and block, a folder that supersedes that block's rows in `folders`.
-        last_ids: per identity column, the greatest id in use.
+        last_ids: per identity column, the greatest id in use, once a load has looked it up.
         notes: progress markers of jobs, published together with the rows they describe.
     """
 
@@ -67,22 +70,29 @@ class Snapshot:
         """Whether the table has been created."""
         return table.name in self.manifest.folders
 
+    def is_stored(self, table: Table) -> bool:
+        """Whether the table has been created and its folders are really there."""
+        folders = self.manifest.folders.get(table.name, ())
+        return self.holds(table) and all(files.exists(self.spark, folder) for folder in folders)
+
     def has_rows(self, table: Table) -> bool:
         """Whether any rows have been stored in the table, told without opening a file."""
         return any(self._locations(table))
 
-    def last_id(self, table: Table) -> int:
-        """The greatest id that the table has handed out or that any row points to."""
-        return self.manifest.last_ids.get(table.identity, 0)
+    def is_small(self, table: Table) -> bool:
+        """Whether the table is small enough for Spark to broadcast it."""
+        folders, rewritten = self._locations(table)
+        size = sum(files.size(self.spark, folder) for folder in (*folders, *rewritten.values()))
+        return size <= broadcast_limit(self.spark)
 
     def read(self, table: Table, blocks: Collection[int] | None = None) -> DataFrame:
         """The table under its declared schema, or only the given blocks of it."""
         folders, rewritten = self._locations(table)
         rows = self._scan(table, folders)
         if rewritten:
-            rows = rows.where(~F.expr(table.block_by).isin(*rewritten))
+            rows = rows.where(~in_blocks(table, rewritten))
         if blocks is not None:
-            rows = rows.where(F.expr(table.block_by).isin(*blocks))
+            rows = rows.where(in_blocks(table, set(blocks) - set(rewritten)))
             rewritten = {block: rewritten[block] for block in blocks if block in rewritten}
         return rows.union(self._scan(table, rewritten.values())) if rewritten else rows
 
@@ -136,12 +146,25 @@ class Load(Snapshot):
         for table in tables:
             self.manifest.folders.setdefault(table.name, [])
 
+    def last_id(self, table: Table) -> int:
+        """The greatest id that the table has handed out or that a row of another points to.
+
+        New ids follow it, so that no orphan gains a parent by accident.
+        """
+        last_ids = self.manifest.last_ids
+        if table.identity not in last_ids:
+            children = (other for other in ALL_TABLES if table in other.parents)
+            holders = (t for t in (table, *children) if self.holds(t) and self.has_rows(t))
+            greatest = (self.read(t).agg(F.max(table.identity)).first()[0] for t in holders)
+            last_ids[table.identity] = max((n for n in greatest if n is not None), default=0)
+        return last_ids[table.identity]
+
     def truncate(self, table: Table, restart_ids: bool = False) -> None:
         """Empty the table, creating it if it is absent."""
+        if table.identity:
+            self.manifest.last_ids[table.identity] = 0 if restart_ids else self.last_id(table)
         self.manifest.folders[table.name] = []
         self.manifest.blocks.pop(table.name, None)
-        if restart_ids:
-            self.manifest.last_ids.pop(table.identity, None)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table that is not split into blocks, and return their number."""
@@ -178,7 +201,7 @@ class Load(Snapshot):
     def replace_blocks(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of each block they fall in."""
         # Rebalancing gathers a small block in one file and spreads a large one over many tasks.
-        blocked = rows.withColumn("block", F.expr(table.block_by)).hint("rebalance", "block")
+        blocked = rows.withColumn("block", F.expr(_block(table))).hint("rebalance", "block")
         folder, _ = self._write(table, blocked, split_by=["block"])
         self.create(table)
         written = files.partitions(self.spark, folder, "block")
@@ -271,30 +294,28 @@ class Warehouse:
     def adopt(self, source: Snapshot, *tables: Table) -> Snapshot:
         """Let those of the tables that the warehouse lacks start out as they are in `source`.
 
-        Their files are read where they lie and are never changed. New ids will follow every id
-        that these tables hold or point to, so that no orphan gains a parent by accident.
+        Their files are read where they lie and are never changed.
         """
-        with self.begin() as load:
-            adopted = [table for table in tables if not load.holds(table)]
-            if not adopted:
-                return self.current()
-            manifest = load.manifest
-            for column, greatest in _greatest_ids(source, adopted).items():
-                manifest.last_ids[column] = max(greatest, manifest.last_ids.get(column, greatest))
+        current = self.current()
+        adopted = [t for t in tables if not current.holds(t) and source.is_stored(t)]
+        if not adopted:
+            return current
+        with Load(self, current.manifest) as load:
             for table in adopted:
-                manifest.folders[table.name] = list(source.manifest.folders[table.name])
-                manifest.blocks[table.name] = dict(source.manifest.blocks.get(table.name, {}))
+                load.manifest.folders[table.name] = list(source.manifest.folders[table.name])
+                load.manifest.blocks[table.name] = dict(source.manifest.blocks.get(table.name, {}))
+                for owner in (table, *table.parents):
+                    load.manifest.last_ids.pop(owner.identity, None)
             return load.publish()
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
-    """The tables in `data_dir`: a warehouse's current version, or plain `<table>.parquet` paths."""
+    """The tables in `data_dir`: those of a warehouse there, and else `<table>.parquet`."""
     warehouse = Warehouse(spark, data_dir)
-    published = warehouse.current()
-    if published.manifest.version:
-        return published
-    folders = {table.name: [f"{warehouse.root}/{table.name}.parquet"] for table in ALL_TABLES}
-    return Snapshot(spark, Manifest(folders=folders))
+    tables = warehouse.current()
+    for table in ALL_TABLES:
+        tables.manifest.folders.setdefault(table.name, [f"{warehouse.root}/{table.name}.parquet"])
+    return tables
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -304,20 +325,21 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def blocks_of(table: Table, rows: DataFrame) -> list[int]:
     """The blocks of `table` that `rows` fall in; the calendar bounds their number."""
-    return [block for (block,) in rows.selectExpr(table.block_by).distinct().collect()]
+    return [block for (block,) in rows.selectExpr(_block(table)).distinct().collect()]
 
 
-def _declared_columns(table: Table) -> list[str]:
-    return [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
+def in_blocks(table: Table, blocks: Collection[int]) -> Column:
+    """Whether a row lies in one of the blocks, with a range of days that a scan can skip by."""
+    if not blocks:
+        return F.lit(False)
+    first, last = min(blocks) * DAYS_PER_BLOCK, (max(blocks) + 1) * DAYS_PER_BLOCK - 1
+    is_listed = F.expr(f"{_block(table)} IN ({', '.join(map(str, sorted(blocks)))})")
+    return F.expr(table.block_by).between(first, last) & is_listed
 
 
-def _greatest_ids(source: Snapshot, tables: list[Table]) -> dict[str, int]:
-    """Per identity column, its greatest value as a primary or foreign key of the tables."""
-    ids = []
-    for table in tables:
-        rows = source.read(table)
-        columns = (owner.identity for owner in (table, *table.parents) if owner.identity)
-        ids += [rows.selectExpr(f"'{column}' AS name", f"{column} AS id") for column in columns]
-    if not ids:
-        return {}
-    return dict(reduce(DataFrame.union, ids).dropna().groupBy("name").max("id").collect())
+def _block(table: Table) -> str:
+    return f"({table.block_by} - pmod({table.block_by}, {DAYS_PER_BLOCK})) div {DAYS_PER_BLOCK}"
+
+
+def _declared_columns(table: Table) -> list[str]:
+    return [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]

@@ -10,15 +10,15 @@ from skyledger.functions.temperature import is_finite
 from skyledger.operators.groups import latest_per_key
 from skyledger.operators.merge import has_values
 from skyledger.operators.star import Star
-from skyledger.schemas import DAYS_PER_BLOCK, STAGING, Table
-from skyledger.sources.warehouse import Load, blocks_of
+from skyledger.schemas import STAGING, Table
+from skyledger.sources.warehouse import Load, blocks_of, in_blocks
 from skyledger.streaming.runner import Pace, StreamJob
 
 LATEST_TEMPS = Table(
     "latest_temps",
     {"city": "string", "date": "date", "id": "bigint", "temp": "double"},
     key=("city", "date"),
-    block_by=f"unix_date(date) div {DAYS_PER_BLOCK}",
+    block_by="unix_date(date)",
 )
 
 DAILY_MEANS = Table(
@@ -100,7 +100,7 @@ def _update_means(load: Load, temps: DataFrame) -> None:
     load.replace_blocks(LATEST_TEMPS, latest_per_key(known, LATEST_TEMPS.key, ["id"]))
     days = load.read(LATEST_TEMPS, blocks).groupBy("date")
     fresh = days.agg(F.count("*").alias("city_count"), F.avg("temp").alias("avg_temp"))
-    untouched = load.read(DAILY_MEANS).where(~F.expr(LATEST_TEMPS.block_by).isin(blocks))
+    untouched = load.read(DAILY_MEANS).where(~in_blocks(LATEST_TEMPS, blocks))
     load.replace(DAILY_MEANS, untouched.unionByName(fresh))
 
 
