@@ -10,19 +10,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import WINDOW_DAYS, run_window
 from skyledger.functions.temperature import nan_to_null
 from skyledger.operators.merge import has_values
+from skyledger.operators.star import city_timeline
 from skyledger.schemas import DIM_CITY, DIM_DATE, FACTS, STAGING, TRACKED_CITIES
 from skyledger.sources.warehouse import Snapshot, open_tables
 
 
-def run_requests(
-    spark: SparkSession, data_dir: str, run_date: date = date(2025, 3, 25)
-) -> DataFrame:
-    """The requests of one daily run: every tracked city once, for the five days to `run_date`."""
-    start, end = run_window(run_date)
-    cities = tracked_cities(open_tables(spark, data_dir))
-    return cities.withColumns({"start_date": F.lit(start), "end_date": F.lit(end)})
-
-
 def audit_missing_days(
     spark: SparkSession, data_dir: str, run_date: date = date(2025, 2, 28)
 ) -> DataFrame:
@@ -52,6 +44,30 @@ def audit_missing_days(
     )
 
 
+def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each city's history is: its span, its days held and missing, its longest gap.
+
+    A tracked city whose `last_date` is long past, or null, has stopped being answered.
+    """
+    source = open_tables(spark, data_dir)
+    gap = F.datediff("full_date", F.lag("full_date").over(city_timeline())).cast("bigint") - 1
+    histories = (
+        _held_days(source)
+        .withColumn("gap", gap)
+        .groupBy("city_id")
+        .agg(
+            F.min("full_date").alias("first_date"),
+            F.max("full_date").alias("last_date"),
+            F.count("*").alias("days_held"),
+            F.sum("gap").alias("days_missing"),
+            F.max("gap").alias("longest_gap"),
+        )
+    )
+    tracked = tracked_cities(source).selectExpr("city AS city_name", "true AS is_tracked")
+    cities = source.read(DIM_CITY).join(tracked, "city_name", "left").fillna(False)
+    return cities.join(histories, "city_id", "left").drop("city_id", "country_id").fillna(0)
+
+
 def refetch_plan(
     spark: SparkSession,
     data_dir: str,
@@ -64,11 +80,9 @@ def refetch_plan(
     requests from its start, so no day is asked for twice or needlessly.
     """
     source = open_tables(spark, data_dir)
-    period = source.read(DIM_DATE).where(F.col("full_date").between(first_date, last_date))
     held = (
-        source.read(FACTS)
-        .where(nan_to_null().isNotNull())
-        .join(period, "date_id")
+        _held_days(source)
+        .where(F.col("full_date").between(first_date, last_date))
         .groupBy("city_id")
         .agg(F.sort_array(F.collect_list("full_date")).alias("held"))
         .join(source.read(DIM_CITY), "city_id")
@@ -96,3 +110,8 @@ def refetch_plan(
 def tracked_cities(source: Snapshot) -> DataFrame:
     """Each city of the hand-kept list once."""
     return source.read(TRACKED_CITIES).distinct()
+
+
+def _held_days(source: Snapshot) -> DataFrame:
+    measured = source.read(FACTS).where(nan_to_null().isNotNull())
+    return measured.join(source.read(DIM_DATE), "date_id")

@@ -1,13 +1,16 @@
-"""How the weather service answers: failed calls and changes in its payload."""
+"""How the weather service answers: failed calls, revised values and changes in its payload."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.audits.coverage import tracked_cities
+from skyledger.functions.dates import WINDOW_DAYS
 from skyledger.functions.json_values import json_type
+from skyledger.functions.temperature import is_finite
 from skyledger.operators import extract
+from skyledger.operators.groups import latest_per_key
 from skyledger.schemas import API_RESPONSES
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.warehouse import open_tables, read_table
@@ -55,6 +58,33 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much the service revises a temperature, by the age of its day in days.
+
+    Each run's last word on a city and date is compared with that of the run before. If days are
+    still being revised at the greatest age, the window of a run is too short.
+    """
+    reports = (
+        extract.distinct_observations(read_table(spark, data_dir, API_RESPONSES))
+        .withColumn("age_days", F.datediff("run_date", "date"))
+        .where(is_finite() & F.col("age_days").between(0, WINDOW_DAYS - 1))
+        .select("city", "date", "age_days", "temp", *extract.REPORT_ORDER)
+    )
+    earlier = F.lag("temp").over(Window.partitionBy("date", "city").orderBy("age_days"))
+    return (
+        latest_per_key(reports, ["date", "city", "age_days"], extract.REPORT_ORDER)
+        .withColumn("change", F.abs(F.col("temp") - earlier))
+        .dropna(subset="change")
+        .groupBy("age_days")
+        .agg(
+            F.count("*").alias("report_count"),
+            F.count_if(F.col("change") > 0).alias("revised_count"),
+            F.avg("change").alias("avg_change"),
+            F.max("change").alias("max_change"),
+        )
+    )
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the keys and JSON types in the day objects, and the share of days that have them.
 
@@ -63,13 +93,13 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = read_table(spark, data_dir, API_RESPONSES).where(extract.succeeded())
     days = (
         extract.with_days(extract.distinct_responses(deliveries), "map<string, variant>")
-        .select("run_date", F.explode("days").alias("day"))
+        .select("run_date", F.explode_outer("days").alias("day"))
         .where(F.col("day").isNotNull())
     )
-    fields = days.select("run_date", F.posexplode_outer("day").alias("place", "field_name", "value"))
+    fields = days.selectExpr("run_date", "posexplode_outer(day) AS (place, field_name, value)")
     # Each day object is counted at its first key, or at the null row that stands for an empty one.
     counts = Scratch(spark).materialize(
-        fields.groupBy("run_date", "field_name", json_type(F.col("value")).alias("json_type")).agg(
+        fields.groupBy("run_date", "field_name", json_type("value").alias("json_type")).agg(
             F.count("*").alias("day_count"), F.count_if(F.zeroifnull("place") == 0).alias("objects")
         )
     )

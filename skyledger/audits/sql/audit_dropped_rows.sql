@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH flagged AS (
     SELECT id, city, date,
            CASE WHEN temp IS NULL THEN 'null_temp'
                 WHEN conditions IS NULL THEN 'null_conditions'
@@ -7,5 +7,5 @@ WITH judged AS (
     FROM stage_observation
 )
 SELECT id, city, date, coalesce(defect, 'superseded') AS reason
-FROM judged
+FROM flagged
 QUALIFY defect IS NOT NULL OR id < max(id) OVER (PARTITION BY city, date, defect)

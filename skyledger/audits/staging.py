@@ -12,7 +12,6 @@ from skyledger.operators.merge import has_values
 from skyledger.operators.versions import successive_versions
 from skyledger.schemas import STAGING, Table
 from skyledger.session import side_by_side
-from skyledger.sources.scratch import Scratch
 from skyledger.sources.warehouse import Warehouse, read_table
 
 DROPPED_ROWS = Table(
@@ -58,8 +57,8 @@ def audit_dropped_rows(
         salted = with_group_values(
             rows.where(crowded), STAGING.key, "id", last_id=(F.max, loadable_id)
         )
-        judged = ordinary.unionByName(salted).join(unknown_cities, "city", "left")
-        load.replace(DROPPED_ROWS, judged.withColumn("reason", reason).dropna(subset="reason"))
+        flagged = ordinary.unionByName(salted).join(unknown_cities, "city", "left")
+        load.replace(DROPPED_ROWS, flagged.withColumn("reason", reason).dropna(subset="reason"))
         return load.publish().read(DROPPED_ROWS)
 
 
@@ -88,7 +87,7 @@ def audit_city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staged = read_table(spark, data_dir, STAGING)
     counts = staged.groupBy("city").agg(F.count("*").alias("row_count"))
-    spellings = Scratch(spark).materialize(counts.withColumn("folded_name", folded_name("city")))
+    spellings = counts.withColumn("folded_name", folded_name("city"))
     main_spelling = F.min_by("city", F.struct(-F.col("row_count"), "city"))
     split_names = (
         spellings.groupBy("folded_name")

@@ -76,7 +76,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             continue
         if isinstance(kind, UnionType):
             kind, _none = get_args(kind)
-        if name in _REQUIRED_OPTIONS:
+        if name in _REQUIRED_OPTIONS or parameter.default is parameter.empty:
             default = {"required": True}
         elif name == "load_time":
             default = {"default": utc_now(), "help": "default: now, in UTC"}

@@ -116,7 +116,7 @@ def filter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the metrics for every choice of one or all (null) conditions, countries and ranges."""
+    """Publish the metrics of each choice of one or all (null) conditions, countries and ranges."""
     axes = ["condition_name", "temp_range"]
     place = ["city_id", "country_name"]
     per_city = (

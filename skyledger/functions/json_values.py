@@ -1,4 +1,4 @@
-"""Strict reading of JSON through the variant type.
+"""Strict reading of JSON through the variant type. Each function takes a column's name or SQL.
 
 A variant keeps what a fixed schema loses: whether a key is absent or null, and whether `12` was
 sent as a number or as text.
@@ -12,48 +12,42 @@ from pyspark.sql import functions as F
 _END_MARK = "end of document"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# JSON types by how Spark's name for a variant's type begins; every other type is a number.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
 
-
-def parse_marked(text: Column) -> Column:
-    """Parse `[text, end mark]`; `whole_object` reads the result.
+def parse_marked(text: str) -> Column:
+    """Parse `[text, end mark]`, for `document_part` to read.
 
     Spark's parser stops after the first value and would accept any junk behind it. The mark
     comes out as second element only if the text is exactly one JSON value.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.expr(f"""try_parse_json('[' || {text} || ', "{_END_MARK}"]')""")
 
 
-def whole_object(marked: Column, schema: str) -> Column:
-    """The marked document as a struct; null unless it is one valid JSON object."""
-    is_whole = F.try_variant_get(marked, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(marked, "$[0]", schema))
+def document_part(marked: str, path: str, sql_type: str) -> Column:
+    """What a valid document holds at a path such as `.days`; null unless it is of that type."""
+    is_valid = f"try_variant_get({marked}, '$[1]', 'string') = '{_END_MARK}'"
+    return F.expr(f"if({is_valid}, try_variant_get({marked}, '$[0]{path}', '{sql_type}'), NULL)")
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: str) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+    return F.expr(
+        f"""CASE substring_index(schema_of_variant({value}), '<', 1)
+            WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
+            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
+    )
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: str) -> Column:
     """The text of a JSON string; null for every other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.expr(f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)")
 
 
-def as_number(value: Column) -> Column:
+def as_number(value: str) -> Column:
     """The value of a JSON number; null for every other type, digits in quotes included."""
-    return F.when(json_type(value) == "number", value.try_cast("double"))
+    only_castable = f"schema_of_variant({value}) IN ('STRING', 'BOOLEAN')"
+    return F.expr(f"if({only_castable}, NULL, try_cast({value} AS double))")
 
 
-def as_iso_date(text: Column) -> Column:
+def as_iso_date(text: str) -> Column:
     """The date that `text` spells as exactly yyyy-MM-dd; null for anything else."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.expr(f"if({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS date), NULL)")

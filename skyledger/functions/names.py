@@ -1,21 +1,14 @@
 """Loose comparison of names."""
 
-import re
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark has no function for Unicode normalisation, but ships the ICU library for its collations.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
-def folded_name(column: str) -> Column:
-    """The name without accents, capitals and surplus spaces.
-
-    Spark has no Unicode normalisation, so this runs in Python: apply it to distinct names only.
-    """
 
-    def fold(name):
-        decomposed = unicodedata.normalize("NFD", name)
-        bare = "".join(char for char in decomposed if unicodedata.category(char) != "Mn")
-        return re.sub(" +", " ", bare.lower()).strip(" ")
-
-    return F.pandas_udf(lambda names: names.map(fold, na_action="ignore"), "string")(column)
+def folded_name(column: str) -> Column:
+    """The name without accents, capitals and surplus spaces. Apply it to distinct names only."""
+    decomposed = F.try_reflect(F.lit(_NORMALIZER), F.lit("decompose"), column, F.lit(False))
+    bare = F.regexp_replace(decomposed, r"\p{Mn}", "")
+    return F.trim(F.regexp_replace(F.lower(bare), " +", " "))

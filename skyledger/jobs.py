@@ -10,11 +10,13 @@ from skyledger.audits import service as service_audits
 from skyledger.audits import staging as staging_audits
 from skyledger.dashboard import charts, downloads, filters, previews, read_models
 from skyledger.models import climate, effects, faults, forecast, imputation, seasons
-from skyledger.plans import catch_up, dimensions, extraction, merges, reload, staging
+from skyledger.plans import catch_up, dimensions, extraction, fetching, merges, reload, staging
 from skyledger.reports import conditions, distributions, extremes, periods, series
 from skyledger.streaming import loads, service, weather
 
 LOADS = (
+    fetching.run_requests,
+    fetching.fetch_responses,
     reload.daily_load,
     extraction.extract_observations,
     extraction.extract_failures,
@@ -59,8 +61,8 @@ AUDITS = (
     integrity.audit_unique_keys,
     integrity.audit_orphans,
     integrity.audit_nulls,
-    coverage.run_requests,
     coverage.audit_missing_days,
+    coverage.city_coverage,
     coverage.refetch_plan,
     staging_audits.audit_dropped_rows,
     staging_audits.audit_dimension_conflicts,
@@ -68,6 +70,7 @@ AUDITS = (
     staging_audits.approx_heavy_cities,
     staging_audits.reading_revisions,
     service_audits.fetch_health,
+    service_audits.revision_profile,
     service_audits.payload_field_profile,
 )
 

@@ -8,42 +8,29 @@ from pyspark.sql import functions as F
 from skyledger.operators.star import COUNTRY_DAY, Star
 from skyledger.sources.scratch import Scratch
 
-# Up to this many daily levels, of two numbers each, are broadcast; more are joined by shuffling.
-MAX_BROADCAST_LEVELS = 2_000_000
 
-
-def city_and_day_effects(
-    spark: SparkSession,
-    data_dir: str,
-    sweeps: int = 10,
-    max_broadcast_levels: int = MAX_BROADCAST_LEVELS,
-) -> DataFrame:
+def city_and_day_effects(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
     """Split temperatures into a level per country and day and an offset per city.
 
-    Offsets start at 0. Each sweep fits the levels to the offsets and then the offsets to the levels.
-    `residual_rms` is how much of a city's readings the two leave unexplained.
+    Offsets start at 0. Each sweep fits the levels to the offsets and then the offsets to the
+    levels. `residual_rms` is how much of a city's readings the two leave unexplained.
 
-    The readings are shuffled by city once and stay in place; sweeps exchange only the levels.
+    The readings are shuffled by city once and stay in place. Only the levels travel; they are
+    stored after each sweep, so losing an executor never repeats an earlier one.
     """
     if sweeps < 1:
         raise ValueError("sweeps must be at least 1")
     star, scratch = Star.open(spark, data_dir), Scratch(spark)
-    # A country's day is known by its first reading's id, because a single number joins fastest.
+    measured = star.measured_readings()
+    # A country's day is known by its least reading id, because a single number joins fastest.
     first_levels = F.min("temperature_id").alias("day_id"), F.avg("temp").alias("level")
-    days = scratch.materialize(star.measured_readings().groupBy(*COUNTRY_DAY).agg(*first_levels))
-    strategy = "broadcast" if days.count() <= max_broadcast_levels else "merge"
-    readings = (
-        star.measured_readings()
-        .join(days.hint(strategy), COUNTRY_DAY)
-        .select("city_id", "day_id", "temp")
-        .repartition("city_id")
-        .persist()
-    )
+    levels = scratch.materialize(measured.groupBy(*COUNTRY_DAY).agg(*first_levels))
+    readings = measured.join(levels, COUNTRY_DAY).select("city_id", "day_id", "temp")
+    readings = readings.repartition("city_id").persist()
     try:
-        offsets = _fit_offsets(readings, days.hint(strategy))
         for _ in range(sweeps - 1):
-            offsets = _fit_offsets(readings, _fit_levels(readings, offsets).hint(strategy))
-        offsets = scratch.materialize(offsets)
+            levels = scratch.materialize(_fit_levels(readings, _fit_offsets(readings, levels)))
+        offsets = scratch.materialize(_fit_offsets(readings, levels))
     finally:
         readings.unpersist()
     return star.with_city(offsets).select(
@@ -52,6 +39,7 @@ def city_and_day_effects(
 
 
 def _fit_levels(readings: DataFrame, offsets: DataFrame) -> DataFrame:
+    # Both sides lie partitioned by city, so the hint only spares sorting the readings.
     days = readings.join(offsets.hint("shuffle_hash"), "city_id").groupBy("day_id")
     return days.agg(F.expr("avg(temp - city_offset) AS level"))
 

@@ -40,16 +40,16 @@ def detect_level_shifts(spark: SparkSession, data_dir: str, min_readings: int =
         "city_id",
         F.col("full_date").alias("shift_date"),
         F.count("*").over(before).alias("earlier"),
-        F.count("*").over(history).alias("all"),
+        F.count("*").over(history).alias("days"),
         F.sum(deviation).over(before).alias("earlier_sum"),
         F.sum(deviation).over(history).alias("all_sum"),
     )
     best_first = F.struct(-to_six_decimals(F.col("score")), "shift_date")
     return star.by_city_name(
-        splits.withColumn("later", F.col("all") - F.col("earlier"))
+        splits.withColumn("later", F.col("days") - F.col("earlier"))
         .where(F.least("earlier", "later") >= min_readings)
         .withColumn("temp_shift", F.expr("(all_sum - earlier_sum) / later - earlier_sum / earlier"))
-        .withColumn("score", F.expr("temp_shift * temp_shift * earlier * later / (earlier + later)"))
+        .withColumn("score", F.expr("temp_shift * temp_shift * earlier * later / days"))
         .groupBy("city_id")
         .agg(F.min_by(F.struct("shift_date", "temp_shift", "score"), best_first).alias("best"))
         .select("city_id", "best.*")

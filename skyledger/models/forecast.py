@@ -39,7 +39,7 @@ def forecast_next_day(
 def forecast_accuracy(
     spark: SparkSession, data_dir: str, test_from: date = date(2024, 10, 1)
 ) -> DataFrame:
-    """Per country, the mean absolute error of the forecasts and of just repeating the day before."""
+    """Per country, the mean absolute error of the forecasts and of repeating the day before."""
     star = Star.open(spark, data_dir)
     countries = star.with_city(_forecasts(star, test_from)).groupBy("country_name")
     return countries.agg(

@@ -3,7 +3,8 @@ WITH deviations AS (
            temp - median(temp) OVER (PARTITION BY country_name, full_date) AS deviation
     FROM ${measured_readings}
 ), splits AS (
-    SELECT city_name, full_date AS shift_date, count(*) OVER earlier AS n1, count(*) OVER later AS n2,
+    SELECT city_name, full_date AS shift_date,
+           count(*) OVER earlier AS n1, count(*) OVER later AS n2,
            avg(deviation) OVER later - avg(deviation) OVER earlier AS temp_shift
     FROM deviations
     WINDOW city AS (PARTITION BY city_name ORDER BY full_date),

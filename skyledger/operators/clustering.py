@@ -1,6 +1,6 @@
 """k-means that gives the same clusters however the points are partitioned, and none of them empty.
 
-Spark's own `KMeans` promises neither: it seeds partition by partition and may return fewer clusters.
+Spark's `KMeans` promises neither: it seeds partition by partition and may return fewer clusters.
 """
 
 from __future__ import annotations

@@ -26,9 +26,9 @@ def key_report(source: Snapshot, table: Table) -> DataFrame:
     lines = []
     for key in table.unique_keys:
         if _repeated(key) in broken:
-            is_set = " AND ".join(f"{column} IS NOT NULL" for column in key)
-            groups = rows.groupBy(*key).count().withColumn("is_set", F.expr(is_set))
-            counts = ("sum(count)", "count_if(is_set AND count > 1)", "sum(if(is_set, count - 1, 0))")
+            repeats = " AND ".join(["count > 1", *(f"{column} IS NOT NULL" for column in key)])
+            groups = rows.groupBy(*key).count()
+            counts = ("sum(count)", f"count_if({repeats})", f"sum(if({repeats}, count - 1, 0))")
         else:
             groups, counts = rows, ("count(*)", "0L", "0L")
         line = groups.selectExpr(f"'{table.name}'", f"'{','.join(key)}'", *counts)

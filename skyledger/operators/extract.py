@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ _DAY = "struct<datetime: string, temp: variant, conditions: variant, description
 
 def succeeded() -> Column:
     """Whether the call succeeded. Data that comes with any other status is not trusted."""
-    return F.col("status_code") == HTTP_OK
+    return F.expr(f"status_code = {HTTP_OK}")
 
 
 def distinct_responses(deliveries: DataFrame) -> DataFrame:
@@ -35,18 +37,19 @@ def with_days(responses: DataFrame, day_type: str) -> DataFrame:
     `days` is the body's array of that name, with a null for each element that is no `day_type`.
     It is null for unusable responses, and for bodies without the key, which are not failures.
     """
-    body = F.when(succeeded(), F.col("body"))
+    part = partial(json_values.document_part, "marked")
     reason = (
-        F.when(~succeeded(), "http_error")
-        .when(F.col("document").isNull(), "bad_body")
-        .when(F.col("document.days").isNotNull() & F.col("days").isNull(), "bad_days")
+        F.when(F.isnotnull("days"), None)
+        .when(~succeeded(), "http_error")
+        .when(F.isnotnull(part(".days", "variant")), "bad_days")
+        .when(F.isnull(part("", "map<string, variant>")), "bad_body")
     )
+    trusted_body = f"if(status_code = {HTTP_OK}, body, NULL)"
     return (
-        responses.withColumn("marked", json_values.parse_marked(body))
-        .withColumn("document", json_values.whole_object(F.col("marked"), "struct<days: variant>"))
-        .withColumn("days", F.col("document.days").try_cast(f"array<{day_type}>"))
+        responses.withColumn("marked", json_values.parse_marked(trusted_body))
+        .withColumn("days", part(".days", f"array<{day_type}>"))
         .withColumn("reason", reason)
-        .drop("marked", "document")
+        .drop("marked")
     )
 
 
@@ -58,23 +61,20 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     """
     days = (
         with_days(responses, _DAY)
-        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-        .select(*responses.columns, "reason", F.posexplode_outer("days").alias("position", "day"))
-        .withColumn("date", json_values.as_iso_date(F.col("day.datetime")))
-    )
-    undated = F.col("position").isNotNull() & F.col("date").isNull()
-    # A JSON null is a variant value, so only an absent description falls back to the conditions.
-    description = F.coalesce("day.description", "day.conditions")
-    return days.select(
-        *responses.columns,
-        F.coalesce("position", F.lit(WHOLE_RESPONSE)).alias("day_index"),
-        F.lit(DEFAULT_COUNTRY).alias("country"),
-        "date",
-        json_values.as_number(F.col("day.temp")).alias("temp"),
-        json_values.as_string(F.col("day.conditions")).alias("conditions"),
-        json_values.as_string(description).alias("description"),
-        F.when(undated, "bad_date").otherwise(F.col("reason")).alias("reason"),
+        .withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
+        .selectExpr(*responses.columns, "reason", "posexplode_outer(days) AS (position, day)")
+        .withColumn("date", json_values.as_iso_date("day.datetime"))
     )
+    values = {
+        "day_index": F.coalesce("position", F.lit(WHOLE_RESPONSE)),
+        "country": F.lit(DEFAULT_COUNTRY),
+        "temp": json_values.as_number("day.temp"),
+        "conditions": json_values.as_string("day.conditions"),
+        # A JSON null is a variant value, so only an absent description falls back.
+        "description": json_values.as_string("coalesce(day.description, day.conditions)"),
+        "reason": F.expr("if(position IS NOT NULL AND date IS NULL, 'bad_date', reason)"),
+    }
+    return days.withColumns(values).drop("position", "day")
 
 
 def observations(flattened: DataFrame) -> DataFrame:

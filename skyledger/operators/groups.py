@@ -30,7 +30,7 @@ def latest_per_key(
     per key out of each task, however often the key repeats.
     """
     values = [column for column in rows.columns if column not in key]
-    if len(order_by) == 1:
+    if len(order_by) == 1 and "string" not in (dict(rows.dtypes)[column] for column in values):
         # Picking column by column keeps numeric tables in Spark's fast hash aggregation.
         picks = [F.max_by(column, order_by[0]).alias(column) for column in values]
     else:

@@ -40,7 +40,7 @@ def group_medians(
 
 
 def _middles(bucketed: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
-    """Per group, the `low` and `high` end of its middle buckets, and the `median` if they fix it."""
+    """Per group, the `low` and `high` end of its middle buckets, and the `median` if known."""
     in_order = Window.partitionBy(*group_by).orderBy("bucket")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far, half = F.sum("size").over(in_order), F.sum("size").over(whole_group) / 2

@@ -80,7 +80,7 @@ def _visitors(homes: DataFrame, levels: list[DataFrame]) -> DataFrame:
 
 
 def _into_slabs_in_reach(visitors: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Copy each visitor to the slabs in its reach; `gaps` is its distance from them on each axis."""
+    """Copy each visitor to the slabs in its reach; `gaps` is how far they are on each axis."""
     slab, x = F.col("slab"), F.get("position", "axis")
     outside_by = F.greatest(F.get("cuts", slab - 1) - x, x - F.get("cuts", slab))
     gaps = F.transform(

@@ -15,7 +15,7 @@ _SPAN = ("from_id", "next_id", "row_count")
 def successive_versions(
     rows: DataFrame, key: Sequence[str], values: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """One row per stretch of equal `values` among a key's rows, taken in order of their unique `id`.
+    """One row per stretch of equal `values` among a key's rows, in order of their unique `id`.
 
     Returns the key, `version_no` from 1, the values, `from_id`, the following version's `next_id`
     and `row_count`. A crowded key is cut into ranges of ids that are worked on separately.

@@ -130,7 +130,7 @@ def incremental_load(
 def merge_conflicts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """List the dates and cities that a merge would hit more than once, and judge the batch.
+    """List the dates and cities that a merge would hit more than once.
 
     The conflicts are published together with a verdict that refuses the batch if there are any.
     """

@@ -2,8 +2,9 @@ WITH runs AS (
     SELECT run_date, days,
            CASE WHEN unreadable OR dated < days THEN 'failed'
                 WHEN days IS NULL THEN 'empty' ELSE 'replaced' END AS outcome
-    FROM (SELECT run_date, bool_or(reason <> 'http_error') AS unreadable FROM ${responses} GROUP BY 1)
-    LEFT JOIN (
+    FROM (
+        SELECT run_date, bool_or(reason <> 'http_error') AS unreadable FROM ${responses} GROUP BY 1
+    ) LEFT JOIN (
         SELECT run_date, count(*) AS days, count(date) AS dated FROM ${listed_days} GROUP BY 1
     ) USING (run_date)
 )

@@ -76,8 +76,8 @@ def stage_refresh_by_run(
     """Refresh staging strictly, run after run, and return what each run left in it.
 
     A run has 'failed' if a successful call brought an unreadable body or an undated day, is
-    'empty' if it brought no days, and has otherwise 'replaced' staging. All runs are judged in one
-    pass, and only the last good batch is written, since it would overwrite the others at once.
+    'empty' if it brought no days, and has otherwise 'replaced' staging. All runs are checked in
+    one pass, and only the last good batch is written, since it would overwrite the others at once.
     """
     source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
     responses = source.read(API_RESPONSES)

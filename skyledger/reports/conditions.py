@@ -62,16 +62,15 @@ def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, how often and how likely one condition follows another on the very next day."""
     star = Star.open(spark, data_dir)
     pairs = star.facts().withColumn("from_id", day_before("condition_id"))
-    earlier = star.dim_conditions.selectExpr("condition_id from_id", "condition_name from_condition")
-    later = star.dim_conditions.selectExpr("condition_id", "condition_name to_condition")
+    names = star.dim_conditions.select("condition_id", "condition_name")
     return (
         star.with_city(pairs)
         .groupBy("country_id", "from_id", "condition_id")
         .agg(F.count("*").alias("transition_count"))
         .withColumn("probability", _share("transition_count", "country_id", "from_id"))
         .join(star.dim_country, "country_id")
-        .join(earlier, "from_id")
-        .join(later, "condition_id")
+        .join(names.toDF("from_id", "from_condition"), "from_id")
+        .join(names.toDF("condition_id", "to_condition"), "condition_id")
         .select("country_name", "from_condition", "to_condition", "transition_count", "probability")
     )
 
@@ -95,7 +94,7 @@ def dominant_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def condition_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days per city, year and phenomenon, a label such as 'Showers, Mist' counting for each part."""
+    """Days per city, year and phenomenon. A label like 'Showers, Mist' counts for each part."""
     star = Star.open(spark, data_dir).with_date_columns(year=F.year("full_date"))
     parts = F.transform(F.split("condition_name", ","), lambda part: F.trim(part))
     phenomena = star.dim_conditions.select(

@@ -32,7 +32,7 @@ def temperature_anomalies(
 ) -> DataFrame:
     """Readings many standard deviations from their city's mean for that month of the year.
 
-    A month with fewer than `min_readings`, or with no variation, has no normal to judge by.
+    A month with fewer than `min_readings`, or with no variation, has no normal to compare with.
     """
     star = Star.open(spark, data_dir).with_date_columns(month=F.month("full_date"))
     season = Window.partitionBy("city_id", "month")

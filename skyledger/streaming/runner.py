@@ -49,7 +49,7 @@ class StreamJob:
     def load(
         self, stream: DataFrame, apply: Callable[[Load, DataFrame], object], *tables: Table
     ) -> Snapshot:
-        """Apply each batch to `tables` in a load of its own, and return the warehouse afterwards."""
+        """Apply each batch to `tables` in a load of its own, and return the final tables."""
 
         def load_batch(batch: DataFrame, _batch_id: int) -> None:
             with self.warehouse.begin() as load:
@@ -79,7 +79,7 @@ def first_deliveries(deliveries: DataFrame, tables: Snapshot, *seen_in: Table) -
     Only the stored ids in the range of the delivered ones are read.
     """
     responses = extract.distinct_responses(deliveries)
-    earlier = [tables.read(table).select("response_id") for table in seen_in if tables.has_rows(table)]
+    earlier = [tables.read(t).select("response_id") for t in seen_in if tables.has_rows(t)]
     if not earlier:
         return responses
     id_range = deliveries.agg(F.min("response_id"), F.max("response_id")).first()

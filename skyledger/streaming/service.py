@@ -48,7 +48,7 @@ OUTAGES = Table(
 def stream_fetch_windows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the calls, failures and failure rate of each clock hour current, however late they come."""
+    """Keep each clock hour's calls, failures and failure rate current, however late calls come."""
     job = StreamJob(spark, "fetch_windows", warehouse_dir, pace)
     calls = job.read(data_dir, API_RESPONSES).select(*COUNTED_CALLS.columns)
     return job.load(calls, _update_hours, COUNTED_CALLS, HOURLY_CALLS).read(HOURLY_CALLS)
@@ -71,7 +71,10 @@ def stream_outage_sessions(
 
     def update(load: Load, deliveries: DataFrame) -> None:
         failures = _record_new(load, FAILED_CALLS, deliveries).selectExpr(
-            "city", "fetched_at AS first_failure", "fetched_at AS last_failure", "1 AS failure_count"
+            "city",
+            "fetched_at AS first_failure",
+            "fetched_at AS last_failure",
+            "1 AS failure_count",
         )
         load.replace(OUTAGES, _merged_outages(load.read(OUTAGES).unionByName(failures), gap_hours))
 

@@ -86,7 +86,8 @@ def _facts(calendar):
             if random.random() < 0.9:
                 temp = round(season + random.gauss(0, 2), 1)
                 temp = random.choice(edges) if random.random() < 0.05 else temp
-                rows.append((date_id, city_id, random.choice([1, 2, 4] * 9 + [5, 6, 99, None]), temp))
+                condition_id = random.choice([1, 2, 4] * 9 + [5, 6, 99, None])
+                rows.append((date_id, city_id, condition_id, temp))
         rows += [(date_id, twin, 1, float(round(season) + 3)) for twin in (8, 9)]
         rows += [(date_id, 13, 1, random.choice([None, NAN])), (date_id, 2**40, 4, 30.1)]
     stamps = [None, datetime(2024, 3, 10, 2, 30, 0, 123456)]
@@ -139,7 +140,8 @@ def _responses():
     random = Random(3)
     for number in range(100, 260):
         run_date = date(2025, 3, random.randint(2, 12))
-        days = [day(f"2025-03-0{n}", random.randint(0, 30)) for n in random.choices(range(1, 9), k=4)]
+        listed = random.choices(range(1, 9), k=4)
+        days = [day(f"2025-03-0{n}", random.randint(0, 30)) for n in listed]
         status = 503 if run_date.day == 5 else random.choice([200, 200, 200, 200, 429, 500, 204])
         city = random.choice(["Quorvenna", "Quorvenna", "Alba", "alba", ""])
         rows.append(response(number, days, city, run_date, status, random.choice([2, 6, 14, 18])))

@@ -46,7 +46,7 @@ def write_tables(folder, **rows_by_table):
 
 
 def write_series(folder, temps_by_city, start=date(2024, 1, 1)):
-    """Write a star of one country whose cities have these temperatures day by day, None for none."""
+    """Write a star of one country with these temperatures per city and day; None is a gap."""
     days = max(map(len, temps_by_city.values()))
     return write_tables(
         folder,

@@ -20,13 +20,13 @@ def test_a_loaded_warehouse_can_be_queried(tmp_path, warehouse_dir, capsys):
     main(["selection_metrics", warehouse_dir, "--temp-ranges", "<10°C", "Unknown"])
     assert "8.00" in capsys.readouterr().out
 
-    main(["avg_temp_by_city", warehouse_dir, "--output", str(tmp_path / "chart"), "--format", "csv"])
+    main(["avg_temp_by_city", warehouse_dir, "--output", f"{tmp_path}/chart", "--format", "csv"])
     (chart,) = tmp_path.glob("chart/*.csv")
     assert chart.read_text() == "city_name,avg_temp,temp_rank\nAlba,19.5,1\n"
 
 
 def test_a_stream_takes_its_pace_from_options(odd_dir, warehouse_dir, capsys):
-    main(["stream_city_latest", odd_dir, "--warehouse-dir", warehouse_dir, "--files-per-batch", "1"])
+    main(["stream_city_latest", odd_dir, "--warehouse-dir", warehouse_dir, "--files-per-batch=1"])
     assert "Quorvenna" in capsys.readouterr().out
 
 

@@ -1,5 +1,6 @@
 """What is and is not taken from a response. The corrupted bodies are made up for the tests."""
 
+import json
 from datetime import date
 
 import pytest
@@ -12,16 +13,32 @@ from skyledger.plans.extraction import (
     extract_failures,
     extract_observations,
 )
+from skyledger.plans.fetching import fetch_responses
 from skyledger.schemas import API_RESPONSES
 from skyledger.sources.landing import land_responses
+from skyledger.sources.service import NO_ANSWER
 from skyledger.sources.warehouse import read_table
 from tests.support import day, failing_call, response, rows_of, write_tables
 
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
 
 
+def test_each_tracked_city_is_asked_once_and_a_failure_is_kept(spark, tmp_path, warehouse_dir):
+    data = write_tables(tmp_path, tracked_cities=[("São Luz?",), ("São Luz?",), ("Misspelt",)])
+    # A file stands in for the service.
+    answer = json.dumps({"days": [day("2025-03-02", 7)]})
+    (tmp_path / "São Luz?_2025-02-26_2025-03-02").write_text(answer)
+    url = tmp_path.as_uri() + "/{city}_{start_date}_{end_date}"
+    responses = fetch_responses(spark, data, warehouse_dir, url, SECOND, connections=2)
+    assert rows_of(responses, "city", "run_date", "status_code", "body") == [
+        ("Misspelt", SECOND, NO_ANSWER, "URLError"),
+        ("São Luz?", SECOND, 200, answer),
+    ]
+    assert rows_of(extract_observations(spark, warehouse_dir), "date", "temp") == [(SECOND, 7.0)]
+
+
 def test_values_of_the_wrong_json_type_become_null(spark, tmp_path):
-    days = [day("2025-03-01", 1.5, "Fair"), day("2025-03-01", "1.5", 7), day("2025-03-01", True, [])]
+    days = [day("2025-03-01", *values) for values in ((1.5, "Fair"), ("1.5", 7), (True, []))]
     data = write_tables(tmp_path, api_responses=[response(1, days)])
     assert rows_of(extract_observations(spark, data), "day_index", "temp", "conditions") == [
         (0, 1.5, "Fair"),
@@ -88,7 +105,7 @@ def test_a_stopped_ingest_resumes_with_the_next_run(spark, landing, warehouse_di
 
 
 def test_damaged_lines_are_kept_aside(spark, landing, warehouse_dir):
-    (landing / f"run_date={SECOND}" / "cut.json").write_text('{"response_id": 9, "ci\n{"city": "A"}')
+    (landing / f"run_date={SECOND}/cut.json").write_text('{"response_id": 9, "ci\n{"city": "A"}')
     ledger = ingest_landing_folder(spark, str(landing), warehouse_dir)
     assert rows_of(ledger, "line_count", "response_count") == [(2, 1), (3, 1)]
     assert read_table(spark, warehouse_dir, DAMAGED_LINES).count() == 2

@@ -56,7 +56,7 @@ def test_a_dimension_keeps_its_rows_and_adds_others_once(spark, odd_dir, warehou
 
 
 def test_new_date_ids_rise_with_the_date(spark, odd_dir):
-    added = rows_of(dimensions.load_dim_date(spark, odd_dir).where("is_new"), "date_id", "full_date")
+    added = rows_of(dimensions.load_dim_date(spark, odd_dir).where("is_new"))
     assert added == sorted(added, key=lambda row: row[1])
 
 
@@ -152,8 +152,8 @@ def test_a_merge_keeps_ids_and_can_be_repeated(spark, odd_dir, warehouse_dir, jo
     assert_as_defined(job, job(spark, odd_dir, warehouse_dir), odd_dir)
     merged = read_table(spark, warehouse_dir, FACTS).drop("insert_time")
     keys = rows_of(merged, "temperature_id", *FACTS.key)
-    assert keys[: len(stored)] == stored
-    assert len({row[0] for row in keys}) == len({row[1:] for row in keys}) == len(keys) > len(stored)
+    assert len(keys) > len(stored) and keys[: len(stored)] == stored
+    assert len({row[0] for row in keys}) == len({row[1:] for row in keys}) == len(keys)
     job(spark, odd_dir, warehouse_dir)
     assert_same_rows(read_table(spark, warehouse_dir, FACTS).toArrow(), merged.toArrow())
 

@@ -12,7 +12,7 @@ from skyledger.models.faults import detect_faulty_readings, detect_level_shifts
 from skyledger.models.forecast import forecast_accuracy, forecast_next_day
 from skyledger.models.imputation import impute_conditions
 from skyledger.models.seasons import seasonal_trend_model
-from tests.support import assert_as_defined, rows_of, run_sql, write_series, write_tables
+from tests.support import rows_of, run_sql, write_series, write_tables
 
 START = date(2024, 1, 1)
 
@@ -80,14 +80,16 @@ def test_the_seasonal_model_is_the_least_squares_fit(spark, data_dir):
     assert expected and fitted == expected
 
 
-def test_effects_are_the_same_without_broadcasting(spark, odd_dir):
-    effects = city_and_day_effects(spark, odd_dir, max_broadcast_levels=0)
-    assert_as_defined(city_and_day_effects, effects, odd_dir)
+def test_offsets_are_fair_to_a_city_measured_only_in_summer(spark, tmp_path):
+    temps = {"All year": [0, 0, 20, 20], "Likewise": [0, 0, 20, 20], "Summer": [None, None, 17]}
+    effects = rows_of(city_and_day_effects(spark, write_series(tmp_path, temps)), "city_offset")
+    assert effects[0][0] - effects[1][0] == pytest.approx(-3)
 
 
 def test_forecasts_beat_repeating_the_day_before(spark, sample_dir):
     forecasts = forecast_next_day(spark, sample_dir).toArrow().to_pandas()
-    errors = [(forecasts[c] - forecasts.temp).abs().mean() for c in ("predicted_temp", "previous_temp")]
+    guesses = forecasts.predicted_temp, forecasts.previous_temp
+    errors = [(guess - forecasts.temp).abs().mean() for guess in guesses]
     assert errors[0] < errors[1]
     _, counts, *by_country = zip(*forecast_accuracy(spark, sample_dir).collect())
     assert np.average(by_country, axis=1, weights=counts) == pytest.approx(errors)
@@ -117,7 +119,8 @@ def test_most_held_out_conditions_are_recovered(spark, sample_dir):
 def test_unseen_rows_fall_back_on_words_then_temperature_then_the_commonest(spark, tmp_path):
     examples = [(25.0, "Bright", "Long sunny spells")] * 5 + [(-8.0, "Snow", "Thick flakes")] * 3
     asked = [(25.0, "Secret", "A few flakes."), (-7.0, None, "?"), (math.nan, None, None)]
-    rows = [(date(2025, 1, 1), *row) for row in examples] + [(date(2025, 2, 1), *row) for row in asked]
+    rows = [(date(2025, 1, 1), *row) for row in examples]
+    rows += [(date(2025, 2, 1), *row) for row in asked]
     staged = [(number, "Alba", None, *row) for number, row in enumerate(rows)]
     predicted = impute_conditions(spark, write_tables(tmp_path, stage_observation=staged))
     assert [row[-1] for row in rows_of(predicted)] == ["Snow", "Snow", "Bright"]

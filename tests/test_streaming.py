@@ -60,7 +60,8 @@ def test_a_batch_repeated_after_a_crash_counts_once(spark, tmp_path, warehouse_d
 
 
 def test_alerts_are_appended_once_when_a_batch_is_repeated(spark, tmp_path):
-    job, feed, warehouse = weather.stream_record_alerts, Feed(tmp_path, STAGING), tmp_path / "alerts"
+    job, feed = weather.stream_record_alerts, Feed(tmp_path, STAGING)
+    warehouse = tmp_path / "warehouse"
     checkpoint = warehouse / "_streams" / "record_alerts"
     assert job(spark, feed.data_dir, str(warehouse)).count() == 0
     feed.deliver(0)
