@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import WINDOW_DAYS, run_window
 from skyledger.functions.temperature import nan_to_null
 from skyledger.operators.merge import has_values
-from skyledger.operators.star import city_timeline
+from skyledger.operators.star import city_timeline, facts_around
 from skyledger.schemas import DIM_CITY, DIM_DATE, FACTS, STAGING, TRACKED_CITIES
 from skyledger.sources.warehouse import Snapshot, open_tables
 
@@ -52,7 +52,7 @@ def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_tables(spark, data_dir)
     gap = F.datediff("full_date", F.lag("full_date").over(city_timeline())).cast("bigint") - 1
     histories = (
-        _held_days(source)
+        _held_days(source.read(FACTS), source.read(DIM_DATE))
         .withColumn("gap", gap)
         .groupBy("city_id")
         .agg(
@@ -80,9 +80,9 @@ def refetch_plan(
     requests from its start, so no day is asked for twice or needlessly.
     """
     source = open_tables(spark, data_dir)
+    period = source.read(DIM_DATE).where(F.col("full_date").between(first_date, last_date))
     held = (
-        _held_days(source)
-        .where(F.col("full_date").between(first_date, last_date))
+        _held_days(facts_around(source.read(FACTS), period), period)
         .groupBy("city_id")
         .agg(F.sort_array(F.collect_list("full_date")).alias("held"))
         .join(source.read(DIM_CITY), "city_id")
@@ -112,6 +112,5 @@ def tracked_cities(source: Snapshot) -> DataFrame:
     return source.read(TRACKED_CITIES).distinct()
 
 
-def _held_days(source: Snapshot) -> DataFrame:
-    measured = source.read(FACTS).where(nan_to_null().isNotNull())
-    return measured.join(source.read(DIM_DATE), "date_id")
+def _held_days(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    return facts.where(nan_to_null().isNotNull()).join(dates, "date_id")

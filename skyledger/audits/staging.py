@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import in_calendar
 from skyledger.functions.names import folded_name
-from skyledger.operators.groups import ROWS_PER_TASK, is_crowded, with_group_values
+from skyledger.operators.groups import ROWS_PER_TASK, crowded_keys, with_group_values
 from skyledger.operators.merge import has_values
 from skyledger.operators.versions import successive_versions
 from skyledger.schemas import STAGING, Table
@@ -40,7 +40,6 @@ def audit_dropped_rows(
     )
     rows = staged.select("id", "city", "date", defect.alias("defect"))
     cities = staged.groupBy("city").agg(F.bool_and(F.isnull("country")).alias("is_unknown"))
-    loadable_id = F.when(F.isnull("defect"), F.col("id"))
     reason = F.coalesce(
         "defect",
         F.when(F.col("is_unknown"), "unknown_city"),
@@ -49,15 +48,10 @@ def audit_dropped_rows(
     with Warehouse(spark, warehouse_dir).begin() as load:
         crowded, unknown_cities = side_by_side(
             spark,
-            lambda: is_crowded(rows, STAGING.key, rows_per_task),
+            lambda: crowded_keys(rows, STAGING.key, rows_per_task),
             lambda: load.scratch.materialize(cities.where("is_unknown")),
         )
-        last_id = F.max(loadable_id).over(Window.partitionBy(*STAGING.key))
-        ordinary = rows.where(~crowded).withColumn("last_id", last_id)
-        salted = with_group_values(
-            rows.where(crowded), STAGING.key, "id", last_id=(F.max, loadable_id)
-        )
-        flagged = ordinary.unionByName(salted).join(unknown_cities, "city", "left")
+        flagged = _with_last_loadable_id(rows, crowded).join(unknown_cities, "city", "left")
         load.replace(DROPPED_ROWS, flagged.withColumn("reason", reason).dropna(subset="reason"))
         return load.publish().read(DROPPED_ROWS)
 
@@ -122,3 +116,13 @@ def reading_revisions(
     """
     staged = read_table(spark, data_dir, STAGING).where(has_values())
     return successive_versions(staged, STAGING.key, ["temp", "conditions"], rows_per_task)
+
+
+def _with_last_loadable_id(rows: DataFrame, crowded: Column | None) -> DataFrame:
+    """Add `last_id`, the greatest id without a defect among the rows of the same city and date."""
+    loadable_id = F.when(F.isnull("defect"), F.col("id"))
+    last_id = F.max(loadable_id).over(Window.partitionBy(*STAGING.key))
+    if crowded is None:
+        return rows.withColumn("last_id", last_id)
+    salted = with_group_values(rows.where(crowded), STAGING.key, "id", last_id=(F.max, loadable_id))
+    return rows.where(~crowded).withColumn("last_id", last_id).unionByName(salted)

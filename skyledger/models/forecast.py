@@ -50,12 +50,12 @@ def forecast_accuracy(
 
 
 def _forecasts(star: Star, test_from: date) -> DataFrame:
-    facts, day = star.measured_facts(), F.col("full_date")
-    weights = _train(_with_features(facts.where(day < test_from)))
+    is_tested = F.col("full_date") >= test_from
+    weights = _train(_with_features(star.measured_facts().where(~is_tested)))
     prediction = F.col("recent_median") + sum(F.col(f) * w for f, w in zip(_FEATURES, weights))
     return (
-        _with_features(facts.where(day >= test_from - timedelta(days=_MAX_AGE_DAYS)))
-        .where(day >= test_from)
+        _with_features(star.since(test_from - timedelta(days=_MAX_AGE_DAYS)).measured_facts())
+        .where(is_tested)
         .select("city_id", "full_date", "temp", "previous_temp", prediction.alias("predicted_temp"))
     )
 

@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.groups import union_all
 from skyledger.schemas import Table
-from skyledger.sources.warehouse import Snapshot
-
-
-class ConstraintViolation(ValueError):
-    """Rows break a rule that their table declares."""
+from skyledger.sources.warehouse import ConstraintViolation, Snapshot
 
 
 def key_report(source: Snapshot, table: Table) -> DataFrame:
@@ -72,11 +68,6 @@ def orphans(source: Snapshot, table: Table) -> DataFrame:
     )
 
 
-def require_values(source: Snapshot, table: Table) -> None:
-    """Raise `ConstraintViolation` if a required column of the table holds a null."""
-    _raise_if_any(table, [_missing_values(source.read(table), table)])
-
-
 def enforce(source: Snapshot, table: Table) -> None:
     """Raise `ConstraintViolation` unless required columns, keys and foreign keys all hold."""
     rows = source.read(table)
@@ -84,7 +75,8 @@ def enforce(source: Snapshot, table: Table) -> None:
     checks.append(_missing_values(rows, table))
     if table.parents:
         checks.append(orphans(source, table).selectExpr("'unknown ' || column_name AS problem"))
-    _raise_if_any(table, checks)
+    if problems := _problems(checks):
+        raise ConstraintViolation(f"{table.name} has rows with {', '.join(problems)}")
 
 
 def _repeats(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
@@ -119,8 +111,3 @@ def _missing_values(rows: DataFrame, table: Table) -> DataFrame:
 def _problems(checks: Sequence[DataFrame]) -> list[str]:
     """The different problems that the checks find, of which there is at most one per rule."""
     return sorted(problem for (problem,) in union_all(checks).distinct().collect())
-
-
-def _raise_if_any(table: Table, checks: Sequence[DataFrame]) -> None:
-    if problems := _problems(checks):
-        raise ConstraintViolation(f"{table.name} has rows with {', '.join(problems)}")

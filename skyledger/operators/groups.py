@@ -39,18 +39,19 @@ def latest_per_key(
     return rows.groupBy(*key).agg(*picks, *aggregates)
 
 
-def is_crowded(rows: DataFrame, key: Sequence[str], max_rows: int = ROWS_PER_TASK) -> Column:
-    """A condition that holds for all rows of every key with far more than its share of them.
+def crowded_keys(
+    rows: DataFrame, key: Sequence[str], max_rows: int = ROWS_PER_TASK
+) -> Column | None:
+    """A condition that picks the keys with far more than their share of rows; None if none has.
 
     The rows are counted now, in a fixed number of hash buckets, which costs a scan but hardly any
-    shuffle. Keys that share a bucket with a crowded one count as crowded too. If no key is, the
-    condition is constant and Spark drops whichever part of a plan is meant for them.
+    shuffle. Keys that share a bucket with a crowded one count as crowded too.
     """
     bucket = F.pmod(F.xxhash64(*key), F.lit(_PROBE_BUCKETS))
     sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
     limit = max(max_rows, 4 * sum(sizes["count"]) / _PROBE_BUCKETS)
     crowded = [number for number, size in zip(sizes["bucket"], sizes["count"]) if size > limit]
-    return bucket.isin(crowded) if crowded else F.lit(False)
+    return bucket.isin(crowded) if crowded else None
 
 
 def with_group_values(

@@ -12,17 +12,20 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.operators.groups import top_per_group
 from skyledger.sources.scratch import Scratch
 
 _SLABS_PER_CUT = 4
+_VISITORS_AT_ONCE = 512
 
 # Points are nudged by up to this much when assigned to cells, so that copies can be split up.
 _NUDGE = 1e-9
 
+_PAIRS = pa.schema({"id": pa.int64(), "other": pa.int64(), "distance": pa.float64()})
+
 
 def nearest_neighbours(
     points: DataFrame, count: int, scratch: Scratch, slack: float = 1.0, cell_size: int = 2048
@@ -99,26 +102,31 @@ def _into_slabs_in_reach(visitors: DataFrame, cuts: DataFrame) -> DataFrame:
 def _search(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
     """The nearest residents of each visitor's cell."""
 
-    # Defined here so that it travels with the tasks and executors don't need this package.
+    # Defined here so that they travel with the tasks and executors don't need this package.
+    def as_arrays(points: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        coordinates = points["vector"].combine_chunks().flatten().to_numpy()
+        return points["id"].to_numpy(), coordinates.reshape(len(points), -1)
+
     def search_cell(visiting: pa.Table, resident: pa.Table) -> pa.Table:
+        if not len(visiting) or not len(resident):
+            return _PAIRS.empty_table()
+        others, places = as_arrays(resident.sort_by("id"))
+        centre = places.mean(axis=0)
+        centred = places - centre
         found = []
-        if visiting.num_rows and resident.num_rows:
-            resident = resident.sort_by("id")
-            others, places = resident["id"].to_numpy(), np.stack(resident["vector"].to_numpy())
-            centre = places.mean(axis=0)
-            centred = places - centre
-            for batch in visiting.to_batches(max_chunksize=512):
-                ids, vectors = batch["id"].to_numpy(), np.array(batch["vector"].to_pylist())
-                order = (centred**2).sum(axis=1) - 2 * (vectors - centre) @ centred.T
-                order[ids[:, None] == others] = np.inf
-                best = np.argpartition(order, min(count, len(others)) - 1, axis=1)[:, :count]
-                distances = np.linalg.norm(vectors[:, None] - places[best], axis=2)
-                found.append((ids.repeat(best.shape[1]), others[best].ravel(), distances.ravel()))
-        columns = [np.concatenate(parts) for parts in zip(*found)] or [[], [], []]
-        types = {"id": pa.int64(), "other": pa.int64(), "distance": pa.float64()}
-        return pa.table(columns, schema=pa.schema(types))
-
-    def by_cell(points: DataFrame):
+        for start in range(0, len(visiting), _VISITORS_AT_ONCE):
+            ids, vectors = as_arrays(visiting.slice(start, _VISITORS_AT_ONCE))
+            # The squared distances, short of a term that is the same for all of a visitor's.
+            remoteness = (centred**2).sum(axis=1) - 2 * (vectors - centre) @ centred.T
+            remoteness[ids[:, None] == others] = np.inf
+            best = np.argpartition(remoteness, min(count, len(others)) - 1, axis=1)[:, :count]
+            distances = np.linalg.norm(vectors[:, None] - places[best], axis=2)
+            columns = [ids.repeat(best.shape[1]), others[best].ravel(), distances.ravel()]
+            found.append(pa.table(columns, schema=_PAIRS))
+        return pa.concat_tables(found)
+
+    def by_cell(points: DataFrame) -> GroupedData:
+        # Renaming gives the columns new identities, without which Spark can't tell the sides apart.
         return points.select("cell", "id", "vector").toDF("cell", "id", "vector").groupBy("cell")
 
     cells = by_cell(visitors).cogroup(by_cell(residents))

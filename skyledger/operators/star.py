@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.temperature import is_finite
-from skyledger.schemas import STAR_TABLES
+from skyledger.schemas import FACTS, STAR_TABLES
+from skyledger.sources.blocks import blocks_of, in_blocks
 from skyledger.sources.warehouse import Snapshot, open_tables
 
 # The readings of one country on one date.
@@ -28,6 +30,11 @@ def day_before(column: str) -> Column:
     return F.when(is_next_day, F.lag(column).over(timeline))
 
 
+def facts_around(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """The facts in the blocks that these calendar rows fall in; a scan skips all others."""
+    return facts.where(in_blocks(FACTS, blocks_of(FACTS, dates)))
+
+
 @dataclass(frozen=True)
 class Star:
     """The five tables of one warehouse version.
@@ -67,6 +74,12 @@ class Star:
         facts = self.fact_observation.where(F.col("city_id").isin(*ids))
         return replace(self, fact_observation=facts, dim_city=cities)
 
+    def since(self, first_date: date) -> Star:
+        """The star of the dates from `first_date` on."""
+        dates = self.dim_date.where(F.col("full_date") >= first_date)
+        facts = facts_around(self.fact_observation, dates)
+        return replace(self, fact_observation=facts, dim_date=dates)
+
     def with_date_columns(self, **columns: Column) -> Star:
         """The star with more calendar columns, computed once per date instead of once per fact."""
         return replace(self, dim_date=self.dim_date.withColumns(columns))

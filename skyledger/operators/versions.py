@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.groups import ROWS_PER_TASK, is_crowded
+from skyledger.operators.groups import ROWS_PER_TASK, crowded_keys
+from skyledger.operators.numbering import in_order
+from skyledger.sources.scratch import Scratch
 
 _SPAN = ("from_id", "next_id", "row_count")
 
@@ -20,30 +22,36 @@ def successive_versions(
     Returns the key, `version_no` from 1, the values, `from_id`, the following version's `next_id`
     and `row_count`. A crowded key is cut into ranges of ids that are worked on separately.
     """
-    crowded = is_crowded(rows, key, rows_per_task)
+    crowded = crowded_keys(rows, key, rows_per_task)
     rows = rows.select(*key, "id", F.struct(*values).alias("value"))
-    parts = rows.where(crowded).withColumn("part", F.expr(f"id div {rows_per_task}"))
-    stitched = _stitched(_stretches(parts, [*key, "part"]), key)
-    versions = _stretches(rows.where(~crowded), key).unionByName(stitched)
+    if crowded is None:
+        versions = _stretches(rows, key)
+    else:
+        # Stored, because where the ranges end depends on sampling.
+        parts = Scratch(rows.sparkSession).materialize(
+            in_order(rows.where(crowded), *key, "id").withColumn("part", F.spark_partition_id())
+        )
+        stitched = _stitched(_stretches(parts, [*key, "part"]), key)
+        versions = _stretches(rows.where(~crowded), key).unionByName(stitched)
     return versions.select(*key, "version_no", "value.*", *_SPAN)
 
 
 def _stretches(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*group_by).orderBy("id")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = Window.partitionBy(*group_by).orderBy("id")
+    whole_group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = rows.withColumns(
         {
-            "rows_left": F.count("*").over(whole_group) - F.row_number().over(in_order) + 1,
-            "is_repeat": F.equal_null("value", F.lag("value").over(in_order)),
+            "rows_left": F.count("*").over(whole_group) - F.row_number().over(ordered) + 1,
+            "is_repeat": F.equal_null("value", F.lag("value").over(ordered)),
         }
     )
     return marked.where(~F.col("is_repeat")).select(
         *group_by,
-        F.row_number().over(in_order).alias("version_no"),
+        F.row_number().over(ordered).alias("version_no"),
         "value",
         F.col("id").alias("from_id"),
-        F.lead("id").over(in_order).alias("next_id"),
-        (F.col("rows_left") - F.lead("rows_left", default=0).over(in_order)).alias("row_count"),
+        F.lead("id").over(ordered).alias("next_id"),
+        (F.col("rows_left") - F.lead("rows_left", default=0).over(ordered)).alias("row_count"),
     )
 
 
@@ -58,13 +66,13 @@ def _stitched(stretches: DataFrame, key: Sequence[str]) -> DataFrame:
         F.min_by("value", "from_id").alias("first_value"),
         F.max_by("value", "from_id").alias("last_value"),
     )
-    in_order = Window.partitionBy(*key).orderBy("part")
-    continues = F.equal_null("first_value", F.lag("last_value").over(in_order))
+    ordered = Window.partitionBy(*key).orderBy("part")
+    continues = F.equal_null("first_value", F.lag("last_value").over(ordered))
     borders = summaries.withColumn("begun", F.col("stretches") - continues.cast("int")).select(
         *key,
         "part",
-        (F.sum("begun").over(in_order) - F.col("stretches")).cast("int").alias("shift"),
-        F.lead("first_id").over(in_order).alias("next_part_id"),
+        (F.sum("begun").over(ordered) - F.col("stretches")).cast("int").alias("shift"),
+        F.lead("first_id").over(ordered).alias("next_part_id"),
     )
     return (
         stretches.join(borders, [*key, "part"])

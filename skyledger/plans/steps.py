@@ -22,7 +22,8 @@ from skyledger.schemas import (
     Table,
 )
 from skyledger.session import side_by_side
-from skyledger.sources.warehouse import Load, Snapshot, blocks_of, in_blocks
+from skyledger.sources.blocks import blocks_of, in_blocks
+from skyledger.sources.warehouse import Load, Snapshot
 
 
 def grow_calendar(load: Load) -> None:

@@ -1,12 +1,11 @@
 """How often each kind of weather occurs, where, and what follows it.
 
-Readings without a temperature count too. The shares are taken over rows that are already reduced
-to one per condition, so the size of that dimension bounds their windows.
+Readings without a temperature count too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_start
@@ -14,6 +13,7 @@ from skyledger.functions.temperature import nan_to_null
 from skyledger.operators import tallies
 from skyledger.operators.star import Star, day_before
 from skyledger.schemas import Table
+from skyledger.sources.scratch import Scratch
 from skyledger.sources.warehouse import Warehouse
 
 CITY_SKETCHES = Table(
@@ -36,25 +36,25 @@ def condition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.open(spark, data_dir)
     extremes = F.min(nan_to_null()).alias("min_temp"), F.max(nan_to_null()).alias("max_temp")
     per_city = star.facts().groupBy("city_id", "condition_id").agg(*tallies.tally(), *extremes)
-    return (
+    summary = Scratch(spark).materialize(
         star.with_city(per_city)
-        .join(star.dim_conditions, "condition_id")
-        .groupBy("condition_name")
+        .groupBy("condition_id")
         .agg(
             *tallies.combined(),
             F.count("*").alias("city_count"),
             F.min("min_temp").alias("min_temp"),
             F.max("max_temp").alias("max_temp"),
         )
-        .select(
-            "condition_name",
-            "record_count",
-            "city_count",
-            _share("record_count").alias("share"),
-            tallies.mean_temp(),
-            "min_temp",
-            "max_temp",
-        )
+    )
+    share = F.col("record_count") / summary.agg(F.sum("record_count")).scalar()
+    return summary.join(star.dim_conditions, "condition_id").select(
+        "condition_name",
+        "record_count",
+        "city_count",
+        share.alias("share"),
+        tallies.mean_temp(),
+        "min_temp",
+        "max_temp",
     )
 
 
@@ -63,11 +63,13 @@ def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.open(spark, data_dir)
     pairs = star.facts().withColumn("from_id", day_before("condition_id"))
     names = star.dim_conditions.select("condition_id", "condition_name")
+    # This window holds one row per condition.
+    departures = F.sum("transition_count").over(Window.partitionBy("country_id", "from_id"))
     return (
         star.with_city(pairs)
         .groupBy("country_id", "from_id", "condition_id")
         .agg(F.count("*").alias("transition_count"))
-        .withColumn("probability", _share("transition_count", "country_id", "from_id"))
+        .withColumn("probability", F.col("transition_count") / departures)
         .join(star.dim_country, "country_id")
         .join(names.toDF("from_id", "from_condition"), "from_id")
         .join(names.toDF("condition_id", "to_condition"), "condition_id")
@@ -135,7 +137,3 @@ def combine_months(sketches: DataFrame) -> DataFrame:
         F.sum("record_count").alias("record_count"),
         F.hll_sketch_estimate(F.hll_union_agg("cities")).alias("approx_cities"),
     )
-
-
-def _share(count: str, *within: str) -> Column:
-    return F.col(count) / F.sum(count).over(Window.partitionBy(*within))

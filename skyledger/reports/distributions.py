@@ -19,12 +19,14 @@ _MIN_DAYS, _MIN_STDDEV = 3, 1e-6
 
 def temp_range_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's readings in each of the five temperature ranges, the empty ones included."""
-    readings = Star.open(spark, data_dir).readings().withColumn("range_no", temp_range_no())
-    counts = F.array(*(F.count_if(F.col("range_no") == no) for no in range(len(TEMP_RANGES))))
-    by_range = F.map_from_arrays(F.lit(list(TEMP_RANGES)), counts)
+    star = Star.open(spark, data_dir)
+    cities = star.facts().groupBy("city_id", temp_range_no().alias("range_no")).count()
+    counts = (F.expr(f"sum(if(range_no = {no}, count, 0))") for no in range(len(TEMP_RANGES)))
+    by_range = F.map_from_arrays(F.lit(list(TEMP_RANGES)), F.array(*counts))
     return (
-        readings.groupBy("country_name")
-        .agg(F.count("*").alias("total"), by_range.alias("by_range"))
+        star.with_city(cities)
+        .groupBy("country_name")
+        .agg(F.sum("count").alias("total"), by_range.alias("by_range"))
         .select("country_name", "total", F.explode("by_range").alias("temp_range", "record_count"))
         .withColumn("share", F.col("record_count") / F.col("total"))
         .drop("total")

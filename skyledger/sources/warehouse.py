@@ -20,16 +20,21 @@ from pyspark.sql import functions as F
 from skyledger.schemas import ALL_TABLES, Table
 from skyledger.session import broadcast_limit
 from skyledger.sources import files
+from skyledger.sources.blocks import block_of, in_blocks
 from skyledger.sources.scratch import Scratch, new_folder
 
-# Tables that are merged into are partitioned into blocks of this many days.
-DAYS_PER_BLOCK = 64
+# A table that is appended to load after load is kept to this many folders.
+MAX_FOLDERS = 32
 
 
 class MissingTable(LookupError):
     """The warehouse holds no such table."""
 
 
+class ConstraintViolation(ValueError):
+    """Rows break a rule that their table declares."""
+
+
 class ConcurrentLoad(RuntimeError):
     """Another load was published first; this one changed nothing and can be run again."""
 
@@ -129,9 +134,9 @@ class Load(Snapshot):
         super().__init__(warehouse.spark, copy.deepcopy(base))
         self.manifest.version += 1
         self.scratch = Scratch(self.spark)
-        self._base = base
         self._root = warehouse.root
         self._unclaimed: list[files.OwnFolder] = []
+        self._appended: dict[str, list[str]] = {}
 
     def __enter__(self) -> Load:
         return self
@@ -173,7 +178,7 @@ class Load(Snapshot):
         folder, count = self._write(table, rows)
         self.create(table)
         if count:
-            self.manifest.folders[table.name].append(folder)
+            self._add_folder(table, folder)
         return count
 
     def append_routed(self, rows: DataFrame, table_name: Column, *tables: Table) -> None:
@@ -182,13 +187,14 @@ class Load(Snapshot):
         routed = rows.withColumn("table", table_name).where(F.col("table").isNotNull())
         folder, _ = self._write(Table(tables[0].name, columns), routed, split_by=["table"])
         self.create(*tables)
-        for name, path in files.partitions(self.spark, folder, "table").items():
-            self.manifest.folders[name].append(path)
+        written = files.partitions(self.spark, folder, "table")
+        for table in tables:
+            if table.name in written:
+                self._add_folder(table, written[table.name])
 
     def appended(self, table: Table) -> DataFrame:
         """The rows that this load has appended to the table."""
-        earlier = set(self._base.folders.get(table.name, ()))
-        return self._scan(table, [f for f in self.manifest.folders[table.name] if f not in earlier])
+        return self._scan(table, self._appended.get(table.name, ()))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from what it held so far."""
@@ -201,7 +207,7 @@ class Load(Snapshot):
     def replace_blocks(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of each block they fall in."""
         # Rebalancing gathers a small block in one file and spreads a large one over many tasks.
-        blocked = rows.withColumn("block", F.expr(_block(table))).hint("rebalance", "block")
+        blocked = rows.withColumn("block", block_of(table)).hint("rebalance", "block")
         folder, _ = self._write(table, blocked, split_by=["block"])
         self.create(table)
         written = files.partitions(self.spark, folder, "block")
@@ -232,26 +238,40 @@ class Load(Snapshot):
             raise ConcurrentLoad(f"version {version} of {self._root} exists already") from error
         return Snapshot(self.spark, self.manifest)
 
+    def _add_folder(self, table: Table, folder: str) -> None:
+        """Add a folder to the table, first merging the smaller half of them if it has too many."""
+        folders = self.manifest.folders[table.name]
+        if len(folders) >= MAX_FOLDERS:
+            folders.sort(key=lambda path: files.size(self.spark, path))
+            half = slice(MAX_FOLDERS // 2)
+            merged, _ = self._write(table, self._scan(table, folders[half]).hint("rebalance"))
+            folders[half] = [merged]
+        folders.append(folder)
+        self._appended.setdefault(table.name, []).append(folder)
+
     def _write(
         self, table: Table, rows: DataFrame, split_by: Sequence[str] = ()
     ) -> tuple[str, int]:
-        """Write the rows to a new folder, giving an id to each that lacks one.
+        """Write the rows to a new folder, filling in missing ids and checking required columns.
 
         Ids are drawn by the task that writes them, from a range of its own. That takes no pass
         over the data and keeps them unique when a task is repeated, at the price of gaps.
         """
-        metrics = [F.count("*").alias("rows")]
+        metrics = ["count(*) AS rows", *(f"count({name}) AS {name}" for name in table.not_null)]
         if table.identity:
             drawn = F.monotonically_increasing_id() + (self.last_id(table) + 1)
             given = [table.identity] if table.identity in rows.columns else []
             rows = rows.withColumn(table.identity, F.coalesce(*given, drawn))
-            metrics.append(F.max(table.identity).alias("last_id"))
+            metrics.append(f"max({table.identity}) AS last_id")
         folder = files.OwnFolder(self.spark, f"{self._root}/{table.name}", "load")
         self._unclaimed.append(folder)
         observation = Observation()
         stored = rows.selectExpr(*_declared_columns(table), *split_by)
-        stored.observe(observation, *metrics).write.partitionBy(*split_by).parquet(folder.path)
+        observed = stored.observe(observation, *map(F.expr, metrics))
+        observed.write.partitionBy(*split_by).parquet(folder.path)
         written = observation.get
+        if incomplete := [name for name in table.not_null if written[name] < written["rows"]]:
+            raise ConstraintViolation(f"{table.name} has rows with null {', '.join(incomplete)}")
         if written.get("last_id") is not None:
             self.manifest.last_ids[table.identity] = max(written["last_id"], self.last_id(table))
         return folder.path, written["rows"]
@@ -323,23 +343,5 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return open_tables(spark, data_dir).read(table)
 
 
-def blocks_of(table: Table, rows: DataFrame) -> list[int]:
-    """The blocks of `table` that `rows` fall in; the calendar bounds their number."""
-    return [block for (block,) in rows.selectExpr(_block(table)).distinct().collect()]
-
-
-def in_blocks(table: Table, blocks: Collection[int]) -> Column:
-    """Whether a row lies in one of the blocks, with a range of days that a scan can skip by."""
-    if not blocks:
-        return F.lit(False)
-    first, last = min(blocks) * DAYS_PER_BLOCK, (max(blocks) + 1) * DAYS_PER_BLOCK - 1
-    is_listed = F.expr(f"{_block(table)} IN ({', '.join(map(str, sorted(blocks)))})")
-    return F.expr(table.block_by).between(first, last) & is_listed
-
-
-def _block(table: Table) -> str:
-    return f"({table.block_by} - pmod({table.block_by}, {DAYS_PER_BLOCK})) div {DAYS_PER_BLOCK}"
-
-
 def _declared_columns(table: Table) -> list[str]:
     return [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]

@@ -11,7 +11,8 @@ from skyledger.operators.groups import latest_per_key
 from skyledger.operators.merge import has_values
 from skyledger.operators.star import Star
 from skyledger.schemas import STAGING, Table
-from skyledger.sources.warehouse import Load, blocks_of, in_blocks
+from skyledger.sources.blocks import blocks_of, in_blocks
+from skyledger.sources.warehouse import Load
 from skyledger.streaming.runner import Pace, StreamJob
 
 LATEST_TEMPS = Table(

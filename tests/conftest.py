@@ -7,7 +7,7 @@ import pytest
 
 from skyledger.session import session_builder
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, changed_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -26,29 +27,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def settings(spark):
-    """Change session settings until the test ends."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(settings):
-    """Make Spark treat small tables like large ones: many partitions, and no broadcasts."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def as_if_large(spark):
+    with changed_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -16,6 +16,12 @@ from numpy.testing import assert_allclose
 from skyledger.definitions import expand, sql_definition
 from skyledger.schemas import ALL_TABLES
 
+# Settings under which Spark treats small tables like large ones: many partitions, no broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -74,6 +80,19 @@ def day(datetime_text, temp=20, conditions="Fair", **more):
     return {"datetime": datetime_text, "temp": temp, "conditions": conditions, **more}
 
 
+@contextmanager
+def changed_settings(spark, values):
+    """Run the block under other session settings."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def failing_call(owner, name, number=1):
     """Expect the block to crash, because the named function does so right after that call."""

@@ -1,14 +1,25 @@
 """Every job returns what its SQL definition says, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
 import pytest
 
 from skyledger.definitions import sql_definition
 from skyledger.jobs import ALL_JOBS
-from tests.support import assert_as_defined
+from skyledger.plans.fetching import fetch_responses
+from tests.support import AS_IF_LARGE, assert_as_defined, changed_settings
 
 DEFINED = [job for job in ALL_JOBS if sql_definition(job) or sql_definition(job, partial=True)]
 UNDEFINED = [job for job in ALL_JOBS if job not in DEFINED]
 
+# Some of the odd calls fall in the hour that New York skips in spring.
+SETTINGS_BY_TABLES = {
+    "sample_dir": {},
+    "odd_dir": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
+
 # Operators that pair up whole tables or call Python row by row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -17,28 +28,30 @@ def each(jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
-@each(DEFINED)
-def test_sample_tables(spark, sample_dir, job):
-    assert_as_defined(job, job(spark, sample_dir), sample_dir)
+@pytest.fixture(scope="module", params=SETTINGS_BY_TABLES)
+def checked(request, spark):
+    """By job, the future of its checked result. The selected jobs run side by side to save time."""
+    folder = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if "checked" in test.fixturenames]
+    jobs = {test.callspec.params["job"] for test in tests}
 
+    def check(job):
+        result = job(spark, folder)
+        assert_as_defined(job, result, folder)
+        return result
 
-@each(DEFINED)
-@pytest.mark.usefixtures("as_if_large")
-def test_odd_tables_with_the_plans_of_large_ones(spark, odd_dir, settings, capsys, job):
-    # Some calls fall in the hour that this zone skips in spring.
-    settings({"spark.sql.session.timeZone": "America/New_York"})
-    result = job(spark, odd_dir)
-    assert_as_defined(job, result, odd_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    with changed_settings(spark, SETTINGS_BY_TABLES[request.param]), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(check, job) for job in DEFINED if job in jobs}
 
 
 @each(DEFINED)
-def test_empty_tables(spark, empty_dir, job):
-    assert_as_defined(job, job(spark, empty_dir), empty_dir)
+def test_a_job_matches_its_definition_and_scales(checked, capsys, job):
+    checked[job].result().explain()
+    plan = capsys.readouterr().out
+    assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
 @each(UNDEFINED)
-def test_other_jobs_make_nothing_of_empty_tables(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+def test_other_jobs_make_nothing_of_empty_tables(spark, empty_dir, warehouse_dir, job):
+    options = (warehouse_dir, "file:///{city}", date(2025, 3, 1)) if job is fetch_responses else ()
+    assert job(spark, empty_dir, *options).collect() == []

@@ -6,7 +6,6 @@ from datetime import date, datetime
 import pytest
 
 from skyledger.operators import constraints
-from skyledger.operators.constraints import ConstraintViolation
 from skyledger.plans import catch_up, dimensions, merges, reload, staging
 from skyledger.plans.extraction import QUARANTINED_RESPONSES
 from skyledger.schemas import (
@@ -18,7 +17,13 @@ from skyledger.schemas import (
     STAGING,
     STAR_TABLES,
 )
-from skyledger.sources.warehouse import Load, Warehouse, open_tables, read_table
+from skyledger.sources.warehouse import (
+    ConstraintViolation,
+    Load,
+    Warehouse,
+    open_tables,
+    read_table,
+)
 from tests.support import (
     assert_as_defined,
     assert_same_rows,

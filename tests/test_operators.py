@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.clustering import k_means
-from skyledger.operators.groups import is_crowded, with_group_values
+from skyledger.operators.groups import crowded_keys, with_group_values
 from skyledger.operators.medians import group_medians
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.numbering import in_order, number_rows, rank_descending
 from skyledger.operators.versions import successive_versions
 from skyledger.sources.scratch import Scratch
-from tests.support import rows_of
+from tests.support import changed_settings, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -59,12 +59,12 @@ def test_group_values_cover_all_salts_and_the_null_group(spark):
 
 def test_only_keys_with_many_rows_are_crowded(spark):
     rows = frame(spark, key=[0] * 100 + list(range(1, 200)))
-    assert rows_of(rows.where(is_crowded(rows, ["key"], max_rows=50)).distinct()) == [(0,)]
-    assert rows.where(is_crowded(rows, ["key"])).isEmpty()
+    assert rows_of(rows.where(crowded_keys(rows, ["key"], max_rows=50)).distinct()) == [(0,)]
+    assert crowded_keys(rows, ["key"]) is None
 
 
-@pytest.mark.parametrize("rows_per_task", [1, 7, 10**6])
-def test_versions_do_not_depend_on_where_a_key_is_cut(spark, rows_per_task):
+@pytest.mark.parametrize("rows_per_task, parts", [(1, 100), (7, 8), (10**6, 8)])
+def test_versions_do_not_depend_on_where_a_key_is_cut(spark, rows_per_task, parts):
     random = Random(2)
     ids = sorted(random.sample(range(-300, 300), 400))
     temps = [1.0] * 100 + [random.choice([1.0, 1.0, 2.0, math.nan]) for _ in range(300)]
@@ -72,7 +72,8 @@ def test_versions_do_not_depend_on_where_a_key_is_cut(spark, rows_per_task):
     starts = [stretch[0][0] for stretch in stretches]
     expected = list(zip(range(1, 401), starts, [*starts[1:], None], map(len, stretches)))
     rows = frame(spark, key=["hot"] * 400, id=ids, temp=temps)
-    versions = successive_versions(rows, ["key"], ["temp"], rows_per_task)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": parts}):
+        versions = successive_versions(rows, ["key"], ["temp"], rows_per_task)
     assert rows_of(versions, "version_no", "from_id", "next_id", "row_count") == expected
 
 

@@ -6,14 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from skyledger.schemas import DIM_CITY, DIM_COUNTRY, FACTS
+from skyledger.sources.blocks import DAYS_PER_BLOCK
 from skyledger.sources.scratch import Scratch, shared_folder
-from skyledger.sources.warehouse import (
-    DAYS_PER_BLOCK,
-    ConcurrentLoad,
-    MissingTable,
-    Warehouse,
-    open_tables,
-)
+from skyledger.sources.warehouse import ConcurrentLoad, MissingTable, Warehouse, open_tables
 from tests.support import rows_of, write_tables
 
 
@@ -71,6 +66,17 @@ def test_ids_stay_unique_across_tasks_and_loads(spark, warehouse):
     assert len(set(rows_of(warehouse.current().read(DIM_COUNTRY), "country_id"))) == 200
 
 
+def test_many_appends_do_not_make_many_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.warehouse.MAX_FOLDERS", 4)
+    for name in "ABCDEFG":
+        with warehouse.begin() as load:
+            load.append(DIM_COUNTRY, countries(spark, name))
+            assert rows_of(load.appended(DIM_COUNTRY), "country_name") == [(name,)]
+            tables = load.publish()
+    assert rows_of(tables.read(DIM_COUNTRY)) == list(enumerate("ABCDEFG", 1))
+    assert len(tables.manifest.folders[DIM_COUNTRY.name]) == 4
+
+
 def test_a_new_id_is_none_that_an_orphan_points_to(spark, warehouse, tmp_path):
     data = write_tables(tmp_path, dim_country=[(1, "Old")], dim_city=[(1, "Orphan", 2)])
     warehouse.adopt(open_tables(spark, data), DIM_COUNTRY, DIM_CITY)
