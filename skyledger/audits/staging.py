@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import in_calendar
-from skyledger.functions.names import folded_name
 from skyledger.operators.groups import ROWS_PER_TASK, crowded_keys, with_group_values
 from skyledger.operators.merge import has_values
+from skyledger.operators.spellings import spellings
 from skyledger.operators.versions import successive_versions
 from skyledger.schemas import STAGING, Table
 from skyledger.session import side_by_side
@@ -79,16 +79,7 @@ def audit_city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `main_spelling` is the one with the most rows, and so the likely correction of the others.
     """
-    staged = read_table(spark, data_dir, STAGING)
-    counts = staged.groupBy("city").agg(F.count("*").alias("row_count"))
-    spellings = counts.withColumn("folded_name", folded_name("city"))
-    main_spelling = F.min_by("city", F.struct(-F.col("row_count"), "city"))
-    split_names = (
-        spellings.groupBy("folded_name")
-        .agg(F.count("*").alias("spellings"), main_spelling.alias("main_spelling"))
-        .where(F.col("spellings") > 1)
-    )
-    variants = spellings.join(split_names, "folded_name")
+    variants = spellings(read_table(spark, data_dir, STAGING)).where(F.col("spelling_count") > 1)
     return variants.select("city", "folded_name", "row_count", "main_spelling")
 
 

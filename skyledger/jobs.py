@@ -24,6 +24,7 @@ LOADS = (
     staging.stage_refresh,
     staging.stage_refresh_by_run,
     staging.compact_staging,
+    staging.unify_city_spellings,
     reload.warehouse_reload,
     reload.reload_restart,
     reload.assign_fact_ids,

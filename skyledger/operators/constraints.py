@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.groups import union_all
 from skyledger.schemas import Table
+from skyledger.sources.scratch import Scratch
 from skyledger.sources.warehouse import ConstraintViolation, Snapshot
 
 
@@ -50,14 +51,21 @@ def null_report(source: Snapshot, table: Table) -> DataFrame:
 
 
 def orphans(source: Snapshot, table: Table) -> DataFrame:
-    """One row per foreign key value that is set but absent from its parent, found in one scan."""
+    """One row per foreign key value that is set but absent from its parent.
+
+    A parent too large to broadcast is compared with the distinct values first. The rows are then
+    joined to just the missing ones, which usually spares shuffling them.
+    """
     rows = source.read(table)
     broken = []
     for parent in table.parents:
-        column, found = parent.identity, f"found_{parent.identity}"
-        known = source.read(parent).selectExpr(column, f"true AS {found}")
-        rows = rows.join(known, column, "left")
-        broken.append(f"if({found}, NULL, {column}) AS {column}")
+        column, matched = parent.identity, f"matched_{parent.identity}"
+        ids, is_missing = source.read(parent).select(column), f"{matched} IS NULL"
+        if not source.is_small(parent):
+            absent = source.read(table).select(column).distinct().join(ids, column, "left_anti")
+            ids, is_missing = Scratch(source.spark).materialize(absent), matched
+        rows = rows.join(ids.withColumn(matched, F.lit(True)), column, "left")
+        broken.append(f"if({is_missing}, {column}, NULL) AS {column}")
     columns = [parent.identity for parent in table.parents]
     return (
         rows.selectExpr(f"'{table.name}' AS table_name", f"{table.identity} AS row_id", *broken)

@@ -18,10 +18,10 @@ from skyledger.operators import extract
 from skyledger.operators.merge import INSERTED, has_values
 from skyledger.plans.extraction import INGESTED_OBSERVATIONS, ingest_responses
 from skyledger.plans.steps import Merge, grow_dimensions, upsert_facts
-from skyledger.schemas import API_RESPONSES, FACTS, STAR_TABLES, Table
+from skyledger.schemas import API_RESPONSES, FACTS, Table
 from skyledger.session import side_by_side
 from skyledger.sources import landing
-from skyledger.sources.warehouse import Load, Warehouse, open_tables
+from skyledger.sources.warehouse import Load, Warehouse, open_for_update
 
 RUNS_PER_COMMIT = 31
 
@@ -64,7 +64,8 @@ def ingest_landing_folder(
 ) -> DataFrame:
     """Append the observations of each new run in a landing folder to a table; return the ledger.
 
-    The files of finished runs are not opened again. Failures and damaged lines are quarantined.
+    A run's folder must be complete when it is ingested, as its files are not opened again. Failures
+    and damaged lines are quarantined.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     landed = landing.landed_runs(spark, data_dir)
@@ -87,8 +88,7 @@ def replay_daily_runs(
     Per run, it counts the cities and dates that were new and those already held, and gives the
     size of the fact table afterwards.
     """
-    source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    warehouse.adopt(source, *STAR_TABLES)
+    source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     deliveries = source.read(API_RESPONSES)
     for runs in _unfinished(warehouse, REPLAYED_RUNS, _run_dates(deliveries), runs_per_commit):
         with warehouse.begin() as load:

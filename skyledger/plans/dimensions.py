@@ -13,16 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.plans import steps
-from skyledger.schemas import (
-    DIM_CITY,
-    DIM_CONDITIONS,
-    DIM_COUNTRY,
-    DIM_DATE,
-    STAGING,
-    STAR_TABLES,
-    Table,
-)
-from skyledger.sources.warehouse import Load, Warehouse, open_tables, read_table
+from skyledger.schemas import DIM_CITY, DIM_CONDITIONS, DIM_COUNTRY, DIM_DATE, STAGING, Table
+from skyledger.sources.warehouse import Load, open_for_update, read_table
 
 
 def load_dim_date(
@@ -63,8 +55,7 @@ def _load_dimension(
     table: Table,
     grow: Callable[[Load], None],
 ) -> DataFrame:
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.adopt(open_tables(spark, data_dir), *STAR_TABLES)
+    _, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     with warehouse.begin() as load:
         load.create(table, *table.parents)
         is_new = F.col(table.identity) > load.last_id(table)

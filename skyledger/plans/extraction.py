@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,6 @@ OBSERVATIONS = Table(
     key=("response_id", "day_index"),
 )
 
-# What the ingests keep: every observation ever reported, with when and in which run.
-INGESTED_OBSERVATIONS = OBSERVATIONS.with_columns(fetched_at="timestamp_ntz", run_date="date")
-
 QUARANTINED_RESPONSES = Table(
     "quarantined_responses",
     {
@@ -40,10 +39,14 @@ QUARANTINED_RESPONSES = Table(
     key=("response_id", "day_index"),
 )
 
+# What the ingests have gathered so far: all observations, with when they came, and all failures.
+INGESTED_OBSERVATIONS = OBSERVATIONS.with_columns(fetched_at="timestamp_ntz", run_date="date")
+INGEST_FAILURES = replace(QUARANTINED_RESPONSES, name="ingest_failures")
+
 
 def ingest_responses(load: Load, responses: DataFrame) -> None:
     """Append the observations of distinct responses to their table and quarantine the failures."""
-    tables = observed, quarantined = INGESTED_OBSERVATIONS, QUARANTINED_RESPONSES
+    tables = observed, quarantined = INGESTED_OBSERVATIONS, INGEST_FAILURES
     table = F.when(F.isnotnull("date"), observed.name).when(F.isnotnull("reason"), quarantined.name)
     load.append_routed(extract.flatten_responses(responses), table, *tables)
 

@@ -10,16 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import run_window, utc_now
 from skyledger.operators.merge import conflicting_keys, fact_changes, winning_facts
 from skyledger.plans.steps import grow_dimensions, upsert_facts
-from skyledger.schemas import (
-    DIM_CITY,
-    DIM_CONDITIONS,
-    DIM_DATE,
-    FACTS,
-    STAGING,
-    STAR_TABLES,
-    Table,
-)
-from skyledger.sources.warehouse import Warehouse, open_tables
+from skyledger.schemas import DIM_CITY, DIM_CONDITIONS, DIM_DATE, FACTS, STAGING, Table
+from skyledger.sources.warehouse import Warehouse, open_for_update, open_tables
 
 MERGE_CONFLICTS = Table(
     "merge_conflicts",
@@ -70,8 +62,7 @@ def merge_fact(
     stamped with `load_time`. All other facts are 'kept'. Staged rows without a temperature, or
     with a date, city or condition that the dimensions lack, are passed over.
     """
-    source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    warehouse.adopt(source, FACTS, *FACTS.parents)
+    source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     return merge_staged(warehouse, source.read(STAGING), load_time, strict)
 
 
@@ -83,8 +74,8 @@ def rolling_window_merge(
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Upsert only the five days that end on `run_date`, and return the facts of those days."""
-    source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    calendar = warehouse.adopt(source, FACTS, *FACTS.parents).read(DIM_DATE)
+    source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
+    calendar = warehouse.current().read(DIM_DATE)
     window = run_window(run_date)
     staged = source.read(STAGING).where(F.col("date").between(*window))
     days = calendar.where(F.col("full_date").between(*window))
@@ -109,8 +100,7 @@ def incremental_load(
     Returns the facts whose date and city are known, by name and with their `merge_action`. Facts
     that point to unknown ids stay in the table.
     """
-    source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    warehouse.adopt(source, *STAR_TABLES)
+    source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     staged = source.read(STAGING)
     with warehouse.begin() as load:
         grow_dimensions(load, staged)

@@ -21,7 +21,7 @@ from skyledger.plans.steps import grow_dimensions
 from skyledger.schemas import API_RESPONSES, DIMENSIONS, FACTS, STAGING, STAR_TABLES
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import Scratch
-from skyledger.sources.warehouse import Load, Snapshot, Warehouse, open_tables, read_table
+from skyledger.sources.warehouse import Load, Snapshot, Warehouse, open_for_update, read_table
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def warehouse_reload(
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Discard the star, rebuild it from staging and return the facts with their ids and names."""
-    source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     readings = Star.of(rebuild_star(warehouse, source, load_time or utc_now())).readings()
     ids = ("temperature_id", "date_id", "city_id", "condition_id")
     return readings.select(*ids, "full_date", "city_name", "country_name", "condition_name", "temp")
@@ -100,8 +100,7 @@ def reload_restart(
 
     At 'stopped' the tables have their old sizes, at 'restarted' those of an unbroken reload.
     """
-    source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    warehouse.adopt(source, *STAR_TABLES)
+    source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     load_time = load_time or utc_now()
     try:
         rebuild_star(warehouse, source, load_time, stop_before_facts=True)

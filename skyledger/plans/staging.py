@@ -1,4 +1,4 @@
-"""Refreshing and compacting the staging table."""
+"""Refreshing, compacting and correcting the staging table."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from skyledger.functions.dates import timestamp_literal, utc_now
 from skyledger.operators import extract
 from skyledger.operators.groups import latest_per_key
 from skyledger.operators.numbering import in_order, number_rows
+from skyledger.operators.spellings import spellings
 from skyledger.schemas import API_RESPONSES, STAGING, Table
-from skyledger.sources.warehouse import Load, Warehouse, open_tables, read_table
+from skyledger.sources.warehouse import Load, Warehouse, open_for_update, read_table
 
 STAGING_RUNS = Table(
     "staging_runs",
@@ -24,6 +25,8 @@ COMPACTED_STAGING = Table(
     "stage_compacted", STAGING.columns | {"version_count": "bigint"}, key=STAGING.key
 )
 
+_RESPELT_STAGING = STAGING.with_columns(staged_as="string")
+
 
 def reported_days(deliveries: DataFrame) -> DataFrame:
     """The flattened responses in order of reporting, ready to be numbered.
@@ -58,8 +61,7 @@ def stage_refresh(
 
     The old rows stay if there are no observations or if anything fails on the way.
     """
-    source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    warehouse.adopt(source, STAGING)
+    source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     with warehouse.begin() as load:
         if replace_staging(load, _batch(load, source.read(API_RESPONSES)), load_time):
             load.publish()
@@ -78,9 +80,8 @@ def stage_refresh_by_run(
     'empty' if it brought no days, and has otherwise 'replaced' staging. All runs are checked in
     one pass, and only the last good batch is written, since it would overwrite the others at once.
     """
-    source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     responses = source.read(API_RESPONSES)
-    warehouse.adopt(source, STAGING)
     with warehouse.begin() as load:
         load.create(STAGING)
         load.replace(STAGING_RUNS, _run_outcomes(responses, load.read(STAGING).count()))
@@ -100,6 +101,25 @@ def compact_staging(
     return Warehouse(spark, warehouse_dir).publish_table(COMPACTED_STAGING, latest)
 
 
+def unify_city_spellings(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Respell the staged names that differ only in case, accents or spaces as their commonest form.
+
+    Loads compare names exactly, so this keeps them from splitting a city. Rows keep their ids, and
+    `staged_as` is the old name of those that this run changed. Check `audit_city_name_variants`
+    first: two real cities can differ in just that way.
+    """
+    source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
+    staged = source.read(STAGING)
+    variants = spellings(staged).where(F.col("city") != F.col("main_spelling"))
+    with warehouse.begin() as load:
+        fixes = load.scratch.materialize(variants.selectExpr("city AS staged_as", "main_spelling"))
+        rows = staged.join(fixes, F.col("city") == F.col("staged_as"), "left")
+        load.replace(_RESPELT_STAGING, rows.withColumn("city", F.coalesce("main_spelling", "city")))
+        return load.publish().read(_RESPELT_STAGING)
+
+
 def _batch(load: Load, deliveries: DataFrame) -> DataFrame:
     observations = extract.observations(reported_days(deliveries.where(extract.succeeded())))
     return with_staging_ids(load, observations.drop("response_id", "day_index"))

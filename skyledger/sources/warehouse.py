@@ -10,6 +10,7 @@ from __future__ import annotations
 import copy
 import hashlib
 import json
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -17,12 +18,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schemas import ALL_TABLES, Table
+from skyledger.schemas import ALL_TABLES, WAREHOUSE_TABLES, Table
 from skyledger.session import broadcast_limit
 from skyledger.sources import files
 from skyledger.sources.blocks import block_of, in_blocks
 from skyledger.sources.scratch import Scratch, new_folder
 
+log = logging.getLogger(__name__)
+
 # A table that is appended to load after load is kept to this many folders.
 MAX_FOLDERS = 32
 
@@ -158,7 +161,7 @@ class Load(Snapshot):
         """
         last_ids = self.manifest.last_ids
         if table.identity not in last_ids:
-            children = (other for other in ALL_TABLES if table in other.parents)
+            children = (other for other in WAREHOUSE_TABLES if table in other.parents)
             holders = (t for t in (table, *children) if self.holds(t) and self.has_rows(t))
             greatest = (self.read(t).agg(F.max(table.identity)).first()[0] for t in holders)
             last_ids[table.identity] = max((n for n in greatest if n is not None), default=0)
@@ -236,6 +239,7 @@ class Load(Snapshot):
         except FileExistsError as error:
             self._unclaimed = written
             raise ConcurrentLoad(f"version {version} of {self._root} exists already") from error
+        log.info("published version %d of %s", version, self._root)
         return Snapshot(self.spark, self.manifest)
 
     def _add_folder(self, table: Table, folder: str) -> None:
@@ -274,6 +278,7 @@ class Load(Snapshot):
             raise ConstraintViolation(f"{table.name} has rows with null {', '.join(incomplete)}")
         if written.get("last_id") is not None:
             self.manifest.last_ids[table.identity] = max(written["last_id"], self.last_id(table))
+        log.info("wrote %d rows for %s", written["rows"], table.name)
         return folder.path, written["rows"]
 
     def _progress_path(self, step: str) -> str:
@@ -311,22 +316,20 @@ class Warehouse:
             load.replace(table, rows)
             return load.publish().read(table)
 
-    def adopt(self, source: Snapshot, *tables: Table) -> Snapshot:
-        """Let those of the tables that the warehouse lacks start out as they are in `source`.
+    def adopt(self, source: Snapshot) -> None:
+        """Let the star and staging tables that the warehouse lacks start out as those of `source`.
 
         Their files are read where they lie and are never changed.
         """
-        current = self.current()
-        adopted = [t for t in tables if not current.holds(t) and source.is_stored(t)]
-        if not adopted:
-            return current
-        with Load(self, current.manifest) as load:
+        with self.begin() as load:
+            adopted = [t for t in WAREHOUSE_TABLES if not load.holds(t) and source.is_stored(t)]
             for table in adopted:
                 load.manifest.folders[table.name] = list(source.manifest.folders[table.name])
                 load.manifest.blocks[table.name] = dict(source.manifest.blocks.get(table.name, {}))
                 for owner in (table, *table.parents):
                     load.manifest.last_ids.pop(owner.identity, None)
-            return load.publish()
+            if adopted:
+                load.publish()
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
@@ -338,6 +341,15 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     return tables
 
 
+def open_for_update(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> tuple[Snapshot, Warehouse]:
+    """The tables in `data_dir`, and the warehouse to change, which adopts those it lacks."""
+    source, warehouse = open_tables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    warehouse.adopt(source)
+    return source, warehouse
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One table of `data_dir` under its declared schema."""
     return open_tables(spark, data_dir).read(table)

@@ -8,11 +8,7 @@ from skyledger.functions.dates import in_calendar, utc_now
 from skyledger.operators import extract
 from skyledger.operators.merge import has_values
 from skyledger.operators.star import Star
-from skyledger.plans.extraction import (
-    INGESTED_OBSERVATIONS,
-    QUARANTINED_RESPONSES,
-    ingest_responses,
-)
+from skyledger.plans.extraction import INGEST_FAILURES, INGESTED_OBSERVATIONS, ingest_responses
 from skyledger.plans.steps import grow_dimensions, upsert_facts
 from skyledger.schemas import API_RESPONSES, FACTS, STAGING, STAR_TABLES
 from skyledger.sources.warehouse import Load, open_tables
@@ -33,7 +29,7 @@ def stream_stage_ingest(
     Failed responses and bad days go to quarantine. A response delivered again is passed over.
     """
     job = StreamJob(spark, "stage_ingest", warehouse_dir, pace)
-    tables = INGESTED_OBSERVATIONS, QUARANTINED_RESPONSES
+    tables = INGESTED_OBSERVATIONS, INGEST_FAILURES
 
     def ingest(load: Load, deliveries: DataFrame) -> None:
         ingest_responses(load, first_deliveries(deliveries, load, *tables))
@@ -72,7 +68,7 @@ def stream_fact_upsert(
     dimensions stay as they are.
     """
     job = StreamJob(spark, "fact_upsert", warehouse_dir, pace)
-    job.warehouse.adopt(open_tables(spark, data_dir), FACTS, *FACTS.parents)
+    job.warehouse.adopt(open_tables(spark, data_dir))
     staged = job.read(data_dir, STAGING).where(has_values())
 
     def merge(load: Load, batch: DataFrame) -> None:

@@ -114,7 +114,7 @@ def test_a_daily_load_without_observations_reloads_the_earlier_ones(spark, tmp_p
 
 
 def test_a_reload_restarts_its_ids_and_gives_each_name_one(spark, odd_dir, warehouse_dir):
-    Warehouse(spark, warehouse_dir).adopt(open_tables(spark, odd_dir), *STAR_TABLES)
+    Warehouse(spark, warehouse_dir).adopt(open_tables(spark, odd_dir))
     facts = reload.warehouse_reload(spark, odd_dir, warehouse_dir, LOAD_TIME).collect()
     assert len({fact.temperature_id for fact in facts}) == len(facts)
     meanings = defaultdict(set)
@@ -127,11 +127,14 @@ def test_a_reload_restarts_its_ids_and_gives_each_name_one(spark, odd_dir, wareh
     assert set(rows_of(star.read(FACTS), "insert_time")) == {(LOAD_TIME,)}
 
 
-def test_a_reload_that_breaks_a_rule_publishes_nothing(spark, tmp_path, warehouse_dir):
+def test_a_reload_that_breaks_a_rule_leaves_the_old_star(spark, tmp_path, warehouse_dir):
+    write_series(tmp_path, {"Alba": [5, 6]})
     data = write_tables(tmp_path, stage_observation=[(1, None, "Varendor", MARCH_1, 1.0, "Fair")])
     with pytest.raises(ConstraintViolation, match="null city_name"):
         reload.warehouse_reload(spark, data, warehouse_dir)
-    assert not Warehouse(spark, warehouse_dir).current().holds(FACTS)
+    old, now = open_tables(spark, data), open_tables(spark, warehouse_dir)
+    for table in STAR_TABLES:
+        assert rows_of(now.read(table)) == rows_of(old.read(table)) != []
 
 
 def test_a_restarted_reload_notices_that_staging_has_changed(spark, tmp_path, warehouse_dir):
@@ -163,6 +166,19 @@ def test_a_merge_keeps_ids_and_can_be_repeated(spark, odd_dir, warehouse_dir, jo
     assert_same_rows(read_table(spark, warehouse_dir, FACTS).toArrow(), merged.toArrow())
 
 
+def test_daily_refreshes_and_merges_build_on_each_other(spark, tmp_path, warehouse_dir):
+    write_series(tmp_path, {"Alba": [5, 6]}, start=date(2025, 2, 27))
+    for days in ([day("2025-02-28", 7), day("2025-03-01", 8)], [day("2025-03-01", 9, "Hail")]):
+        data = write_tables(tmp_path, api_responses=[response(1, days)])
+        staging.stage_refresh(spark, data, warehouse_dir)
+        facts = merges.incremental_load(spark, warehouse_dir, warehouse_dir)
+    assert rows_of(facts, "temperature_id", "condition_name", "temp", "merge_action") == [
+        (0, "Fair", 5.0, "kept"),
+        (1, "Fair", 7.0, "kept"),
+        (2, "Hail", 9.0, "updated"),
+    ]
+
+
 def test_a_window_merge_touches_nothing_outside_its_days(spark, tmp_path, warehouse_dir):
     write_series(tmp_path, {"Alba": [5] * 200})
     staged = [(d, "Alba", None, date(2024, 3, d), 9.0, "Fair") for d in (1, 6, 7)]

@@ -2,12 +2,14 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 
-from skyledger.plans.extraction import QUARANTINED_RESPONSES, extract_failures
+from skyledger.plans.extraction import INGEST_FAILURES, extract_failures
 from skyledger.schemas import API_RESPONSES, FACTS, STAGING
 from skyledger.sources.warehouse import Load, read_table
 from skyledger.streaming import loads, service, weather
@@ -40,12 +42,13 @@ class Feed:
         self.data_dir = write_tables(folder, **others)
 
     def deliver(self, *parts):
+        """Let the files appear whole. The last one is dated decades before the others."""
         for part in parts:
-            write_file(self._folder / f"{part}.parquet", self._table, self._rows[part::3])
-        if 2 in parts:
-            ten_years = 10 * 365 * 86400
-            long_ago = self._folder.stat().st_mtime - ten_years
-            os.utime(self._folder / "2.parquet", (long_ago, long_ago))
+            unfinished = self._folder / f".{part}"
+            write_file(unfinished, self._table, self._rows[part::3])
+            if part == 2:
+                os.utime(unfinished, (86400, 86400))
+            unfinished.rename(self._folder / f"{part}.parquet")
 
 
 @pytest.mark.parametrize("job, table", TABLE_JOBS)
@@ -88,11 +91,31 @@ def test_ids_never_change_once_given(spark, tmp_path, warehouse_dir, job, table)
 def test_the_ingest_quarantines_each_failure_once(spark, tmp_path, warehouse_dir):
     feed = Feed(tmp_path, API_RESPONSES)
     feed.deliver(0, 1, 2)
+    # Another job's findings in the same warehouse must not count as ingested.
+    extract_failures(spark, feed.data_dir, warehouse_dir)
     loads.stream_stage_ingest(spark, feed.data_dir, warehouse_dir, FILE_BY_FILE)
-    quarantined = read_table(spark, warehouse_dir, QUARANTINED_RESPONSES)
+    quarantined = read_table(spark, warehouse_dir, INGEST_FAILURES)
     assert_as_defined(extract_failures, quarantined, feed.data_dir)
 
 
+def test_a_polling_stream_takes_files_until_it_is_stopped(spark, tmp_path, warehouse_dir):
+    job, feed = weather.stream_city_latest, Feed(tmp_path, STAGING)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, feed.data_dir, warehouse_dir, Pace(poll_seconds=1))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for parts in ([0], [1, 2]):
+                feed.deliver(*parts)
+                # The first call may return on a look at the folder that began before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_as_defined(job, running.result(), feed.data_dir)
+
+
 def test_a_late_failure_joins_two_outages(spark, tmp_path, warehouse_dir):
     def outages_after(name, *hours):
         start = datetime(2025, 3, 1)

@@ -79,7 +79,7 @@ def test_many_appends_do_not_make_many_folders(spark, warehouse, monkeypatch):
 
 def test_a_new_id_is_none_that_an_orphan_points_to(spark, warehouse, tmp_path):
     data = write_tables(tmp_path, dim_country=[(1, "Old")], dim_city=[(1, "Orphan", 2)])
-    warehouse.adopt(open_tables(spark, data), DIM_COUNTRY, DIM_CITY)
+    warehouse.adopt(open_tables(spark, data))
     with warehouse.begin() as load:
         load.append(DIM_COUNTRY, countries(spark, "New"))
         assert rows_of(load.appended(DIM_COUNTRY)) == [(3, "New")]
@@ -90,7 +90,7 @@ def test_rewriting_a_block_leaves_other_blocks_and_adopted_files_alone(spark, wa
     facts = [(number, date_id, 1, 1, 5.0) for number, date_id in enumerate(date_ids)]
     data = write_tables(tmp_path / "data", fact_observation=facts)
     before = files_in(data)
-    warehouse.adopt(open_tables(spark, data), FACTS)
+    warehouse.adopt(open_tables(spark, data))
     for _ in range(2):
         with warehouse.begin() as load:
             block = load.read(FACTS, [0])
