@@ -20,18 +20,16 @@ def successive_versions(
     """One row per stretch of equal `values` among a key's rows, in order of their unique `id`.
 
     Returns the key, `version_no` from 1, the values, `from_id`, the following version's `next_id`
-    and `row_count`. A crowded key is cut into ranges of ids that are worked on separately.
+    and `row_count`. A crowded key is cut into parts of `rows_per_task` that are worked on apart.
     """
     crowded = crowded_keys(rows, key, rows_per_task)
     rows = rows.select(*key, "id", F.struct(*values).alias("value"))
     if crowded is None:
         versions = _stretches(rows, key)
     else:
-        # Stored, because where the ranges end depends on sampling.
-        parts = Scratch(rows.sparkSession).materialize(
-            in_order(rows.where(crowded), *key, "id").withColumn("part", F.spark_partition_id())
-        )
-        stitched = _stitched(_stretches(parts, [*key, "part"]), key)
+        part = F.expr(f"monotonically_increasing_id() div {rows_per_task}")
+        parts = in_order(rows.where(crowded), "id").withColumn("part", part)
+        stitched = _stitched(_stretches(parts, ["part", *key]), key)
         versions = _stretches(rows.where(~crowded), key).unionByName(stitched)
     return versions.select(*key, "version_no", "value.*", *_SPAN)
 
@@ -58,28 +56,42 @@ def _stretches(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
 def _stitched(stretches: DataFrame, key: Sequence[str]) -> DataFrame:
     """Renumber the stretches across a key's parts, joining those that a part's border cut in two.
 
-    Only one summary row per part goes to the task that orders the parts.
+    Only the first and last stretch of each part are shuffled.
     """
-    summaries = stretches.groupBy(*key, "part").agg(
-        F.count("*").alias("stretches"),
+    scratch = Scratch(stretches.sparkSession)
+    # Stored, because where the parts end depends on sampling and must be the same for each use.
+    stretches = scratch.materialize(stretches).withColumn(
+        "at_border", (F.col("version_no") == 1) | F.isnull("next_id")
+    )
+    borders = scratch.materialize(_borders(stretches.where("at_border"), key))
+    renumbered = stretches.join(borders, [*key, "part"]).withColumn(
+        "version_no", F.col("version_no") + F.col("shift")
+    )
+    rejoined = (
+        renumbered.where("at_border")
+        .groupBy(*key, "version_no", "value")
+        .agg(
+            F.min("from_id").alias("from_id"),
+            F.max_by(F.coalesce("next_id", "next_part_id"), "from_id").alias("next_id"),
+            F.sum("row_count").alias("row_count"),
+        )
+    )
+    return rejoined.union(renumbered.where("NOT at_border").select(*rejoined.columns))
+
+
+def _borders(outer_stretches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per part, the `shift` of its version numbers and the id at which the next part starts."""
+    parts = outer_stretches.groupBy(*key, "part").agg(
+        F.max("version_no").alias("stretches"),
         F.min("from_id").alias("first_id"),
         F.min_by("value", "from_id").alias("first_value"),
         F.max_by("value", "from_id").alias("last_value"),
     )
     ordered = Window.partitionBy(*key).orderBy("part")
     continues = F.equal_null("first_value", F.lag("last_value").over(ordered))
-    borders = summaries.withColumn("begun", F.col("stretches") - continues.cast("int")).select(
+    return parts.withColumn("begun", F.col("stretches") - continues.cast("int")).select(
         *key,
         "part",
         (F.sum("begun").over(ordered) - F.col("stretches")).cast("int").alias("shift"),
         F.lead("first_id").over(ordered).alias("next_part_id"),
     )
-    return (
-        stretches.join(borders, [*key, "part"])
-        .groupBy(*key, (F.col("version_no") + F.col("shift")).alias("version_no"), "value")
-        .agg(
-            F.min("from_id").alias("from_id"),
-            F.max_by(F.coalesce("next_id", "next_part_id"), "from_id").alias("next_id"),
-            F.sum("row_count").alias("row_count"),
-        )
-    )

@@ -83,7 +83,12 @@ def warehouse_reload(
     warehouse_dir: str | None = None,
     load_time: datetime | None = None,
 ) -> DataFrame:
-    """Discard the star, rebuild it from staging and return the facts with their ids and names."""
+    """Discard the star, rebuild it from staging and return the facts with their ids and names.
+
+    A fact is the last staged row of its city and date that has a temperature and conditions. Dates
+    outside the calendar and cities never staged with a country are left out, as
+    `audit_dropped_rows` shows.
+    """
     source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     readings = Star.of(rebuild_star(warehouse, source, load_time or utc_now())).readings()
     ids = ("temperature_id", "date_id", "city_id", "condition_id")

@@ -59,7 +59,9 @@ def stage_refresh(
 ) -> DataFrame:
     """Replace staging with the observations in the responses, all or nothing, and return it.
 
-    The old rows stay if there are no observations or if anything fails on the way.
+    Ids count on from the last staged one in the order of fetching, and every row is stamped with
+    `load_time`. The old rows stay if there are no observations, if a city or date is null, or if
+    anything else fails on the way.
     """
     source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     with warehouse.begin() as load:

@@ -98,6 +98,7 @@ def upsert_facts(
     """
     load.create(table)
     dated = with_date_ids(staged, load)
+    # The last id is looked up ahead of the write, while the cluster is busy with this scan anyway.
     blocks, _ = side_by_side(
         load.spark, lambda: blocks_of(table, dated), lambda: load.last_id(table)
     )
