@@ -32,7 +32,13 @@ _OPTION_TYPES = {
 }
 
 # A scheduled job must say where it writes and what it is about, whatever a notebook may leave out.
-_REQUIRED_OPTIONS = {"warehouse_dir", "export_dir", "run_date", "city"}
+_REQUIRED_OPTIONS = {
+    "warehouse_dir": "the warehouse to write to, which is created if need be",
+    "export_dir": "a new folder for the files",
+    "url_template": "the address of the weather service",
+    "run_date": "the last day of the run's window, as yyyy-mm-dd",
+    "city": "the city's exact name",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -76,8 +82,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             continue
         if isinstance(kind, UnionType):
             kind, _none = get_args(kind)
-        if name in _REQUIRED_OPTIONS or parameter.default is parameter.empty:
-            default = {"required": True}
+        if name in _REQUIRED_OPTIONS:
+            default = {"required": True, "help": _REQUIRED_OPTIONS[name]}
         elif name == "load_time":
             default = {"default": utc_now(), "help": "default: now, in UTC"}
         elif kind == Sequence[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.temperature import is_finite
 from skyledger.schemas import FACTS, STAR_TABLES
-from skyledger.sources.blocks import blocks_of, in_blocks
+from skyledger.sources.blocks import BlockLayout
 from skyledger.sources.warehouse import Snapshot, open_tables
 
 # The readings of one country on one date.
@@ -31,8 +31,9 @@ def day_before(column: str) -> Column:
 
 
 def facts_around(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """The facts in the blocks that these calendar rows fall in; a scan skips all others."""
-    return facts.where(in_blocks(FACTS, blocks_of(FACTS, dates)))
+    """The facts in a few ranges of ids that cover these calendar rows; a scan skips the rest."""
+    ranges = BlockLayout(FACTS.block_by)
+    return facts.where(ranges.within(ranges.blocks_of(dates)))
 
 
 @dataclass(frozen=True)

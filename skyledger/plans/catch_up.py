@@ -13,10 +13,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import in_calendar, utc_now
+from skyledger.functions.dates import utc_now
 from skyledger.operators import extract
-from skyledger.operators.merge import INSERTED, has_values
-from skyledger.plans.extraction import INGESTED_OBSERVATIONS, ingest_responses
+from skyledger.operators.merge import INSERTED
+from skyledger.plans.extraction import INGESTED_OBSERVATIONS, ingest_responses, loadable_reports
 from skyledger.plans.steps import Merge, grow_dimensions, upsert_facts
 from skyledger.schemas import API_RESPONSES, FACTS, Table
 from skyledger.session import side_by_side
@@ -150,9 +150,7 @@ def _ingest_runs(load: Load, lines: DataFrame, runs: Sequence[date]) -> None:
 def _merge_runs(
     load: Load, deliveries: DataFrame, runs: Sequence[date], load_time: datetime
 ) -> None:
-    reports = load.scratch.materialize(
-        extract.distinct_observations(deliveries).where(has_values() & in_calendar("date"))
-    )
+    reports = loadable_reports(load, deliveries)
     load.create(FACTS)
     rows_before, _ = side_by_side(
         load.spark, load.read(FACTS).count, lambda: grow_dimensions(load, reports)

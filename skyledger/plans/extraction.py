@@ -7,7 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import in_calendar
 from skyledger.operators import extract
+from skyledger.operators.merge import has_values
 from skyledger.schemas import API_RESPONSES, Table
 from skyledger.sources.warehouse import Load, Warehouse, read_table
 
@@ -51,6 +53,12 @@ def ingest_responses(load: Load, responses: DataFrame) -> None:
     load.append_routed(extract.flatten_responses(responses), table, *tables)
 
 
+def loadable_reports(load: Load, deliveries: DataFrame) -> DataFrame:
+    """The observations that can become facts, stored so that a load parses each body only once."""
+    observations = load.scratch.materialize(extract.distinct_observations(deliveries))
+    return observations.where(has_values() & in_calendar("date"))
+
+
 def extract_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the successful responses into one typed row per reported day.
 

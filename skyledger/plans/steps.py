@@ -22,7 +22,6 @@ from skyledger.schemas import (
     Table,
 )
 from skyledger.session import side_by_side
-from skyledger.sources.blocks import blocks_of, in_blocks
 from skyledger.sources.warehouse import Load, Snapshot
 
 
@@ -68,7 +67,7 @@ class Merge:
 
     tables: Snapshot
     table: Table
-    blocks: list[int]
+    blocks: set[int]
 
     def rewritten(self) -> DataFrame:
         """The facts in those blocks, each with its `merge_action`."""
@@ -76,7 +75,8 @@ class Merge:
 
     def facts(self) -> DataFrame:
         """The whole table after the merge, each fact with its `merge_action`."""
-        action = F.when(in_blocks(self.table, self.blocks), F.col("merge_action")).otherwise(KEPT)
+        was_rewritten = self.tables.layout(self.table).within(self.blocks)
+        action = F.when(was_rewritten, F.col("merge_action")).otherwise(KEPT)
         return self.tables.read(self.table).withColumn("merge_action", action)
 
 
@@ -100,7 +100,7 @@ def upsert_facts(
     dated = with_date_ids(staged, load)
     # The last id is looked up ahead of the write, while the cluster is busy with this scan anyway.
     blocks, _ = side_by_side(
-        load.spark, lambda: blocks_of(table, dated), lambda: load.last_id(table)
+        load.spark, lambda: load.layout(table).blocks_of(dated), lambda: load.last_id(table)
     )
     aggregates = (remark.alias(name) for name, remark in remarks.items())
     winners = winning_facts(staged, load, order_by, *aggregates)

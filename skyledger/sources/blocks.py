@@ -3,30 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.schemas import Table
-
-# Part of a warehouse's layout: after changing it, reload.
+# Long blocks keep a small table to few files; short ones let a merge into a large table rewrite
+# less. A table takes its length from this session setting when it is first written or reloaded.
+DAYS_PER_BLOCK_SETTING = "spark.skyledger.daysPerBlock"
 DAYS_PER_BLOCK = 64
 
 
-def block_of(table: Table) -> Column:
-    """The number of the block that a row of the table belongs in."""
-    day = table.block_by
-    return F.expr(f"({day} - pmod({day}, {DAYS_PER_BLOCK})) div {DAYS_PER_BLOCK}")
+@dataclass(frozen=True)
+class BlockLayout:
+    """Blocks of `days` consecutive values of `day`, which is SQL that numbers a row's day."""
 
+    day: str
+    days: int = DAYS_PER_BLOCK
 
-def blocks_of(table: Table, rows: DataFrame) -> list[int]:
-    """The blocks of `table` that `rows` fall in; the calendar bounds their number."""
-    return [block for (block,) in rows.select(block_of(table)).distinct().collect()]
+    def block(self) -> Column:
+        """The number of the block that a row belongs in."""
+        return F.expr(f"({self.day} - pmod({self.day}, {self.days})) div {self.days}")
 
+    def blocks_of(self, rows: DataFrame) -> set[int]:
+        """The blocks that the rows fall in; the calendar bounds their number."""
+        return {block for (block,) in rows.select(self.block()).distinct().collect()}
 
-def in_blocks(table: Table, blocks: Collection[int]) -> Column:
-    """Whether a row lies in one of the blocks, as ranges of days that a scan can skip by."""
-    firsts = sorted(block * DAYS_PER_BLOCK for block in blocks if block - 1 not in blocks)
-    lasts = sorted((block + 1) * DAYS_PER_BLOCK - 1 for block in blocks if block + 1 not in blocks)
-    ranges = (f"{table.block_by} BETWEEN {first} AND {last}" for first, last in zip(firsts, lasts))
-    return F.expr(" OR ".join(ranges) or "false")
+    def within(self, blocks: Collection[int]) -> Column:
+        """Whether a row lies in one of the blocks, as ranges of days that a scan can skip by."""
+        firsts = sorted(block * self.days for block in blocks if block - 1 not in blocks)
+        lasts = sorted((block + 1) * self.days - 1 for block in blocks if block + 1 not in blocks)
+        ranges = (f"{self.day} BETWEEN {first} AND {last}" for first, last in zip(firsts, lasts))
+        return F.expr(" OR ".join(ranges) or "false")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skyledger.schemas import ALL_TABLES, WAREHOUSE_TABLES, Table
 from skyledger.session import broadcast_limit
 from skyledger.sources import files
-from skyledger.sources.blocks import block_of, in_blocks
+from skyledger.sources.blocks import DAYS_PER_BLOCK, DAYS_PER_BLOCK_SETTING, BlockLayout
 from skyledger.sources.scratch import Scratch, new_folder
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,7 @@ class Manifest:
     Attributes:
         folders: per table, the folders that hold its rows.
         blocks: per table and block, a folder that supersedes that block's rows in `folders`.
+        block_days: per table, the length of those blocks.
         last_ids: per identity column, the greatest id in use, once a load has looked it up.
         notes: progress markers of jobs, published together with the rows they describe.
     """
@@ -56,6 +57,7 @@ class Manifest:
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     blocks: dict[str, dict[str, str]] = field(default_factory=dict)
+    block_days: dict[str, int] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -93,14 +95,21 @@ class Snapshot:
         size = sum(files.size(self.spark, folder) for folder in (*folders, *rewritten.values()))
         return size <= broadcast_limit(self.spark)
 
+    def layout(self, table: Table) -> BlockLayout:
+        """How the table is, or is going to be, split into blocks."""
+        if table.name not in self.manifest.block_days:
+            days = self.spark.conf.get(DAYS_PER_BLOCK_SETTING, str(DAYS_PER_BLOCK))
+            self.manifest.block_days[table.name] = int(days)
+        return BlockLayout(table.block_by, self.manifest.block_days[table.name])
+
     def read(self, table: Table, blocks: Collection[int] | None = None) -> DataFrame:
         """The table under its declared schema, or only the given blocks of it."""
         folders, rewritten = self._locations(table)
         rows = self._scan(table, folders)
         if rewritten:
-            rows = rows.where(~in_blocks(table, rewritten))
+            rows = rows.where(~self.layout(table).within(rewritten))
         if blocks is not None:
-            rows = rows.where(in_blocks(table, set(blocks) - set(rewritten)))
+            rows = rows.where(self.layout(table).within(set(blocks) - set(rewritten)))
             rewritten = {block: rewritten[block] for block in blocks if block in rewritten}
         return rows.union(self._scan(table, rewritten.values())) if rewritten else rows
 
@@ -154,6 +163,16 @@ class Load(Snapshot):
         for table in tables:
             self.manifest.folders.setdefault(table.name, [])
 
+    def take_over(self, table: Table, source: Snapshot) -> None:
+        """Make the table that of `source`, whose files are read where they lie."""
+        name, theirs = table.name, source.manifest
+        self.manifest.folders[name] = list(theirs.folders[name])
+        if name in theirs.blocks:
+            self.manifest.blocks[name] = dict(theirs.blocks[name])
+            self.manifest.block_days[name] = theirs.block_days[name]
+        for owner in (table, *table.parents):
+            self.manifest.last_ids.pop(owner.identity, None)
+
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has handed out or that a row of another points to.
 
@@ -173,6 +192,7 @@ class Load(Snapshot):
             self.manifest.last_ids[table.identity] = 0 if restart_ids else self.last_id(table)
         self.manifest.folders[table.name] = []
         self.manifest.blocks.pop(table.name, None)
+        self.manifest.block_days.pop(table.name, None)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table that is not split into blocks, and return their number."""
@@ -210,7 +230,7 @@ class Load(Snapshot):
     def replace_blocks(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of each block they fall in."""
         # Rebalancing gathers a small block in one file and spreads a large one over many tasks.
-        blocked = rows.withColumn("block", block_of(table)).hint("rebalance", "block")
+        blocked = rows.withColumn("block", self.layout(table).block()).hint("rebalance", "block")
         folder, _ = self._write(table, blocked, split_by=["block"])
         self.create(table)
         written = files.partitions(self.spark, folder, "block")
@@ -324,10 +344,7 @@ class Warehouse:
         with self.begin() as load:
             adopted = [t for t in WAREHOUSE_TABLES if not load.holds(t) and source.is_stored(t)]
             for table in adopted:
-                load.manifest.folders[table.name] = list(source.manifest.folders[table.name])
-                load.manifest.blocks[table.name] = dict(source.manifest.blocks.get(table.name, {}))
-                for owner in (table, *table.parents):
-                    load.manifest.last_ids.pop(owner.identity, None)
+                load.take_over(table, source)
             if adopted:
                 load.publish()
 

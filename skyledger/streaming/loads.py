@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.dates import in_calendar, utc_now
+from skyledger.functions.dates import utc_now
 from skyledger.operators import extract
 from skyledger.operators.merge import has_values
 from skyledger.operators.star import Star
-from skyledger.plans.extraction import INGEST_FAILURES, INGESTED_OBSERVATIONS, ingest_responses
+from skyledger.plans.extraction import (
+    INGEST_FAILURES,
+    INGESTED_OBSERVATIONS,
+    ingest_responses,
+    loadable_reports,
+)
 from skyledger.plans.steps import grow_dimensions, upsert_facts
 from skyledger.schemas import API_RESPONSES, FACTS, STAGING, STAR_TABLES
 from skyledger.sources.warehouse import Load, open_tables
@@ -49,8 +54,7 @@ def stream_daily_load(
     job = StreamJob(spark, "daily_load", warehouse_dir, pace)
 
     def merge(load: Load, deliveries: DataFrame) -> None:
-        observations = extract.distinct_observations(deliveries)
-        reports = load.scratch.materialize(observations.where(has_values() & in_calendar("date")))
+        reports = loadable_reports(load, deliveries)
         grow_dimensions(load, reports)
         upsert_facts(load, reports, utc_now(), extract.REPORT_ORDER, _FACTS_BY_REPORT)
 

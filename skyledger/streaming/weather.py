@@ -11,7 +11,6 @@ from skyledger.operators.groups import latest_per_key
 from skyledger.operators.merge import has_values
 from skyledger.operators.star import Star
 from skyledger.schemas import STAGING, Table
-from skyledger.sources.blocks import blocks_of, in_blocks
 from skyledger.sources.warehouse import Load
 from skyledger.streaming.runner import Pace, StreamJob
 
@@ -96,12 +95,13 @@ def stream_record_alerts(
 
 
 def _update_means(load: Load, temps: DataFrame) -> None:
-    blocks = blocks_of(LATEST_TEMPS, temps)
+    layout = load.layout(LATEST_TEMPS)
+    blocks = layout.blocks_of(temps)
     known = load.read(LATEST_TEMPS, blocks).unionByName(temps)
     load.replace_blocks(LATEST_TEMPS, latest_per_key(known, LATEST_TEMPS.key, ["id"]))
     days = load.read(LATEST_TEMPS, blocks).groupBy("date")
     fresh = days.agg(F.count("*").alias("city_count"), F.avg("temp").alias("avg_temp"))
-    untouched = load.read(DAILY_MEANS).where(~in_blocks(LATEST_TEMPS, blocks))
+    untouched = load.read(DAILY_MEANS).where(~layout.within(blocks))
     load.replace(DAILY_MEANS, untouched.unionByName(fresh))
 
 

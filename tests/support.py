@@ -83,14 +83,17 @@ def day(datetime_text, temp=20, conditions="Fair", **more):
 @contextmanager
 def changed_settings(spark, values):
     """Run the block under other session settings."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

@@ -2,6 +2,8 @@
 
 import json
 from datetime import date
+from io import BytesIO
+from urllib.error import HTTPError
 
 import pytest
 
@@ -37,6 +39,16 @@ def test_each_tracked_city_is_asked_once_and_a_failure_is_kept(spark, tmp_path,
     assert rows_of(extract_observations(spark, warehouse_dir), "date", "temp") == [(SECOND, 7.0)]
 
 
+def test_a_refused_call_keeps_its_status_and_text(spark, tmp_path, warehouse_dir, monkeypatch):
+    def refuse(url, timeout):
+        raise HTTPError(url, 429, "Too Many Requests", {}, BytesIO(b"slow down"))
+
+    monkeypatch.setattr("skyledger.sources.service.urlopen", refuse)
+    data = write_tables(tmp_path, tracked_cities=[("Alba",)])
+    responses = fetch_responses(spark, data, warehouse_dir, "https://weather.example/{city}", FIRST)
+    assert rows_of(responses, "status_code", "body") == [(429, "slow down")]
+
+
 def test_values_of_the_wrong_json_type_become_null(spark, tmp_path):
     days = [day("2025-03-01", *values) for values in ((1.5, "Fair"), ("1.5", 7), (True, []))]
     data = write_tables(tmp_path, api_responses=[response(1, days)])

@@ -17,6 +17,7 @@ from skyledger.schemas import (
     STAGING,
     STAR_TABLES,
 )
+from skyledger.sources.blocks import DAYS_PER_BLOCK_SETTING
 from skyledger.sources.warehouse import (
     ConstraintViolation,
     Load,
@@ -27,6 +28,7 @@ from skyledger.sources.warehouse import (
 from tests.support import (
     assert_as_defined,
     assert_same_rows,
+    changed_settings,
     day,
     failing_call,
     response,
@@ -193,6 +195,20 @@ def test_a_window_merge_touches_nothing_outside_its_days(spark, tmp_path, wareho
     assert len(Warehouse(spark, warehouse_dir).current().manifest.blocks[FACTS.name]) == 1
 
 
+def test_a_table_keeps_the_block_length_that_it_started_with(spark, odd_dir, warehouse_dir):
+    def blocks():
+        return Warehouse(spark, warehouse_dir).current().manifest.blocks[FACTS.name]
+
+    with changed_settings(spark, {DAYS_PER_BLOCK_SETTING: 1}):
+        merges.rolling_window_merge(spark, odd_dir, warehouse_dir, run_date=date(2025, 1, 2))
+    first = blocks()
+    merges.rolling_window_merge(spark, odd_dir, warehouse_dir, run_date=date(2025, 1, 3))
+    assert (len(first), len(blocks()), len(first.items() & blocks().items())) == (5, 6, 1)
+    merged = merges.merge_fact(spark, odd_dir, warehouse_dir)
+    at_once = merges.merge_fact(spark, odd_dir).drop("temperature_id", "merge_action")
+    assert_same_rows(merged.toArrow(), at_once.toArrow())
+
+
 def test_a_stopped_incremental_load_shows_no_new_dimension_rows(spark, odd_dir, warehouse_dir):
     with failing_call(merges, "upsert_facts"):
         merges.incremental_load(spark, odd_dir, warehouse_dir)
