@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import in_calendar
 from skyledger.operators.groups import ROWS_PER_TASK, crowded_keys, with_group_values
+from skyledger.operators.joins import look_up
 from skyledger.operators.merge import has_values
 from skyledger.operators.spellings import spellings
 from skyledger.operators.versions import successive_versions
@@ -51,7 +52,7 @@ def audit_dropped_rows(
             lambda: crowded_keys(rows, STAGING.key, rows_per_task),
             lambda: load.scratch.materialize(cities.where("is_unknown")),
         )
-        flagged = _with_last_loadable_id(rows, crowded).join(unknown_cities, "city", "left")
+        flagged = _with_last_loadable_id(look_up(rows, unknown_cities, "city", "id"), crowded)
         load.replace(DROPPED_ROWS, flagged.withColumn("reason", reason).dropna(subset="reason"))
         return load.publish().read(DROPPED_ROWS)
 

@@ -32,6 +32,7 @@ def all_cities_feed(spark: SparkSession, data_dir: str, export_dir: str | None =
     """Write one JSON document per city, with all its readings in order of date."""
     star = Star.open(spark, data_dir)
     day = F.struct("full_date", nan_to_null().alias("temp"), "condition_name")
+    # A city has one reading per date, so the calendar bounds its list.
     histories = (
         star.facts()
         .groupBy("city_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import clipped
 from skyledger.functions.temperature import is_finite
+from skyledger.operators.joins import look_up
 from skyledger.schemas import STAGING
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.warehouse import read_table
@@ -47,7 +48,7 @@ def impute_conditions(
         .groupBy("case")
         .agg(F.max_by("vote", strength).alias("predicted_condition"))
     )
-    predicted = asked.join(Scratch(spark).materialize(verdicts), "case", "left")
+    predicted = look_up(asked, Scratch(spark).materialize(verdicts), "case", spread_by="id")
     return predicted.select("id", "conditions", "predicted_condition")
 
 

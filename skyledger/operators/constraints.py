@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.groups import union_all
+from skyledger.operators.joins import fits_broadcast, look_up
 from skyledger.schemas import Table
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.warehouse import ConstraintViolation, Snapshot
@@ -61,10 +62,10 @@ def orphans(source: Snapshot, table: Table) -> DataFrame:
     for parent in table.parents:
         column, matched = parent.identity, f"matched_{parent.identity}"
         ids, is_missing = source.read(parent).select(column), f"{matched} IS NULL"
-        if not source.is_small(parent):
+        if not fits_broadcast(ids):
             absent = source.read(table).select(column).distinct().join(ids, column, "left_anti")
             ids, is_missing = Scratch(source.spark).materialize(absent), matched
-        rows = rows.join(ids.withColumn(matched, F.lit(True)), column, "left")
+        rows = look_up(rows, ids.withColumn(matched, F.lit(True)), column, table.identity)
         broken.append(f"if({is_missing}, {column}, NULL) AS {column}")
     columns = [parent.identity for parent in table.parents]
     return (

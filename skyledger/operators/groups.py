@@ -54,6 +54,11 @@ def crowded_keys(
     return bucket.isin(crowded) if crowded else None
 
 
+def salt_of(column: str) -> Column:
+    """One of `SALTS` numbers, spread evenly and the same whenever a task is repeated."""
+    return F.pmod(F.xxhash64(column), F.lit(SALTS))
+
+
 def with_group_values(
     rows: DataFrame,
     group_by: Sequence[str],
@@ -65,7 +70,7 @@ def with_group_values(
     Each value is a pair of `F.sum`, `F.min` or `F.max` and its input. Groups are salted by
     `spread_by`; only the subtotals of a group's salts ever meet.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("salt", salt_of(spread_by))
     group = Window.partitionBy(*group_by)
     totals = (
         salted.groupBy(*group_by, "salt")

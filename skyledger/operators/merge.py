@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.groups import latest_per_key
+from skyledger.operators.joins import fits_broadcast
 from skyledger.schemas import DIM_CITY, DIM_CONDITIONS, DIM_DATE, Table
 from skyledger.sources.warehouse import Snapshot
 
@@ -136,6 +137,6 @@ def _reduce_loadable(
     dated = with_date_ids(staged.where(has_values()), tables)
     rows = dated.join(_ids_by_name(tables, DIM_CONDITIONS, "conditions"), "conditions")
     cities = _ids_by_name(tables, DIM_CITY, "city")
-    if tables.is_small(DIM_CITY):
+    if fits_broadcast(cities):
         return per_city_and_day(rows.join(cities, "city"), "city_id")
     return per_city_and_day(rows, "city").join(cities, "city").drop("city")

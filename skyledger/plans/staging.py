@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import timestamp_literal, utc_now
 from skyledger.operators import extract
 from skyledger.operators.groups import latest_per_key
+from skyledger.operators.joins import look_up
 from skyledger.operators.numbering import in_order, number_rows
 from skyledger.operators.spellings import spellings
 from skyledger.schemas import API_RESPONSES, STAGING, Table
@@ -116,8 +117,8 @@ def unify_city_spellings(
     staged = source.read(STAGING)
     variants = spellings(staged).where(F.col("city") != F.col("main_spelling"))
     with warehouse.begin() as load:
-        fixes = load.scratch.materialize(variants.selectExpr("city AS staged_as", "main_spelling"))
-        rows = staged.join(fixes, F.col("city") == F.col("staged_as"), "left")
+        fixes = load.scratch.materialize(variants.withColumn("staged_as", F.col("city")))
+        rows = look_up(staged, fixes, "city", spread_by="id")
         load.replace(_RESPELT_STAGING, rows.withColumn("city", F.coalesce("main_spelling", "city")))
         return load.publish().read(_RESPELT_STAGING)
 

@@ -36,6 +36,7 @@ def temp_range_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_temp_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's exact median and 10th and 90th percentiles, which stray values hardly move."""
     star = Star.open(spark, data_dir)
+    # A city has one reading per date, so the calendar bounds its list.
     temps = F.sort_array(F.collect_list("temp")).alias("temps")
     cities = star.with_city(star.measured_facts().groupBy("city_id").agg(temps))
     return cities.select(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -31,13 +30,6 @@ def session_builder(app_name: str = "skyledger") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, prefix = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(prefix)
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

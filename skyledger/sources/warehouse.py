@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import ALL_TABLES, WAREHOUSE_TABLES, Table
-from skyledger.session import broadcast_limit
 from skyledger.sources import files
 from skyledger.sources.blocks import DAYS_PER_BLOCK, DAYS_PER_BLOCK_SETTING, BlockLayout
 from skyledger.sources.scratch import Scratch, new_folder
@@ -89,12 +88,6 @@ class Snapshot:
         """Whether any rows have been stored in the table, told without opening a file."""
         return any(self._locations(table))
 
-    def is_small(self, table: Table) -> bool:
-        """Whether the table is small enough for Spark to broadcast it."""
-        folders, rewritten = self._locations(table)
-        size = sum(files.size(self.spark, folder) for folder in (*folders, *rewritten.values()))
-        return size <= broadcast_limit(self.spark)
-
     def layout(self, table: Table) -> BlockLayout:
         """How the table is, or is going to be, split into blocks."""
         if table.name not in self.manifest.block_days:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import in_calendar
 from skyledger.functions.temperature import is_finite
 from skyledger.operators.groups import latest_per_key
+from skyledger.operators.joins import look_up
 from skyledger.operators.merge import has_values
 from skyledger.operators.star import Star
 from skyledger.schemas import STAGING, Table
-from skyledger.sources.warehouse import Load
+from skyledger.sources.warehouse import Load, read_table
 from skyledger.streaming.runner import Pace, StreamJob
 
 LATEST_TEMPS = Table(
@@ -79,11 +80,11 @@ def stream_record_alerts(
     job = StreamJob(spark, "record_alerts", warehouse_dir, pace)
     if not job.warehouse.current().holds(CITY_RECORDS):
         job.warehouse.publish_table(CITY_RECORDS, _records(Star.open(spark, data_dir)))
+    records = job.warehouse.current().read(CITY_RECORDS)
+    arriving, so_far = job.read(data_dir, STAGING), read_table(spark, data_dir, STAGING)
     is_high = F.col("temp") > F.col("highest")
     alerts = (
-        job.read(data_dir, STAGING)
-        .where(is_finite())
-        .join(job.warehouse.current().read(CITY_RECORDS), "city")
+        look_up(arriving.where(is_finite()), records, "city", spread_by="id", typical_rows=so_far)
         .where(is_high | (F.col("temp") < F.col("lowest")))
         .withColumn("alert_type", F.when(is_high, "high").otherwise("low"))
         .withColumn("record_temp", F.when(is_high, F.col("highest")).otherwise(F.col("lowest")))

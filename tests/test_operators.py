@@ -1,6 +1,7 @@
 """The operators that split up hot groups give what a plain computation gives."""
 
 import math
+from collections import Counter
 from itertools import groupby
 from random import Random
 from statistics import median
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.clustering import k_means
 from skyledger.operators.groups import crowded_keys, with_group_values
+from skyledger.operators.joins import look_up
 from skyledger.operators.medians import group_medians
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.numbering import in_order, number_rows, rank_descending
@@ -63,6 +65,15 @@ def test_only_keys_with_many_rows_are_crowded(spark):
     assert crowded_keys(rows, ["key"]) is None
 
 
+def test_a_lookup_spreads_a_hot_key_over_all_tasks(spark, scratch):
+    keys = [0] * 2000 + [1, 2, None]
+    stored = scratch.materialize(frame(spark, key=[0, 1, 9], name=["hot", "cold", "unused"]))
+    found = look_up(frame(spark, id=range(2003), key=keys), stored, "key", "id", rows_per_task=100)
+    assert rows_of(found, "id", "name") == list(enumerate(["hot"] * 2000 + ["cold", None, None]))
+    tasks = Counter(rows_of(found, F.spark_partition_id()))
+    assert max(tasks.values()) < 400
+
+
 @pytest.mark.parametrize("rows_per_task, parts", [(1, 100), (7, 8), (10**6, 8)])
 def test_versions_do_not_depend_on_where_a_key_is_cut(spark, rows_per_task, parts):
     random = Random(2)
