@@ -23,8 +23,8 @@ _ANY_ROW, _BAND, _WORD, _DESCRIPTION, _DESCRIPTION_AND_BAND = range(5)
 
 _BAND_DEGREES = 5
 
-# A clue needs this many training rows to outrank a less specific one.
-_MIN_ROWS = 3
+# Staging repeats its rows, so it takes this many before a band may overrule its description.
+_MIN_ROWS_PER_BAND = 100
 
 
 def impute_conditions(
@@ -39,7 +39,7 @@ def impute_conditions(
     staged = read_table(spark, data_dir, STAGING).withColumn("band", band.cast("string"))
     is_example = F.isnotnull("conditions") & (F.col("date") < test_from)
     asked = staged.where(~is_example).withColumn("case", F.xxhash64("description", "band"))
-    strength = F.struct(F.col("rows") >= _MIN_ROWS, "kind", "confidence", "vote")
+    strength = F.struct("kind", "confidence", "vote")
     verdicts = (
         asked.select("case", "description", "band")
         .distinct()
@@ -81,4 +81,5 @@ def _rules(examples: DataFrame) -> DataFrame:
             F.max_by("conditions", F.struct("count", "conditions")).alias("vote"),
             ((F.max("count") + 1) / (F.sum("count") + 2)).alias("confidence"),
         )
+        .where((F.col("kind") != _DESCRIPTION_AND_BAND) | (F.col("rows") >= _MIN_ROWS_PER_BAND))
     )

@@ -31,7 +31,7 @@ def day_before(column: str) -> Column:
 
 
 def facts_around(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """The facts in a few ranges of ids that cover these calendar rows; a scan skips the rest."""
+    """The facts in a few ranges that cover every `date_id` in `dates`; a scan skips the rest."""
     ranges = BlockLayout(FACTS.block_by)
     return facts.where(ranges.within(ranges.blocks_of(dates)))
 

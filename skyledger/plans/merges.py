@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import run_window, utc_now
-from skyledger.operators.merge import conflicting_keys, fact_changes, winning_facts
+from skyledger.operators.merge import conflicting_keys, fact_changes, winning_facts, with_date_ids
+from skyledger.operators.star import facts_around
 from skyledger.plans.steps import grow_dimensions, upsert_facts
 from skyledger.schemas import DIM_CITY, DIM_CONDITIONS, DIM_DATE, FACTS, STAGING, Table
 from skyledger.sources.warehouse import Warehouse, open_for_update, open_tables
@@ -135,4 +136,6 @@ def merge_conflicts(
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a merge: the facts it would add or really alter, with old and new values."""
     source = open_tables(spark, data_dir)
-    return fact_changes(winning_facts(source.read(STAGING), source), source.read(FACTS))
+    staged = source.read(STAGING)
+    facts = facts_around(source.read(FACTS), with_date_ids(staged, source))
+    return fact_changes(winning_facts(staged, source), facts)
