@@ -40,14 +40,14 @@ def avg_temp_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_temp_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line chart: the mean temperature of each day over all cities, oldest first."""
-    days = Star.open(spark, data_dir).readings().groupBy("full_date")
+    days = Star.open(spark, data_dir).unplaced_readings().groupBy("full_date")
     return days.agg(F.avg(nan_to_null()).alias("avg_temp")).orderBy("full_date")
 
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Publish both charts and the headline metrics, all from one scan of one warehouse version.
+    """Publish both charts and the headline metrics, all from one version of the warehouse.
 
     The published panels are returned as they are for as long as the star stays unchanged.
     """
@@ -62,18 +62,17 @@ def dashboard_refresh(
 
 
 def _panels(star: Star, scratch: Scratch) -> DataFrame:
-    axes = star.readings().groupingSets([["city_name"], ["full_date"]], "city_name", "full_date")
-    points = scratch.materialize(axes.agg(*tallies.tally()))
-    is_city = F.col("city_name").isNotNull()
-    charts = points.select(
-        F.when(is_city, "by_city").otherwise("by_date").alias("panel"),
-        F.coalesce("city_name", F.col("full_date").cast("string")).alias("label"),
-        tallies.mean_temp().alias("figure"),
+    axes = star.unplaced_readings().groupingSets([["city_id"], ["date_id"]], "city_id", "date_id")
+    points = scratch.materialize(axes.agg(*tallies.tally())).select("*", tallies.mean_temp())
+    by_city = points.join(star.dim_city, "city_id").selectExpr("'by_city'", "city_name", "avg_temp")
+    by_date = points.join(star.dim_date, "date_id").selectExpr(
+        "'by_date'", "string(full_date)", "avg_temp"
     )
     metrics = (
-        points.where(is_city)
+        points.where(F.isnotnull("city_id"))
         .agg(F.count("*").alias("cities"), *tallies.combined())
         .select("cities", F.zeroifnull("record_count").alias("records"), tallies.mean_temp())
         .unpivot([], ["cities", "records", "avg_temp"], "label", "figure")
+        .selectExpr("'metrics'", "label", "figure")
     )
-    return charts.unionByName(metrics.withColumn("panel", F.lit("metrics")))
+    return by_city.union(by_date).union(metrics).toDF(*PANELS.columns)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.operators.star import COUNTRY_DAY, Star
 from skyledger.sources.scratch import Scratch
 
+_READINGS_PER_TASK = 4_000_000
+
 
 def city_and_day_effects(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
     """Split temperatures into a level per country and day and an offset per city.
@@ -26,7 +28,10 @@ def city_and_day_effects(spark: SparkSession, data_dir: str, sweeps: int = 10) -
     first_levels = F.min("temperature_id").alias("day_id"), F.avg("temp").alias("level")
     levels = scratch.materialize(measured.groupBy(*COUNTRY_DAY).agg(*first_levels))
     readings = measured.join(levels, COUNTRY_DAY).select("city_id", "day_id", "temp")
-    readings = readings.repartition("city_id").persist()
+    # Spark does not adapt the partitions of cached data, so they are sized here.
+    needed = star.fact_observation.count() // _READINGS_PER_TASK
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    readings = readings.repartition(tasks, "city_id").persist()
     try:
         for _ in range(sweeps - 1):
             levels = scratch.materialize(_fit_levels(readings, _fit_offsets(readings, levels)))

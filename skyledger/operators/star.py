@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.temperature import is_finite
+from skyledger.operators.joins import fits_broadcast
 from skyledger.schemas import FACTS, STAR_TABLES
 from skyledger.sources.blocks import BlockLayout
+from skyledger.sources.scratch import Scratch
 from skyledger.sources.warehouse import Snapshot, open_tables
 
 # The readings of one country on one date.
@@ -107,6 +109,20 @@ class Star:
         """All readings, with every column of the five tables."""
         return self.with_city(self.facts())
 
+    def unplaced_readings(self) -> DataFrame:
+        """All readings, for jobs that need no column of the city or country.
+
+        If the cities are too many to broadcast, the unknown ones among the facts are found now and
+        left out instead. Those are usually few, which spares shuffling the facts.
+        """
+        facts = self.facts()
+        if fits_broadcast(self.dim_city):
+            return self.with_city(facts).select(*facts.columns)
+        known = self.dim_city.join(self.dim_country, "country_id")
+        used = self.fact_observation.select("city_id").distinct()
+        unknown = Scratch(used.sparkSession).materialize(used.join(known, "city_id", "left_anti"))
+        return facts.join(unknown, "city_id", "left_anti")
+
     def measured_readings(self) -> DataFrame:
         """The readings that have a finite temperature."""
         return self.with_city(self.measured_facts())

@@ -123,7 +123,7 @@ def approx_city_counts(
     """
     star = Star.open(spark, data_dir).with_date_columns(month_start=month_start())
     cities = F.hll_sketch_agg("city_id", _SKETCH_BITS).alias("cities")
-    months = star.readings().groupBy(*CITY_SKETCHES.key)
+    months = star.unplaced_readings().groupBy(*CITY_SKETCHES.key)
     sketches = Warehouse(spark, warehouse_dir).publish_table(
         CITY_SKETCHES, months.agg(F.count("*").alias("record_count"), cities)
     )

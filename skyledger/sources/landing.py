@@ -11,15 +11,6 @@ from pyspark.sql import functions as F
 from skyledger.schemas import API_RESPONSES
 from skyledger.sources import files
 
-# Spark's default format would cut the time of a call to milliseconds.
-_FULL_PRECISION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
-
-def land_responses(deliveries: DataFrame, landing_dir: str) -> None:
-    """Add the deliveries to the folders of their runs."""
-    writer = deliveries.hint("rebalance", "run_date").write.partitionBy("run_date").mode("append")
-    writer.option("timestampNTZFormat", _FULL_PRECISION).json(landing_dir)
-
 
 def landed_runs(spark: SparkSession, landing_dir: str) -> list[date]:
     """The runs that have a folder, found without opening a file."""

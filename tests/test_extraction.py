@@ -17,7 +17,6 @@ from skyledger.plans.extraction import (
 )
 from skyledger.plans.fetching import fetch_responses
 from skyledger.schemas import API_RESPONSES
-from skyledger.sources.landing import land_responses
 from skyledger.sources.service import NO_ANSWER
 from skyledger.sources.warehouse import read_table
 from tests.support import day, failing_call, response, rows_of, write_tables
@@ -91,11 +90,14 @@ def test_failures_are_quarantined_once_with_their_first_reason(spark, tmp_path,
 
 
 @pytest.fixture
-def landing(spark, tmp_path):
+def landing(tmp_path):
     first = response(1, [day("2025-02-27"), day("2025-03-01", None)], run_date=FIRST)
     second = response(2, [day("2025-03-02")], run_date=SECOND, status=503)
-    data = write_tables(tmp_path, api_responses=[first, first, second])
-    land_responses(read_table(spark, data, API_RESPONSES), str(tmp_path / "landing"))
+    for run_date, deliveries in ((FIRST, [first, first]), (SECOND, [second])):
+        folder = tmp_path / "landing" / f"run_date={run_date}"
+        folder.mkdir(parents=True)
+        lines = (json.dumps(dict(zip(API_RESPONSES.columns, d)), default=str) for d in deliveries)
+        (folder / "responses.json").write_text("\n".join(lines))
     return tmp_path / "landing"
 
 
