@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.dashboard.read_models import dashboard_rows
-from skyledger.functions.temperature import TEMP_RANGES, temp_range_no
+from skyledger.functions.temperature import TEMP_RANGES, nan_to_null, temp_range_no
 from skyledger.operators import tallies
 from skyledger.operators.star import Star
 from skyledger.schemas import DASHBOARD_FILTERS, Table
@@ -173,10 +173,10 @@ def _headline_metrics(totals: DataFrame, *key: str) -> DataFrame:
         F.zeroifnull("record_count").alias("record_count"),
         tallies.mean_temp(),
     )
-    two_decimals = F.lower(F.format_string("%.2f", "avg_temp"))
+    two_decimals = F.format_string("%.2f", "avg_temp")
     text = (
         F.when(F.col("record_count") == 0, NO_READINGS_TEXT)
-        .when(F.col("avg_temp").isNull(), NO_TEMPERATURE_TEXT)
-        .otherwise(F.replace(two_decimals, F.lit("infinity"), F.lit("inf")))
+        .when(nan_to_null("avg_temp").isNull(), NO_TEMPERATURE_TEXT)
+        .otherwise(F.replace(two_decimals, F.lit("Infinity"), F.lit("inf")))
     )
     return metrics.withColumn("avg_text", text)

@@ -64,8 +64,9 @@ def ingest_landing_folder(
 ) -> DataFrame:
     """Append the observations of each new run in a landing folder to a table; return the ledger.
 
-    A run's folder must be complete when it is ingested, as its files are not opened again. Failures
-    and damaged lines are quarantined.
+    `data_dir` has a folder `run_date=yyyy-mm-dd` per run, with a line of JSON per response. A run's
+    folder must be complete when it is ingested, as its files are not opened again. Failures and
+    damaged lines are quarantined.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     landed = landing.landed_runs(spark, data_dir)
