@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     session = (
         session_builder("skyledger tests")
         .master("local[*]")
+        .config("spark.driver.memory", "2g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")

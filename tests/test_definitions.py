@@ -38,7 +38,8 @@ def checked(request, spark):
     def check(job):
         result = job(spark, folder)
         assert_as_defined(job, result, folder)
-        return result
+        # A copy that has not run, so that the broadcasts of all jobs don't pile up in memory.
+        return result.select("*")
 
     with changed_settings(spark, SETTINGS_BY_TABLES[request.param]), ThreadPoolExecutor(4) as pool:
         return {job: pool.submit(check, job) for job in DEFINED if job in jobs}
