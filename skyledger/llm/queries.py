@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import read_corpus
 from skyledger.llm.decontamination import find_contamination
+from skyledger.llm.embedding_dedup import near_duplicate_vectors
 from skyledger.llm.html_text import extract_main_text
 from skyledger.llm.licenses import scan_licenses
+from skyledger.llm.line_dedup import dedup_lines
+from skyledger.llm.minhash_dedup import near_duplicate_documents
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import score_quality, train_quality_model
+from skyledger.llm.substring_dedup import remove_repeats
 from skyledger.llm.token_files import read_token_store, write_token_store
 from skyledger.llm.tokens import tokenizer_file
 from skyledger.sources.scratch import new_folder
@@ -30,6 +34,33 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir, "labels").where(~is_held_out())
 
 
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links and its group among those of its label, at a cosine of 0.98."""
+    return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, which share 80% of their word pairs."""
+    return near_duplicate_documents(read_corpus(spark, data_dir, "documents"), shingle_words=2)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that nearly repeat an earlier one, and how many it lost."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return dedup_lines(docs).select("doc_id", "text", "line_counts.*")
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left without the 50-byte strings that earlier documents hold."""
+    return remove_repeats(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where it names a licence, and the licences that it names or gives notice of."""
 
