@@ -120,13 +120,14 @@ def _entry(vote: Column, entries: Column) -> Column:
 
 
 def _agreed(votes: Column, entries: Column) -> Column:
-    """The votes that enough of the following ones come close to."""
+    """The middle one of each run of enough votes that lie close together."""
 
-    def is_seconded(vote: Column, position: Column) -> Column:
+    def middle_of_run(vote: Column, position: Column) -> Column:
         entry = _entry(vote, entries)
-        return F.get(votes, position + entry.votes - 1) <= vote + entry.drift
+        is_run = F.get(votes, position + entry.votes - 1) <= vote + entry.drift
+        return F.when(is_run, F.get(votes, position + F.shiftright(entry.votes, 1)))
 
-    return F.array_distinct(F.filter(votes, is_seconded))
+    return F.array_distinct(F.array_compact(F.transform(votes, middle_of_run)))
 
 
 def _verified(words: Column, places: Column, entries: Column, min_score: float) -> Column:
