@@ -47,7 +47,8 @@ def audit_missing_days(
 def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each city's history is: its span, its days held and missing, its longest gap.
 
-    A tracked city whose `last_date` is long past, or null, has stopped being answered.
+    Every stored and every tracked city has a row. A tracked one whose `last_date` is long past has
+    stopped being answered, and one without any has never been loaded.
     """
     source = open_tables(spark, data_dir)
     gap = F.datediff("full_date", F.lag("full_date").over(city_timeline())).cast("bigint") - 1
@@ -64,7 +65,7 @@ def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     tracked = tracked_cities(source).selectExpr("city AS city_name", "true AS is_tracked")
-    cities = source.read(DIM_CITY).join(tracked, "city_name", "left").fillna(False)
+    cities = source.read(DIM_CITY).join(tracked, "city_name", "full_outer").fillna(False)
     return cities.join(histories, "city_id", "left").drop("city_id", "country_id").fillna(0)
 
 

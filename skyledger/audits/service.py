@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.audits.coverage import tracked_cities
-from skyledger.functions.dates import WINDOW_DAYS
 from skyledger.functions.json_values import json_type
 from skyledger.functions.temperature import is_finite
 from skyledger.operators import extract
@@ -61,13 +60,13 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how much the service revises a temperature, by the age of its day in days.
 
-    Each run's last word on a city and date is compared with that of the run before. If days are
-    still being revised at the greatest age, the window of a run is too short.
+    Each run's last word on a city and date is compared with that of the run before, at every
+    age. Revisions at an age of five days or more show that the window of a run is too short.
     """
     reports = (
         extract.distinct_observations(read_table(spark, data_dir, API_RESPONSES))
         .withColumn("age_days", F.datediff("run_date", "date"))
-        .where(is_finite() & F.col("age_days").between(0, WINDOW_DAYS - 1))
+        .where(is_finite())
         .select("city", "date", "age_days", "temp", *extract.REPORT_ORDER)
     )
     earlier = F.lag("temp").over(Window.partitionBy("date", "city").orderBy("age_days"))
