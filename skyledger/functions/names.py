@@ -9,6 +9,6 @@ _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 def folded_name(column: str) -> Column:
     """The name without accents, capitals and surplus spaces. Apply it to distinct names only."""
-    decomposed = F.try_reflect(F.lit(_NORMALIZER), F.lit("decompose"), column, F.lit(False))
+    decomposed = F.reflect(F.lit(_NORMALIZER), F.lit("decompose"), column, F.lit(False))
     bare = F.regexp_replace(decomposed, r"\p{Mn}", "")
     return F.trim(F.regexp_replace(F.lower(bare), " +", " "))

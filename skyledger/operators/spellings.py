@@ -21,3 +21,21 @@ def spellings(staged: DataFrame) -> DataFrame:
         F.count("*").alias("spelling_count"), main_spelling.alias("main_spelling")
     )
     return folded.join(names, "folded_name")
+
+
+def respellings(staged: DataFrame, dim_city: DataFrame) -> DataFrame:
+    """Each staged `city` that is a variant of another name, with that name as `spelling`.
+
+    A stored name is never a variant. Any other takes the one stored name that it folds to, stays
+    as it is if there are several, and takes the main staged spelling if there is none.
+    """
+    stored = dim_city.groupBy(folded_name("city_name").alias("folded_name")).agg(
+        F.min("city_name").alias("first_stored"), F.max("city_name").alias("last_stored")
+    )
+    return (
+        spellings(staged)
+        .join(stored, "folded_name", "left")
+        .where(F.equal_null("first_stored", "last_stored"))
+        .select("city", F.coalesce("first_stored", "main_spelling").alias("spelling"))
+        .where(F.col("city") != F.col("spelling"))
+    )

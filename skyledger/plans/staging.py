@@ -12,8 +12,8 @@ from skyledger.operators import extract
 from skyledger.operators.groups import latest_per_key
 from skyledger.operators.joins import look_up
 from skyledger.operators.numbering import in_order, number_rows
-from skyledger.operators.spellings import spellings
-from skyledger.schemas import API_RESPONSES, STAGING, Table
+from skyledger.operators.spellings import respellings
+from skyledger.schemas import API_RESPONSES, DIM_CITY, STAGING, Table
 from skyledger.sources.warehouse import Load, Warehouse, open_for_update, read_table
 
 STAGING_RUNS = Table(
@@ -107,19 +107,21 @@ def compact_staging(
 def unify_city_spellings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Respell the staged names that differ only in case, accents or spaces as their commonest form.
+    """Respell the staged names that differ from a city's only in case, accents or spaces.
 
-    Loads compare names exactly, so this keeps them from splitting a city. Rows keep their ids, and
-    `staged_as` is the old name of those that this run changed. Check `audit_city_name_variants`
-    first: two real cities can differ in just that way.
+    Loads compare names exactly, so this keeps them from splitting a city. A variant takes the
+    stored name, or for a new city the commonest staged one. Stored names never change, and neither
+    does a variant that could mean several of them. Rows keep their ids, and `staged_as` is the old
+    name of those that this run changed.
     """
     source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     staged = source.read(STAGING)
-    variants = spellings(staged).where(F.col("city") != F.col("main_spelling"))
     with warehouse.begin() as load:
+        load.create(DIM_CITY)
+        variants = respellings(staged, load.read(DIM_CITY))
         fixes = load.scratch.materialize(variants.withColumn("staged_as", F.col("city")))
         rows = look_up(staged, fixes, "city", spread_by="id")
-        load.replace(_RESPELT_STAGING, rows.withColumn("city", F.coalesce("main_spelling", "city")))
+        load.replace(_RESPELT_STAGING, rows.withColumn("city", F.coalesce("spelling", "city")))
         return load.publish().read(_RESPELT_STAGING)
 
 
