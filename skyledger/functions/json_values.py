@@ -9,22 +9,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# A string, with its colon if it is a key, or else the text up to the next string.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"\s*+:?|[^"]++|"'
+_NUMBER_WIDTH = 10
 
-def parse_marked(text: str) -> Column:
-    """Parse `[text, end mark]`, for `document_part` to read.
 
-    Spark's parser stops after the first value and would accept any junk behind it. The mark
-    comes out as second element only if the text is exactly one JSON value.
+def end_mark(text: str) -> Column:
+    """A string that `text` cannot contain, being its own digest."""
+    return F.expr(f"sha2({text}, 256)")
+
+
+def parse_marked(text: str, mark: str) -> Column:
+    """Parse `[text, mark]`, for `document_part` to read.
+
+    Spark's parser stops after the first value and would accept any junk behind it. The mark comes
+    out as second element only if the text is exactly one JSON value.
+
+    Whether that parser accepts a repeated key depends on the session. A text that it rejects is
+    therefore parsed again with its keys numbered. In the document and in the objects that it lists,
+    the last of equal keys then gets its name back; keys further down are never read.
     """
-    return F.expr(f"""try_parse_json('[' || {text} || ', "{_END_MARK}"]')""")
 
+    def parsed(document: str) -> str:
+        return f"""try_parse_json('[' || {document} || ', "' || {mark} || '"]')"""
 
-def document_part(marked: str, path: str, sql_type: str) -> Column:
+    numbered = f"""array_join(transform(
+        regexp_extract_all({text}, r'{_TOKEN}', 0),
+        (token, n) -> if(
+            token LIKE '"%:', '"' || lpad(n, {_NUMBER_WIDTH}, '0') || substr(token, 2), token
+        )
+    ), '')"""
+    listed = _in_array("value", "element", _in_object("element", "value"))
+    repaired = _in_array(parsed(numbered), "document", _in_object("document", listed))
+    return F.expr(f"coalesce({parsed(text)}, {repaired})")
+
+
+def document_part(marked: str, mark: str, path: str, sql_type: str) -> Column:
     """What a valid document holds at a path such as `.days`; null unless it is of that type."""
-    is_valid = f"try_variant_get({marked}, '$[1]', 'string') = '{_END_MARK}'"
+    is_valid = f"try_variant_get({marked}, '$[1]', 'string') = {mark}"
     return F.expr(f"if({is_valid}, try_variant_get({marked}, '$[0]{path}', '{sql_type}'), NULL)")
 
 
@@ -51,3 +75,23 @@ def as_number(value: str) -> Column:
 def as_iso_date(text: str) -> Column:
     """The date that `text` spells as exactly yyyy-MM-dd; null for anything else."""
     return F.expr(f"if({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS date), NULL)")
+
+
+def _in_array(variant: str, element: str, changed: str) -> str:
+    """SQL for an array with each `element` changed. Anything else becomes a JSON null."""
+    elements = f"transform(try_cast({variant} AS array<variant>), {element} -> {changed})"
+    return f"coalesce(to_variant_object({elements}), parse_json('null'))"
+
+
+def _in_object(variant: str, changed: str) -> str:
+    """SQL for an object with its keys unnumbered and each `value` changed. Anything else stays."""
+    name = f"substr(entry.key, {_NUMBER_WIDTH + 1})"
+    last_of_each = f"""aggregate(
+        map_entries(try_cast({variant} AS map<string, variant>)),
+        CAST(map() AS map<string, variant>),
+        (seen, entry) -> map_concat(
+            map_filter(seen, (key, _) -> key != {name}), map({name}, entry.value)
+        )
+    )"""
+    values = f"transform_values({last_of_each}, (_, value) -> {changed})"
+    return f"coalesce(to_variant_object({values}), {variant})"

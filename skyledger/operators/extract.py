@@ -37,7 +37,7 @@ def with_days(responses: DataFrame, day_type: str) -> DataFrame:
     `days` is the body's array of that name, with a null for each element that is no `day_type`.
     It is null for unusable responses, and for bodies without the key, which are not failures.
     """
-    part = partial(json_values.document_part, "marked")
+    part = partial(json_values.document_part, "marked", "mark")
     reason = (
         F.when(F.isnotnull("days"), None)
         .when(~succeeded(), "http_error")
@@ -46,10 +46,11 @@ def with_days(responses: DataFrame, day_type: str) -> DataFrame:
     )
     trusted_body = f"if(status_code = {HTTP_OK}, body, NULL)"
     return (
-        responses.withColumn("marked", json_values.parse_marked(trusted_body))
+        responses.withColumn("mark", json_values.end_mark(trusted_body))
+        .withColumn("marked", json_values.parse_marked(trusted_body, "mark"))
         .withColumn("days", part(".days", f"array<{day_type}>"))
         .withColumn("reason", reason)
-        .drop("marked")
+        .drop("marked", "mark")
     )
 
 

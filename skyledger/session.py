@@ -16,8 +16,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that repeats a key keeps its last value instead of counting as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One load compiles more than the default 100 classes, and a stream repeats it with each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.

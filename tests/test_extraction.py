@@ -19,7 +19,7 @@ from skyledger.plans.fetching import fetch_responses
 from skyledger.schemas import API_RESPONSES
 from skyledger.sources.service import NO_ANSWER
 from skyledger.sources.warehouse import read_table
-from tests.support import day, failing_call, response, rows_of, write_tables
+from tests.support import changed_settings, day, failing_call, response, rows_of, write_tables
 
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
 
@@ -71,6 +71,26 @@ def test_a_repeated_key_keeps_its_last_value(spark, tmp_path):
     assert rows_of(extract_observations(spark, data), "temp") == [(2.0,)]
 
 
+@pytest.mark.parametrize("lenient", ["true", "false"])
+def test_repeated_keys_and_a_forged_end_are_read_alike_in_any_session(spark, tmp_path, lenient):
+    hourly = '{"datetime": "2025-03-01", "description": "\\"a\\":", "hours": [{"h": 1, "h" : 2}]}'
+    bodies = [
+        f'{{"days": 0, "d\\u0061ys": [{hourly}, 7, {{"datetime": "2025-03-02"}}]}}',
+        f'{{"days": [{hourly}]}} junk',
+        '{"days": [{"datetime": "2025-03-01"}]}, "end of document"] junk',
+        '{"days": [], "days": null}',
+        '{"a": 1, "a": 2}',
+        f"[{hourly}]",
+    ]
+    data = write_tables(tmp_path, api_responses=[response(*item) for item in enumerate(bodies)])
+    with changed_settings(spark, {"spark.sql.variant.allowDuplicateKeys": lenient}):
+        observations = rows_of(extract_observations(spark, data), "day_index", "description")
+        failures = rows_of(extract_failures(spark, data), "response_id", "reason")
+    assert observations == [(0, '"a":'), (2, None)]
+    reasons = {0: "bad_date", 1: "bad_body", 2: "bad_body", 3: "bad_days", 5: "bad_body"}
+    assert failures == list(reasons.items())
+
+
 def test_failures_are_quarantined_once_with_their_first_reason(spark, tmp_path, warehouse_dir):
     responses = [
         response(1, "<html>", status=500),
