@@ -23,17 +23,17 @@ def climate_clusters(spark: SparkSession, data_dir: str, clusters: int = 6) -> D
 
 
 def similar_cities(
-    spark: SparkSession, data_dir: str, per_city: int = 5, slack: float = 1.1
+    spark: SparkSession, data_dir: str, per_city: int = 5, trees: int = 16
 ) -> DataFrame:
     """For each city, the cities anywhere with the most similar profile, nearest first.
 
-    None is more than `slack` times as far as the true neighbour of its rank. A greater slack makes
-    the search cheaper, and 1 makes it exact.
+    The search is approximate and costs the same per city at any size. More `trees` miss fewer of
+    the true neighbours.
     """
     scratch = Scratch(spark)
     profiles = scratch.materialize(_profiles(Star.open(spark, data_dir)))
     return (
-        nearest_neighbours(profiles.select("id", "vector"), per_city, scratch, slack)
+        nearest_neighbours(profiles.select("id", "vector"), per_city, scratch, trees)
         .join(profiles.select("id", "city_name"), "id")
         .join(profiles.selectExpr("id AS other", "city_name AS similar_city"), "other")
         .select("city_name", F.col("rank").alias("neighbour_rank"), "similar_city", "distance")

@@ -5,18 +5,15 @@ Spark's `KMeans` promises neither: it seeds partition by partition and may retur
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import array_literal
 
-log = logging.getLogger(__name__)
-
-_SEED_SAMPLE, _SEED_TRIALS, _SEED_STEPS = 512, 8, 25
-_MAX_PASSES = 100
+_DRAWS, _DRAWN_PER_CLUSTER = 4, 4
+_SEED_TRIALS, _SEED_STEPS = 32, 25
+_MAX_PASSES = 300
 
 # Points nearer to each other than this differ only by floating-point noise.
 _SAME_POINT = 1e-9
@@ -25,14 +22,17 @@ _SAME_POINT = 1e-9
 def k_means(points: DataFrame, k: int, tolerance: float = 0.005) -> DataFrame:
     """Add `cluster_id` and the `distance` from the cluster's mean to points (`id`, `vector`).
 
-    Starting centres come from a small sample. Lloyd's algorithm then passes over all points until
-    no more than the share `tolerance` of them has a nearer mean than its own. There are fewer than
-    `k` clusters only if there are fewer different points. `points` should be stored.
+    Starting centres are drawn from all points. Lloyd's algorithm then passes over them until no
+    more than the share `tolerance` has a nearer mean than its own, and raises if it never gets
+    there. There are fewer than `k` clusters only if there are fewer different points. `points`
+    should be stored.
     """
-    sample = points.orderBy(F.xxhash64("id"), "id").limit(_SEED_SAMPLE).select("vector").collect()
-    if not sample:
+    candidates = _candidates(points, k * _DRAWN_PER_CLUSTER)
+    if not candidates:
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    centres = _seeds(np.array([vector for (vector,) in sample]), k)
+    summary = _clusters(points, candidates, candidates[:1])
+    means, sizes = (np.array([part[name] for part in summary]) for name in ("mean", "size"))
+    centres = _seeds(means, sizes, k)
     previous = None
     for _ in range(_MAX_PASSES):
         clusters = _clusters(points, centres, previous or centres)
@@ -46,11 +46,26 @@ def k_means(points: DataFrame, k: int, tolerance: float = 0.005) -> DataFrame:
         if needs_more:
             previous, centres = None, [*centres, stray]
     else:
-        log.warning("k-means has not settled after %d passes", _MAX_PASSES)
+        raise RuntimeError(f"k-means has not settled after {_MAX_PASSES} passes")
     assigned = points.withColumn("cluster_id", _nearest(_distances(previous or centres)))
     return assigned.withColumn("distance", F.get(_distances(centres), "cluster_id"))
 
 
+def _candidates(points: DataFrame, per_draw: int) -> list[list[float]]:
+    """Points drawn in a few passes, each as likely as its squared distance from the earlier ones.
+
+    A small, remote group is thus almost sure to be drawn (Bahmani et al., "Scalable k-means++").
+    """
+    drawn: list[list[float]] = []
+    for draw in range(_DRAWS):
+        distance = F.array_min(_distances(drawn)) if drawn else F.lit(1.0)
+        chance = (F.pmod(F.xxhash64("id", F.lit(draw)), F.lit(2**40)) + 0.5) / 2**40
+        ranked = points.withColumn("priority", F.pow(distance, 2) / -F.log(chance))
+        best = ranked.orderBy(F.desc("priority"), "id").limit(per_draw)
+        drawn += [point.vector for point in best.collect()]
+    return drawn
+
+
 def _distances(centres: list[list[float]]) -> Column:
     def distance(centre: Column) -> Column:
         squares = F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b))
@@ -82,22 +97,22 @@ def _clusters(points: DataFrame, centres: list[list[float]], previous: list[list
     )
 
 
-def _seeds(sample: np.ndarray, k: int) -> list[list[float]]:
-    """The best centres of several k-means++ trials on the sample, coldest first."""
+def _seeds(means: np.ndarray, sizes: np.ndarray, k: int) -> list[list[float]]:
+    """The best centres of several k-means++ trials on weighted points, coldest first."""
     random = np.random.default_rng(0)
 
     def squares(centres) -> np.ndarray:
-        return ((sample[:, None] - np.asarray(centres)) ** 2).sum(axis=2)
+        return ((means[:, None] - np.asarray(centres)) ** 2).sum(axis=2)
 
     def trial() -> list[np.ndarray]:
-        centres = [random.choice(sample)]
+        centres = [random.choice(means, p=sizes / sizes.sum())]
         while len(centres) < k and (costs := squares(centres).min(axis=1)).max() > _SAME_POINT**2:
-            centres.append(random.choice(sample, p=costs / costs.sum()))
+            centres.append(random.choice(means, p=costs * sizes / (costs @ sizes)))
         for _ in range(_SEED_STEPS):
             nearest = squares(centres).argmin(axis=1)
-            centres = [sample[nearest == no].mean(axis=0) for no in np.unique(nearest)]
+            centres = [np.average(means, 0, sizes * (nearest == no)) for no in np.unique(nearest)]
         return centres
 
     trials = [trial() for _ in range(_SEED_TRIALS)]
-    best = min(trials, key=lambda centres: squares(centres).min(axis=1).sum())
+    best = min(trials, key=lambda centres: squares(centres).min(axis=1) @ sizes)
     return sorted((centre.tolist() for centre in best), key=sum)

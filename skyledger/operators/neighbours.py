@@ -1,9 +1,8 @@
-"""Nearest neighbours among many points, without comparing all pairs.
+"""Near neighbours among many points, by a forest of random projection trees.
 
-Space is cut at quantiles into cells of about equal size. A point first finds neighbours in its own
-cell, and then looks only in the other cells that lie near enough to hold better ones. This is the
-approximate search of Arya et al., "An optimal algorithm for approximate nearest neighbor searching
-in fixed dimensions" (1998), with a join for each level of the tree.
+Each tree cuts space at quantiles along its own random directions, into cells of about equal size
+(Dasgupta and Freund, 2008). A point is compared with only the others in its cells, so the work per
+point is the same however many points there are.
 """
 
 from __future__ import annotations
@@ -12,123 +11,89 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.groups import top_per_group
+from skyledger.functions.numbers import array_literal
 from skyledger.sources.scratch import Scratch
 
-_SLABS_PER_CUT = 4
-_VISITORS_AT_ONCE = 512
+_MAX_SLABS = 4
 
-# Points are nudged by up to this much when assigned to cells, so that copies can be split up.
+# Projections are nudged by up to this share, so that copies of a point can be split up.
 _NUDGE = 1e-9
 
 _PAIRS = pa.schema({"id": pa.int64(), "other": pa.int64(), "distance": pa.float64()})
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int, scratch: Scratch, slack: float = 1.0, cell_size: int = 2048
+    points: DataFrame, count: int, scratch: Scratch, trees: int = 16, cell_size: int = 192
 ) -> DataFrame:
-    """For each point (`id`, `vector`), its `count` nearest others: `rank`, `other` and `distance`.
+    """For each point (`id`, `vector`), `count` near others: `rank`, `other` and the true `distance`.
 
-    No distance is more than `slack` times that of the true neighbour of the same rank, so a slack
-    of 1 is exact. `points` is read several times and should be stored.
+    A neighbour is missed only if every tree parts it from the point. In twelve dimensions, the
+    defaults put well over nine in ten within 1.1 times the distance of the true one of their rank.
+    `points` should be stored.
     """
-    nudged = F.transform("vector", lambda x, axis: x + F.xxhash64("id", axis) * (_NUDGE / 2**63))
-    homes = points.withColumns({"position": nudged, "cell": F.lit(0).cast("bigint")})
-    levels, point_count = [], points.count()
-    while point_count > cell_size * _SLABS_PER_CUT ** len(levels):
-        levels.append(scratch.materialize(_cuts(homes)))
-        homes = scratch.materialize(_into_own_slab(homes, levels[-1]))
-
-    pairs = _search(homes, homes, count)
-    if levels:
-        pairs = scratch.materialize(pairs)
-        farthest = F.when(F.count("*") == count, F.max("distance"))
-        reaches = pairs.groupBy("id").agg((farthest / slack).alias("reach"))
-        visitors = _visitors(homes.join(reaches, "id", "left").fillna(math.inf, "reach"), levels)
-        pairs = pairs.union(_search(visitors, homes, count))
-    return top_per_group(pairs, ["id"], ["distance", "other"], count, "rank")
-
-
-def _cuts(homes: DataFrame) -> DataFrame:
-    """Per cell, the `axis` along which its points spread most, and their quantiles on it."""
-    shares = [slab / _SLABS_PER_CUT for slab in range(1, _SLABS_PER_CUT)]
-    spread = F.array_max("cuts") - F.array_min("cuts")
+    size, dimensions = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    dimensions = dimensions or 1
+    rotations = np.linalg.qr(np.random.default_rng(0).normal(size=(trees, dimensions, dimensions)))[0]
+    homes = points.select("id", "vector", F.explode(F.lit(list(range(trees)))).alias("tree"))
+    homes = homes.withColumn("cell", F.col("tree").cast("bigint"))
+    for level, slabs in enumerate(slabs_per_level(size, max(cell_size, 4 * count))):
+        directions = array_literal(rotations[:, level % dimensions].tolist(), "array<double>")
+        homes = scratch.materialize(homes.withColumn("x", _projection(directions[F.col("tree")])))
+        homes = _into_slabs(homes, slabs, scratch)
+
+    # A point has at most `count` candidates from each tree.
+    candidates = F.sort_array(F.collect_set(F.struct("distance", "other")))
     return (
-        homes.select("cell", F.posexplode("position").alias("axis", "x"))
-        .groupBy("cell", "axis")
-        .agg(F.percentile_approx("x", shares, 200).alias("cuts"))
-        .groupBy("cell")
-        .agg(F.max_by(F.struct("axis", "cuts"), F.struct(spread, "axis")).alias("widest"))
-        .select("cell", "widest.*")
+        _nearest_in_cells(homes, count)
+        .groupBy("id")
+        .agg(F.slice(candidates, 1, count).alias("best"))
+        .select("id", F.posexplode("best").alias("place", "neighbour"))
+        .select("id", (F.col("place") + 1).alias("rank"), "neighbour.other", "neighbour.distance")
     )
 
 
-def _into_own_slab(homes: DataFrame, cuts: DataFrame) -> DataFrame:
-    slab = F.size(F.filter("cuts", lambda cut: cut < F.get("position", "axis")))
-    moved = homes.join(cuts, "cell").withColumn("cell", F.col("cell") * _SLABS_PER_CUT + slab)
-    return moved.select(*homes.columns)
+def slabs_per_level(size: int, cell_size: int) -> list[int]:
+    """Into how many slabs each level of a tree cuts, to leave just under `cell_size` in a cell."""
+    cells, slabs = max(1, size / cell_size), []
+    for levels_left in range(max(1, math.ceil(math.log(cells, _MAX_SLABS))), 0, -1):
+        slabs.append(math.ceil((cells / math.prod(slabs)) ** (1 / levels_left)))
+    return slabs
 
 
-def _visitors(homes: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Each point once for every other cell that lies within its `reach`."""
-    visitors = homes.withColumnRenamed("cell", "home").withColumns(
-        {"cell": F.lit(0).cast("bigint"), "gaps": F.array_repeat(F.lit(0.0), F.size("vector"))}
+def _projection(direction: Column) -> Column:
+    nudge = F.xxhash64("id", "cell") * (_NUDGE / 2**63)
+    products = F.zip_with("vector", direction, lambda a, b: a * b)
+    return F.aggregate(
+        products, F.lit(0.0), lambda total, term: total + term, lambda x: x + (1 + F.abs(x)) * nudge
     )
-    for cuts in levels:
-        visitors = _into_slabs_in_reach(visitors, cuts)
-    return visitors.where(F.col("cell") != F.col("home"))
 
 
-def _into_slabs_in_reach(visitors: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Copy each visitor to the slabs in its reach; `gaps` is how far they are on each axis."""
-    slab, x = F.col("slab"), F.get("position", "axis")
-    outside_by = F.greatest(F.get("cuts", slab - 1) - x, x - F.get("cuts", slab))
-    gaps = F.transform(
-        "gaps", lambda gap, axis: F.greatest(gap, F.when(axis == F.col("axis"), outside_by))
-    )
-    distance = F.sqrt(F.aggregate("gaps", F.lit(0.0), lambda total, gap: total + gap * gap))
-    return (
-        visitors.join(cuts, "cell")
-        .withColumn("slab", F.explode(F.lit(list(range(_SLABS_PER_CUT)))))
-        .withColumns({"gaps": gaps, "cell": F.col("cell") * _SLABS_PER_CUT + slab})
-        .where(distance < F.col("reach"))
-        .select(*visitors.columns)
-    )
-
-
-def _search(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
-    """The nearest residents of each visitor's cell."""
-
-    # Defined here so that they travel with the tasks and executors don't need this package.
-    def as_arrays(points: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        coordinates = points["vector"].combine_chunks().flatten().to_numpy()
-        return points["id"].to_numpy(), coordinates.reshape(len(points), -1)
-
-    def search_cell(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-        if not len(visiting) or not len(resident):
-            return _PAIRS.empty_table()
-        others, places = as_arrays(resident.sort_by("id"))
-        centre = places.mean(axis=0)
-        centred = places - centre
-        found = []
-        for start in range(0, len(visiting), _VISITORS_AT_ONCE):
-            ids, vectors = as_arrays(visiting.slice(start, _VISITORS_AT_ONCE))
-            # The squared distances, short of a term that is the same for all of a visitor's.
-            remoteness = (centred**2).sum(axis=1) - 2 * (vectors - centre) @ centred.T
-            remoteness[ids[:, None] == others] = np.inf
-            best = np.argpartition(remoteness, min(count, len(others)) - 1, axis=1)[:, :count]
-            distances = np.linalg.norm(vectors[:, None] - places[best], axis=2)
-            columns = [ids.repeat(best.shape[1]), others[best].ravel(), distances.ravel()]
-            found.append(pa.table(columns, schema=_PAIRS))
-        return pa.concat_tables(found)
-
-    def by_cell(points: DataFrame) -> GroupedData:
-        # Renaming gives the columns new identities, without which Spark can't tell the sides apart.
-        return points.select("cell", "id", "vector").toDF("cell", "id", "vector").groupBy("cell")
-
-    cells = by_cell(visitors).cogroup(by_cell(residents))
-    pairs = cells.applyInArrow(search_cell, "id bigint, other bigint, distance double")
-    return pairs.where(F.col("id") != F.col("other"))
+def _into_slabs(homes: DataFrame, slabs: int, scratch: Scratch) -> DataFrame:
+    """Cut every cell at the quantiles of `x`. There are few cells while they are large."""
+    shares = [slab / slabs for slab in range(1, slabs)] or [1.0]
+    cuts = homes.groupBy("cell").agg(F.percentile_approx("x", shares, 200).alias("cuts"))
+    slab = F.size(F.filter("cuts", lambda cut: cut < F.col("x")))
+    placed = homes.join(scratch.materialize(cuts), "cell")
+    return placed.withColumn("cell", F.col("cell") * slabs + slab).drop("x", "cuts")
+
+
+def _nearest_in_cells(homes: DataFrame, count: int) -> DataFrame:
+    # Defined here so that it travels with the tasks and executors don't need this package.
+    def search(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("id")
+        ids = cell["id"].to_numpy()
+        vectors = cell["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        centred = vectors - np.median(vectors, axis=0)
+        # The squared distances, short of a term that is the same for all of a point's.
+        remoteness = (centred**2).sum(axis=1) - 2 * centred @ centred.T
+        np.fill_diagonal(remoteness, np.inf)
+        wanted = min(count, len(ids) - 1)
+        best = np.argpartition(remoteness, wanted, axis=1)[:, :wanted]
+        distances = np.linalg.norm(vectors[:, None] - vectors[best], axis=2)
+        return pa.table([ids.repeat(wanted), ids[best].ravel(), distances.ravel()], schema=_PAIRS)
+
+    cells = homes.select("cell", "id", "vector").groupBy("cell")
+    return cells.applyInArrow(search, "id bigint, other bigint, distance double")

@@ -15,7 +15,7 @@ from skyledger.operators.clustering import k_means
 from skyledger.operators.groups import crowded_keys, with_group_values
 from skyledger.operators.joins import look_up
 from skyledger.operators.medians import group_medians
-from skyledger.operators.neighbours import nearest_neighbours
+from skyledger.operators.neighbours import nearest_neighbours, slabs_per_level
 from skyledger.operators.numbering import in_order, number_rows, rank_descending
 from skyledger.operators.versions import successive_versions
 from skyledger.sources.scratch import Scratch
@@ -104,19 +104,24 @@ def test_medians_are_exact_however_close_the_values(spark, scratch):
     assert rows_of(medians) == sorted((name, median(values)) for name, values in groups.items())
 
 
-@pytest.mark.parametrize(
-    "size, cell_size, slack", [(1, 50, 1), (4, 50, 1), (12, 3, 1), (600, 50, 1), (600, 50, 1.5)]
-)
-def test_neighbours_are_within_the_slack_of_the_true_ones(spark, scratch, size, cell_size, slack):
-    vectors = np.random.default_rng(4).normal(size=(size, 4))
+@pytest.mark.parametrize("size, share", [(1, 1), (4, 1), (12, 1), (600, 0.99), (3000, 0.97)])
+def test_neighbours_are_about_as_near_as_the_true_ones(spark, scratch, size, share):
+    vectors = np.random.default_rng(4).normal(size=(size, 12))
     vectors[: size // 3], vectors[-1] = 0.5, 1000
-    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
-    found = nearest_neighbours(points_of(spark, vectors), 5, scratch, slack, cell_size).collect()
+    distances = np.array([np.linalg.norm(vector - vectors, axis=1) for vector in vectors])
+    ascending = np.sort(distances, axis=1)
+    found = nearest_neighbours(points_of(spark, vectors), 5, scratch).collect()
     assert len({(row.id, row.other) for row in found}) == len(found) == size * min(5, size - 1)
     for row in found:
         assert row.id != row.other
         assert row.distance == pytest.approx(distances[row.id, row.other])
-        assert row.distance <= slack * np.sort(distances[row.id])[row.rank] + 1e-8
+    near = [row.distance <= 1.1 * ascending[row.id, row.rank] for row in found]
+    assert sum(near) >= share * len(found)
+
+
+@pytest.mark.parametrize("size", [500, 8000, 128_000, 10**7, 10**9])
+def test_cells_are_as_large_however_many_points_there_are(size):
+    assert 96 < size / math.prod(slabs_per_level(size, 192)) <= 192
 
 
 def test_k_means_settles_on_the_means_of_its_clusters(spark):
@@ -137,3 +142,19 @@ def test_k_means_finds_rare_points_among_many_copies(spark, different, expected)
     vectors[:different, 0] += np.arange(different) ** 2
     clusters = k_means(points_of(spark, vectors), 6).select("cluster_id").distinct()
     assert rows_of(clusters) == [(cluster,) for cluster in range(expected)]
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_k_means_gives_rare_remote_groups_their_own_clusters(spark, partitions):
+    vectors = np.random.default_rng(6).normal(25, 0.3, size=(20_010, 12))
+    for pair in range(5):
+        vectors[2 * pair : 2 * pair + 2, 2 * pair : 2 * pair + 2] -= 125
+    clustered = k_means(points_of(spark, vectors).repartition(partitions), 6)
+    (remaining,) = clustered.agg(F.sum(F.pow("distance", 2))).first()
+    assert remaining < 0.07 * np.square(vectors - vectors.mean(axis=0)).sum()
+
+
+def test_k_means_never_returns_unsettled_clusters(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.clustering._MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(points_of(spark, np.arange(40.0).reshape(20, 2)), 3)
