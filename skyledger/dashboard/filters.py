@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from skyledger.dashboard.read_models import dashboard_rows
 from skyledger.functions.temperature import TEMP_RANGES, nan_to_null, temp_range_no
 from skyledger.operators import tallies
+from skyledger.operators.groups import SALTS, salt_of
+from skyledger.operators.joins import fits_broadcast
 from skyledger.operators.star import Star
 from skyledger.schemas import DASHBOARD_FILTERS, Table
 from skyledger.sources.warehouse import Warehouse, open_tables
@@ -28,6 +30,14 @@ FILTERED_COLUMNS = {
     "temp_ranges": "temp_range",
 }
 
+# The selection of a trial run.
+_EXAMPLE = {
+    "cities": ("Quorvenna", "Drumvaskel", "São Brizhalo", "Istrel d'Orvane"),
+    "countries": ("Varendor", "Quelvania"),
+    "conditions": ("Bright", "Fair", "Grey sky", "Drizzle, Grey sky"),
+    "temp_ranges": ("Unknown", "10–20°C", "20–30°C"),
+}
+
 # What the dashboard shows as the mean of no readings, and of readings without temperatures.
 NO_READINGS_TEXT = "–"
 NO_TEMPERATURE_TEXT = "nan"
@@ -71,24 +81,27 @@ def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_readings(
     spark: SparkSession,
     data_dir: str,
-    conditions: Choices = None,
-    countries: Choices = None,
-    cities: Choices = None,
-    temp_ranges: Choices = None,
+    conditions: Choices = _EXAMPLE["conditions"],
+    countries: Choices = _EXAMPLE["countries"],
+    cities: Choices = _EXAMPLE["cities"],
+    temp_ranges: Choices = _EXAMPLE["temp_ranges"],
 ) -> DataFrame:
-    """The dashboard's data table: the readings that pass the four filters."""
-    return dashboard_rows(Star.open(spark, data_dir)).where(
-        passes(conditions=conditions, countries=countries, cities=cities, temp_ranges=temp_ranges)
-    )
+    """The dashboard's data table: the readings that pass the four filters.
+
+    A list of cities lets the scan of the facts skip all others.
+    """
+    star = Star.open(spark, data_dir)
+    rows = dashboard_rows(star if cities is None else star.only_cities(cities))
+    return rows.where(passes(conditions=conditions, countries=countries, temp_ranges=temp_ranges))
 
 
 def selection_metrics(
     spark: SparkSession,
     data_dir: str,
-    conditions: Choices = None,
-    countries: Choices = None,
-    cities: Choices = None,
-    temp_ranges: Choices = None,
+    conditions: Choices = _EXAMPLE["conditions"],
+    countries: Choices = _EXAMPLE["countries"],
+    cities: Choices = _EXAMPLE["cities"],
+    temp_ranges: Choices = _EXAMPLE["temp_ranges"],
 ) -> DataFrame:
     """Cities, readings and mean temperature for one selection that has not been saved."""
     selected = filtered_readings(spark, data_dir, conditions, countries, cities, temp_ranges)
@@ -103,15 +116,18 @@ def filter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     `avg_text` is the mean as the dashboard prints it.
     """
     source = open_tables(spark, data_dir)
-    selections = source.read(DASHBOARD_FILTERS)
+    selections, cells = source.read(DASHBOARD_FILTERS), _cells(Star.of(source))
+    # Selections without any list share one total over all cells, which has a null id.
     totals = (
-        _selected_cells(_cells(Star.of(source)), selections)
+        selected_cells(cells, selections)
+        .unionByName(cells, allowMissingColumns=True)
         .groupBy("filter_id", "city_id")
         .agg(*tallies.combined())
-        .groupBy("filter_id")
+        .groupBy(F.col("filter_id").alias("total_id"))
         .agg(F.count("*").alias("city_count"), *tallies.combined())
     )
-    every_selection = selections.select("filter_id").join(totals, "filter_id", "left")
+    total_id = F.when(F.coalesce(*FILTERED_COLUMNS).isNotNull(), F.col("filter_id"))
+    every_selection = selections.join(totals, total_id.eqNullSafe(F.col("total_id")), "left")
     return _headline_metrics(every_selection, "filter_id")
 
 
@@ -139,27 +155,28 @@ def _cells(star: Star) -> DataFrame:
     return cells.join(star.dim_conditions, "condition_id").withColumn("temp_range", label)
 
 
-def _selected_cells(cells: DataFrame, selections: DataFrame) -> DataFrame:
-    """Pair each cell with the selections that it passes.
+def selected_cells(cells: DataFrame, selections: DataFrame) -> DataFrame:
+    """Pair each cell with the stored selections that have a list and that it passes.
 
-    A selection is filed under each name in its most selective list, or under the empty label if
-    it has no list. Each cell looks up its own names, so it never meets the selections made for
-    other cities or countries.
+    A selection is filed under each name in its most selective list. Each cell looks up its own
+    names, so it never meets the selections made for other cities or countries. Unless they can be
+    broadcast, selections under a name that many cities share are salted by city.
     """
-
-    def entry(label: Column, name: Column) -> Column:
-        return F.struct(label.alias("label"), name.alias("name"))
-
-    unrestricted = F.lit("")
+    salts = 1 if fits_broadcast(selections) else SALTS
+    n_salts = F.when(F.col("label") == "cities", 1).otherwise(salts)
     first_set = (F.when(F.col(name).isNotNull(), name) for name in FILTERED_COLUMNS)
     filed = (
-        selections.withColumn("label", F.coalesce(*first_set, unrestricted))
-        .withColumn("names", F.coalesce(*FILTERED_COLUMNS, F.array(unrestricted)))
-        .withColumn("name", F.explode(F.array_distinct("names")))
+        selections.withColumn("label", F.coalesce(*first_set))
+        .withColumn("name", F.explode(F.array_distinct(F.coalesce(*FILTERED_COLUMNS))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    )
+    own_names = (
+        F.struct(F.lit(label).alias("label"), F.col(column).alias("name"))
+        for label, column in FILTERED_COLUMNS.items()
     )
-    own_entries = [entry(F.lit(name), F.col(column)) for name, column in FILTERED_COLUMNS.items()]
-    lookups = cells.select("*", F.inline(F.array(*own_entries, entry(unrestricted, unrestricted))))
-    paired = lookups.join(filed, ["label", "name"])
+    lookups = cells.select("*", F.inline(F.array(*own_names)))
+    lookups = lookups.withColumn("salt", salt_of("city_id") % n_salts)
+    paired = lookups.join(filed, ["label", "name", "salt"])
     # The first list, if set, is always the one filed under and so needs no second look.
     for name, column in list(FILTERED_COLUMNS.items())[1:]:
         paired = paired.where(F.col(name).isNull() | F.array_contains(name, F.col(column)))

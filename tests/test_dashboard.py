@@ -3,18 +3,22 @@
 import csv
 import json
 import math
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.dashboard import charts, downloads, filters, previews, read_models
 from skyledger.functions.temperature import nan_to_null
-from skyledger.schemas import WAREHOUSE_TABLES
-from skyledger.sources.warehouse import Warehouse
+from skyledger.schemas import DASHBOARD_FILTERS, WAREHOUSE_TABLES
+from skyledger.sources.warehouse import Warehouse, read_table
 from tests import odd_tables
 from tests.support import rows_of, run_sql, write_series, write_tables
 
+EVERYTHING = dict.fromkeys(filters.FILTERED_COLUMNS)
+
 
 @pytest.mark.usefixtures("as_if_large")
 def test_charts_come_in_order(spark, odd_dir):
@@ -53,7 +57,7 @@ def test_panels_are_reused_until_the_star_changes(spark, tmp_path, warehouse_dir
 )
 def test_metrics_of_a_selection(spark, tmp_path, selection, metrics):
     data = write_series(tmp_path, {"Alba": [5, 10], "Brava": [30, math.nan]})
-    assert rows_of(filters.selection_metrics(spark, data, **selection)) == [metrics]
+    assert rows_of(filters.selection_metrics(spark, data, **EVERYTHING | selection)) == [metrics]
 
 
 def test_a_city_lookup_filters_the_scan_of_the_facts(spark, odd_dir, capsys):
@@ -62,10 +66,33 @@ def test_a_city_lookup_filters_the_scan_of_the_facts(spark, odd_dir, capsys):
     assert read_models.city_lookup(spark, odd_dir, "Nowhere").isEmpty()
 
 
+def test_a_list_of_cities_filters_the_scan_of_the_facts(spark, odd_dir, capsys):
+    chosen = EVERYTHING | {"cities": ["Alone", None, "Quorvenna", "Alone", "Nowhere"]}
+    readings = filters.filtered_readings(spark, odd_dir, **chosen)
+    readings.explain("formatted")
+    assert "In(city_id, [1,10])" in capsys.readouterr().out
+    assert set(rows_of(readings, "city_name")) == {("Alone",), ("Quorvenna",)}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_saved_selections_meet_their_cells_in_even_partitions(spark, tmp_path):
+    data = write_tables(tmp_path, dashboard_filters=[(1,), (2, None, ["Varendor"])])
+    cells = spark.range(8000).selectExpr(
+        "id AS city_id",
+        "string(id) AS city_name",
+        "'Varendor' AS country_name",
+        "'Fair' AS condition_name",
+        "'Unknown' AS temp_range",
+    )
+    paired = filters.selected_cells(cells, read_table(spark, data, DASHBOARD_FILTERS))
+    tasks = Counter(rows_of(paired, F.spark_partition_id()))
+    assert tasks.total() == 8000 and max(tasks.values()) < 1300
+
+
 def test_the_csv_files_can_be_read_without_spark(spark, odd_dir, tmp_path):
     folder = tmp_path / "download"
     downloads.export_filtered_csv(spark, odd_dir, str(folder), None, None, None, None)
-    readings = filters.filtered_readings(spark, odd_dir)
+    readings = filters.filtered_readings(spark, odd_dir, **EVERYTHING)
     written = []
     for path in folder.glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
