@@ -5,12 +5,21 @@ A job takes a Spark session, a folder of tables and options, and returns a DataF
 
 from __future__ import annotations
 
-from skyledger.audits import coverage, integrity
+from skyledger.audits import coverage, integrity, reconciliation
 from skyledger.audits import service as service_audits
 from skyledger.audits import staging as staging_audits
 from skyledger.dashboard import charts, downloads, filters, previews, read_models
 from skyledger.models import climate, effects, faults, forecast, imputation, seasons
-from skyledger.plans import catch_up, dimensions, extraction, fetching, merges, reload, staging
+from skyledger.plans import (
+    admission,
+    catch_up,
+    dimensions,
+    extraction,
+    fetching,
+    merges,
+    reload,
+    staging,
+)
 from skyledger.reports import conditions, distributions, extremes, periods, series
 from skyledger.streaming import loads, service, weather
 
@@ -26,6 +35,7 @@ LOADS = (
     staging.compact_staging,
     staging.unify_city_spellings,
     reload.warehouse_reload,
+    reload.strict_reload,
     reload.reload_restart,
     reload.assign_fact_ids,
     dimensions.load_dim_date,
@@ -38,6 +48,7 @@ LOADS = (
     merges.merge_conflicts,
     merges.merge_change_feed,
     catch_up.replay_daily_runs,
+    admission.enforce_constraints,
 )
 
 DASHBOARD = (
@@ -62,6 +73,7 @@ AUDITS = (
     integrity.audit_unique_keys,
     integrity.audit_orphans,
     integrity.audit_nulls,
+    reconciliation.reconcile_reload,
     coverage.audit_missing_days,
     coverage.city_coverage,
     coverage.refetch_plan,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,13 @@ from skyledger.operators.groups import union_all
 from skyledger.operators.joins import fits_broadcast, look_up
 from skyledger.schemas import Table
 from skyledger.sources.scratch import Scratch
-from skyledger.sources.warehouse import ConstraintViolation, Snapshot
+
+if TYPE_CHECKING:
+    from skyledger.sources.warehouse import Snapshot
+
+
+class ConstraintViolation(ValueError):
+    """Rows break a rule that their table declares."""
 
 
 def key_report(source: Snapshot, table: Table) -> DataFrame:

@@ -24,14 +24,18 @@ def absent_countries(staged: DataFrame, dim_country: DataFrame) -> DataFrame:
     return _not_stored(countries, dim_country, "country_name")
 
 
-def absent_cities(staged: DataFrame, dim_country: DataFrame, dim_city: DataFrame) -> DataFrame:
-    """The cities staged with a known country and not in `dim_city`.
+def place_counts(staged: DataFrame) -> DataFrame:
+    """How often each city is staged with each country: all that both dimensions need to know."""
+    return staged.groupBy(F.col("city").alias("city_name"), "country").count()
+
+
+def absent_cities(places: DataFrame, dim_country: DataFrame, dim_city: DataFrame) -> DataFrame:
+    """The cities that `place_counts` has with a known country and that are not in `dim_city`.
 
     A city staged with several known countries gets the one it comes with most often.
     """
-    pairs = staged.groupBy(F.col("city").alias("city_name"), "country").count()
     cities = (
-        pairs.join(dim_country, F.col("country") == F.col("country_name"))
+        places.join(dim_country, F.col("country") == F.col("country_name"))
         .groupBy("city_name")
         .agg(F.max_by("country_id", F.struct("count", "country")).alias("country_id"))
     )

@@ -82,37 +82,38 @@ def fact_changes(winners: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def upsert(
+def updated(
     stored: DataFrame,
     incoming: DataFrame,
     table: Table,
-    newer_by: Sequence[str] = (),
+    order_by: Sequence[str],
+    only_newer: bool,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge two sets of rows that are unique in the table's key, noting each `merge_action`.
+    """The stored rows, each with the values of its incoming match and a `merge_action`.
 
-    An incoming row replaces every value of its stored match, nulls included, except the identity.
-    With `newer_by` it does so only if it is later in those columns; a stored null is earliest.
-    Inserted rows are left without an identity. `carry` names more incoming columns to pass on.
+    Both sides are unique in the table's key. A match replaces every column that it has, even by a
+    null, and with `only_newer` only if it is later in `order_by`; a stored null is earliest. Those
+    columns themselves never move back. `carry` names more incoming columns to pass on.
     """
 
     def order(side: str) -> Column:
-        return F.struct(*(f"{side}.{column}" for column in newer_by))
-
-    takes_new = F.col("is_incoming")
-    if newer_by:
-        takes_new &= order("new") > order("old")
-    values = (
-        F.when(takes_new, F.col(f"new.{column}")).otherwise(F.col(f"old.{column}")).alias(column)
-        for column in table.columns
-        if column not in (table.identity, *table.key)
-    )
-    action = F.when(F.isnull(table.identity), INSERTED).when(takes_new, UPDATED).otherwise(KEPT)
+        return F.struct(*(f"{side}.{column}" for column in order_by))
+
+    def value(column: str) -> Column:
+        if column in table.key or column not in incoming.columns:
+            return F.col(column)
+        replaces = is_newer if column in order_by else takes_new
+        return F.when(replaces, F.col(f"new.{column}")).otherwise(F.col(f"old.{column}")).alias(column)
+
+    is_newer = F.col("is_incoming") & (order("new") > order("old"))
+    takes_new = is_newer if only_newer else F.col("is_incoming")
+    action = F.when(takes_new, UPDATED).otherwise(KEPT)
     flagged = incoming.withColumn("is_incoming", F.lit(True))
     return (
         stored.alias("old")
-        .join(flagged.alias("new"), list(table.key), "full_outer")
-        .select(table.identity, *table.key, *values, action.alias("merge_action"), *carry)
+        .join(flagged.alias("new"), list(table.key), "left")
+        .select(*map(value, table.columns), action.alias("merge_action"), *carry)
     )
 
 

@@ -19,6 +19,8 @@ from skyledger.sources.warehouse import Snapshot, open_tables
 # The readings of one country on one date.
 COUNTRY_DAY = ["date_id", "country_id"]
 
+_DAYS_PER_RANGE = 64
+
 
 def city_timeline() -> WindowSpec:
     """Each city's facts in order of date."""
@@ -34,7 +36,7 @@ def day_before(column: str) -> Column:
 
 def facts_around(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """The facts in a few ranges that cover every `date_id` in `dates`; a scan skips the rest."""
-    ranges = BlockLayout(FACTS.block_by)
+    ranges = BlockLayout(FACTS.block_by, _DAYS_PER_RANGE)
     return facts.where(ranges.within(ranges.blocks_of(dates)))
 
 

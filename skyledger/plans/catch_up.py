@@ -52,9 +52,6 @@ REPLAYED_RUNS = Table(
 
 DAMAGED_LINES = Table("damaged_lines", {"run_date": "date", "damaged_line": "string"})
 
-# A fact remembers the run that wrote it, so that an older run replayed later cannot undo it.
-_FACTS_BY_RUN = FACTS.with_columns(run_date="date")
-
 
 def ingest_landing_folder(
     spark: SparkSession,
@@ -87,7 +84,7 @@ def replay_daily_runs(
     """Merge each missed run's responses into the existing star, oldest first; return the ledger.
 
     Per run, it counts the cities and dates that were new and those already held, and gives the
-    size of the fact table afterwards.
+    size of the fact table afterwards. An older run that is replayed later undoes no newer one.
     """
     source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     deliveries = source.read(API_RESPONSES)
@@ -161,7 +158,7 @@ def _merge_runs(
         reports,
         load_time,
         order_by=("run_date", *extract.REPORT_ORDER),
-        table=_FACTS_BY_RUN,
+        only_newer=True,
         runs=F.collect_set("run_date"),
     )
     # The window holds one row per run of this commit.

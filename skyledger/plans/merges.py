@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import run_window, utc_now
 from skyledger.operators.merge import conflicting_keys, fact_changes, winning_facts, with_date_ids
 from skyledger.operators.star import facts_around
-from skyledger.plans.steps import grow_dimensions, upsert_facts
+from skyledger.plans.steps import grow_dimensions, refuse_conflicts, upsert_facts
 from skyledger.schemas import DIM_CITY, DIM_CONDITIONS, DIM_DATE, FACTS, STAGING, Table
 from skyledger.sources.warehouse import Warehouse, open_for_update, open_tables
 
@@ -30,10 +30,6 @@ MERGE_CONFLICTS = Table(
 BATCH_VERDICT = Table("batch_verdict", {"is_refused": "boolean", "conflict_count": "bigint"})
 
 
-class BatchRefused(ValueError):
-    """A strict merge found a date and city more than once in its batch."""
-
-
 def merge_staged(
     warehouse: Warehouse, staged: DataFrame, load_time: datetime, strict: bool = False
 ) -> DataFrame:
@@ -43,8 +39,8 @@ def merge_staged(
     `BatchRefused` before it writes anything.
     """
     with warehouse.begin() as load:
-        if strict and (conflict := conflicting_keys(staged, load).first()):
-            raise BatchRefused(f"{conflict.city} is staged more than once for {conflict.date}")
+        if strict:
+            refuse_conflicts(load, staged)
         merge = upsert_facts(load, staged, load_time)
         load.publish()
     return merge.facts()
@@ -73,8 +69,12 @@ def rolling_window_merge(
     warehouse_dir: str | None = None,
     run_date: date = date(2025, 1, 2),
     load_time: datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Upsert only the five days that end on `run_date`, and return the facts of those days."""
+    """Upsert only the five days that end on `run_date`, and return the facts of those days.
+
+    No other day is rewritten. With `strict`, a window that repeats a city and date is refused.
+    """
     source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     calendar = warehouse.current().read(DIM_DATE)
     window = run_window(run_date)
@@ -83,7 +83,7 @@ def rolling_window_merge(
     # With these five ids known, the scan of the facts can skip the rest of history.
     date_ids = [date_id for (date_id,) in days.select("date_id").collect()]
     return (
-        merge_staged(warehouse, staged, load_time or utc_now())
+        merge_staged(warehouse, staged, load_time or utc_now(), strict)
         .where(F.col("date_id").isin(date_ids))
         .join(days, "date_id")
         .select("temperature_id", "full_date", "city_id", "condition_id", "temp", "merge_action")
@@ -95,16 +95,20 @@ def incremental_load(
     data_dir: str,
     warehouse_dir: str | None = None,
     load_time: datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Add the dimension rows that staging calls for, then upsert the facts, as one load.
 
     Returns the facts whose date and city are known, by name and with their `merge_action`. Facts
-    that point to unknown ids stay in the table.
+    that point to unknown ids stay in the table. With `strict`, a batch that repeats a city and
+    date is refused.
     """
     source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
     staged = source.read(STAGING)
     with warehouse.begin() as load:
         grow_dimensions(load, staged)
+        if strict:
+            refuse_conflicts(load, staged)
         merge = upsert_facts(load, staged, load_time or utc_now())
         tables = load.publish()
     return (

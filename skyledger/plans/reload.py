@@ -10,15 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import in_calendar, timestamp_literal, utc_now
+from skyledger.functions.temperature import is_finite
 from skyledger.operators import constraints, extract
 from skyledger.operators.groups import union_all
 from skyledger.operators.merge import has_values, winning_facts
 from skyledger.operators.numbering import in_order, number_rows
 from skyledger.operators.star import Star
 from skyledger.plans.extraction import QUARANTINED_RESPONSES
-from skyledger.plans.staging import replace_staging, reported_days, with_staging_ids
-from skyledger.plans.steps import grow_dimensions
-from skyledger.schemas import API_RESPONSES, DIMENSIONS, FACTS, STAGING, STAR_TABLES
+from skyledger.plans.staging import (
+    COMPACTED_STAGING,
+    compacted,
+    replace_staging,
+    reported_days,
+    with_staging_ids,
+)
+from skyledger.plans.steps import BatchRefused, grow_dimensions, refuse_conflicts
+from skyledger.schemas import (
+    API_RESPONSES,
+    DIM_CITY,
+    DIMENSIONS,
+    FACTS,
+    STAGING,
+    STAR_TABLES,
+    TRACED_FACTS,
+    Table,
+)
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.warehouse import Load, Snapshot, Warehouse, open_for_update, read_table
@@ -31,21 +47,29 @@ class ReloadStopped(RuntimeError):
 
 
 def rebuild_star(
-    warehouse: Warehouse, source: Snapshot, load_time: datetime, stop_before_facts: bool = False
+    warehouse: Warehouse,
+    source: Snapshot,
+    load_time: datetime,
+    stop_before_facts: bool = False,
+    strict: bool = False,
+    batch: Table = STAGING,
 ) -> Snapshot:
-    """Replace the dimensions and facts with ones built from the staging table of `source`.
+    """Replace the dimensions and facts with ones built from the table `batch` of `source`.
 
     Ids restart at 1. Readers keep the old star until all five tables are written and checked. An
-    attempt that follows a stopped one reuses its dimensions, provided staging has not changed.
+    attempt that follows a stopped one reuses its dimensions, provided the batch has not changed.
+    With `strict`, a batch that repeats a city and date raises `BatchRefused` and changes nothing.
     """
-    staged = source.read(STAGING)
-    dimensions_built = f"dimensions-{source.fingerprint(STAGING)}"
+    staged = source.read(batch)
+    dimensions_built = f"dimensions-{source.fingerprint(batch)}"
     with warehouse.begin() as load:
         if not load.resume(dimensions_built):
             for table in STAR_TABLES:
                 load.truncate(table, restart_ids=True)
             grow_dimensions(load, staged)
             load.save_progress(dimensions_built)
+        if strict:
+            refuse_conflicts(load, staged)
         if stop_before_facts:
             raise ReloadStopped("stopped with the dimensions built and no fact written")
         side_by_side(
@@ -82,19 +106,59 @@ def warehouse_reload(
     data_dir: str,
     warehouse_dir: str | None = None,
     load_time: datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Discard the star, rebuild it from staging and return the facts with their ids and names.
 
     A fact is the last staged row of its city and date that has a temperature and conditions. Dates
     outside the calendar and cities never staged with a country are left out, as
-    `audit_dropped_rows` shows.
+    `audit_dropped_rows` shows. With `strict`, staging that repeats a city and date is refused.
     """
     source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
-    readings = Star.of(rebuild_star(warehouse, source, load_time or utc_now())).readings()
+    tables = rebuild_star(warehouse, source, load_time or utc_now(), strict=strict)
+    readings = Star.of(tables).readings()
     ids = ("temperature_id", "date_id", "city_id", "condition_id")
     return readings.select(*ids, "full_date", "city_name", "country_name", "condition_name", "temp")
 
 
+def strict_reload(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Try a strict reload of staging as it is, then of its last row per city and date.
+
+    An attempt is 'refused' if its batch has several loadable rows for a city and date, and the
+    warehouse then stays as it was. Each attempt is reported with its number of such conflicts and
+    with the cities, facts and mean temperature that readers see after it.
+    """
+    source, warehouse = open_for_update(spark, data_dir, warehouse_dir)
+
+    def attempt(name: str, tables: Snapshot, batch: Table) -> DataFrame:
+        conflict_count = 0
+        try:
+            rebuild_star(warehouse, tables, load_time or utc_now(), strict=True, batch=batch)
+        except BatchRefused as refusal:
+            log.warning("the reload %s is refused: %s", name, refusal)
+            conflict_count = refusal.conflict_count
+        published = warehouse.create(*STAR_TABLES)
+        cities = published.read(DIM_CITY).agg(F.count("*")).scalar()
+        return published.read(FACTS).agg(
+            F.lit(name).alias("attempt"),
+            F.lit("refused" if conflict_count else "loaded").alias("outcome"),
+            F.lit(conflict_count).cast("bigint").alias("conflict_count"),
+            cities.alias("city_rows"),
+            F.count("*").alias("fact_rows"),
+            F.avg(F.when(is_finite(), F.col("temp"))).alias("avg_temp"),
+        )
+
+    as_staged = attempt("as_staged", source, STAGING)
+    with warehouse.begin() as draft:
+        draft.replace(COMPACTED_STAGING, compacted(source.read(STAGING)))
+        return as_staged.union(attempt("compacted", draft, COMPACTED_STAGING))
+
+
 def reload_restart(
     spark: SparkSession,
     data_dir: str,
@@ -127,8 +191,9 @@ def assign_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_facts(load: Load, staged: DataFrame, load_time: datetime) -> None:
-    facts = winning_facts(staged, load).withColumn("insert_time", timestamp_literal(load_time))
-    load.replace(FACTS, facts)
+    facts = winning_facts(staged.withColumnRenamed("id", "stage_id"), load, ["stage_id"])
+    stamped = facts.withColumn("insert_time", timestamp_literal(load_time))
+    load.replace(FACTS.with_columns(stage_id=TRACED_FACTS.columns["stage_id"]), stamped)
     constraints.enforce(load, FACTS)
 
 

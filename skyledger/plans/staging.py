@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import timestamp_literal, utc_now
 from skyledger.operators import extract
-from skyledger.operators.groups import latest_per_key
+from skyledger.operators.groups import crowded_keys, latest_per_key
 from skyledger.operators.joins import look_up
-from skyledger.operators.numbering import in_order, number_rows
+from skyledger.operators.numbering import number_rows
 from skyledger.operators.spellings import respellings
 from skyledger.schemas import API_RESPONSES, DIM_CITY, STAGING, Table
 from skyledger.sources.warehouse import Load, Warehouse, open_for_update, read_table
@@ -28,13 +28,21 @@ COMPACTED_STAGING = Table(
 
 _RESPELT_STAGING = STAGING.with_columns(staged_as="string")
 
+_BODIES_PER_TASK = 2**14
+
 
 def reported_days(deliveries: DataFrame) -> DataFrame:
     """The flattened responses in order of reporting, ready to be numbered.
 
-    Whole responses are sorted and then taken apart, so each body is parsed only once.
+    Bodies are shuffled and parsed once: the ranges that order the responses also bring their
+    copies together. Only a response that floods the table is reduced to one beforehand.
     """
-    responses = in_order(extract.distinct_responses(deliveries), "fetched_at", "response_id")
+    order = ["fetched_at", "response_id"]
+    if (floods := crowded_keys(deliveries, ["response_id"], _BODIES_PER_TASK)) is not None:
+        once = extract.distinct_responses(deliveries.where(floods))
+        deliveries = deliveries.where(~floods).unionByName(once)
+    ranges = deliveries.repartitionByRange(*order)
+    responses = ranges.dropDuplicates(order).sortWithinPartitions(*order)
     return extract.flatten_responses(responses).drop("run_date", "fetched_at")
 
 
@@ -52,6 +60,11 @@ def replace_staging(load: Load, batch: DataFrame, load_time: datetime) -> bool:
     return True
 
 
+def compacted(staged: DataFrame) -> DataFrame:
+    """The last staged row of each city and date, with the `version_count` that it stands for."""
+    return latest_per_key(staged, STAGING.key, ["id"], F.count("*").alias("version_count"))
+
+
 def stage_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -99,8 +112,7 @@ def compact_staging(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep the last staged row of each city and date, with the number of rows it stands for."""
-    staged = read_table(spark, data_dir, STAGING)
-    latest = latest_per_key(staged, STAGING.key, ["id"], F.count("*").alias("version_count"))
+    latest = compacted(read_table(spark, data_dir, STAGING))
     return Warehouse(spark, warehouse_dir).publish_table(COMPACTED_STAGING, latest)
 
 

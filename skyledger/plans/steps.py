@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import timestamp_literal
 from skyledger.operators import dimensions
-from skyledger.operators.merge import KEPT, upsert, winning_facts, with_date_ids
+from skyledger.operators.changes import newer_rows
+from skyledger.operators.merge import INSERTED, KEPT, conflicting_keys, updated, winning_facts
+from skyledger.operators.numbering import number_rows
 from skyledger.schemas import (
     DIM_CITY,
     DIM_CONDITIONS,
@@ -19,11 +21,26 @@ from skyledger.schemas import (
     DIM_DATE,
     DIMENSIONS,
     FACTS,
+    TRACED_FACTS,
     Table,
 )
 from skyledger.session import side_by_side
 from skyledger.sources.warehouse import Load, Snapshot
 
+# A merge that changes more blocks than this writes the table anew, in fewer and larger files.
+MAX_REWRITTEN_BLOCKS = 366
+
+# Logged changes are folded into their table when they reach this share of its rows.
+FOLD_SHARE = 0.5
+
+
+class BatchRefused(ValueError):
+    """A strict load found a date and city more than once in its batch."""
+
+    def __init__(self, conflict_count: int, city: str, day: date):
+        super().__init__(f"{conflict_count} cities and dates repeat, such as {city} on {day}")
+        self.conflict_count = conflict_count
+
 
 def grow_calendar(load: Load) -> None:
     """Add the days that the calendar lacks, with ids that rise with the date."""
@@ -34,26 +51,27 @@ def grow_calendar(load: Load) -> None:
 
 def grow_countries(load: Load, staged: DataFrame) -> None:
     """Add the staged countries that are absent."""
-    load.append(DIM_COUNTRY, dimensions.absent_countries(staged, load.read(DIM_COUNTRY)))
+    _add_members(load, DIM_COUNTRY, dimensions.absent_countries(staged, load.read(DIM_COUNTRY)))
 
 
 def grow_cities(load: Load, staged: DataFrame) -> None:
     """Add the absent cities that are staged with a known country."""
-    absent = dimensions.absent_cities(staged, load.read(DIM_COUNTRY), load.read(DIM_CITY))
-    load.append(DIM_CITY, absent)
+    _add_cities(load, dimensions.place_counts(staged))
 
 
 def grow_conditions(load: Load, staged: DataFrame) -> None:
     """Add the staged conditions that are absent."""
-    load.append(DIM_CONDITIONS, dimensions.absent_conditions(staged, load.read(DIM_CONDITIONS)))
+    absent = dimensions.absent_conditions(staged, load.read(DIM_CONDITIONS))
+    _add_members(load, DIM_CONDITIONS, absent)
 
 
 def grow_dimensions(load: Load, staged: DataFrame) -> None:
     """Create the four dimensions if need be and add every row that the staged rows call for."""
 
     def grow_places() -> None:
-        grow_countries(load, staged)
-        grow_cities(load, staged)
+        places = load.scratch.materialize(dimensions.place_counts(staged))
+        grow_countries(load, places)
+        _add_cities(load, places)
 
     load.create(*DIMENSIONS)
     side_by_side(
@@ -61,13 +79,42 @@ def grow_dimensions(load: Load, staged: DataFrame) -> None:
     )
 
 
+def refuse_conflicts(load: Load, staged: DataFrame) -> None:
+    """Raise `BatchRefused` if several loadable rows have the same date and city."""
+    conflicts = conflicting_keys(staged, load)
+    count, example = conflicts.agg(F.count("*"), F.min(F.struct("city", "date"))).first()
+    if count:
+        raise BatchRefused(count, *example)
+
+
+def log_changes(load: Load, table: Table, changes: DataFrame) -> None:
+    """Let rows replace those with their keys, or remove them if they say `is_removed`.
+
+    The changes are appended to the table's log, which readers apply. Only a log that has grown to
+    `FOLD_SHARE` of the table is folded into it, so the rows written stay within a small multiple
+    of the rows changed, wherever in the table those lie.
+    """
+    if "is_removed" not in changes.columns:
+        changes = changes.withColumn("is_removed", F.lit(False))
+    if not load.has_rows(table):
+        load.replace(table, changes.where("NOT is_removed"))
+        return
+    notes, room = load.manifest.notes, f"{table.change_log.name}_room"
+    if room not in notes or not load.holds(table.change_log):
+        notes[room] = FOLD_SHARE * load.read(table).count()
+    versioned = changes.withColumn("version", F.lit(load.manifest.version)).hint("rebalance")
+    notes[room] -= load.append(table.change_log, versioned)
+    if notes[room] < 0:
+        load.replace(table, load.read(table))
+
+
 @dataclass(frozen=True)
 class Merge:
-    """What an upsert did to the `blocks` of the fact `table` in `tables`."""
+    """What an upsert did to the `blocks` of the fact `table` in `tables`, or to all if None."""
 
     tables: Snapshot
     table: Table
-    blocks: set[int]
+    blocks: set[int] | None
 
     def rewritten(self) -> DataFrame:
         """The facts in those blocks, each with its `merge_action`."""
@@ -75,38 +122,82 @@ class Merge:
 
     def facts(self) -> DataFrame:
         """The whole table after the merge, each fact with its `merge_action`."""
-        was_rewritten = self.tables.layout(self.table).within(self.blocks)
-        action = F.when(was_rewritten, F.col("merge_action")).otherwise(KEPT)
-        return self.tables.read(self.table).withColumn("merge_action", action)
+        action = F.col("merge_action")
+        if self.blocks is not None:
+            was_rewritten = self.tables.layout(self.table).within(self.blocks)
+            action = F.when(was_rewritten, action).otherwise(KEPT).alias("merge_action")
+        return self.tables.read(self.table).select(*FACTS.columns, action)
 
 
 def upsert_facts(
     load: Load,
     staged: DataFrame,
     load_time: datetime,
-    order_by: Sequence[str] = ("id",),
-    table: Table = FACTS,
+    order_by: Sequence[str] = ("stage_id",),
+    only_newer: bool = False,
     **remarks: Column,
 ) -> Merge:
-    """Upsert the last loadable row per date and city, rewriting only the staged blocks of days.
+    """Upsert the last loadable row per date and city, rewriting only the days that have one.
 
     Args:
-        order_by: the staged columns that say which row is the last.
-        table: the fact table. If it has been given columns of `order_by`, its facts remember them
-            and are only replaced by later rows, so that batches may come in any order.
+        order_by: the columns that say which row is the last; `stage_id` is a staged row's `id`.
+        only_newer: leave the facts that a later row has set, so that batches may come in any order.
         remarks: aggregates over a fact's loadable rows, to be shown beside its `merge_action`.
     """
+    merged, blocks = _merged_facts(load, staged, load_time, order_by, only_newer, remarks)
+    annotated = TRACED_FACTS.with_columns(**dict(merged.select("merge_action", *remarks).dtypes))
+    if blocks is None:
+        load.replace(annotated, merged)
+    else:
+        load.replace_blocks(annotated, merged)
+    return Merge(load, annotated, blocks)
+
+
+def log_newer_facts(
+    load: Load, staged: DataFrame, load_time: datetime, order_by: Sequence[str] = ("stage_id",)
+) -> None:
+    """Upsert as `upsert_facts` does with `only_newer`, but write only the facts that change."""
+    merged, _ = _merged_facts(load, staged, load_time, order_by, only_newer=True, remarks={})
+    log_changes(load, TRACED_FACTS, merged.where(F.col("merge_action") != KEPT))
+
+
+def touched_blocks(load: Load, table: Table, rows: DataFrame) -> set[int] | None:
+    """The blocks of the table that the rows fall in; None if they are too many to name."""
+    blocks = load.layout(table).blocks_of(rows)
+    return blocks if len(blocks) <= MAX_REWRITTEN_BLOCKS else None
+
+
+def _merged_facts(
+    load: Load,
+    staged: DataFrame,
+    load_time: datetime,
+    order_by: Sequence[str],
+    only_newer: bool,
+    remarks: dict[str, Column],
+) -> tuple[DataFrame, set[int] | None]:
+    """The touched blocks' facts after the upsert, and those blocks. New ids count on without gaps."""
+    table = TRACED_FACTS
     load.create(table)
-    dated = with_date_ids(staged, load)
+    aggregates = (remark.alias(name) for name, remark in remarks.items())
+    latest = winning_facts(staged.withColumnRenamed("id", "stage_id"), load, order_by, *aggregates)
+    stamped = latest.withColumn("insert_time", timestamp_literal(load_time))
     # The last id is looked up ahead of the write, while the cluster is busy with this scan anyway.
-    blocks, _ = side_by_side(
-        load.spark, lambda: load.layout(table).blocks_of(dated), lambda: load.last_id(table)
+    winners, last_id = side_by_side(
+        load.spark, lambda: load.scratch.materialize(stamped), lambda: load.last_id(table)
     )
-    aggregates = (remark.alias(name) for name, remark in remarks.items())
-    winners = winning_facts(staged, load, order_by, *aggregates)
-    stamped = winners.withColumn("insert_time", timestamp_literal(load_time))
-    remembered = [column for column in order_by if column in table.columns]
-    merged = upsert(load.read(table, blocks), stamped, table, remembered, carry=list(remarks))
-    annotated = table.with_columns(**dict(merged.select("merge_action", *remarks).dtypes))
-    load.replace_blocks(annotated, merged)
-    return Merge(load, annotated, blocks)
+    blocks = touched_blocks(load, table, winners)
+    stored = load.read(table, blocks)
+    absent = newer_rows(winners, stored, table.key).withColumn("merge_action", F.lit(INSERTED))
+    inserted = number_rows(absent, load.scratch, table.identity, start=last_id + 1)
+    present = updated(stored, winners, table, order_by, only_newer, carry=list(remarks))
+    return present.unionByName(inserted, allowMissingColumns=True), blocks
+
+
+def _add_cities(load: Load, places: DataFrame) -> None:
+    absent = dimensions.absent_cities(places, load.read(DIM_COUNTRY), load.read(DIM_CITY))
+    _add_members(load, DIM_CITY, absent)
+
+
+def _add_members(load: Load, dimension: Table, members: DataFrame) -> None:
+    # Each writing task uses up a range of ids, so there are only as many as the new rows need.
+    load.append(dimension, members.hint("rebalance"))

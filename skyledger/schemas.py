@@ -44,6 +44,12 @@ class Table:
         """The identity and the natural key, each as its columns."""
         return ((self.identity,), self.key) if self.identity else (self.key,)
 
+    @property
+    def change_log(self) -> Table:
+        """The table of changes to this one that have not been folded into it yet."""
+        marks = {"version": "bigint", "is_removed": "boolean"}
+        return Table(f"{self.name}_changes", self.columns | marks)
+
     def with_columns(self, **columns: str) -> Table:
         """The same table with more columns, which are null in rows written without them."""
         return replace(self, columns=self.columns | columns)
@@ -150,6 +156,16 @@ FACTS = Table(
     block_by="date_id",
 )
 
+# A stored fact remembers the latest staged row, run and report that have reached it, so that an
+# older one cannot undo them. Every job that writes facts carries all these columns through.
+TRACED_FACTS = FACTS.with_columns(
+    stage_id="bigint",
+    run_date="date",
+    fetched_at="timestamp_ntz",
+    response_id="bigint",
+    day_index="int",
+)
+
 DIMENSIONS = (DIM_DATE, DIM_COUNTRY, DIM_CITY, DIM_CONDITIONS)
 STAR_TABLES = (*DIMENSIONS, FACTS)
 WAREHOUSE_TABLES = (*STAR_TABLES, STAGING)

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Long blocks keep a small table to few files; short ones let a merge into a large table rewrite
-# less. A table takes its length from this session setting when it is first written or reloaded.
+# With blocks of one day, a merge rewrites only the days that it changes; longer ones keep a small
+# table to fewer files. A table takes its length from this setting when it is written as a whole.
 DAYS_PER_BLOCK_SETTING = "spark.skyledger.daysPerBlock"
-DAYS_PER_BLOCK = 64
+DAYS_PER_BLOCK = 1
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """The stand-in of a local session, which is removed when Python ends."""
+    return tempfile.TemporaryDirectory(prefix="skyledger-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -18,7 +18,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schemas import ALL_TABLES, WAREHOUSE_TABLES, Table
+from skyledger.operators.changes import with_changes
+from skyledger.operators.constraints import ConstraintViolation, enforce
+from skyledger.schemas import ALL_TABLES, STAR_TABLES, TRACED_FACTS, WAREHOUSE_TABLES, Table
 from skyledger.sources import files
 from skyledger.sources.blocks import DAYS_PER_BLOCK, DAYS_PER_BLOCK_SETTING, BlockLayout
 from skyledger.sources.scratch import Scratch, new_folder
@@ -33,10 +35,6 @@ class MissingTable(LookupError):
     """The warehouse holds no such table."""
 
 
-class ConstraintViolation(ValueError):
-    """Rows break a rule that their table declares."""
-
-
 class ConcurrentLoad(RuntimeError):
     """Another load was published first; this one changed nothing and can be run again."""
 
@@ -51,6 +49,7 @@ class Manifest:
         block_days: per table, the length of those blocks.
         last_ids: per identity column, the greatest id in use, once a load has looked it up.
         notes: progress markers of jobs, published together with the rows they describe.
+        is_guarded: whether every load must keep the keys and references of the star intact.
     """
 
     version: int = 0
@@ -59,6 +58,7 @@ class Manifest:
     block_days: dict[str, int] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    is_guarded: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Manifest:
@@ -104,12 +104,17 @@ class Snapshot:
         if blocks is not None:
             rows = rows.where(self.layout(table).within(set(blocks) - set(rewritten)))
             rewritten = {block: rewritten[block] for block in blocks if block in rewritten}
-        return rows.union(self._scan(table, rewritten.values())) if rewritten else rows
+        if rewritten:
+            rows = rows.union(self._scan(table, rewritten.values()))
+        if not self.holds(table.change_log):
+            return rows
+        is_wanted = F.lit(True) if blocks is None else self.layout(table).within(blocks)
+        return with_changes(rows, self.read(table.change_log).where(is_wanted), table.key)
 
     def fingerprint(self, *tables: Table) -> str:
         """A digest that changes whenever one of the tables does."""
         digest = hashlib.sha256()
-        for table in tables:
+        for table in [*tables, *filter(self.holds, (table.change_log for table in tables))]:
             folders, rewritten = self._locations(table)
             signatures = [files.signature(self.spark, folder) for folder in folders]
             digest.update(json.dumps([signatures, sorted(rewritten.values())]).encode())
@@ -142,6 +147,8 @@ class Load(Snapshot):
         self._root = warehouse.root
         self._unclaimed: list[files.OwnFolder] = []
         self._appended: dict[str, list[str]] = {}
+        self._written: set[str] = set()
+        self._truncated: set[str] = set()
 
     def __enter__(self) -> Load:
         return self
@@ -163,6 +170,11 @@ class Load(Snapshot):
         if name in theirs.blocks:
             self.manifest.blocks[name] = dict(theirs.blocks[name])
             self.manifest.block_days[name] = theirs.block_days[name]
+        if source.holds(table.change_log):
+            # The changes that this warehouse logs must count as later than the source's.
+            changes = source.read(TRACED_FACTS.change_log)
+            earlier = changes.withColumn("version", F.col("version") - theirs.version)
+            self.append(TRACED_FACTS.change_log, earlier)
         for owner in (table, *table.parents):
             self.manifest.last_ids.pop(owner.identity, None)
 
@@ -183,13 +195,15 @@ class Load(Snapshot):
         """Empty the table, creating it if it is absent."""
         if table.identity:
             self.manifest.last_ids[table.identity] = 0 if restart_ids else self.last_id(table)
+        self._truncated.add(table.name)
         self.manifest.folders[table.name] = []
+        self.manifest.folders.pop(table.change_log.name, None)
         self.manifest.blocks.pop(table.name, None)
         self.manifest.block_days.pop(table.name, None)
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows to a table that is not split into blocks, and return their number."""
-        if table.block_by:
+        """Add rows to a table none of whose blocks has been rewritten, and return their number."""
+        if self.manifest.blocks.get(table.name):
             raise ValueError(f"{table.name} is written block by block")
         folder, count = self._write(table, rows)
         self.create(table)
@@ -216,9 +230,10 @@ class Load(Snapshot):
         """Make `rows` the whole table. They may be computed from what it held so far."""
         self.truncate(table)
         if table.block_by:
-            self.replace_blocks(table, rows)
-        else:
-            self.append(table, rows)
+            # With the rows of a day together, a scan skips the files and pages of other days.
+            rows = rows.withColumn("day", F.expr(table.block_by)).hint("rebalance", "day")
+            rows = rows.sortWithinPartitions("day")
+        self.append(table, rows)
 
     def replace_blocks(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of each block they fall in."""
@@ -228,6 +243,9 @@ class Load(Snapshot):
         self.create(table)
         written = files.partitions(self.spark, folder, "block")
         self.manifest.blocks.setdefault(table.name, {}).update(written)
+        if self.holds(table.change_log):
+            is_folded = self.layout(table).within(set(map(int, written)))
+            self.replace(table.change_log, self.read(table.change_log).where(~is_folded))
 
     def save_progress(self, step: str) -> None:
         """Keep what is written so far, still unpublished, for a restart to resume from."""
@@ -243,7 +261,11 @@ class Load(Snapshot):
         return found
 
     def publish(self) -> Snapshot:
-        """Show all changes to readers at once."""
+        """Show all changes to readers at once. A guarded warehouse first checks them."""
+        for table in STAR_TABLES if self.manifest.is_guarded else ():
+            lost_parents = any(parent.name in self._truncated for parent in table.parents)
+            if lost_parents or self._written & {table.name, table.change_log.name}:
+                enforce(self, table)
         # Claimed first: if creating the version fails ambiguously, its folders must not vanish.
         written, self._unclaimed = self._unclaimed, []
         version = self.manifest.version
@@ -282,6 +304,7 @@ class Load(Snapshot):
             metrics.append(f"max({table.identity}) AS last_id")
         folder = files.OwnFolder(self.spark, f"{self._root}/{table.name}", "load")
         self._unclaimed.append(folder)
+        self._written.add(table.name)
         observation = Observation()
         stored = rows.selectExpr(*_declared_columns(table), *split_by)
         observed = stored.observe(observation, *map(F.expr, metrics))

@@ -14,17 +14,11 @@ from skyledger.plans.extraction import (
     ingest_responses,
     loadable_reports,
 )
-from skyledger.plans.steps import grow_dimensions, upsert_facts
-from skyledger.schemas import API_RESPONSES, FACTS, STAGING, STAR_TABLES
+from skyledger.plans.steps import grow_dimensions, log_newer_facts
+from skyledger.schemas import API_RESPONSES, FACTS, STAGING, STAR_TABLES, TRACED_FACTS
 from skyledger.sources.warehouse import Load, open_tables
 from skyledger.streaming.runner import Pace, StreamJob, first_deliveries
 
-# Streamed facts remember the row that set them, so that a late, older row cannot undo it.
-_FACTS_BY_STAGE_ID = FACTS.with_columns(stage_id="bigint")
-_FACTS_BY_REPORT = FACTS.with_columns(
-    fetched_at="timestamp_ntz", response_id="bigint", day_index="int"
-)
-
 
 def stream_stage_ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
@@ -56,7 +50,7 @@ def stream_daily_load(
     def merge(load: Load, deliveries: DataFrame) -> None:
         reports = loadable_reports(load, deliveries)
         grow_dimensions(load, reports)
-        upsert_facts(load, reports, utc_now(), extract.REPORT_ORDER, _FACTS_BY_REPORT)
+        log_newer_facts(load, reports, utc_now(), extract.REPORT_ORDER)
 
     star = Star.of(job.load(job.read(data_dir, API_RESPONSES), merge, *STAR_TABLES))
     names = ("city_name", "full_date", "country_name", "condition_name")
@@ -69,14 +63,15 @@ def stream_fact_upsert(
     """Keep the stored facts current from arriving staged rows, and return them.
 
     Per date and city the greatest staged id wins, which the fact keeps as `stage_id`. The
-    dimensions stay as they are.
+    dimensions stay as they are, and a batch writes only the facts that it changes.
     """
     job = StreamJob(spark, "fact_upsert", warehouse_dir, pace)
     job.warehouse.adopt(open_tables(spark, data_dir))
     staged = job.read(data_dir, STAGING).where(has_values())
 
     def merge(load: Load, batch: DataFrame) -> None:
-        upsert_facts(load, batch, utc_now(), ["stage_id"], _FACTS_BY_STAGE_ID)
+        log_newer_facts(load, batch, utc_now())
 
-    rows = staged.selectExpr("id AS stage_id", "city", "date", "temp", "conditions")
-    return job.load(rows, merge).read(_FACTS_BY_STAGE_ID).drop("insert_time")
+    rows = staged.select("id", "city", "date", "temp", "conditions")
+    facts = job.load(rows, merge).read(TRACED_FACTS)
+    return facts.select(*FACTS.columns, "stage_id").drop("insert_time")

@@ -17,9 +17,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.operators import extract
 from skyledger.operators.groups import union_all
 from skyledger.schemas import Table
+from skyledger.sources.blocks import BlockLayout
 from skyledger.sources.streams import read_stream
 from skyledger.sources.warehouse import Load, Snapshot, Warehouse
 
+_ID_RANGES = 256
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -76,12 +79,13 @@ class StreamJob:
 def first_deliveries(deliveries: DataFrame, tables: Snapshot, *seen_in: Table) -> DataFrame:
     """Each delivered response once, unless one of the tables `seen_in` already has its id.
 
-    Only the stored ids in the range of the delivered ones are read.
+    Only the stored ids near delivered ones are read, however old a few of those are.
     """
     responses = extract.distinct_responses(deliveries)
     earlier = [tables.read(t).select("response_id") for t in seen_in if tables.has_rows(t)]
     if not earlier:
         return responses
-    id_range = deliveries.agg(F.min("response_id"), F.max("response_id")).first()
-    seen = union_all(earlier).where(F.col("response_id").between(*id_range)).distinct()
+    least, greatest = deliveries.agg(F.min("response_id"), F.max("response_id")).fillna(0).first()
+    ranges = BlockLayout("response_id", (greatest - least) // _ID_RANGES + 1)
+    seen = union_all(earlier).where(ranges.within(ranges.blocks_of(deliveries))).distinct()
     return responses.join(seen, "response_id", "left_anti")

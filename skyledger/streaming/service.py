@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import extract
+from skyledger.operators.changes import differences
+from skyledger.plans.steps import log_changes
 from skyledger.schemas import API_RESPONSES, Table
 from skyledger.sources.warehouse import Load
 from skyledger.streaming.runner import Pace, StreamJob, first_deliveries
@@ -63,8 +65,8 @@ def stream_outage_sessions(
 ) -> DataFrame:
     """Keep each city's failed calls grouped into outages, which a gap of over `gap_hours` ends.
 
-    Each new failure starts as an outage of its own and is merged with the stored ones, so a late
-    one can join two of them.
+    Each new failure starts as an outage of its own and is merged with its city's stored ones, so a
+    late one can join two of them. A batch writes only the outages that it changes.
     """
     job = StreamJob(spark, "outage_sessions", warehouse_dir, pace)
     failed = job.read(data_dir, API_RESPONSES).where(~extract.succeeded())
@@ -76,7 +78,10 @@ def stream_outage_sessions(
             "fetched_at AS last_failure",
             "1 AS failure_count",
         )
-        load.replace(OUTAGES, _merged_outages(load.read(OUTAGES).unionByName(failures), gap_hours))
+        before = load.read(OUTAGES).join(failures.select("city").distinct(), "city", "left_semi")
+        before = load.scratch.materialize(before)
+        after = _merged_outages(before.unionByName(failures), gap_hours)
+        log_changes(load, OUTAGES, differences(before, after, OUTAGES.key))
 
     calls = failed.select(*FAILED_CALLS.columns)
     return job.load(calls, update, FAILED_CALLS, OUTAGES).read(OUTAGES)
@@ -96,12 +101,13 @@ def _update_hours(load: Load, deliveries: DataFrame) -> None:
     )
     hours = (
         load.read(HOURLY_CALLS)
+        .join(calls.select("window_start").distinct(), "window_start", "left_semi")
         .unionByName(calls, allowMissingColumns=True)
         .groupBy("window_start")
         .agg(F.sum("call_count").alias("call_count"), F.sum("failed_count").alias("failed_count"))
         .withColumn("failure_rate", F.col("failed_count") / F.col("call_count"))
     )
-    load.replace(HOURLY_CALLS, hours)
+    log_changes(load, HOURLY_CALLS, hours)
 
 
 def _merged_outages(outages: DataFrame, gap_hours: int) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import in_calendar
 from skyledger.functions.temperature import is_finite
+from skyledger.operators.changes import newer_rows
 from skyledger.operators.groups import latest_per_key
 from skyledger.operators.joins import look_up
 from skyledger.operators.merge import has_values
 from skyledger.operators.star import Star
+from skyledger.plans.steps import log_changes, touched_blocks
 from skyledger.schemas import STAGING, Table
 from skyledger.sources.warehouse import Load, read_table
 from skyledger.streaming.runner import Pace, StreamJob
@@ -42,7 +44,7 @@ def stream_avg_by_date(
 ) -> DataFrame:
     """Keep each day's mean over its cities current; a correction replaces the city's old value.
 
-    A batch recomputes only the blocks of days that it has rows for.
+    A batch writes only the values and the means that it changes.
     """
     job = StreamJob(spark, "avg_by_date", warehouse_dir, pace)
     staged = job.read(data_dir, STAGING).where(is_finite() & has_values() & in_calendar("date"))
@@ -62,8 +64,12 @@ def stream_city_latest(
     staged = job.read(data_dir, STAGING).where(is_finite() & has_happened)
 
     def update(load: Load, batch: DataFrame) -> None:
-        known = load.read(CURRENT_WEATHER).unionByName(batch)
-        load.replace(CURRENT_WEATHER, latest_per_key(known, ["city"], ["date", "id"]))
+        key, order = CURRENT_WEATHER.key, ["date", "id"]
+        latest = latest_per_key(batch, key, order)
+        if load.has_rows(CURRENT_WEATHER):
+            latest = load.scratch.materialize(latest)
+            latest = newer_rows(latest, load.read(CURRENT_WEATHER), key, order)
+        log_changes(load, CURRENT_WEATHER, latest)
 
     rows = staged.select(*CURRENT_WEATHER.columns)
     return job.load(rows, update, CURRENT_WEATHER).read(CURRENT_WEATHER)
@@ -96,14 +102,14 @@ def stream_record_alerts(
 
 
 def _update_means(load: Load, temps: DataFrame) -> None:
-    layout = load.layout(LATEST_TEMPS)
-    blocks = layout.blocks_of(temps)
-    known = load.read(LATEST_TEMPS, blocks).unionByName(temps)
-    load.replace_blocks(LATEST_TEMPS, latest_per_key(known, LATEST_TEMPS.key, ["id"]))
-    days = load.read(LATEST_TEMPS, blocks).groupBy("date")
-    fresh = days.agg(F.count("*").alias("city_count"), F.avg("temp").alias("avg_temp"))
-    untouched = load.read(DAILY_MEANS).where(~layout.within(blocks))
-    load.replace(DAILY_MEANS, untouched.unionByName(fresh))
+    key = LATEST_TEMPS.key
+    latest = load.scratch.materialize(latest_per_key(temps, key, ["id"]))
+    blocks = touched_blocks(load, LATEST_TEMPS, latest)
+    log_changes(load, LATEST_TEMPS, newer_rows(latest, load.read(LATEST_TEMPS, blocks), key, ["id"]))
+    dates = latest.select("date").distinct()
+    days = load.read(LATEST_TEMPS, blocks).join(dates, "date", "left_semi").groupBy("date")
+    means = days.agg(F.count("*").alias("city_count"), F.avg("temp").alias("avg_temp"))
+    log_changes(load, DAILY_MEANS, means)
 
 
 def _records(star: Star) -> DataFrame:

@@ -143,3 +143,13 @@ def test_damaged_lines_are_kept_aside(spark, landing, warehouse_dir):
     ledger = ingest_landing_folder(spark, str(landing), warehouse_dir)
     assert rows_of(ledger, "line_count", "response_count") == [(2, 1), (3, 1)]
     assert read_table(spark, warehouse_dir, DAMAGED_LINES).count() == 2
+
+
+def test_landed_files_give_the_observations_of_their_responses(spark, odd_dir, tmp_path):
+    folder, warehouse = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    deliveries = read_table(spark, odd_dir, API_RESPONSES)
+    deliveries.write.partitionBy("run_date").json(folder)
+    ledger = ingest_landing_folder(spark, folder, warehouse)
+    assert rows_of(ledger, "run_date", "line_count") == rows_of(deliveries.groupBy("run_date").count())
+    ingested = read_table(spark, warehouse, INGESTED_OBSERVATIONS).drop("fetched_at", "run_date")
+    assert_as_defined(extract_observations, ingested, odd_dir)

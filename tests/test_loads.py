@@ -8,6 +8,7 @@ import pytest
 from skyledger.operators import constraints
 from skyledger.plans import catch_up, dimensions, merges, reload, staging
 from skyledger.plans.extraction import QUARANTINED_RESPONSES
+from skyledger.plans.steps import BatchRefused
 from skyledger.schemas import (
     DIM_CITY,
     DIM_CONDITIONS,
@@ -199,10 +200,10 @@ def test_a_table_keeps_the_block_length_that_it_started_with(spark, odd_dir, war
     def blocks():
         return Warehouse(spark, warehouse_dir).current().manifest.blocks[FACTS.name]
 
-    with changed_settings(spark, {DAYS_PER_BLOCK_SETTING: 1}):
-        merges.rolling_window_merge(spark, odd_dir, warehouse_dir, run_date=date(2025, 1, 2))
+    merges.rolling_window_merge(spark, odd_dir, warehouse_dir, run_date=date(2025, 1, 2))
     first = blocks()
-    merges.rolling_window_merge(spark, odd_dir, warehouse_dir, run_date=date(2025, 1, 3))
+    with changed_settings(spark, {DAYS_PER_BLOCK_SETTING: 64}):
+        merges.rolling_window_merge(spark, odd_dir, warehouse_dir, run_date=date(2025, 1, 3))
     assert (len(first), len(blocks()), len(first.items() & blocks().items())) == (5, 6, 1)
     merged = merges.merge_fact(spark, odd_dir, warehouse_dir)
     at_once = merges.merge_fact(spark, odd_dir).drop("temperature_id", "merge_action")
@@ -224,9 +225,15 @@ def test_a_replay_resumes_without_applying_a_run_twice(spark, odd_dir, warehouse
     assert_as_defined(job, job(spark, odd_dir, warehouse_dir), odd_dir)
 
 
-def test_a_strict_merge_refuses_a_batch_with_conflicts(spark, odd_dir):
-    with pytest.raises(merges.BatchRefused):
-        merges.merge_fact(spark, odd_dir, strict=True)
+@pytest.mark.parametrize(
+    "job",
+    [merges.merge_fact, merges.rolling_window_merge, merges.incremental_load, reload.warehouse_reload],
+)
+def test_a_strict_load_refuses_a_batch_with_conflicts(spark, odd_dir, warehouse_dir, job):
+    with pytest.raises(BatchRefused):
+        job(spark, odd_dir, warehouse_dir, strict=True)
+    old, now = open_tables(spark, odd_dir), open_tables(spark, warehouse_dir)
+    assert now.fingerprint(*STAR_TABLES) == old.fingerprint(*STAR_TABLES)
 
 
 def test_the_verdict_on_a_batch_is_published(spark, odd_dir, empty_dir, warehouse_dir):
