@@ -26,7 +26,8 @@ def reconcile_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         latest_per_key(rows, _KEY, ["id"]).select(*_KEY, F.struct("temp", "condition").alias(side))
         for side, rows in (("old", _stored(source)), ("new", _staged(source)))
     )
-    placed = source.read(STAGING).dropna(subset="country").selectExpr("city AS city_name").distinct()
+    with_country = source.read(STAGING).dropna(subset="country")
+    placed = with_country.selectExpr("city AS city_name").distinct()
     is_lost, lost_date = F.isnull("new"), F.when(F.isnull("new"), F.col("full_date"))
     return (
         old.join(new.join(placed, "city_name", "left_semi"), _KEY, "full_outer")

@@ -103,8 +103,8 @@ def updated(
     def value(column: str) -> Column:
         if column in table.key or column not in incoming.columns:
             return F.col(column)
-        replaces = is_newer if column in order_by else takes_new
-        return F.when(replaces, F.col(f"new.{column}")).otherwise(F.col(f"old.{column}")).alias(column)
+        replaced = F.when(is_newer if column in order_by else takes_new, F.col(f"new.{column}"))
+        return replaced.otherwise(F.col(f"old.{column}")).alias(column)
 
     is_newer = F.col("is_incoming") & (order("new") > order("old"))
     takes_new = is_newer if only_newer else F.col("is_incoming")

@@ -28,7 +28,7 @@ _PAIRS = pa.schema({"id": pa.int64(), "other": pa.int64(), "distance": pa.float6
 def nearest_neighbours(
     points: DataFrame, count: int, scratch: Scratch, trees: int = 16, cell_size: int = 192
 ) -> DataFrame:
-    """For each point (`id`, `vector`), `count` near others: `rank`, `other` and the true `distance`.
+    """For each point (`id`, `vector`), `count` near others: `rank`, `other` and `distance`.
 
     A neighbour is missed only if every tree parts it from the point. In twelve dimensions, the
     defaults put well over nine in ten within 1.1 times the distance of the true one of their rank.
@@ -36,7 +36,8 @@ def nearest_neighbours(
     """
     size, dimensions = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     dimensions = dimensions or 1
-    rotations = np.linalg.qr(np.random.default_rng(0).normal(size=(trees, dimensions, dimensions)))[0]
+    random = np.random.default_rng(0)
+    rotations, _ = np.linalg.qr(random.normal(size=(trees, dimensions, dimensions)))
     homes = points.select("id", "vector", F.explode(F.lit(list(range(trees)))).alias("tree"))
     homes = homes.withColumn("cell", F.col("tree").cast("bigint"))
     for level, slabs in enumerate(slabs_per_level(size, max(cell_size, 4 * count))):

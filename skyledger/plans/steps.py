@@ -175,7 +175,7 @@ def _merged_facts(
     only_newer: bool,
     remarks: dict[str, Column],
 ) -> tuple[DataFrame, set[int] | None]:
-    """The touched blocks' facts after the upsert, and those blocks. New ids count on without gaps."""
+    """The touched blocks' facts after the upsert, and those blocks. New ids have no gaps."""
     table = TRACED_FACTS
     load.create(table)
     aggregates = (remark.alias(name) for name, remark in remarks.items())

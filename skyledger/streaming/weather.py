@@ -105,7 +105,8 @@ def _update_means(load: Load, temps: DataFrame) -> None:
     key = LATEST_TEMPS.key
     latest = load.scratch.materialize(latest_per_key(temps, key, ["id"]))
     blocks = touched_blocks(load, LATEST_TEMPS, latest)
-    log_changes(load, LATEST_TEMPS, newer_rows(latest, load.read(LATEST_TEMPS, blocks), key, ["id"]))
+    corrections = newer_rows(latest, load.read(LATEST_TEMPS, blocks), key, ["id"])
+    log_changes(load, LATEST_TEMPS, corrections)
     dates = latest.select("date").distinct()
     days = load.read(LATEST_TEMPS, blocks).join(dates, "date", "left_semi").groupBy("date")
     means = days.agg(F.count("*").alias("city_count"), F.avg("temp").alias("avg_temp"))

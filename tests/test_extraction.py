@@ -150,6 +150,7 @@ def test_landed_files_give_the_observations_of_their_responses(spark, odd_dir, t
     deliveries = read_table(spark, odd_dir, API_RESPONSES)
     deliveries.write.partitionBy("run_date").json(folder)
     ledger = ingest_landing_folder(spark, folder, warehouse)
-    assert rows_of(ledger, "run_date", "line_count") == rows_of(deliveries.groupBy("run_date").count())
+    lines_per_run = rows_of(deliveries.groupBy("run_date").count())
+    assert rows_of(ledger, "run_date", "line_count") == lines_per_run
     ingested = read_table(spark, warehouse, INGESTED_OBSERVATIONS).drop("fetched_at", "run_date")
     assert_as_defined(extract_observations, ingested, odd_dir)

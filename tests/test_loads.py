@@ -227,7 +227,12 @@ def test_a_replay_resumes_without_applying_a_run_twice(spark, odd_dir, warehouse
 
 @pytest.mark.parametrize(
     "job",
-    [merges.merge_fact, merges.rolling_window_merge, merges.incremental_load, reload.warehouse_reload],
+    [
+        merges.merge_fact,
+        merges.rolling_window_merge,
+        merges.incremental_load,
+        reload.warehouse_reload,
+    ],
 )
 def test_a_strict_load_refuses_a_batch_with_conflicts(spark, odd_dir, warehouse_dir, job):
     with pytest.raises(BatchRefused):

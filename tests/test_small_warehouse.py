@@ -1,4 +1,4 @@
-"""One tiny warehouse, and what the loads, audits, filters and reports make of it, worked by hand."""
+"""One tiny warehouse, and what loads, audits, filters and reports make of it, worked by hand."""
 
 import math
 from datetime import date

@@ -20,11 +20,11 @@ from tests.support import (
     write_tables,
 )
 
-START = date(2024, 1, 1)
+START, FETCHED = date(2024, 1, 1), datetime(2030, 1, 1)
 
 
 def staged(row_id, day_no, temp, city="Alba"):
-    return row_id, city, "Varendor", START + timedelta(day_no), temp, "Fair", "", datetime(2030, 1, 1)
+    return row_id, city, "Varendor", START + timedelta(day_no), temp, "Fair", "", FETCHED
 
 
 def deliver(folder, table, name, rows):
@@ -32,7 +32,8 @@ def deliver(folder, table, name, rows):
 
 
 def temps_in(spark, warehouse_dir):
-    return [temp for *_, temp in rows_of(read_table(spark, warehouse_dir, FACTS), *FACTS.key, "temp")]
+    facts = read_table(spark, warehouse_dir, FACTS)
+    return [temp for *_, temp in rows_of(facts, *FACTS.key, "temp")]
 
 
 @pytest.fixture
@@ -145,7 +146,7 @@ def test_a_window_merge_writes_its_days_and_numbers_without_gaps(spark, tmp_path
     assert new_ids == [(n,) for n in range(1219, 1239)]
 
 
-def test_stored_cities_that_differ_only_in_case_keep_their_histories(spark, tmp_path, warehouse_dir):
+def test_cities_that_differ_only_in_case_keep_their_histories(spark, tmp_path, warehouse_dir):
     write_series(tmp_path, {"Alba": [1], "ALBA": [2], "Brava": [3]})
     names = ["Alba", "Alba", "ALBA", "alba", "BRAVA ", "BRAVA ", "Cinza", "Cinza", "cinza"]
     rows = [staged(n, 0, 10.0 + n, name) for n, name in enumerate(names)]
