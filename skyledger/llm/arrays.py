@@ -6,7 +6,7 @@ there are lists.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -109,14 +109,14 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
     yield from rest
 
 
-def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive batches, joined until they have `min_bytes`."""
+def gathered(batches: Iterable, min_bytes: int, join: Callable = pa.concat_batches) -> Iterator:
+    """Consecutive batches or arrays, joined until they have `min_bytes`."""
     held, size = [], 0
     for batch in filter(len, batches):
         held.append(batch)
         size += batch.nbytes
         if size >= min_bytes:
-            joined, held, size = pa.concat_batches(held), [], 0
+            joined, held, size = join(held), [], 0
             yield joined
     if held:
-        yield pa.concat_batches(held)
+        yield join(held)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import starmap
 from math import ceil
 
 import numpy as np
@@ -36,6 +37,7 @@ Tiles = Iterator[tuple[np.ndarray, np.ndarray]]
 
 _POSTINGS_PER_SHARD = 2**20
 _POSTING_BYTES_AT_ONCE = 2**24
+_PAIR_BYTES_AT_ONCE = 2**16
 
 # A bucket is hot if one task has this many postings for it at once.
 _HOT_POSTINGS = 16
@@ -116,14 +118,18 @@ def unsettled_members(members: DataFrame, components: DataFrame, work: Workspace
     return labelled.join(mixed, "bucket").withColumn("probe", is_probe).drop("largest")
 
 
-def open_pairs(batch: pa.RecordBatch, tiles: Tiles) -> Tiles:
-    """For each tile of unsettled members, both ends of its pairs from different components."""
+def open_pairs(batch: pa.RecordBatch, tiles: Tiles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the unsettled members' pairs from different components, small tiles together."""
     item, component = batch["item"].to_numpy(), batch["component"].to_numpy()
     is_probe = batch["probe"].to_numpy(False)
-    for probes, members in tiles:
+
+    def pairs_of(probes: np.ndarray, members: np.ndarray) -> np.ndarray:
         once = ~is_probe[members] | (item[probes, None] > item[members])
         these, those = np.nonzero(once & (component[probes, None] != component[members]))
-        yield probes[these], members[those]
+        return np.array([probes[these], members[those]]).T
+
+    for pairs in gathered(starmap(pairs_of, tiles), _PAIR_BYTES_AT_ONCE, np.concatenate):
+        yield pairs[:, 0], pairs[:, 1]
 
 
 def compare_in_tiles(
@@ -156,7 +162,7 @@ def compare_in_tiles(
 
 def _compared(batches: Batches, compare: Callable[[pa.RecordBatch, Tiles], Batches]) -> Batches:
     for batch in whole_groups(batches, "bucket", "tile"):
-        yield from gathered(compare(batch, _tiles(batch)), 2**16)
+        yield from gathered(compare(batch, _tiles(batch)), _PAIR_BYTES_AT_ONCE)
 
 
 def _tiles(batch: pa.RecordBatch) -> Tiles:

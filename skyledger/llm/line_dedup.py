@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cache, partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import scramble, text_batches, utf8
+from skyledger.llm.arrays import offsets_of, scramble, text_batches, text_slices, utf8
 from skyledger.llm.buckets import (
     Batches,
     Tiles,
@@ -25,7 +26,9 @@ from skyledger.llm.buckets import (
 from skyledger.llm.components import connected_components, with_components
 from skyledger.llm.corpus import Workspace, one_row_per_id, unused_name
 
+_SPACES = " \t\r\n"
 _SLICE_BYTES = 2**18
+_BITMAP_BITS = 2**12
 _REMEMBERED_LINES = 2**19
 _EMPTY = np.iinfo(np.uint32).max
 
@@ -103,7 +106,9 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
 
 
 def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\r\n"))
+    # Trimming walks the whole string, so it is kept for the few that need it.
+    edges = (text.startswith(space) | text.endswith(space) for space in _SPACES)
+    return F.when(reduce(or_, edges), F.btrim(text, F.lit(_SPACES))).otherwise(text)
 
 
 def _texts_at(firsts: DataFrame, named: DataFrame) -> DataFrame:
@@ -163,26 +168,30 @@ def _unseen(batches: Batches) -> Batches:
         yield batch.take(np.fromiter(fresh.values(), np.int64))
 
 
-def _signatures(lines: pa.Array, shingle_chars: int, steps: np.ndarray) -> np.ndarray:
-    """MinHash by one permutation with optimal densification (Shrivastava, 2017).
-
-    Every shingle is hashed once, into one of the line's bins, which keeps its smallest. An empty
-    bin copies the first filled one in an order of its own; `steps[n]` leads to the n-th of those.
-    """
-    n_bins = len(steps)
+def _shingle_hashes(lines: pa.Array, shingle_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 31-bit hash of each shingle of the lines, repeats included, and how many each line has."""
     data, _ = utf8(pc.utf8_rpad(lines, shingle_chars, "\n"))
     characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     lengths = np.maximum(pc.utf8_length(lines).to_numpy(), shingle_chars)
-
     hashes = np.zeros(len(characters), np.uint32)
     for shift in range(shingle_chars):
         hashes[: len(hashes) - shift] += characters[shift:]
         hashes *= 0x9E3779B1
         hashes ^= hashes >> 15
-    cells = np.repeat(np.arange(len(lines)) * n_bins, lengths)
+    past_the_end = offsets_of(lengths)[1:, None] - np.arange(1, shingle_chars)
+    return np.delete(hashes, past_the_end.ravel()) >> 1, lengths - shingle_chars + 1
+
+
+def _signatures(lines: pa.Array, shingle_chars: int, steps: np.ndarray) -> np.ndarray:
+    """MinHash by one permutation with optimal densification (Shrivastava, 2017).
+
+    Every shingle is hashed once, into one of the line's bins, which keeps its smallest. An empty
+    bin copies the first filled one in an order of its own; `steps[n]` leads to the n-th of those.
+    """
+    n_bins = len(steps)
+    hashes, counts = _shingle_hashes(lines, shingle_chars)
+    cells = np.repeat(np.arange(len(lines)) * n_bins, counts)
     cells += (hashes & 0xFFFF) * n_bins >> 16
-    hashes >>= 1
-    hashes[(np.cumsum(lengths)[:, None] - np.arange(1, shingle_chars)).ravel()] = _EMPTY
     bins = np.full(len(lines) * n_bins, _EMPTY, np.uint32)
     np.minimum.at(bins, cells, hashes)
 
@@ -197,25 +206,56 @@ def _signatures(lines: pa.Array, shingle_chars: int, steps: np.ndarray) -> np.nd
     return signatures
 
 
-def _shingles(line: str, shingle_chars: int) -> set[str]:
-    return {line[n : n + shingle_chars] for n in range(max(1, len(line) - shingle_chars + 1))}
+class _Comparer:
+    """Exact comparisons among some lines, and a quick test that spares most of them.
+
+    Each shingle sets one bit of its line's bitmap. Two bitmaps differ in no more bits than their
+    sets differ in shingles, so the test never rejects a similar pair (Sandes et al., 2020).
+    """
+
+    def __init__(self, lines: pa.Array, shingle_chars: int, min_percent: int):
+        self._lines, self._shingle_chars, self._min_percent = lines, shingle_chars, min_percent
+        self._bitmaps = np.empty((len(lines), _BITMAP_BITS // 64), np.uint64)
+        self._counts = np.empty(len(lines), np.int64)
+        for rows in text_slices(lines, _SLICE_BYTES):
+            hashes, counts = _shingle_hashes(lines[rows], shingle_chars)
+            bits = np.zeros(len(counts) * _BITMAP_BITS, bool)
+            firsts = np.repeat(np.arange(0, len(bits), _BITMAP_BITS), counts)
+            bits[firsts + (hashes & _BITMAP_BITS - 1)] = True
+            self._bitmaps[rows] = np.packbits(bits).view(np.uint64).reshape(len(counts), -1)
+            self._counts[rows] = counts
+
+    def plausible(self, these: np.ndarray, those: np.ndarray) -> list[list[int]]:
+        """Those pairs of rows that may be similar."""
+        differing = np.bitwise_count(self._bitmaps[these] ^ self._bitmaps[those]).sum(axis=1)
+        allowed = (100 - self._min_percent) * (self._counts[these] + self._counts[those])
+        passes = (100 + self._min_percent) * differing <= allowed
+        return np.column_stack([these[passes], those[passes]]).tolist()
+
+    def similar(self, this: int, that: int) -> bool:
+        """Whether the sets of two rows reach the threshold."""
+        return is_similar(self._shingles(this), self._shingles(that), self._min_percent)
+
+    def _shingles(self, row: int) -> set[str]:
+        line, size = self._lines[row].as_py(), self._shingle_chars
+        return {line[n : n + size] for n in range(max(1, len(line) - size + 1))}
 
 
 def _similar_pairs(batches: Batches, shingle_chars: int, min_percent: int) -> Batches:
     for batch in batches:
-        verdicts = [
-            is_similar(_shingles(this, shingle_chars), _shingles(that, shingle_chars), min_percent)
-            for this, that in zip(batch["this"].to_pylist(), batch["that"].to_pylist())
-        ]
-        yield batch.select(["item", "other"]).filter(pa.array(verdicts, pa.bool_()))
+        lines = pa.concat_arrays([batch["this"], batch["that"]])
+        comparer, rows = _Comparer(lines, shingle_chars, min_percent), np.arange(len(batch))
+        pairs = comparer.plausible(rows, rows + len(batch))
+        linked = [this for this, that in pairs if comparer.similar(this, that)]
+        yield batch.select(["item", "other"]).take(pa.array(linked, pa.int64()))
 
 
 def _links_in_tiles(
     batch: pa.RecordBatch, tiles: Tiles, shingle_chars: int, min_percent: int
 ) -> Batches:
     """Links between components. A pair that earlier links here have connected is not compared."""
-    lines, component = batch["line"].to_pylist(), batch["component"].to_pylist()
-    parent: dict[int, int] = {}
+    comparer = _Comparer(batch["line"], shingle_chars, min_percent)
+    component, parent = batch["component"].to_pylist(), {}
 
     def root(row: int) -> int:
         while component[row] in parent:
@@ -223,10 +263,9 @@ def _links_in_tiles(
         return component[row]
 
     for these, those in open_pairs(batch, tiles):
-        shingles = cache(lambda row: _shingles(lines[row], shingle_chars))
-        for this, that in zip(these.tolist(), those.tolist()):
+        for this, that in comparer.plausible(these, those):
             roots = root(this), root(that)
-            if roots[0] != roots[1] and is_similar(shingles(this), shingles(that), min_percent):
+            if roots[0] != roots[1] and comparer.similar(this, that):
                 parent[max(roots)] = min(roots)
     ends = {"item": parent.keys(), "other": parent.values()}
     yield pa.record_batch({name: np.fromiter(nodes, np.int64) for name, nodes in ends.items()})

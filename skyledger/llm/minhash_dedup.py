@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import (
     binaries,
-    gathered,
     offsets_of,
     ranges,
     run_starts,
@@ -216,9 +215,8 @@ def _colliding_pairs(pairs: DataFrame, sketches: DataFrame, collide: _PairTest)
 
 def _colliding_in_tiles(batch: pa.RecordBatch, tiles: Tiles, collide: _PairTest) -> Batches:
     sets = batch.select(["item", "n_shingles", "sketch"])
-    ends = (pa.record_batch({"this": this, "that": that}) for this, that in open_pairs(batch, tiles))
-    for pairs in gathered(ends, 2**18):
-        these, those = sets.take(pairs["this"]), sets.take(pairs["that"])
+    for ends in open_pairs(batch, tiles):
+        these, those = map(sets.take, ends)
         items = these["item"].to_numpy(), those["item"].to_numpy()
         found = pa.record_batch({"item": np.maximum(*items), "other": np.minimum(*items)})
         yield found.filter(collide(these, those))
