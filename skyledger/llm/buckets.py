@@ -7,9 +7,8 @@ compare are the pairs of a bucket that those links have not connected.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import starmap
 from math import ceil
 
 import numpy as np
@@ -37,7 +36,8 @@ Tiles = Iterator[tuple[np.ndarray, np.ndarray]]
 
 _POSTINGS_PER_SHARD = 2**20
 _POSTING_BYTES_AT_ONCE = 2**24
-_PAIR_BYTES_AT_ONCE = 2**16
+_TILE_BYTES_AT_ONCE = 2**21
+_PAIRS_AT_ONCE = 2**12
 
 # A bucket is hot if one task has this many postings for it at once.
 _HOT_POSTINGS = 16
@@ -92,16 +92,15 @@ def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return with_other.join(values.toDF("item", "this"), "item")
 
 
-def is_similar(this: set, that: set, min_percent: int) -> bool:
-    """Whether the Jaccard similarity of two sets reaches the threshold, decided in integers."""
-    common = len(this & that)
-    return 100 * common >= min_percent * (len(this) + len(that) - common)
+def is_similar(common: int, total: int, min_percent: int) -> bool:
+    """Whether two sets with `total` members between them reach a Jaccard similarity, in integers."""
+    return 100 * common >= min_percent * (total - common)
 
 
 def unsettled_members(members: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
     """The buckets that, without their heads, still span several components, ready for tiling.
 
-    The probes are the members outside their bucket's largest component. Every pair from different
+    The probes are the members outside their bucket's `largest` component. Every pair from different
     components has one, so two copies in a connected group are never compared.
     """
     rest = members.where("item != head AND size > 2").select("bucket", "item")
@@ -114,22 +113,51 @@ def unsettled_members(members: DataFrame, components: DataFrame, work: Workspace
         .withColumn("n_probes", F.col("size") - F.col("largest.count"))
         .where("n_probes > 0")
     )
-    is_probe = F.col("component") != F.col("largest.component")
-    return labelled.join(mixed, "bucket").withColumn("probe", is_probe).drop("largest")
+    in_mixed = labelled.join(mixed.withColumn("largest", F.col("largest.component")), "bucket")
+    return in_mixed.withColumn("probe", F.col("component") != F.col("largest"))
 
 
-def open_pairs(batch: pa.RecordBatch, tiles: Tiles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows of the unsettled members' pairs from different components, small tiles together."""
+def open_pairs(batch: pa.RecordBatch, tiles: Tiles) -> Iterator[np.ndarray]:
+    """The pairs of rows from different components in the tiles, a few thousand at a time."""
     item, component = batch["item"].to_numpy(), batch["component"].to_numpy()
     is_probe = batch["probe"].to_numpy(False)
 
-    def pairs_of(probes: np.ndarray, members: np.ndarray) -> np.ndarray:
-        once = ~is_probe[members] | (item[probes, None] > item[members])
-        these, those = np.nonzero(once & (component[probes, None] != component[members]))
-        return np.array([probes[these], members[those]]).T
+    def strips() -> Iterator[np.ndarray]:
+        for all_probes, members in tiles:
+            step = 1 + _PAIRS_AT_ONCE // (1 + len(members))
+            for start in range(0, len(all_probes), step):
+                probes = all_probes[start : start + step]
+                once = ~is_probe[members] | (item[probes, None] > item[members])
+                these, those = np.nonzero(once & (component[probes, None] != component[members]))
+                yield np.array([probes[these], members[those]]).T
 
-    for pairs in gathered(starmap(pairs_of, tiles), _PAIR_BYTES_AT_ONCE, np.concatenate):
-        yield pairs[:, 0], pairs[:, 1]
+    return gathered(strips(), 16 * _PAIRS_AT_ONCE, np.concatenate)
+
+
+def spanning_links(
+    batch: pa.RecordBatch, pairs: Iterable[np.ndarray], similar: Callable[[int, int], bool]
+) -> pa.RecordBatch:
+    """Links between the components of similar rows. A pair that is connected by then is skipped."""
+    component, parent = batch["component"].to_pylist(), {}
+
+    def root(row: int) -> int:
+        while component[row] in parent:
+            component[row] = parent[component[row]]
+        return component[row]
+
+    for some in pairs:
+        for this, that in some.tolist():
+            roots = root(this), root(that)
+            if roots[0] != roots[1] and similar(this, that):
+                parent[max(roots)] = min(roots)
+    ends = {"item": parent.keys(), "other": parent.values()}
+    return pa.record_batch({name: np.fromiter(nodes, np.int64) for name, nodes in ends.items()})
+
+
+def stacked_ends(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The values of `with_both_ends` in one array, and each pair as its two rows in that."""
+    both = pa.concat_arrays([batch["this"], batch["that"]])
+    return both, np.arange(len(both)).reshape(2, -1).T
 
 
 def compare_in_tiles(
@@ -161,8 +189,14 @@ def compare_in_tiles(
 
 
 def _compared(batches: Batches, compare: Callable[[pa.RecordBatch, Tiles], Batches]) -> Batches:
-    for batch in whole_groups(batches, "bucket", "tile"):
-        yield from gathered(compare(batch, _tiles(batch)), _PAIR_BYTES_AT_ONCE)
+    for batch in whole_groups(_in_slices(batches), "bucket", "tile"):
+        yield from gathered(compare(batch, _tiles(batch)), 16 * _PAIRS_AT_ONCE)
+
+
+def _in_slices(batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        step = ceil(len(batch) * _TILE_BYTES_AT_ONCE / batch.nbytes)
+        yield from (batch[start : start + step] for start in range(0, len(batch), step))
 
 
 def _tiles(batch: pa.RecordBatch) -> Tiles:

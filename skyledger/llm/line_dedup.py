@@ -20,6 +20,8 @@ from skyledger.llm.buckets import (
     is_similar,
     open_pairs,
     shared_buckets,
+    spanning_links,
+    stacked_ends,
     unsettled_members,
     with_both_ends,
 )
@@ -225,16 +227,17 @@ class _Comparer:
             self._bitmaps[rows] = np.packbits(bits).view(np.uint64).reshape(len(counts), -1)
             self._counts[rows] = counts
 
-    def plausible(self, these: np.ndarray, those: np.ndarray) -> list[list[int]]:
+    def plausible(self, pairs: np.ndarray) -> np.ndarray:
         """Those pairs of rows that may be similar."""
-        differing = np.bitwise_count(self._bitmaps[these] ^ self._bitmaps[those]).sum(axis=1)
-        allowed = (100 - self._min_percent) * (self._counts[these] + self._counts[those])
-        passes = (100 + self._min_percent) * differing <= allowed
-        return np.column_stack([these[passes], those[passes]]).tolist()
+        these, those = self._bitmaps[pairs.T]
+        allowed = (100 - self._min_percent) * self._counts[pairs].sum(axis=1)
+        differing = np.bitwise_count(these ^ those).sum(axis=1)
+        return pairs[(100 + self._min_percent) * differing <= allowed]
 
     def similar(self, this: int, that: int) -> bool:
         """Whether the sets of two rows reach the threshold."""
-        return is_similar(self._shingles(this), self._shingles(that), self._min_percent)
+        these, those = self._shingles(this), self._shingles(that)
+        return is_similar(len(these & those), len(these) + len(those), self._min_percent)
 
     def _shingles(self, row: int) -> set[str]:
         line, size = self._lines[row].as_py(), self._shingle_chars
@@ -243,29 +246,14 @@ class _Comparer:
 
 def _similar_pairs(batches: Batches, shingle_chars: int, min_percent: int) -> Batches:
     for batch in batches:
-        lines = pa.concat_arrays([batch["this"], batch["that"]])
-        comparer, rows = _Comparer(lines, shingle_chars, min_percent), np.arange(len(batch))
-        pairs = comparer.plausible(rows, rows + len(batch))
-        linked = [this for this, that in pairs if comparer.similar(this, that)]
+        lines, pairs = stacked_ends(batch)
+        comparer = _Comparer(lines, shingle_chars, min_percent)
+        linked = [pair[0] for pair in comparer.plausible(pairs).tolist() if comparer.similar(*pair)]
         yield batch.select(["item", "other"]).take(pa.array(linked, pa.int64()))
 
 
 def _links_in_tiles(
     batch: pa.RecordBatch, tiles: Tiles, shingle_chars: int, min_percent: int
 ) -> Batches:
-    """Links between components. A pair that earlier links here have connected is not compared."""
     comparer = _Comparer(batch["line"], shingle_chars, min_percent)
-    component, parent = batch["component"].to_pylist(), {}
-
-    def root(row: int) -> int:
-        while component[row] in parent:
-            component[row] = parent[component[row]]
-        return component[row]
-
-    for these, those in open_pairs(batch, tiles):
-        for this, that in comparer.plausible(these, those):
-            roots = root(this), root(that)
-            if roots[0] != roots[1] and comparer.similar(this, that):
-                parent[max(roots)] = min(roots)
-    ends = {"item": parent.keys(), "other": parent.values()}
-    yield pa.record_batch({name: np.fromiter(nodes, np.int64) for name, nodes in ends.items()})
+    yield spanning_links(batch, map(comparer.plausible, open_pairs(batch, tiles)), comparer.similar)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, starmap
 from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from skyledger.llm.buckets import (
     is_similar,
     open_pairs,
     shared_buckets,
+    spanning_links,
+    stacked_ends,
     unsettled_members,
     with_both_ends,
     with_bucket_totals,
@@ -41,7 +44,16 @@ from skyledger.operators.joins import look_up
 
 _SLICE_BYTES = 2**19
 _SIGNED = "doc_id long, n_shingles long, digest binary, signature binary, sketch binary"
-_PairTest = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
+_LINKS = "item long, other long"
+
+# In a tile of texts, so many shingles count as one more member.
+_SHINGLES_PER_MEMBER = 256
+
+
+class _Rule(NamedTuple):
+    shingle_words: int
+    min_percent: int
+    min_matches: int
 
 
 def near_duplicate_documents(
@@ -50,7 +62,7 @@ def near_duplicate_documents(
     min_percent: int = 80,
     coordinates: int = 128,
     miss_probability: float = 1e-6,
-    tile_size: int = 256,
+    tile_size: int = 1024,
 ) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of `min_percent` or more.
 
@@ -82,18 +94,11 @@ def near_duplicate_documents(
         )
         prefixes = work.materialize(_prefix_lists(postings, min_matches, work))
         sketches = signed.select(F.col("doc_id").alias("item"), "n_shingles", "sketch")
-        collide = partial(_collide, min_matches=min_matches, min_percent=min_percent)
-        confirm = partial(_confirmed, texts, shingle_words, min_percent, work)
-
-        with_heads = _colliding_pairs(head_pairs(prefixes), sketches, collide)
-        components = connected_components(confirm(with_heads), work)
-        others = compare_in_tiles(
-            unsettled_members(prefixes, components, work).join(sketches, "item"),
-            partial(_colliding_in_tiles, collide=collide),
-            "item long, other long",
-            tile_size,
-        )
-        links = confirm(others.distinct())
+        rule = _Rule(shingle_words, min_percent, min_matches)
+        links = _links_to_heads(head_pairs(prefixes), sketches, texts, rule, work)
+        components = connected_components(links, work)
+        unsettled = unsettled_members(prefixes, components, work)
+        links = _links_among(unsettled, sketches, texts, rule, tile_size, work)
         if not links.isEmpty():
             components = connected_components(links.union(components), work)
 
@@ -126,39 +131,46 @@ def match_threshold(coordinates: int, similarity: float, miss_probability: float
     return max(1, sum(at_most <= miss_probability for at_most in accumulate(chances)))
 
 
-def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each shingle of the texts, repeats included, and the texts' offsets in them."""
+def _shingles(texts: pa.Array, size: int) -> tuple[pa.Array, Iterator[np.ndarray], np.ndarray]:
+    """The texts' distinct words, their shingles with repeats, and the texts' offsets in those.
+
+    The shingles come as one array per word in them, which numbers the words from 1; 0 is no word.
+    """
     by_text = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     pieces = by_text.flatten().cast(pa.large_binary())
     is_word = pc.binary_length(pieces).to_numpy() > 0
     word_offsets = offsets_of(is_word)[by_text.offsets.to_numpy()]
     words = pieces.filter(is_word).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(False)), np.uint64)
-    hashes = hashes[words.indices.to_numpy()]
+    numbers = words.indices.to_numpy() + 1
 
     n_words = np.diff(word_offsets)
-    counts = np.maximum(n_words - shingle_words + 1, n_words > 0)
+    counts = np.maximum(n_words - size + 1, n_words > 0)
     starts, ends = ranges(word_offsets[:-1], counts), np.repeat(word_offsets[1:], counts)
-    shingles = np.zeros(len(starts), np.uint64)
-    for step in range(shingle_words):
-        word = hashes.take(starts + step, mode="clip") * (starts + step < ends)
-        shingles = scramble(shingles + word)
-    return shingles, offsets_of(counts)
+    columns = (numbers.take(starts + n, mode="clip") * (starts + n < ends) for n in range(size))
+    return words.dictionary, columns, offsets_of(counts)
+
+
+def _as_sets(shingles: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    in_order = map(np.sort, np.split(shingles, offsets[1:-1]))
+    return [own[run_starts(own)] for own in in_order]
 
 
 def _signed(batches: Batches, shingle_words: int, coordinates: int) -> Batches:
     """Per text: its set's size and digest, its signature, and one byte of each coordinate."""
     multipliers = scramble(np.arange(1, coordinates + 1)) | 1
     for batch in text_batches(batches, _SLICE_BYTES):
-        shingles, offsets = _shingle_hashes(batch["text"], shingle_words)
+        words, columns, offsets = _shingles(batch["text"], shingle_words)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [b"", *words.to_numpy(False)]), np.uint64)
+        shingles = np.zeros(offsets[-1], np.uint64)
+        for column in columns:
+            shingles = scramble(shingles + hashes[column])
         filled = np.flatnonzero(np.diff(offsets))
         signatures = np.zeros((len(batch), coordinates), np.uint64)
         for coordinate, multiplier in enumerate(multipliers):
             permuted = shingles * multiplier
             signatures[filled, coordinate] = np.minimum.reduceat(permuted, offsets[filled])
         values = scramble((signatures + multipliers).ravel())
-        in_order = map(np.sort, np.split(shingles, offsets[1:-1]))
-        sets = [hashes[run_starts(hashes)] for hashes in in_order]
+        sets = _as_sets(shingles, offsets)
         bounds = np.arange(len(batch) + 1) * coordinates
         yield pa.record_batch(
             {
@@ -190,57 +202,102 @@ def _prefix_lists(postings: DataFrame, min_matches: int, work: Workspace) -> Dat
     return with_bucket_totals(short).where("size > 1")
 
 
-def _collide(
-    these: pa.RecordBatch, those: pa.RecordBatch, min_matches: int, min_percent: int
-) -> np.ndarray:
-    """Whether pairs of sets have enough collisions, and sizes that allow the similarity.
-
-    Sketches agree wherever the signatures do, so they never count too few.
-    """
-    sketches = [utf8(sets["sketch"])[0].reshape(len(sets), -1) for sets in (these, those)]
-    sizes = [sets["n_shingles"].to_numpy() for sets in (these, those)]
-    enough = np.count_nonzero(sketches[0] == sketches[1], axis=1) >= min_matches
-    return enough & (100 * np.minimum(*sizes) >= min_percent * np.maximum(*sizes))
-
+def _links_to_heads(
+    pairs: DataFrame, sketches: DataFrame, texts: DataFrame, rule: _Rule, work: Workspace
+) -> DataFrame:
+    """Those of the pairs that collide often enough and are then confirmed."""
 
-def _colliding_pairs(pairs: DataFrame, sketches: DataFrame, collide: _PairTest) -> DataFrame:
     def colliding(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            ends = (pa.RecordBatch.from_struct_array(batch[end]) for end in ("this", "that"))
-            yield batch.select(["item", "other"]).filter(collide(*ends))
+            sets, rows = stacked_ends(batch)
+            passed = _colliding(pa.RecordBatch.from_struct_array(sets), rule, rows)
+            yield batch.select(["item", "other"]).take(passed[:, 0])
+
+    def confirmed(batches: Batches) -> Batches:
+        for batch in text_batches(batches, _SLICE_BYTES, "this"):
+            both, rows = stacked_ends(batch)
+            verdicts = list(starmap(_FullSets(both, rule).similar, rows.tolist()))
+            yield batch.select(["item", "other"]).filter(pa.array(verdicts))
+
+    sketched = with_both_ends(pairs, sketches.select("item", F.struct("n_shingles", "sketch")))
+    candidates = work.materialize(sketched.mapInArrow(colliding, _LINKS))
+    ends = candidates.select(F.explode(F.array("item", "other")).alias("item"))
+    written_out = with_both_ends(candidates, _texts_of(ends, texts, work))
+    return work.materialize(written_out.mapInArrow(confirmed, _LINKS))
+
+
+def _links_among(
+    unsettled: DataFrame,
+    sketches: DataFrame,
+    texts: DataFrame,
+    rule: _Rule,
+    tile_size: int,
+    work: Workspace,
+) -> DataFrame:
+    """The links between the components of unsettled members, without listing their pairs.
 
-    both = with_both_ends(pairs, sketches.select("item", F.struct("n_shingles", "sketch")))
-    return both.mapInArrow(colliding, "item long, other long")
+    Merging the lists only tells which members have a candidate. The many lists around one component
+    then become a single bucket of such members, where their texts meet.
+    """
 
+    def contested(batch: pa.RecordBatch, tiles: Tiles) -> Batches:
+        has_candidate = np.zeros(len(batch), bool)
+        for pairs in open_pairs(batch, tiles):
+            has_candidate[_colliding(batch, rule, pairs)] = True
+        yield batch.select(["largest", "item", "component"]).filter(has_candidate)
+
+    def confirmed(batch: pa.RecordBatch, tiles: Tiles) -> Batches:
+        candidates = (_colliding(batch, rule, pairs) for pairs in open_pairs(batch, tiles))
+        yield spanning_links(batch, candidates, _FullSets(batch["text"], rule).similar)
+
+    schema = "largest long, item long, component long"
+    found = compare_in_tiles(unsettled.join(sketches, "item"), contested, schema, tile_size)
+    members = work.materialize(
+        found.distinct()
+        .withColumnRenamed("largest", "bucket")
+        .withColumn("probe", F.col("component") != F.col("bucket"))
+        .join(sketches, "item")
+    )
+    weight = 1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER
+    totals = members.groupBy("bucket").agg(
+        F.sum(weight).alias("size"), F.sum(F.when(F.col("probe"), weight)).alias("n_probes")
+    )
+    sized = members.join(work.materialize(totals), "bucket")
+    written_out = sized.join(_texts_of(members, texts, work), "item")
+    return work.materialize(compare_in_tiles(written_out, confirmed, _LINKS, tile_size))
 
-def _colliding_in_tiles(batch: pa.RecordBatch, tiles: Tiles, collide: _PairTest) -> Batches:
-    sets = batch.select(["item", "n_shingles", "sketch"])
-    for ends in open_pairs(batch, tiles):
-        these, those = map(sets.take, ends)
-        items = these["item"].to_numpy(), those["item"].to_numpy()
-        found = pa.record_batch({"item": np.maximum(*items), "other": np.minimum(*items)})
-        yield found.filter(collide(these, those))
 
+def _texts_of(items: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    # The wanted ids grow with the corpus. Hashing them per partition spares sorting the texts.
+    wanted = items.select("item").distinct().hint("shuffle_hash")
+    return work.materialize(texts.toDF("item", "text").join(wanted, "item", "left_semi"))
 
-def _confirmed(
-    texts: DataFrame, shingle_words: int, min_percent: int, work: Workspace, pairs: DataFrame
-) -> DataFrame:
-    """The pairs whose sets of actual words are similar enough."""
-
-    def shingles(text: pa.Scalar) -> set[tuple[bytes, ...]]:
-        words = text.as_py().lower().split()
-        return set(zip(*(words[step:] for step in range(min(shingle_words, len(words))))))
-
-    def similar(batches: Batches) -> Batches:
-        for batch in batches:
-            both = zip(map(shingles, batch["this"]), map(shingles, batch["that"]))
-            verdicts = [is_similar(this, that, min_percent) for this, that in both]
-            yield batch.select(["item", "other"]).filter(pa.array(verdicts, pa.bool_()))
-
-    pairs = work.materialize(pairs)
-    if pairs.isEmpty():
-        return pairs
-    ends = pairs.select(F.explode(F.array("item", "other")).alias("doc_id")).distinct()
-    involved = work.materialize(texts.join(ends, "doc_id", "left_semi"))
-    both = with_both_ends(pairs, involved.select("doc_id", F.col("text").cast("binary")))
-    return work.materialize(both.mapInArrow(similar, "item long, other long"))
+
+def _colliding(sets: pa.RecordBatch, rule: _Rule, pairs: np.ndarray) -> np.ndarray:
+    """The pairs of rows that have enough collisions, and sizes that allow the similarity.
+
+    Sketches agree wherever the signatures do, so they never count too few.
+    """
+    these, those = utf8(sets["sketch"])[0].reshape(len(sets), -1)[pairs.T]
+    sizes = sets["n_shingles"].to_numpy()[pairs]
+    enough = np.count_nonzero(these == those, axis=1) >= rule.min_matches
+    return pairs[enough & (100 * sizes.min(axis=1) >= rule.min_percent * sizes.max(axis=1))]
+
+
+class _FullSets:
+    """The shingle sets of some texts, numbered without hashing so that comparisons are exact."""
+
+    def __init__(self, texts: pa.Array, rule: _Rule):
+        words, columns, offsets = _shingles(texts, rule.shingle_words)
+        numbers = next(columns).astype(np.int64)
+        for column in columns:
+            numbers = np.unique(numbers * (len(words) + 1) + column, return_inverse=True)[1]
+        self._sets, self._min_percent = _as_sets(numbers, offsets), rule.min_percent
+        self._holder = np.full(len(numbers) + len(words) + 1, -1)
+
+    def similar(self, this: int, that: int) -> bool:
+        """Whether the sets of two rows reach the threshold."""
+        these, those = self._sets[this], self._sets[that]
+        self._holder[these] = this
+        common = np.count_nonzero(self._holder[those] == this)
+        return is_similar(int(common), len(these) + len(those), self._min_percent)

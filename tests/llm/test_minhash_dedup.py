@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from skyledger.llm import minhash_dedup
+from skyledger.llm.corpus import Workspace
 from skyledger.llm.minhash_dedup import (
     drop_near_duplicates,
     match_threshold,
@@ -48,18 +48,21 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert rows_of(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
 
 
-def test_a_large_group_of_near_copies_needs_few_comparisons_each(spark):
-    real, compared = minhash_dedup._confirmed, []
+def test_a_large_group_needs_few_comparisons_and_its_outsiders_make_no_pairs(spark):
+    real, sizes = Workspace.materialize, []
 
-    def counting(*arguments):
-        compared.append(arguments[-1].count())
-        return real(*arguments)
+    def counting(work, rows):
+        stored = real(work, rows)
+        sizes.append(stored.count() if "other" in rows.columns else 0)
+        return stored
 
-    docs = documents(spark, ((n, edited(prose(0, 300), 2, n)) for n in range(600)))
-    with patch.object(minhash_dedup, "_confirmed", counting):
-        found = near_duplicate_documents(docs)
-    assert set(rows_of(found, "component_id")) == {(0,)}
-    assert sum(compared) < 6 * 600
+    # A hundred copies are edited so much that they are candidates of all others, but no links.
+    texts = [edited(prose(0, 300), 2 if n < 500 else 24, n) for n in range(600)]
+    with patch.object(Workspace, "materialize", counting):
+        found = near_duplicate_documents(documents(spark, enumerate(texts)), shingle_words=2)
+    expected = components_of({n: shingles(text, 2) for n, text in enumerate(texts)}, are_near)
+    assert dict(rows_of(found, "doc_id", "component_id")) == expected
+    assert sum(sizes) < 8 * 600
 
 
 def test_odd_rows_have_defined_results(spark):
