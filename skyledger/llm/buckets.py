@@ -62,7 +62,7 @@ def shared_buckets(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(4 * partitions, ceil(expected_postings / _POSTINGS_PER_SHARD))
     packed = ", ".join(["shard long", *(f"{name} binary" for name in (*fields.names, "kind"))])
-    counted = from_arrow_schema(fields).add("size", "long").add("head", "long").add("hot", "boolean")
+    counted = f"{from_arrow_schema(fields).toDDL()}, size long, head long, hot boolean"
     postings = work.materialize(
         rows.mapInArrow(lambda batches: _packed(post(batches), n_shards), packed)
         .groupBy("shard")
@@ -93,7 +93,7 @@ def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def is_similar(common: int, total: int, min_percent: int) -> bool:
-    """Whether two sets with `total` members between them reach a Jaccard similarity, in integers."""
+    """Whether two sets whose sizes add up to `total` reach a Jaccard similarity."""
     return 100 * common >= min_percent * (total - common)
 
 
@@ -206,7 +206,7 @@ def _tiles(batch: pa.RecordBatch) -> Tiles:
 
 
 def _grouped(buckets: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The order that sorts postings by bucket, and each bucket's start, size, least and greatest."""
+    """The postings' order by bucket, and each bucket's start, size, least and greatest item."""
     order = np.argsort(buckets)
     starts, items = run_starts(buckets[order]), items[order]
     extremes = (pick.reduceat(items, starts) for pick in (np.minimum, np.maximum))
@@ -231,7 +231,8 @@ def _packed(postings: Batches, n_shards: int) -> Batches:
         by_shard = np.argsort(shard, kind="stable")
         sent, shard = sent[by_shard], shard[by_shard]
         bounds = np.append(run_starts(shard), len(sent))
-        arrays = {name: binaries(batch[name].to_numpy()[sent], bounds) for name in batch.column_names}
+        fields = zip(batch.column_names, batch.columns)
+        arrays = {name: binaries(values.to_numpy()[sent], bounds) for name, values in fields}
         shards = shard[bounds[:-1]].astype(np.int64)
         yield pa.record_batch({"shard": shards, **arrays, "kind": binaries(kind[by_shard], bounds)})
 

@@ -66,7 +66,8 @@ def repeated_intervals(shards: Sequence[Transform], depth: int) -> tuple[np.ndar
         if remaining % _PASSES_PER_SKIP == 0:
             # A string that occurs once stays alone whatever is put before it.
             in_company = np.flatnonzero(~(boundary[:-1] & boundary[1:]))
-            interleave, boundary = interleave.take(in_company), np.append(boundary[in_company], True)
+            interleave = interleave.take(in_company)
+            boundary = np.append(boundary[in_company], True)
         interval = np.cumsum(boundary[:-1], dtype=np.int32)
 
     positions = np.concatenate([start + shard.suffixes for start, shard in zip(starts, shards)])

@@ -18,10 +18,10 @@ _EDGE_BYTES_AT_ONCE = 2**24
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """For links between `item` and `other`: each `item` with the smallest one it reaches.
 
-    That one is its `component`, and has no row itself. In every round, each task unites the edges
+    That one is its `component`, and has no row itself. In every pass, each task unites the edges
     that it holds into stars, and every edge then jumps over its parent. Edges are dealt out by
-    their child, so a giant component is spread over all tasks, and they never get more. Rounds are
-    stored in `work`, and their number grows with the logarithm of the longest path.
+    their child, so a giant component is spread over all tasks, and no pass adds any. Each pass is
+    stored in `work`; as many are needed as about the logarithm of the longest path.
     """
     ends = F.greatest("item", "other").alias("item"), F.least("item", "other").alias("component")
     edges = links.select(*ends)
@@ -39,13 +39,13 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
 
 
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """The rows with the `component` of their `item`, which is the item if nothing links it lower."""
+    """The rows with the `component` of their `item`, which for the smallest is the item."""
     labelled = rows.join(components, "item", "left")
     return labelled.withColumn("component", F.coalesce("component", "item"))
 
 
 def unite(these: np.ndarray, those: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Union-find over edges in memory: the sorted nodes, and the smallest node that each reaches."""
+    """Union-find over edges in memory: the sorted nodes, and the smallest that each reaches."""
     nodes, ends = np.unique(np.concatenate([these, those]), return_inverse=True)
     root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
     while (ends := ends[:, ends[0] != ends[1]]).size:

@@ -160,5 +160,6 @@ def _links_in_tiles(batch: pa.RecordBatch, tiles: Tiles, min_cosine: float) -> B
         if len(these):
             those = those[new]
             nodes, roots = unite(items[these], items[those])
-            n_links = np.bincount(np.searchsorted(nodes, items[these]), copies[those], len(nodes))
-            yield pa.record_batch({"item": nodes, "other": roots, "n_links": n_links.astype(np.int64)})
+            n_links = np.zeros(len(nodes), np.int64)
+            np.add.at(n_links, np.searchsorted(nodes, items[these]), copies[those])
+            yield pa.record_batch({"item": nodes, "other": roots, "n_links": n_links})

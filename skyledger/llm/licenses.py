@@ -1,4 +1,4 @@
-"""Finding licence names and notices with a positional index of their rare words, all in Spark SQL."""
+"""Finding licence names and notices by a positional index of their rare words, in Spark SQL."""
 
 from __future__ import annotations
 
@@ -22,8 +22,8 @@ _TEMPLATE_BITS = 40
 _START_BIAS = 2**32
 
 _ENTRY = """struct<
-    label: string, is_name: boolean, length: int, drift: int, votes: int, key_phrases: array<string>,
-    weights: array<struct<word: string, weight: double>>, total_weight: double>"""
+    label: string, is_name: boolean, length: int, drift: int, votes: int, total_weight: double,
+    key_phrases: array<string>, weights: array<struct<word: string, weight: double>>>"""
 
 
 def scan_licenses(

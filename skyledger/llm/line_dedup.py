@@ -48,9 +48,9 @@ def dedup_lines(
 
     Lines are trimmed, and linked if their sets of character shingles have a Jaccard similarity of
     `min_percent` or more; a line shorter than a shingle is one shingle. Equal lines are told by a
-    64-bit hash and reduced to one before any shuffle. Different ones meet if a band of their MinHash
-    signatures agrees, which the defaults make 99.9% sure at the threshold, and are then compared
-    exactly. Of a connected group, the line with the smallest `doc_id` and then position stays.
+    64-bit hash and reduced to one before any shuffle. Different ones meet if a band of their
+    MinHash signatures agrees, which the defaults make 99.9% sure at the threshold, and are then
+    compared exactly. Of a connected group, the line with the smallest `doc_id` and position stays.
 
     Returns the documents with a new `text` and the struct `output` of `n_lines` and `n_removed`,
     which replaces a column of that name; others pass through. Blank lines always stay, null and
@@ -133,6 +133,7 @@ def _rewritten(docs: DataFrame, split: Column, survivors: DataFrame, output: str
     )
     numbers = F.concat(F.coalesce(kept, F.array()), F.array_compact(exempt))
     n_lines, n_kept = (F.coalesce(F.array_size(c), F.lit(0)).cast("long") for c in (lines, kept))
+    counts = F.struct(n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_removed"))
     survivors = survivors.withColumnRenamed("survivors", kept)
     return (
         docs.join(survivors, docs["doc_id"] == survivors["doc_id"], "left")
@@ -140,7 +141,7 @@ def _rewritten(docs: DataFrame, split: Column, survivors: DataFrame, output: str
         .withColumn(lines, split)
         .withColumn(kept, F.sort_array(numbers))
         .withColumn("text", F.array_join(F.transform(kept, lambda n: F.col(lines)[n]), "\n"))
-        .withColumn(output, F.struct(n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_removed")))
+        .withColumn(output, counts)
         .drop(lines, kept)
     )
 

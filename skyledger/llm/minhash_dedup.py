@@ -64,7 +64,7 @@ def near_duplicate_documents(
     miss_probability: float = 1e-6,
     tile_size: int = 1024,
 ) -> DataFrame:
-    """Group documents whose sets of word shingles have a Jaccard similarity of `min_percent` or more.
+    """Group documents whose sets of word shingles reach a Jaccard similarity of `min_percent`.
 
     Words are split at ASCII white space with A-Z lower-cased, and a text with fewer words than a
     shingle is one shingle. Each distinct set is posted under every coordinate and value of its
@@ -160,7 +160,8 @@ def _signed(batches: Batches, shingle_words: int, coordinates: int) -> Batches:
     multipliers = scramble(np.arange(1, coordinates + 1)) | 1
     for batch in text_batches(batches, _SLICE_BYTES):
         words, columns, offsets = _shingles(batch["text"], shingle_words)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [b"", *words.to_numpy(False)]), np.uint64)
+        vocabulary = [b"", *words.to_numpy(False)]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
         shingles = np.zeros(offsets[-1], np.uint64)
         for column in columns:
             shingles = scramble(shingles + hashes[column])
@@ -194,7 +195,7 @@ def _postings(batches: Batches) -> Batches:
 def _prefix_lists(postings: DataFrame, min_matches: int, work: Workspace) -> DataFrame:
     """The lists once every set has left its `min_matches - 1` longest ones.
 
-    All sets rank the lists alike, so two that share `min_matches` both stay in the shortest of them.
+    All sets rank the lists alike, so two that share `min_matches` both stay in the shortest.
     """
     longest_first = Window.partitionBy("item").orderBy(F.desc("size"), "bucket")
     ranked = postings.withColumn("rank", F.row_number().over(longest_first))

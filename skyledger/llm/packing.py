@@ -74,7 +74,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0)
 
 
 class FirstFit:
-    """Bins of one capacity under a tournament tree, in which a node holds the most room below it."""
+    """Bins of one capacity under a tournament tree, whose nodes hold the most room below them."""
 
     def __init__(self, capacity: int):
         self._capacity = capacity

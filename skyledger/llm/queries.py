@@ -1,4 +1,4 @@
-"""Each operator applied to a whole corpus table with its production settings, as a compact report."""
+"""Each operator applied to a whole corpus table with production settings, as a short report."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every embedding with its links and its group among those of its label, at a cosine of 0.98."""
+    """Every embedding with its links and group among those of its label, at a cosine of 0.98."""
     return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
 
 
@@ -84,7 +84,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     docs = read_corpus(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), PACKING_END_ID)

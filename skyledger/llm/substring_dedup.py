@@ -222,7 +222,7 @@ def _verdicts(passages: pa.RecordBatch, length: int) -> Batches:
 
 
 def _is_repeat(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
-    """For each position in the passages, whether a smaller document has the window that is there."""
+    """For each position in the passages, whether a smaller document has the window there."""
     shards = np.split(data, offsets[run_starts(offsets[:-1] // _SHARD_BYTES)][1:])
     positions, intervals = repeated_intervals([transform(s, length) for s in shards], length)
 

@@ -114,7 +114,7 @@ def _locate(folder: str) -> tuple[FileSystem, str]:
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, encoder: Callable[[], Encoder]
 ) -> Iterator[pa.RecordBatch]:
-    """Write one partition's files and give their index entries, counted from the partition's start."""
+    """Write a partition's files and give their index entries, with `start` counted within it."""
     system, path = _locate(folder)
     pending, written = text_batches(batches, ENCODE_BYTES), 0
     while taken := list(islice(pending, _BATCHES_PER_FILE)):

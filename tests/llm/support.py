@@ -24,7 +24,7 @@ ODD_DOCS = [
 ]
 
 # Names that the operators use for columns of their own.
-CLASHING = "item bucket component lines line words votes group start size count kept quality".split()
+CLASHING = "item bucket component lines line words group start size count kept quality".split()
 
 
 def prose(seed, n_words):

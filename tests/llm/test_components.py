@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from skyledger.llm.buckets import compare_in_tiles, shared_buckets
 from skyledger.llm.components import connected_components
@@ -26,8 +25,8 @@ def test_a_long_path_and_a_star_each_become_one_component(spark, as_if_large):
 
 def test_only_shared_buckets_remain_and_a_hot_one_is_counted_whole(spark):
     # Bucket 0 is hot in the first task, and has a single posting in each of the others.
-    bucket = F.expr("CASE WHEN id < 100 OR id % 100 = 0 THEN 0 WHEN id % 100 = 1 THEN -1 ELSE id END")
-    postings = spark.range(0, 400, 1, 4).select(bucket.alias("bucket"), (-F.col("id")).alias("item"))
+    bucket = "CASE WHEN id < 100 OR id % 100 = 0 THEN 0 WHEN id % 100 = 1 THEN -1 ELSE id END"
+    postings = spark.range(0, 400, 1, 4).selectExpr(f"{bucket} AS bucket", "-id AS item")
     with Workspace(spark) as work:
         found = rows_of(shared_buckets(postings, iter, 400, work), "bucket", "size", "head")
     assert Counter(found) == {(0, 103, -300): 103, (-1, 3, -301): 3}

@@ -11,6 +11,7 @@ from tests.support import rows_of
 FIRST, SECOND, OTHER = (f"It is the {prose(seed, 50)}" for seed in range(3))
 LINKS = '<div><a href="/a">Home</a> | <a href="/b">About us</a></div>'
 KEYWORDS = " ".join(f"keyword{n}" for n in range(30))
+SPLINTERS = "< > </ <p> </p> <li> <![ <!-- <svg> <article> <a/> & &# x".split()
 
 
 def test_everything_around_an_article_goes():
@@ -31,7 +32,7 @@ def test_everything_around_an_article_goes():
         (f"{LINKS}<p>{FIRST}<p>Yes.<p>{SECOND}<p>Top{LINKS}", f"{FIRST} Yes. {SECOND}"),
         (f"{LINKS}<h2>Title</h2><p>{FIRST}</p>", f"Title {FIRST}"),
         (f"<p>{FIRST}</p>{LINKS}<h2>More</h2>{LINKS}<p>{KEYWORDS}</p>", FIRST),
-        (f"<p>{FIRST}</p><p>{SECOND[:90]}x</p>{LINKS}<p>{OTHER[:90]}</p>", f"{FIRST} {SECOND[:90]}x"),
+        (f"<p>{FIRST}<p>{SECOND[:90]}x{LINKS}<p>{OTHER[:90]}", f"{FIRST} {SECOND[:90]}x"),
         (f'<p><a href="/">{FIRST}</a></p>', ""),
         (f'<p>{FIRST} <a href="/">a link</a></p>', f"{FIRST} a link"),
         (f"<article><p>{KEYWORDS}</p><p>Hi</p></article>", f"{KEYWORDS} Hi"),
@@ -39,7 +40,8 @@ def test_everything_around_an_article_goes():
         (f"<article><p>{FIRST}</p>{LINKS}<p>See also</p>{LINKS}</article>", FIRST),
         (f"<p>{FIRST}</p>{LINKS}<article>A teaser</article>{LINKS}", FIRST),
         (f'<p class="ad">Buy<p>{FIRST}', FIRST),
-        ("<article>un<i>cut</i> &lt;b&gt;&#233;&amp;amp;\n\t&nbsp;x<br>y</article>", "uncut <b>é&amp; x y"),
+        ("<article>un<i>cut</i>\n\t&nbsp;x<br>y</article>", "uncut x y"),
+        ("<article>&lt;b&gt;&#233;&amp;amp;</article>", "<b>é&amp;"),
     ],
 )
 def test_blocks_are_judged_by_themselves_and_then_by_their_neighbours(html, text):
@@ -47,7 +49,7 @@ def test_blocks_are_judged_by_themselves_and_then_by_their_neighbours(html, text
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <![ <!-- <svg> <article> <a/> & &# x".split())))
+@given(st.lists(st.sampled_from(SPLINTERS)))
 def test_broken_markup_never_fails(parts):
     assert "  " not in main_text("".join(parts))
 

@@ -20,10 +20,11 @@ def without_repeats(texts, length):
     for doc_id, text in sorted(texts.items()):
         data = text.encode()
         windows = [data[n : n + length] for n in range(len(data) - length + 1)]
-        removed = {n + k for n, window in enumerate(windows) if window in seen for k in range(length)}
+        starts = [n for n, window in enumerate(windows) if window in seen]
+        removed = {n + k for n in starts for k in range(length)}
         seen.update(windows)
-        groups = [(gone, list(run)) for gone, run in groupby(range(len(data)), removed.__contains__)]
-        spans = [(run[0], run[-1] + 1) for gone, run in groups if gone]
+        runs = [list(run) for gone, run in groupby(range(len(data)), removed.__contains__) if gone]
+        spans = [(run[0], run[-1] + 1) for run in runs]
         yield doc_id, len(data), spans, bytes(b for n, b in enumerate(data) if n not in removed)
 
 
@@ -45,7 +46,8 @@ def test_exactly_the_repeated_windows_go(spark, as_if_large, length, group_bytes
     passage, long_text = "".join(f"{n:03}," for n in range(40)), prose(7, 30_000)
     texts = [edited(prose(n % 3, 150), n % 7, n) for n in range(40)]
     texts += [f"{prose(n, 9)}<{passage[n - 45 : 2 * n - 45]}>{prose(-n, 9)}" for n in range(45, 60)]
-    texts += [passage, passage[:49], passage[:50], "a" * 300, "a" * 70, "ab" * 90, "é" * 40, "è" * 40]
+    texts += [passage, passage[:49], passage[:50]]
+    texts += ["a" * 300, "a" * 70, "ab" * 90, "é" * 40, "è" * 40]
     texts += [long_text, edited(long_text, 20, 0), prose(90, 30) * 3, passage[:30], passage[30:70]]
     texts = dict(zip(random.Random(2).sample(range(-99, 99), len(texts)), texts))
     found = remove_repeats(documents(spark, texts.items()), length, group_bytes)

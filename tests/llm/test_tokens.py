@@ -51,7 +51,8 @@ def unpacked(ids):
 def test_encoding_by_words_gives_the_ids_of_whole_texts(name, texts):
     with patch.object(tokens, "_CACHE_BYTES", 2000):
         ids, offsets = encoder(name).encode(pa.array(texts, pa.string()))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(name, t) for t in texts]
+    found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+    assert found == [ids_of(name, text) for text in texts]
 
 
 def test_a_tokenizer_that_cuts_would_change_gets_whole_texts():
@@ -84,7 +85,8 @@ def test_packing_keeps_every_id_and_leaves_little_room(spark):
 
     sequences = defaultdict(list)
     for piece in rows:
-        assert (piece.offset, piece.length) == (len(sequences[piece.sequence_id]), len(piece.ids) / 4)
+        assert piece.offset == len(sequences[piece.sequence_id])
+        assert piece.length == len(unpacked(piece.ids))
         sequences[piece.sequence_id] += unpacked(piece.ids)
     assert max(map(len, sequences.values())) == 256
     assert sum(map(len, sequences.values())) > 0.99 * 256 * len(sequences)
@@ -94,7 +96,8 @@ def test_packing_keeps_every_id_and_leaves_little_room(spark):
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
-    pieces = pack_documents(documents(spark, [(1, "a b c d"), (2, ""), (3, "e f g")]), tokenizer_file(WORDS), 2, 8)
+    docs = documents(spark, [(1, "a b c d"), (2, ""), (3, "e f g")])
+    pieces = pack_documents(docs, tokenizer_file(WORDS), 2, capacity=8)
     found = rows_of(assemble_sequences(pieces, 8, pad_id=300))
     assert [(*row[:3], unpacked(row[3])) for row in found] == [
         (0, 6, [(0, 5, 1), (5, 1, 2)], [*ids_of(WORDS, "a b c d"), 2, 300, 300]),
@@ -130,10 +133,12 @@ def test_the_store_returns_all_ids_in_order_of_documents(spark, as_if_large, tmp
     assert [row.doc_id for row in rows] == [None] * 3 + named
     assert [row.start for row in rows] == np.cumsum([0, *(r.n_tokens for r in rows)])[:-1].tolist()
     expected = [(doc_id, ids_of(BYTES, text)) for doc_id, text in CORPUS]
-    assert sorted(((r.doc_id, unpacked(r.ids)) for r in rows), key=repr) == sorted(expected, key=repr)
+    found = [(row.doc_id, unpacked(row.ids)) for row in rows]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
 
     wanted = [(2**62, 70_001, 3), (4, 1, 9), (4, 2, 1), (4, None, 1), (99, 0, 1)]
-    spans = read_token_spans(spark.createDataFrame(wanted, "doc_id long, position long, length int"), store)
+    requests = spark.createDataFrame(wanted, "doc_id long, position long, length int")
+    spans = read_token_spans(requests, store)
     assert [(doc_id, unpacked(ids)) for doc_id, ids in rows_of(spans, "doc_id", "ids")] == [
         (4, [2]),
         (2**62, dict(expected)[2**62][70_001:70_004]),
