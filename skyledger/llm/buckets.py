@@ -68,7 +68,7 @@ def shared_buckets(
         .groupBy("shard")
         .applyInArrow(lambda shard: _shared(shard, fields), counted)
     )
-    hot = with_bucket_totals(postings.where("hot").select(fields.names))
+    hot = work.materialize(with_bucket_totals(postings.where("hot").select(fields.names)))
     return postings.where(~F.col("hot")).drop("hot").unionByName(hot)
 
 
