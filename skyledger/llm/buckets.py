@@ -39,8 +39,8 @@ _POSTING_BYTES_AT_ONCE = 2**24
 _TILE_BYTES_AT_ONCE = 2**21
 _PAIRS_AT_ONCE = 2**12
 
-# A bucket is hot if one task has this many postings for it at once.
-_HOT_POSTINGS = 16
+# A bucket is hot if, at the rate that one task sees, it would fill this share of a shard.
+_HOT_SHARE = 1 / 8
 _PLAIN, _HOT, _WARNING = range(3)
 
 
@@ -61,10 +61,12 @@ def shared_buckets(
     fields = pa.schema({"bucket": pa.int64(), "item": pa.int64(), **payload})
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(4 * partitions, ceil(expected_postings / _POSTINGS_PER_SHARD))
+    # Tasks pack about as many batches between them as there are shards.
+    hot_from = int(_HOT_SHARE * _POSTINGS_PER_SHARD / n_shards)
     packed = ", ".join(["shard long", *(f"{name} binary" for name in (*fields.names, "kind"))])
     counted = f"{from_arrow_schema(fields).toDDL()}, size long, head long, hot boolean"
     postings = work.materialize(
-        rows.mapInArrow(lambda batches: _packed(post(batches), n_shards), packed)
+        rows.mapInArrow(lambda batches: _packed(post(batches), n_shards, hot_from), packed)
         .groupBy("shard")
         .applyInArrow(lambda shard: _shared(shard, fields), counted)
     )
@@ -213,12 +215,12 @@ def _grouped(buckets: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
     return order, starts, np.diff(starts, append=len(order)), *extremes
 
 
-def _packed(postings: Batches, n_shards: int) -> Batches:
+def _packed(postings: Batches, n_shards: int, hot_from: int) -> Batches:
     """One row per shard, with an array for each field."""
     for batch in gathered(postings, _POSTING_BYTES_AT_ONCE):
         buckets, items = batch["bucket"].to_numpy(), batch["item"].to_numpy()
         order, starts, sizes, least, greatest = _grouped(buckets, items)
-        is_hot = (sizes >= _HOT_POSTINGS) & (least < greatest)
+        is_hot = (sizes >= hot_from) & (least < greatest)
         hot, warnings = order[np.repeat(is_hot, sizes)], order[starts[is_hot]]
 
         sent = np.append(np.arange(len(batch)), warnings)
