@@ -57,6 +57,7 @@ def shared_buckets(
     the numeric `payload`. Postings are many, tiny and mostly alone in their bucket, so they travel
     as packed arrays and only the shared ones become rows. Those of a hot bucket are spread by item
     and counted by a salted aggregation; a single warning tells the bucket's shard about them.
+    The rows are sorted by their ids first, so that a repeated task routes its postings alike.
     """
     fields = pa.schema({"bucket": pa.int64(), "item": pa.int64(), **payload})
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -65,8 +66,10 @@ def shared_buckets(
     hot_from = int(_HOT_SHARE * _POSTINGS_PER_SHARD / n_shards)
     packed = ", ".join(["shard long", *(f"{name} binary" for name in (*fields.names, "kind"))])
     counted = f"{from_arrow_schema(fields).toDDL()}, size long, head long, hot boolean"
+    ids = [name for name, sql_type in rows.dtypes if sql_type in ("bigint", "int")]
     postings = work.materialize(
-        rows.mapInArrow(lambda batches: _packed(post(batches), n_shards, hot_from), packed)
+        rows.sortWithinPartitions(*ids)
+        .mapInArrow(lambda batches: _packed(post(batches), n_shards, hot_from), packed)
         .groupBy("shard")
         .applyInArrow(lambda shard: _shared(shard, fields), counted)
     )
@@ -185,7 +188,7 @@ def compare_in_tiles(
         .withColumn("answers", tile % n_columns == column)
         .drop("size", "n_probes")
         .repartition("bucket", "tile")
-        .sortWithinPartitions("bucket", "tile")
+        .sortWithinPartitions("bucket", "tile", "item")
         .mapInArrow(partial(_compared, compare=compare), schema)
     )
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import offsets_of, scramble, text_batches, text_slices, utf8
+from skyledger.llm.arrays import offsets_of, run_starts, scramble, text_batches, text_slices, utf8
 from skyledger.llm.buckets import (
     Batches,
     Tiles,
@@ -31,7 +31,6 @@ from skyledger.llm.corpus import Workspace, one_row_per_id, unused_name
 _SPACES = " \t\r\n"
 _SLICE_BYTES = 2**18
 _BITMAP_BITS = 2**12
-_REMEMBERED_LINES = 2**19
 _EMPTY = np.iinfo(np.uint32).max
 
 
@@ -95,7 +94,7 @@ def dedup_lines(
             .groupBy("component")
             .agg(F.min("place").alias("place"))
             .groupBy("place.doc_id")
-            .agg(F.collect_list("place.line_no").alias("survivors"))
+            .agg(F.sort_array(F.collect_list("place.line_no")).alias("survivors"))
         )
     return _rewritten(docs, split, survivors, output)
 
@@ -152,23 +151,20 @@ def _postings(batches: Batches, shingle_chars: int, bands: int, band_rows: int)
     multipliers = scramble(np.arange(1, n_bins + 1)).reshape(band_rows, bands) | 1
     donors = np.argsort(scramble(np.arange(1, n_bins**2 + 1)).reshape(n_bins, n_bins), axis=0)
     steps = donors - np.arange(n_bins)
-    for batch in text_batches(_unseen(batches), _SLICE_BYTES, "line"):
+    for batch in text_batches(_distinct(batches), _SLICE_BYTES, "line"):
         signatures = _signatures(batch["line"], shingle_chars, steps)
         buckets = scramble((signatures.reshape(-1, band_rows, bands) * multipliers).sum(axis=1))
         items = np.repeat(batch["item"].to_numpy(), bands)
         yield pa.record_batch({"bucket": buckets.view(np.int64).ravel(), "item": items})
 
 
-def _unseen(batches: Batches) -> Batches:
-    """The lines without those that this task has met lately."""
-    seen = set()
-    for batch in batches:
-        if len(seen) > _REMEMBERED_LINES:
-            seen.clear()
-        items = batch["item"].to_numpy().tolist()
-        fresh = {item: row for row, item in enumerate(items) if item not in seen}
-        seen.update(fresh)
-        yield batch.take(np.fromiter(fresh.values(), np.int64))
+def _distinct(batches: Batches) -> Batches:
+    """The lines, which come sorted by item, each once."""
+    last = None
+    for batch in filter(len, batches):
+        items = batch["item"].to_numpy()
+        yield batch.take(run_starts(items)[int(items[0] == last) :])
+        last = items[-1]
 
 
 def _shingle_hashes(lines: pa.Array, shingle_chars: int) -> tuple[np.ndarray, np.ndarray]:

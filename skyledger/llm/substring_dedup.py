@@ -67,7 +67,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, group_bytes: int = 2**21)
         windows = _windows(verdicts.where("undecided IS NOT NULL"), length)
         repeats = verdicts.where("undecided IS NULL").union(_merged(windows, length))
         span = F.array("start", F.col("start") + F.col("n_windows") + length - 1)
-        covered = repeats.groupBy("doc_id").agg(F.collect_list(span).alias("covered"))
+        covered = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("covered"))
         covered = Workspace(spark).materialize(covered)
     result = texts.join(covered, "doc_id", "left").mapInArrow(_cut_out, _RESULT)
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
@@ -180,7 +180,8 @@ def _merged(passages: DataFrame, length: int) -> DataFrame:
             for rows in runs(np.repeat(group_offsets // _MERGE_BYTES, np.diff(bounds))):
                 yield from _verdicts(batch[rows], length)
 
-    return passages.repartition("group").sortWithinPartitions("group").mapInArrow(merge, _VERDICTS)
+    groups = passages.repartition("group").sortWithinPartitions("group", "doc_id", "start")
+    return groups.mapInArrow(merge, _VERDICTS)
 
 
 def _verdicts(passages: pa.RecordBatch, length: int) -> Batches:

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import array_literal
 from skyledger.llm.arrays import binaries, offsets_of, runs, text_batches
-from skyledger.llm.corpus import Workspace
 from skyledger.llm.direct_codes import CodeReader, encode_ids
 from skyledger.llm.tokens import ENCODE_BYTES, Encoder, shared_encoder
 from skyledger.sources import files
+from skyledger.sources.scratch import Scratch
 
 _INDEX = "doc_id long, start long, n_tokens long, file string, file_start long"
 _BATCHES_PER_FILE = 4
@@ -50,8 +50,8 @@ def write_token_store(docs: DataFrame, store_dir: str, tokenizer_path: str, end_
         .orderBy("doc_id", F.xxhash64("text"))
         .withColumn("part", F.spark_partition_id())
     )
-    with Workspace(spark) as work:
-        entries = work.materialize(in_order.mapInArrow(write, f"{_INDEX}, part int"))
+    with Scratch(spark) as scratch:
+        entries = scratch.materialize(in_order.mapInArrow(write, f"{_INDEX}, part int"))
         totals = dict(entries.groupBy("part").sum("n_tokens").collect())
         before = offsets_of([totals.get(part, 0) for part in range(max(totals, default=0))])
         start = F.col("start") + array_literal(before.tolist(), "bigint")[F.col("part")]
