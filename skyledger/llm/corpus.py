@@ -9,6 +9,10 @@ from skyledger.sources.scratch import Scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Shuffle partitions are sized for whole texts, and intermediate tables are far narrower. Where
+# Spark doesn't merge small partitions itself, each would become a tiny file.
+_PARTITIONS_PER_FILE = 16
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table `<data_dir>/<table>.parquet`."""
@@ -44,6 +48,9 @@ class Workspace(Scratch):
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         settings = rows.sparkSession.conf
+        n_files = int(settings.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_FILE
+        if n_files and settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "false":
+            rows = rows.repartition(n_files)
         before = settings.get(_RELEASE_SHUFFLES)
         settings.set(_RELEASE_SHUFFLES, "true")
         try:
