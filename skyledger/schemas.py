@@ -48,7 +48,7 @@ class Table:
     def change_log(self) -> Table:
         """The table of changes to this one that have not been folded into it yet."""
         marks = {"version": "bigint", "is_removed": "boolean"}
-        return Table(f"{self.name}_changes", self.columns | marks)
+        return Table(f"{self.name}_changes", self.columns | marks, self.identity)
 
     def with_columns(self, **columns: str) -> Table:
         """The same table with more columns, which are null in rows written without them."""
