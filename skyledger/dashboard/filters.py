@@ -117,15 +117,14 @@ def filter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = open_tables(spark, data_dir)
     selections, cells = source.read(DASHBOARD_FILTERS), _cells(Star.of(source))
-    # Selections without any list share one total over all cells, which has a null id.
     totals = (
         selected_cells(cells, selections)
-        .unionByName(cells, allowMissingColumns=True)
         .groupBy("filter_id", "city_id")
         .agg(*tallies.combined())
         .groupBy(F.col("filter_id").alias("total_id"))
         .agg(F.count("*").alias("city_count"), *tallies.combined())
     )
+    # Selections without any list share the one total over all cells.
     total_id = F.when(F.coalesce(*FILTERED_COLUMNS).isNotNull(), F.col("filter_id"))
     every_selection = selections.join(totals, total_id.eqNullSafe(F.col("total_id")), "left")
     return _headline_metrics(every_selection, "filter_id")
@@ -156,7 +155,7 @@ def _cells(star: Star) -> DataFrame:
 
 
 def selected_cells(cells: DataFrame, selections: DataFrame) -> DataFrame:
-    """Pair each cell with the stored selections that have a list and that it passes.
+    """Each cell once with a null `filter_id`, and once for each selection whose lists it passes.
 
     A selection is filed under each name in its most selective list. Each cell looks up its own
     names, so it never meets the selections made for other cities or countries. Unless they can be
@@ -174,9 +173,11 @@ def selected_cells(cells: DataFrame, selections: DataFrame) -> DataFrame:
         F.struct(F.lit(label).alias("label"), F.col(column).alias("name"))
         for label, column in FILTERED_COLUMNS.items()
     )
-    lookups = cells.select("*", F.inline(F.array(*own_names)))
+    # The null entry matches nothing. It is spread by its salt, and the outer join keeps it.
+    lookups = cells.select("*", F.inline(F.array(*own_names, F.lit(None))))
     lookups = lookups.withColumn("salt", salt_of("city_id") % n_salts)
-    paired = lookups.join(filed, ["label", "name", "salt"])
+    paired = lookups.join(filed, ["label", "name", "salt"], "left")
+    paired = paired.where(F.isnull("label") | F.isnotnull("filter_id"))
     # The first list, if set, is always the one filed under and so needs no second look.
     for name, column in list(FILTERED_COLUMNS.items())[1:]:
         paired = paired.where(F.col(name).isNull() | F.array_contains(name, F.col(column)))

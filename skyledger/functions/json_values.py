@@ -43,7 +43,8 @@ def parse_marked(text: str, mark: str) -> Column:
     ), '')"""
     listed = _in_array("value", "element", _in_object("element", "value"))
     repaired = _in_array(parsed(numbered), "document", _in_object("document", listed))
-    return F.expr(f"coalesce({parsed(text)}, {repaired})")
+    may_be_object = f"endswith(btrim({text}, ' \\t\\r\\n'), '}}')"
+    return F.expr(f"coalesce({parsed(text)}, if({may_be_object}, {repaired}, NULL))")
 
 
 def document_part(marked: str, mark: str, path: str, sql_type: str) -> Column:

@@ -84,11 +84,15 @@ def orphans(source: Snapshot, table: Table) -> DataFrame:
     )
 
 
-def enforce(source: Snapshot, table: Table) -> None:
-    """Raise `ConstraintViolation` unless required columns, keys and foreign keys all hold."""
+def enforce(source: Snapshot, table: Table, just_written: bool = False) -> None:
+    """Raise `ConstraintViolation` unless required columns, keys and foreign keys all hold.
+
+    Required columns are not looked at again if the table was `just_written`, which checks them.
+    """
     rows = source.read(table)
     checks = [_repeats(rows, table, key) for key in table.unique_keys]
-    checks.append(_missing_values(rows, table))
+    if not just_written:
+        checks.append(_missing_values(rows, table))
     if table.parents:
         checks.append(orphans(source, table).selectExpr("'unknown ' || column_name AS problem"))
     if problems := _problems(checks):

@@ -75,7 +75,7 @@ def rebuild_star(
         side_by_side(
             load.spark,
             partial(_build_facts, load, staged, load_time),
-            *(partial(constraints.enforce, load, table) for table in DIMENSIONS),
+            *(partial(constraints.enforce, load, table, just_written=True) for table in DIMENSIONS),
         )
         return load.publish()
 
@@ -194,7 +194,7 @@ def _build_facts(load: Load, staged: DataFrame, load_time: datetime) -> None:
     facts = winning_facts(staged.withColumnRenamed("id", "stage_id"), load, ["stage_id"])
     stamped = facts.withColumn("insert_time", timestamp_literal(load_time))
     load.replace(FACTS.with_columns(stage_id=TRACED_FACTS.columns["stage_id"]), stamped)
-    constraints.enforce(load, FACTS)
+    constraints.enforce(load, FACTS, just_written=True)
 
 
 def _stage_responses(warehouse: Warehouse, deliveries: DataFrame, load_time: datetime) -> Snapshot:

@@ -14,6 +14,7 @@ from skyledger.operators.joins import look_up
 from skyledger.operators.numbering import number_rows
 from skyledger.operators.spellings import respellings
 from skyledger.schemas import API_RESPONSES, DIM_CITY, STAGING, Table
+from skyledger.session import side_by_side
 from skyledger.sources.warehouse import Load, Warehouse, open_for_update, read_table
 
 STAGING_RUNS = Table(
@@ -138,8 +139,11 @@ def unify_city_spellings(
 
 
 def _batch(load: Load, deliveries: DataFrame) -> DataFrame:
-    observations = extract.observations(reported_days(deliveries.where(extract.succeeded())))
-    return with_staging_ids(load, observations.drop("response_id", "day_index"))
+    successful = deliveries.where(extract.succeeded())
+    days, _ = side_by_side(
+        load.spark, lambda: reported_days(successful), lambda: load.last_id(STAGING)
+    )
+    return with_staging_ids(load, extract.observations(days).drop("response_id", "day_index"))
 
 
 def _run_outcomes(deliveries: DataFrame, original_rows: int) -> DataFrame:

@@ -86,7 +86,12 @@ def test_saved_selections_meet_their_cells_in_even_partitions(spark, tmp_path):
     )
     paired = filters.selected_cells(cells, read_table(spark, data, DASHBOARD_FILTERS))
     tasks = Counter(rows_of(paired, F.spark_partition_id()))
-    assert tasks.total() == 8000 and max(tasks.values()) < 1300
+    assert tasks.total() == 2 * 8000 and max(tasks.values()) < 2 * 1300
+
+
+def test_all_saved_selections_share_one_scan_of_the_facts(spark, odd_dir, capsys):
+    filters.filter_metrics(spark, odd_dir).explain("formatted")
+    assert capsys.readouterr().out.count("fact_observation.parquet") == 1
 
 
 def test_the_csv_files_can_be_read_without_spark(spark, odd_dir, tmp_path):

@@ -19,7 +19,15 @@ from skyledger.plans.fetching import fetch_responses
 from skyledger.schemas import API_RESPONSES
 from skyledger.sources.service import NO_ANSWER
 from skyledger.sources.warehouse import read_table
-from tests.support import changed_settings, day, failing_call, response, rows_of, write_tables
+from tests.support import (
+    assert_as_defined,
+    changed_settings,
+    day,
+    failing_call,
+    response,
+    rows_of,
+    write_tables,
+)
 
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
 
