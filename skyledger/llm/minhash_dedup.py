@@ -38,7 +38,7 @@ from skyledger.llm.buckets import (
     with_both_ends,
     with_bucket_totals,
 )
-from skyledger.llm.components import connected_components, with_components
+from skyledger.llm.components import connected_components
 from skyledger.llm.corpus import Workspace, one_row_per_id
 from skyledger.operators.joins import look_up
 
@@ -86,7 +86,10 @@ def near_duplicate_documents(
         signed = work.materialize(texts.mapInArrow(sign, _SIGNED))
         linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
         originals = work.materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("item")))
-        sets = signed.withColumnRenamed("doc_id", "item").join(originals, "item", "left_semi")
+        narrow = signed.select("doc_id", "n_shingles", "digest")
+        by_set = work.materialize(look_up(narrow, originals, "digest", "doc_id").drop("digest"))
+        copies = work.materialize(by_set.where("doc_id != item").select("doc_id"))
+        sets = linkable.join(copies, "doc_id", "left_anti").withColumnRenamed("doc_id", "item")
 
         min_matches = match_threshold(coordinates, min_percent / 100, miss_probability)
         postings = shared_buckets(
@@ -102,9 +105,8 @@ def near_duplicate_documents(
         if not links.isEmpty():
             components = connected_components(links.union(components), work)
 
-        by_digest = work.materialize(with_components(originals, components).drop("item"))
-        labelled = look_up(signed.drop("signature", "sketch"), by_digest, "digest", "doc_id")
-        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+        labelled = look_up(by_set, components, "item", "doc_id")
+        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "item", "doc_id"))
         return Workspace(spark).materialize(
             labelled.select(
                 "doc_id",
