@@ -28,15 +28,18 @@ from skyledger.llm.arrays import (
 )
 from skyledger.llm.components import with_components
 from skyledger.llm.corpus import Workspace
+from skyledger.llm.shingles import ShingleSets
 from skyledger.operators.groups import with_group_values
 
 Batches = Iterator[pa.RecordBatch]
 # Of one tile, the positions in its batch of the probes and of the members to compare them with.
 Tiles = Iterator[tuple[np.ndarray, np.ndarray]]
 
+LINKS = "item long, other long"
+
 _POSTINGS_PER_SHARD = 2**20
 _POSTING_BYTES_AT_ONCE = 2**24
-_TILE_BYTES_AT_ONCE = 2**21
+_COMPARED_BYTES_AT_ONCE = 2**18
 _PAIRS_AT_ONCE = 2**12
 
 # A bucket is hot if, at the rate that one task sees, it would fill this share of a shard.
@@ -97,9 +100,25 @@ def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return with_other.join(values.toDF("item", "this"), "item")
 
 
-def is_similar(common: int, total: int, min_percent: int) -> bool:
-    """Whether two sets whose sizes add up to `total` reach a Jaccard similarity."""
-    return 100 * common >= min_percent * (total - common)
+def stacked_ends(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The values of `with_both_ends` in one array, and each pair as its two rows in that."""
+    both = pa.concat_arrays([batch["this"], batch["that"]])
+    return both, np.arange(len(both)).reshape(2, -1).T
+
+
+def similar_pairs(
+    pairs: DataFrame, texts: DataFrame, sets_of: Callable[[pa.Array], ShingleSets]
+) -> DataFrame:
+    """Those of the pairs whose texts, given as stored (item, text) rows, have similar sets."""
+
+    def confirmed(batches: Batches) -> Batches:
+        for batch in _in_slices(batches):
+            both, rows = stacked_ends(batch)
+            sets = sets_of(both)
+            linked = [pair[0] for pair in sets.plausible(rows).tolist() if sets.similar(*pair)]
+            yield batch.select(["item", "other"]).take(pa.array(linked, pa.int64()))
+
+    return with_both_ends(pairs, texts).mapInArrow(confirmed, LINKS)
 
 
 def unsettled_members(members: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
@@ -140,7 +159,7 @@ def open_pairs(batch: pa.RecordBatch, tiles: Tiles) -> Iterator[np.ndarray]:
 
 
 def spanning_links(
-    batch: pa.RecordBatch, pairs: Iterable[np.ndarray], similar: Callable[[int, int], bool]
+    batch: pa.RecordBatch, pairs: Iterable[np.ndarray], sets: ShingleSets
 ) -> pa.RecordBatch:
     """Links between the components of similar rows. A pair that is connected by then is skipped."""
     component, parent = batch["component"].to_pylist(), {}
@@ -151,20 +170,14 @@ def spanning_links(
         return component[row]
 
     for some in pairs:
-        for this, that in some.tolist():
+        for this, that in sets.plausible(some).tolist():
             roots = root(this), root(that)
-            if roots[0] != roots[1] and similar(this, that):
+            if roots[0] != roots[1] and sets.similar(this, that):
                 parent[max(roots)] = min(roots)
     ends = {"item": parent.keys(), "other": parent.values()}
     return pa.record_batch({name: np.fromiter(nodes, np.int64) for name, nodes in ends.items()})
 
 
-def stacked_ends(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-    """The values of `with_both_ends` in one array, and each pair as its two rows in that."""
-    both = pa.concat_arrays([batch["this"], batch["that"]])
-    return both, np.arange(len(both)).reshape(2, -1).T
-
-
 def compare_in_tiles(
     members: DataFrame,
     compare: Callable[[pa.RecordBatch, Tiles], Batches],
@@ -200,7 +213,7 @@ def _compared(batches: Batches, compare: Callable[[pa.RecordBatch, Tiles], Batch
 
 def _in_slices(batches: Batches) -> Batches:
     for batch in filter(len, batches):
-        step = ceil(len(batch) * _TILE_BYTES_AT_ONCE / batch.nbytes)
+        step = ceil(len(batch) * _COMPARED_BYTES_AT_ONCE / batch.nbytes)
         yield from (batch[start : start + step] for start in range(0, len(batch), step))
 
 

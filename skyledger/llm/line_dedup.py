@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 from operator import or_
 
@@ -11,26 +12,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import offsets_of, run_starts, scramble, text_batches, text_slices, utf8
+from skyledger.llm.arrays import offsets_of, run_starts, scramble, text_batches, utf8
 from skyledger.llm.buckets import (
+    LINKS,
     Batches,
     Tiles,
     compare_in_tiles,
     head_pairs,
-    is_similar,
     open_pairs,
     shared_buckets,
+    similar_pairs,
     spanning_links,
-    stacked_ends,
     unsettled_members,
-    with_both_ends,
 )
 from skyledger.llm.components import connected_components, with_components
 from skyledger.llm.corpus import Workspace, one_row_per_id, unused_name
+from skyledger.llm.shingles import ShingleSets, shingled
 
 _SPACES = " \t\r\n"
 _SLICE_BYTES = 2**18
-_BITMAP_BITS = 2**12
 _EMPTY = np.iinfo(np.uint32).max
 
 
@@ -40,7 +40,7 @@ def dedup_lines(
     min_percent: int = 80,
     bands: int = 32,
     band_rows: int = 7,
-    tile_size: int = 128,
+    tile_size: int = 512,
     output: str = "line_counts",
 ) -> DataFrame:
     """Keep, of each group of similar lines in the whole corpus, only the first in `text`.
@@ -67,28 +67,14 @@ def dedup_lines(
         .withColumn("item", F.xxhash64("line"))
     )
     post = partial(_postings, shingle_chars=shingle_chars, bands=bands, band_rows=band_rows)
-    rule = {"shingle_chars": shingle_chars, "min_percent": min_percent}
+    sets_of = partial(_shingle_sets, shingle_chars=shingle_chars, min_percent=min_percent)
     with Workspace(spark) as work:
         first_place = F.min(F.struct("doc_id", "line_no")).alias("place")
         firsts = work.materialize(lines.groupBy("item").agg(first_place))
         members = shared_buckets(lines.select("item", "line"), post, firsts.count() * bands, work)
         candidates = firsts.join(members.select("item").distinct(), "item", "left_semi")
         texts = work.materialize(_texts_at(candidates, named))
-
-        pairs = with_both_ends(head_pairs(members), texts)
-        links = pairs.mapInArrow(partial(_similar_pairs, **rule), "item long, other long")
-        components = connected_components(work.materialize(links), work)
-        links = work.materialize(
-            compare_in_tiles(
-                unsettled_members(members, components, work).join(texts, "item"),
-                partial(_links_in_tiles, **rule),
-                "item long, other long",
-                tile_size,
-            )
-        )
-        if not links.isEmpty():
-            components = connected_components(links.union(components), work)
-
+        components = _components(members, texts, sets_of, tile_size, work)
         survivors = Workspace(spark).materialize(
             with_components(firsts, components)
             .groupBy("component")
@@ -124,6 +110,25 @@ def _texts_at(firsts: DataFrame, named: DataFrame) -> DataFrame:
     return by_doc.select(F.inline(F.transform("wanted", fetched)))
 
 
+def _components(
+    members: DataFrame,
+    texts: DataFrame,
+    sets_of: Callable[[pa.Array], ShingleSets],
+    tile_size: int,
+    work: Workspace,
+) -> DataFrame:
+    """The groups that the similar lines of the buckets form."""
+
+    def links_in(batch: pa.RecordBatch, tiles: Tiles) -> Batches:
+        yield spanning_links(batch, open_pairs(batch, tiles), sets_of(batch["line"]))
+
+    links = work.materialize(similar_pairs(head_pairs(members), texts, sets_of))
+    components = connected_components(links, work)
+    unsettled = unsettled_members(members, components, work).join(texts, "item")
+    links = work.materialize(compare_in_tiles(unsettled, links_in, LINKS, tile_size))
+    return components if links.isEmpty() else connected_components(links.union(components), work)
+
+
 def _rewritten(docs: DataFrame, split: Column, survivors: DataFrame, output: str) -> DataFrame:
     """The documents with only their surviving and blank lines."""
     lines, kept = (unused_name(docs, f"{output}_{name}") for name in ("lines", "kept"))
@@ -167,18 +172,17 @@ def _distinct(batches: Batches) -> Batches:
         last = items[-1]
 
 
-def _shingle_hashes(lines: pa.Array, shingle_chars: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 31-bit hash of each shingle of the lines, repeats included, and how many each line has."""
-    data, _ = utf8(pc.utf8_rpad(lines, shingle_chars, "\n"))
-    characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    lengths = np.maximum(pc.utf8_length(lines).to_numpy(), shingle_chars)
-    hashes = np.zeros(len(characters), np.uint32)
-    for shift in range(shingle_chars):
-        hashes[: len(hashes) - shift] += characters[shift:]
-        hashes *= 0x9E3779B1
-        hashes ^= hashes >> 15
-    past_the_end = offsets_of(lengths)[1:, None] - np.arange(1, shingle_chars)
-    return np.delete(hashes, past_the_end.ravel()) >> 1, lengths - shingle_chars + 1
+def _characters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One more than the code point of each character, and the lines' offsets in them."""
+    codes = np.frombuffer(utf8(lines)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+    return codes + 1, offsets_of(pc.utf8_length(lines).to_numpy())
+
+
+def _hash_in(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    hashes += characters
+    hashes *= 0x9E3779B1
+    hashes ^= hashes >> 15
+    return hashes
 
 
 def _signatures(lines: pa.Array, shingle_chars: int, steps: np.ndarray) -> np.ndarray:
@@ -188,11 +192,11 @@ def _signatures(lines: pa.Array, shingle_chars: int, steps: np.ndarray) -> np.nd
     bin copies the first filled one in an order of its own; `steps[n]` leads to the n-th of those.
     """
     n_bins = len(steps)
-    hashes, counts = _shingle_hashes(lines, shingle_chars)
-    cells = np.repeat(np.arange(len(lines)) * n_bins, counts)
+    hashes, offsets = shingled(*_characters(lines), shingle_chars, _hash_in)
+    cells = np.repeat(np.arange(len(lines)) * n_bins, np.diff(offsets))
     cells += (hashes & 0xFFFF) * n_bins >> 16
     bins = np.full(len(lines) * n_bins, _EMPTY, np.uint32)
-    np.minimum.at(bins, cells, hashes)
+    np.minimum.at(bins, cells, hashes >> 1)
 
     signatures, empty = bins.copy(), np.flatnonzero(bins == _EMPTY)
     own_bin = empty % n_bins
@@ -205,52 +209,6 @@ def _signatures(lines: pa.Array, shingle_chars: int, steps: np.ndarray) -> np.nd
     return signatures
 
 
-class _Comparer:
-    """Exact comparisons among some lines, and a quick test that spares most of them.
-
-    Each shingle sets one bit of its line's bitmap. Two bitmaps differ in no more bits than their
-    sets differ in shingles, so the test never rejects a similar pair (Sandes et al., 2020).
-    """
-
-    def __init__(self, lines: pa.Array, shingle_chars: int, min_percent: int):
-        self._lines, self._shingle_chars, self._min_percent = lines, shingle_chars, min_percent
-        self._bitmaps = np.empty((len(lines), _BITMAP_BITS // 64), np.uint64)
-        self._counts = np.empty(len(lines), np.int64)
-        for rows in text_slices(lines, _SLICE_BYTES):
-            hashes, counts = _shingle_hashes(lines[rows], shingle_chars)
-            bits = np.zeros(len(counts) * _BITMAP_BITS, bool)
-            firsts = np.repeat(np.arange(0, len(bits), _BITMAP_BITS), counts)
-            bits[firsts + (hashes & _BITMAP_BITS - 1)] = True
-            self._bitmaps[rows] = np.packbits(bits).view(np.uint64).reshape(len(counts), -1)
-            self._counts[rows] = counts
-
-    def plausible(self, pairs: np.ndarray) -> np.ndarray:
-        """Those pairs of rows that may be similar."""
-        these, those = self._bitmaps[pairs.T]
-        allowed = (100 - self._min_percent) * self._counts[pairs].sum(axis=1)
-        differing = np.bitwise_count(these ^ those).sum(axis=1)
-        return pairs[(100 + self._min_percent) * differing <= allowed]
-
-    def similar(self, this: int, that: int) -> bool:
-        """Whether the sets of two rows reach the threshold."""
-        these, those = self._shingles(this), self._shingles(that)
-        return is_similar(len(these & those), len(these) + len(those), self._min_percent)
-
-    def _shingles(self, row: int) -> set[str]:
-        line, size = self._lines[row].as_py(), self._shingle_chars
-        return {line[n : n + size] for n in range(max(1, len(line) - size + 1))}
-
-
-def _similar_pairs(batches: Batches, shingle_chars: int, min_percent: int) -> Batches:
-    for batch in batches:
-        lines, pairs = stacked_ends(batch)
-        comparer = _Comparer(lines, shingle_chars, min_percent)
-        linked = [pair[0] for pair in comparer.plausible(pairs).tolist() if comparer.similar(*pair)]
-        yield batch.select(["item", "other"]).take(pa.array(linked, pa.int64()))
-
-
-def _links_in_tiles(
-    batch: pa.RecordBatch, tiles: Tiles, shingle_chars: int, min_percent: int
-) -> Batches:
-    comparer = _Comparer(batch["line"], shingle_chars, min_percent)
-    yield spanning_links(batch, map(comparer.plausible, open_pairs(batch, tiles)), comparer.similar)
+def _shingle_sets(lines: pa.Array, shingle_chars: int, min_percent: int) -> ShingleSets:
+    characters, offsets = _characters(lines)
+    return ShingleSets(characters, offsets, shingle_chars, min_percent)

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, starmap
+from itertools import accumulate
 from math import comb
 from typing import NamedTuple
 
@@ -15,23 +14,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import (
-    binaries,
-    offsets_of,
-    ranges,
-    run_starts,
-    scramble,
-    text_batches,
-    utf8,
-)
+from skyledger.llm.arrays import binaries, offsets_of, scramble, text_batches, utf8
 from skyledger.llm.buckets import (
+    LINKS,
     Batches,
     Tiles,
     compare_in_tiles,
     head_pairs,
-    is_similar,
     open_pairs,
     shared_buckets,
+    similar_pairs,
     spanning_links,
     stacked_ends,
     unsettled_members,
@@ -40,11 +32,11 @@ from skyledger.llm.buckets import (
 )
 from skyledger.llm.components import connected_components
 from skyledger.llm.corpus import Workspace, one_row_per_id
+from skyledger.llm.shingles import ShingleSets, as_set, shingled
 from skyledger.operators.joins import look_up
 
 _SLICE_BYTES = 2**19
 _SIGNED = "doc_id long, n_shingles long, digest binary, signature binary, sketch binary"
-_LINKS = "item long, other long"
 
 # In a tile of texts, so many shingles count as one more member.
 _SHINGLES_PER_MEMBER = 256
@@ -55,6 +47,11 @@ class _Rule(NamedTuple):
     min_percent: int
     min_matches: int
 
+    def sets_of(self, texts: pa.Array) -> ShingleSets:
+        words, offsets = _words(texts)
+        numbers = words.indices.to_numpy() + 1
+        return ShingleSets(numbers, offsets, self.shingle_words, self.min_percent)
+
 
 def near_duplicate_documents(
     docs: DataFrame,
@@ -133,47 +130,30 @@ def match_threshold(coordinates: int, similarity: float, miss_probability: float
     return max(1, sum(at_most <= miss_probability for at_most in accumulate(chances)))
 
 
-def _shingles(texts: pa.Array, size: int) -> tuple[pa.Array, Iterator[np.ndarray], np.ndarray]:
-    """The texts' distinct words, their shingles with repeats, and the texts' offsets in those.
-
-    The shingles come as one array per word in them, which numbers the words from 1; 0 is no word.
-    """
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of the texts, and the texts' offsets in them."""
     by_text = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     pieces = by_text.flatten().cast(pa.large_binary())
     is_word = pc.binary_length(pieces).to_numpy() > 0
-    word_offsets = offsets_of(is_word)[by_text.offsets.to_numpy()]
-    words = pieces.filter(is_word).dictionary_encode()
-    numbers = words.indices.to_numpy() + 1
-
-    n_words = np.diff(word_offsets)
-    counts = np.maximum(n_words - size + 1, n_words > 0)
-    starts, ends = ranges(word_offsets[:-1], counts), np.repeat(word_offsets[1:], counts)
-    columns = (numbers.take(starts + n, mode="clip") * (starts + n < ends) for n in range(size))
-    return words.dictionary, columns, offsets_of(counts)
-
-
-def _as_sets(shingles: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    in_order = map(np.sort, np.split(shingles, offsets[1:-1]))
-    return [own[run_starts(own)] for own in in_order]
+    offsets = offsets_of(is_word)[by_text.offsets.to_numpy()]
+    return pieces.filter(is_word).dictionary_encode(), offsets
 
 
 def _signed(batches: Batches, shingle_words: int, coordinates: int) -> Batches:
     """Per text: its set's size and digest, its signature, and one byte of each coordinate."""
     multipliers = scramble(np.arange(1, coordinates + 1)) | 1
     for batch in text_batches(batches, _SLICE_BYTES):
-        words, columns, offsets = _shingles(batch["text"], shingle_words)
-        vocabulary = [b"", *words.to_numpy(False)]
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
-        shingles = np.zeros(offsets[-1], np.uint64)
-        for column in columns:
-            shingles = scramble(shingles + hashes[column])
+        words, offsets = _words(batch["text"])
+        vocabulary = words.dictionary.to_numpy(False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[words.indices]
+        shingles, offsets = shingled(hashes, offsets, shingle_words, lambda a, b: scramble(a + b))
         filled = np.flatnonzero(np.diff(offsets))
         signatures = np.zeros((len(batch), coordinates), np.uint64)
         for coordinate, multiplier in enumerate(multipliers):
             permuted = shingles * multiplier
             signatures[filled, coordinate] = np.minimum.reduceat(permuted, offsets[filled])
         values = scramble((signatures + multipliers).ravel())
-        sets = _as_sets(shingles, offsets)
+        sets = list(map(as_set, np.split(shingles, offsets[1:-1])))
         bounds = np.arange(len(batch) + 1) * coordinates
         yield pa.record_batch(
             {
@@ -216,17 +196,10 @@ def _links_to_heads(
             passed = _colliding(pa.RecordBatch.from_struct_array(sets), rule, rows)
             yield batch.select(["item", "other"]).take(passed[:, 0])
 
-    def confirmed(batches: Batches) -> Batches:
-        for batch in text_batches(batches, _SLICE_BYTES, "this"):
-            both, rows = stacked_ends(batch)
-            verdicts = list(starmap(_FullSets(both, rule).similar, rows.tolist()))
-            yield batch.select(["item", "other"]).filter(pa.array(verdicts))
-
     sketched = with_both_ends(pairs, sketches.select("item", F.struct("n_shingles", "sketch")))
-    candidates = work.materialize(sketched.mapInArrow(colliding, _LINKS))
+    candidates = work.materialize(sketched.mapInArrow(colliding, LINKS))
     ends = candidates.select(F.explode(F.array("item", "other")).alias("item"))
-    written_out = with_both_ends(candidates, _texts_of(ends, texts, work))
-    return work.materialize(written_out.mapInArrow(confirmed, _LINKS))
+    return work.materialize(similar_pairs(candidates, _texts_of(ends, texts, work), rule.sets_of))
 
 
 def _links_among(
@@ -251,7 +224,7 @@ def _links_among(
 
     def confirmed(batch: pa.RecordBatch, tiles: Tiles) -> Batches:
         candidates = (_colliding(batch, rule, pairs) for pairs in open_pairs(batch, tiles))
-        yield spanning_links(batch, candidates, _FullSets(batch["text"], rule).similar)
+        yield spanning_links(batch, candidates, rule.sets_of(batch["text"]))
 
     schema = "largest long, item long, component long"
     found = compare_in_tiles(unsettled.join(sketches, "item"), contested, schema, tile_size)
@@ -267,7 +240,7 @@ def _links_among(
     )
     sized = members.join(work.materialize(totals), "bucket")
     written_out = sized.join(_texts_of(members, texts, work), "item")
-    return work.materialize(compare_in_tiles(written_out, confirmed, _LINKS, tile_size))
+    return work.materialize(compare_in_tiles(written_out, confirmed, LINKS, tile_size))
 
 
 def _texts_of(items: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
@@ -285,22 +258,3 @@ def _colliding(sets: pa.RecordBatch, rule: _Rule, pairs: np.ndarray) -> np.ndarr
     sizes = sets["n_shingles"].to_numpy()[pairs]
     enough = np.count_nonzero(these == those, axis=1) >= rule.min_matches
     return pairs[enough & (100 * sizes.min(axis=1) >= rule.min_percent * sizes.max(axis=1))]
-
-
-class _FullSets:
-    """The shingle sets of some texts, numbered without hashing so that comparisons are exact."""
-
-    def __init__(self, texts: pa.Array, rule: _Rule):
-        words, columns, offsets = _shingles(texts, rule.shingle_words)
-        numbers = next(columns).astype(np.int64)
-        for column in columns:
-            numbers = np.unique(numbers * (len(words) + 1) + column, return_inverse=True)[1]
-        self._sets, self._min_percent = _as_sets(numbers, offsets), rule.min_percent
-        self._holder = np.full(len(numbers) + len(words) + 1, -1)
-
-    def similar(self, this: int, that: int) -> bool:
-        """Whether the sets of two rows reach the threshold."""
-        these, those = self._sets[this], self._sets[that]
-        self._holder[these] = this
-        common = np.count_nonzero(self._holder[those] == this)
-        return is_similar(int(common), len(these) + len(those), self._min_percent)
