@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from math import ceil, log
@@ -15,7 +14,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.numbers import array_literal
 from skyledger.llm.license_templates import NAMES, NOTICES, Template
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and anything beyond ASCII.
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+_NORMALISE = ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS)
 
 # A vote is one number: the template in the high bits, and below them where it would start.
 _TEMPLATE_BITS = 40
@@ -45,8 +46,8 @@ def scan_licenses(
     and no matches, and texts of any length are read whole. Rows with a null or repeated id are
     scanned like all others. Other columns are ignored, and no rows give no rows.
     """
-    lowered = F.translate(F.col("text").cast("string"), ascii_uppercase, ascii_lowercase)
-    words = F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_WORD), 0)
+    spaced = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), *_NORMALISE)
+    words = F.array_remove(F.split(spaced, " "), "")
     files = docs.select("doc_id", words.alias("words"))
     vocabulary = sorted({word for template in templates for word in _words(template.text)})
     postings, entries = _index(templates, _inverse_frequencies(files, vocabulary), drift)
@@ -64,7 +65,7 @@ def scan_licenses(
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(_WORD, text.encode().lower().decode())
+    return [word for word in text.translate(str.maketrans(*_NORMALISE)).split(" ") if word]
 
 
 def _inverse_frequencies(files: DataFrame, vocabulary: list[str]) -> dict[str, float]:
