@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import Scratch
@@ -27,6 +27,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a column that Spark cannot inline.
+
+    A later filter would otherwise copy its expression into every lambda that uses it, where it is
+    evaluated again for each element.
+    """
+    return F.explode(F.array(value))
+
+
 def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     """The rows, of which those that share an id are reduced to the one with the greatest content.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import array_literal
+from skyledger.llm.corpus import computed_once
 from skyledger.llm.license_templates import NAMES, NOTICES, Template
 
 # A word is a run of ASCII letters, digits and anything beyond ASCII.
@@ -48,14 +49,14 @@ def scan_licenses(
     """
     spaced = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), *_NORMALISE)
     words = F.array_remove(F.split(spaced, " "), "")
-    files = docs.select("doc_id", words.alias("words"))
+    files = docs.select("doc_id", computed_once(words).alias("words"))
     vocabulary = sorted({word for template in templates for word in _words(template.text)})
     postings, entries = _index(templates, _inverse_frequencies(files, vocabulary), drift)
     entries = array_literal(entries, _ENTRY)
+    places = _agreed(F.col("votes"), entries)
     return (
-        files.withColumn("votes", _votes(F.col("words"), postings))
-        .withColumn("places", _agreed(F.col("votes"), entries))
-        .withColumn("found", _verified(F.col("words"), F.col("places"), entries, min_score))
+        files.withColumn("votes", computed_once(_votes(F.col("words"), postings)))
+        .withColumn("found", computed_once(_verified(F.col("words"), places, entries, min_score)))
         .select(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),

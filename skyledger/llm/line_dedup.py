@@ -26,7 +26,7 @@ from skyledger.llm.buckets import (
     unsettled_members,
 )
 from skyledger.llm.components import connected_components, with_components
-from skyledger.llm.corpus import Workspace, one_row_per_id, unused_name
+from skyledger.llm.corpus import Workspace, computed_once, one_row_per_id, unused_name
 from skyledger.llm.shingles import ShingleSets, shingled
 
 _SPACES = " \t\r\n"
@@ -142,8 +142,8 @@ def _rewritten(docs: DataFrame, split: Column, survivors: DataFrame, output: str
     return (
         docs.join(survivors, docs["doc_id"] == survivors["doc_id"], "left")
         .drop(survivors["doc_id"])
-        .withColumn(lines, split)
-        .withColumn(kept, F.sort_array(numbers))
+        .withColumn(lines, computed_once(split))
+        .withColumn(kept, computed_once(F.sort_array(numbers)))
         .withColumn("text", F.array_join(F.transform(kept, lambda n: F.col(lines)[n]), "\n"))
         .withColumn(output, counts)
         .drop(lines, kept)

@@ -58,6 +58,6 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_the_scan_splits_each_text_once_without_python_or_a_shuffle(spark, sample_dir):
     found = scan_licenses(spark.read.parquet(f"{sample_dir}/documents.parquet"))
-    plan = found._jdf.queryExecution().executedPlan().toString()
+    plan = found.where("size(matches) > 0")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("translate(") == 1
     assert not [node for node in ("Python", "Arrow", "Exchange", "from_json") if node in plan]

@@ -54,3 +54,10 @@ def test_a_document_that_loses_every_line_is_dropped(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
+
+
+def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
+    text = "\n".join(str(number) for number in range(3000))
+    kept = drop_repeated_lines(documents(spark, [(1, text)]))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("split(") == 1
+    assert rows_of(kept, "text") == [(text,)]
