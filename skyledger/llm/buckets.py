@@ -42,8 +42,8 @@ _POSTING_BYTES_AT_ONCE = 2**24
 _COMPARED_BYTES_AT_ONCE = 2**18
 _PAIRS_AT_ONCE = 2**12
 
-# A bucket is hot if, at the rate that one task sees, it would fill this share of a shard.
-_HOT_SHARE = 1 / 8
+# A bucket is hot if, at the rate that one task sees, it would get this many postings in all.
+_HOT_POSTINGS = _POSTINGS_PER_SHARD // 8
 _PLAIN, _HOT, _WARNING = range(3)
 
 
@@ -65,14 +65,13 @@ def shared_buckets(
     fields = pa.schema({"bucket": pa.int64(), "item": pa.int64(), **payload})
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(4 * partitions, ceil(expected_postings / _POSTINGS_PER_SHARD))
-    # Tasks pack about as many batches between them as there are shards.
-    hot_from = int(_HOT_SHARE * _POSTINGS_PER_SHARD / n_shards)
+    hot_share = _HOT_POSTINGS / max(expected_postings, 1)
     packed = ", ".join(["shard long", *(f"{name} binary" for name in (*fields.names, "kind"))])
     counted = f"{from_arrow_schema(fields).toDDL()}, size long, head long, hot boolean"
     ids = [name for name, sql_type in rows.dtypes if sql_type in ("bigint", "int")]
     postings = work.materialize(
         rows.sortWithinPartitions(*ids)
-        .mapInArrow(lambda batches: _packed(post(batches), n_shards, hot_from), packed)
+        .mapInArrow(lambda batches: _packed(post(batches), n_shards, hot_share), packed)
         .groupBy("shard")
         .applyInArrow(lambda shard: _shared(shard, fields), counted)
     )
@@ -231,12 +230,12 @@ def _grouped(buckets: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
     return order, starts, np.diff(starts, append=len(order)), *extremes
 
 
-def _packed(postings: Batches, n_shards: int, hot_from: int) -> Batches:
+def _packed(postings: Batches, n_shards: int, hot_share: float) -> Batches:
     """One row per shard, with an array for each field."""
     for batch in gathered(postings, _POSTING_BYTES_AT_ONCE):
         buckets, items = batch["bucket"].to_numpy(), batch["item"].to_numpy()
         order, starts, sizes, least, greatest = _grouped(buckets, items)
-        is_hot = (sizes >= hot_from) & (least < greatest)
+        is_hot = (sizes >= hot_share * len(batch)) & (least < greatest)
         hot, warnings = order[np.repeat(is_hot, sizes)], order[starts[is_hot]]
 
         sent = np.append(np.arange(len(batch)), warnings)

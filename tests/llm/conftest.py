@@ -4,6 +4,6 @@ import pytest
 
 
 @pytest.fixture
-def small_shards(as_if_large, monkeypatch):
-    """Shards of postings so small that a few copies make a bucket hot."""
-    monkeypatch.setattr("skyledger.llm.buckets._POSTINGS_PER_SHARD", 1024)
+def easily_hot(as_if_large, monkeypatch):
+    """A few postings make a bucket hot, so that both kinds of bucket occur."""
+    monkeypatch.setattr("skyledger.llm.buckets._HOT_POSTINGS", 8)

@@ -23,7 +23,7 @@ def test_a_long_path_and_a_star_each_become_one_component(spark, as_if_large):
     assert found == expected
 
 
-def test_only_shared_buckets_remain_and_a_hot_one_is_counted_whole(spark, small_shards):
+def test_only_shared_buckets_remain_and_a_hot_one_is_counted_whole(spark, easily_hot):
     # Bucket 0 is hot in the first task, and has a single posting in each of the others.
     bucket = "CASE WHEN id < 100 OR id % 100 = 0 THEN 0 WHEN id % 100 = 1 THEN -1 ELSE id END"
     postings = spark.range(0, 400, 1, 4).selectExpr(f"{bucket} AS bucket", "-id AS item")

@@ -12,7 +12,7 @@ def embeddings(spark, rows, element="float"):
     return frame.coalesce(3).selectExpr("*", "1 AS item", "2 AS digest", "3 AS n_links")
 
 
-def test_links_and_groups_are_those_of_all_pairs(spark, small_shards):
+def test_links_and_groups_are_those_of_all_pairs(spark, easily_hot):
     random = np.random.default_rng(0)
     centres = random.standard_normal((12, 24))[np.minimum(np.arange(500) // 30, 11)]
     clusters = centres + random.standard_normal((500, 24)) * random.uniform(0.02, 0.22, (500, 1))

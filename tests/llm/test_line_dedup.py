@@ -24,7 +24,7 @@ def without_repeats(texts):
     )
 
 
-def test_the_first_line_of_each_group_of_all_pairs_stays(spark, small_shards):
+def test_the_first_line_of_each_group_of_all_pairs_stays(spark, easily_hot):
     lines = [edited(prose(n % 8, 12 + 8 * (n % 8)), n % 5, n) for n in range(320)]
     lines.append(prose(99, 60))
     for step in range(25):

@@ -32,7 +32,7 @@ def families():
 
 
 @pytest.mark.parametrize("size", [2, 5])
-def test_the_groups_are_those_of_all_pairs(spark, small_shards, size):
+def test_the_groups_are_those_of_all_pairs(spark, easily_hot, size):
     texts = families()
     sets = {doc_id: shingles(text, size) for doc_id, text in texts.items()}
     expected = components_of(sets, are_near)

@@ -42,7 +42,7 @@ def test_merged_transforms_give_the_groups_of_equal_rotations(shards, depth):
 
 
 @pytest.mark.parametrize(("length", "group_bytes"), [(50, 2**21), (50, 400), (9, 2**21)])
-def test_exactly_the_repeated_windows_go(spark, small_shards, length, group_bytes):
+def test_exactly_the_repeated_windows_go(spark, easily_hot, length, group_bytes):
     passage, long_text = "".join(f"{n:03}," for n in range(40)), prose(7, 30_000)
     texts = [edited(prose(n % 3, 150), n % 7, n) for n in range(40)]
     texts += [f"{prose(n, 9)}<{passage[n - 45 : 2 * n - 45]}>{prose(-n, 9)}" for n in range(45, 60)]
