@@ -41,6 +41,7 @@ _POSTINGS_PER_SHARD = 2**20
 _POSTING_BYTES_AT_ONCE = 2**24
 _COMPARED_BYTES_AT_ONCE = 2**18
 _PAIRS_AT_ONCE = 2**12
+_BYTES_PER_MEMBER = 2**11
 
 # A bucket is hot if, at the rate that one task sees, it would get this many postings in all.
 _HOT_POSTINGS = _POSTINGS_PER_SHARD // 8
@@ -140,6 +141,21 @@ def unsettled_members(members: DataFrame, components: DataFrame, work: Workspace
     return in_mixed.withColumn("probe", F.col("component") != F.col("largest"))
 
 
+def with_texts(members: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """The members with their `text` from stored (item, text) rows, ready for tiling.
+
+    In `size` and `n_probes`, a long text counts as several members, which bounds a tile's bytes.
+    """
+    weight = 1 + F.octet_length("text") / _BYTES_PER_MEMBER
+    totals = (
+        members.join(texts.select("item", weight.alias("weight")), "item")
+        .groupBy("bucket")
+        .agg(F.expr("sum(weight) AS size"), F.expr("sum(weight) FILTER (WHERE probe) AS n_probes"))
+    )
+    sized = members.drop("size", "n_probes").join(work.materialize(totals), "bucket")
+    return sized.join(texts, "item")
+
+
 def open_pairs(batch: pa.RecordBatch, tiles: Tiles) -> Iterator[np.ndarray]:
     """The pairs of rows from different components in the tiles, a few thousand at a time."""
     item, component = batch["item"].to_numpy(), batch["component"].to_numpy()

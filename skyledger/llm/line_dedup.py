@@ -24,6 +24,7 @@ from skyledger.llm.buckets import (
     similar_pairs,
     spanning_links,
     unsettled_members,
+    with_texts,
 )
 from skyledger.llm.components import connected_components, with_components
 from skyledger.llm.corpus import Workspace, computed_once, one_row_per_id, unused_name
@@ -99,12 +100,12 @@ def _trimmed(text: Column) -> Column:
 
 
 def _texts_at(firsts: DataFrame, named: DataFrame) -> DataFrame:
-    """Each item's `line`, fetched by its place, so that no join has a common line as its key."""
+    """Each item's `text`, fetched by its place, so that no join has a common line as its key."""
     wanted = F.collect_list(F.struct("item", "place.line_no")).alias("wanted")
 
     def fetched(entry: Column) -> Column:
         line = _trimmed(F.col("lines")[entry.line_no])
-        return F.struct(entry.item.alias("item"), line.alias("line"))
+        return F.struct(entry.item.alias("item"), line.alias("text"))
 
     by_doc = named.join(firsts.groupBy("place.doc_id").agg(wanted), "doc_id")
     return by_doc.select(F.inline(F.transform("wanted", fetched)))
@@ -120,11 +121,11 @@ def _components(
     """The groups that the similar lines of the buckets form."""
 
     def links_in(batch: pa.RecordBatch, tiles: Tiles) -> Batches:
-        yield spanning_links(batch, open_pairs(batch, tiles), sets_of(batch["line"]))
+        yield spanning_links(batch, open_pairs(batch, tiles), sets_of(batch["text"]))
 
     links = work.materialize(similar_pairs(head_pairs(members), texts, sets_of))
     components = connected_components(links, work)
-    unsettled = unsettled_members(members, components, work).join(texts, "item")
+    unsettled = with_texts(unsettled_members(members, components, work), texts, work)
     links = work.materialize(compare_in_tiles(unsettled, links_in, LINKS, tile_size))
     return components if links.isEmpty() else connected_components(links.union(components), work)
 

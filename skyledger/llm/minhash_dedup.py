@@ -29,6 +29,7 @@ from skyledger.llm.buckets import (
     unsettled_members,
     with_both_ends,
     with_bucket_totals,
+    with_texts,
 )
 from skyledger.llm.components import connected_components
 from skyledger.llm.corpus import Workspace, one_row_per_id
@@ -38,9 +39,6 @@ from skyledger.operators.joins import look_up
 _SLICE_BYTES = 2**19
 _SIGNED = "doc_id long, n_shingles long, digest binary, signature binary, sketch binary"
 
-# In a tile of texts, so many shingles count as one more member.
-_SHINGLES_PER_MEMBER = 256
-
 
 class _Rule(NamedTuple):
     shingle_words: int
@@ -234,12 +232,7 @@ def _links_among(
         .withColumn("probe", F.col("component") != F.col("bucket"))
         .join(sketches, "item")
     )
-    weight = 1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER
-    totals = members.groupBy("bucket").agg(
-        F.sum(weight).alias("size"), F.sum(F.when(F.col("probe"), weight)).alias("n_probes")
-    )
-    sized = members.join(work.materialize(totals), "bucket")
-    written_out = sized.join(_texts_of(members, texts, work), "item")
+    written_out = with_texts(members, _texts_of(members, texts, work), work)
     return work.materialize(compare_in_tiles(written_out, confirmed, LINKS, tile_size))
 
 

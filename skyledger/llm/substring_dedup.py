@@ -27,6 +27,7 @@ from skyledger.llm.bwt import MAX_SHARD_BYTES, repeated_intervals, transform
 from skyledger.llm.corpus import Workspace, one_row_per_id
 from skyledger.operators.groups import with_group_values
 
+# Long texts are cut into overlapping slices, none of whose borders a passage crosses.
 _SLICE_BYTES = 2**17
 _MERGE_BYTES = 2**17
 
@@ -42,8 +43,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, group_bytes: int = 2**21)
     """Remove each byte of a `text` that lies in `length` bytes which a smaller `doc_id` has too.
 
     A window is the string of `length` bytes at one position. Its content picks an anchor within
-    it, and the first document with that anchor is its home, so equal windows have one home. Runs of
-    windows travel there as passages; only those whose anchor no other document has stay behind.
+    it, and the first slice of text with that anchor is its home, so equal windows have one. Runs of
+    windows travel there as passages; only those whose anchor occurs nowhere else stay behind.
     There, shards of passages are transformed and merged, which gives the intervals of equal
     windows (see `bwt`). A home of over `group_bytes` is split, and the windows that are new within
     their part meet in a second merge, dealt out by content. Hashes only route; bytes decide.
@@ -105,18 +106,26 @@ def _passages(texts: DataFrame, length: int, group_bytes: int, work: Workspace)
     )
 
     size = F.col("n_windows") + length - 1
-    sized = with_group_values(places, ["home"], "doc_id", home_bytes=(F.sum, size))
+    totals = {"home_bytes": (F.sum, size), "first": (F.min, "doc_id"), "last": (F.max, "doc_id")}
+    sized = with_group_values(places, ["home"], "doc_id", **totals).where("first < last")
     n_parts = F.ceil(F.col("home_bytes") / group_bytes)
     group = F.xxhash64("home", F.pmod(F.xxhash64("doc_id", "start"), n_parts))
     place = F.struct("start", "n_windows", group.alias("group"), (n_parts > 1).alias("split"))
+    within_slice = F.col("start") % _SLICE_BYTES
+    by_slice = sized.groupBy("doc_id", (F.col("start") - within_slice).alias("start"))
     return (
-        texts.join(sized.groupBy("doc_id").agg(F.collect_list(place).alias("places")), "doc_id")
+        slices.join(by_slice.agg(F.collect_list(place).alias("places")), ["doc_id", "start"])
         .select("doc_id", "text", F.inline("places"))
-        .withColumn("text", _piece("text", F.col("start"), F.col("n_windows"), length))
+        .withColumn("text", _piece("text", within_slice, F.col("n_windows"), length))
         .drop("n_windows")
     )
 
 
+def _slice_ids(doc_ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """An id for the slice at each position. Applied to that id, it gives the document's back."""
+    return doc_ids ^ scramble(positions // _SLICE_BYTES).view(np.int64)
+
+
 def _anchors(batches: Batches, length: int) -> Batches:
     """Post each run of windows under its anchor, which starts where eight bytes hash lowest."""
     n_choices = length - _anchor_bytes(length) + 1
@@ -139,7 +148,7 @@ def _anchors(batches: Batches, length: int) -> Batches:
         yield pa.record_batch(
             {
                 "bucket": bucket.view(np.int64),
-                "item": batch["doc_id"].to_numpy()[row],
+                "item": _slice_ids(batch["doc_id"].to_numpy()[row], start),
                 "start": start.astype(np.int32),
                 "n_windows": np.diff(firsts, append=len(windows)).astype(np.int16),
             }
@@ -149,8 +158,8 @@ def _anchors(batches: Batches, length: int) -> Batches:
 def _joined_runs(batches: Batches) -> Batches:
     """Runs of windows that follow each other in a document and have one home, as passages."""
     for batch in filter(len, batches):
-        doc, start, n_windows, home = (column.to_numpy() for column in batch.columns)
-        before = offsets_of(n_windows)
+        item, start, n_windows, home = (column.to_numpy() for column in batch.columns)
+        doc, before = _slice_ids(item, start), offsets_of(n_windows)
         firsts = run_starts(doc, home, start - before[:-1], start // _PASSAGE_WINDOWS)
         totals = np.diff(before[firsts], append=before[-1]).astype(np.int32)
         columns = [doc[firsts], start[firsts], totals, home[firsts]]
