@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import timestamp_literal
 from skyledger.operators import dimensions
-from skyledger.operators.changes import newer_rows
 from skyledger.operators.merge import INSERTED, KEPT, conflicting_keys, updated, winning_facts
 from skyledger.operators.numbering import number_rows
 from skyledger.schemas import (
@@ -144,7 +143,10 @@ def upsert_facts(
         only_newer: leave the facts that a later row has set, so that batches may come in any order.
         remarks: aggregates over a fact's loadable rows, to be shown beside its `merge_action`.
     """
-    merged, blocks = _merged_facts(load, staged, load_time, order_by, only_newer, remarks)
+    winners, blocks = _winners(load, staged, load_time, order_by, **remarks)
+    stored = load.read(TRACED_FACTS, blocks)
+    present = updated(stored, winners, TRACED_FACTS, order_by, only_newer, carry=list(remarks))
+    merged = _with_inserted(load, present, winners, stored)
     annotated = TRACED_FACTS.with_columns(**dict(merged.select("merge_action", *remarks).dtypes))
     if blocks is None:
         load.replace(annotated, merged)
@@ -157,8 +159,11 @@ def log_newer_facts(
     load: Load, staged: DataFrame, load_time: datetime, order_by: Sequence[str] = ("stage_id",)
 ) -> None:
     """Upsert as `upsert_facts` does with `only_newer`, but write only the facts that change."""
-    merged, _ = _merged_facts(load, staged, load_time, order_by, only_newer=True, remarks={})
-    log_changes(load, TRACED_FACTS, merged.where(F.col("merge_action") != KEPT))
+    winners, blocks = _winners(load, staged, load_time, order_by)
+    matches = load.read(TRACED_FACTS, blocks).join(winners, list(FACTS.key), "left_semi")
+    present = updated(matches, winners, TRACED_FACTS, order_by, only_newer=True)
+    changed = present.where(F.col("merge_action") != KEPT)
+    log_changes(load, TRACED_FACTS, _with_inserted(load, changed, winners, matches))
 
 
 def touched_blocks(load: Load, table: Table, rows: DataFrame) -> set[int] | None:
@@ -167,30 +172,27 @@ def touched_blocks(load: Load, table: Table, rows: DataFrame) -> set[int] | None
     return blocks if len(blocks) <= MAX_REWRITTEN_BLOCKS else None
 
 
-def _merged_facts(
-    load: Load,
-    staged: DataFrame,
-    load_time: datetime,
-    order_by: Sequence[str],
-    only_newer: bool,
-    remarks: dict[str, Column],
+def _winners(
+    load: Load, staged: DataFrame, load_time: datetime, order_by: Sequence[str], **remarks: Column
 ) -> tuple[DataFrame, set[int] | None]:
-    """The touched blocks' facts after the upsert, and those blocks. New ids have no gaps."""
-    table = TRACED_FACTS
-    load.create(table)
+    """The facts that the staged rows call for, stored, and the blocks that they fall in."""
+    load.create(FACTS)
     aggregates = (remark.alias(name) for name, remark in remarks.items())
     latest = winning_facts(staged.withColumnRenamed("id", "stage_id"), load, order_by, *aggregates)
     stamped = latest.withColumn("insert_time", timestamp_literal(load_time))
     # The last id is looked up ahead of the write, while the cluster is busy with this scan anyway.
-    winners, last_id = side_by_side(
-        load.spark, lambda: load.scratch.materialize(stamped), lambda: load.last_id(table)
+    winners, _ = side_by_side(
+        load.spark, lambda: load.scratch.materialize(stamped), lambda: load.last_id(FACTS)
     )
-    blocks = touched_blocks(load, table, winners)
-    stored = load.read(table, blocks)
-    absent = newer_rows(winners, stored, table.key).withColumn("merge_action", F.lit(INSERTED))
-    inserted = number_rows(absent, load.scratch, table.identity, start=last_id + 1)
-    present = updated(stored, winners, table, order_by, only_newer, carry=list(remarks))
-    return present.unionByName(inserted, allowMissingColumns=True), blocks
+    return winners, touched_blocks(load, FACTS, winners)
+
+
+def _with_inserted(load: Load, rows: DataFrame, winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows and the winners that are not stored, whose ids count on without gaps."""
+    absent = winners.join(stored, list(FACTS.key), "left_anti")
+    numbered = number_rows(absent, load.scratch, FACTS.identity, start=load.last_id(FACTS) + 1)
+    inserted = numbered.withColumn("merge_action", F.lit(INSERTED))
+    return rows.unionByName(inserted, allowMissingColumns=True)
 
 
 def _add_cities(load: Load, places: DataFrame) -> None:
