@@ -145,12 +145,14 @@ def _anchors(batches: Batches, length: int) -> Batches:
             bucket = scramble(bucket + words[anchors + shift])
         row = np.searchsorted(offsets, windows[firsts], "right") - 1
         start = batch["start"].to_numpy()[row] + windows[firsts] - offsets[row]
+        # Periodic text has the same anchor again and again, which one posting can stand for.
+        kept = run_starts(bucket, row, start // _PASSAGE_WINDOWS)
         yield pa.record_batch(
             {
-                "bucket": bucket.view(np.int64),
-                "item": _slice_ids(batch["doc_id"].to_numpy()[row], start),
-                "start": start.astype(np.int32),
-                "n_windows": np.diff(firsts, append=len(windows)).astype(np.int16),
+                "bucket": bucket[kept].view(np.int64),
+                "item": _slice_ids(batch["doc_id"].to_numpy()[row], start)[kept],
+                "start": start[kept].astype(np.int32),
+                "n_windows": np.diff(firsts[kept], append=len(windows)).astype(np.int16),
             }
         )
 
