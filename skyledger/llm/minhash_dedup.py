@@ -116,6 +116,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One document of each group of `near_duplicate_documents`, with all its columns."""
     docs = one_row_per_id(docs, "doc_id", "text")
     copies = near_duplicate_documents(docs, **options).where("NOT kept").select("doc_id")
+    # Stored apart, the ids have a measured size, by which Spark can spare shuffling the documents.
+    copies = Workspace(docs.sparkSession).materialize(copies)
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
