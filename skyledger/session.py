@@ -16,8 +16,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Response bodies compress to almost nothing, but take long to parse.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Every new plan is described to Spark's listeners, and a load makes hundreds.
     "spark.sql.ui.explainMode": "simple",
     # No job adds classes to its session, and looking for them slows the compiling of every stage.
