@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, count
+from math import inf
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,21 +44,29 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Elements, and words in a class, id or role, by which pages mark what surrounds their content.
-_CHROME_TAGS = frozenset("aside dialog footer form menu nav".split())
+_CHROME_TAGS = frozenset("aside dialog footer menu nav".split())
 _CHROME_NAMES = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social
-    sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies share social sponsor sponsored
+    subscribe""".split()
 )
+# These also occur on wrappers of the content, as in `content-sidebar-wrap` and `comments-open`.
+_DOUBTFUL_NAMES = frozenset("comment comments sidebar widget".split())
 # Classes such as `has-sidebar` describe the layout around an element, not the element.
-_LAYOUT_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
+_LAYOUT_WORDS = frozenset("category has no tag with".split())
+# A name in any case or in camel case, but no letters out of a generated id such as `5ad3f`.
+_NAME = re.compile(r"(?<![^\W_])([A-Za-z][a-z]+(?:[A-Z][a-z]+)*|[A-Z]+)\d*(?![^\W_])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Where a block lies, from the least to the most likely place for the main text.
 _CHROME, _PAGE, _MAIN, _ARTICLE = range(4)
 _GOOD, _BAD, _NEAR_GOOD, _SHORT = "good", "bad", "near good", "short"
 
+# How surely an element is no part of the content. Nested elements add up.
+_UNMARKED, _FORM, _DOUBTFUL, _SURE = 0, 1, 2, inf
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -77,7 +88,8 @@ def extract_main_text(
     The first pass calls a block good or bad by its length, stop-word density and link density and
     by the elements around it. The second gives each undecided block the label of its nearest
     decided neighbours. References are decoded, white space becomes one space, and the good blocks
-    are joined by one space in page order. Nothing is shuffled.
+    are joined by one space in page order. A page that yields nothing because a form or a layout
+    wrapper encloses its title is read again with those unmarked. Nothing is shuffled.
 
     `output` replaces a column of that name; all others pass through, nulls included. Null or empty
     html, or a page without content, gives an empty text. Pages of any length are read whole,
@@ -94,7 +106,22 @@ def extract_main_text(
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = _Segmenter().blocks_of(html)
+    segmenter = _Segmenter()
+    text = _good_text(segmenter.blocks_of(html), rules)
+    if not text and (wrappers := segmenter.wrappers()):
+        return _good_text(_Segmenter(wrappers).blocks_of(html), rules)
+    return text
+
+
+class _Block(NamedTuple):
+    text: str
+    link_density: float
+    tag: str
+    region: int
+    article: int | None
+
+
+def _good_text(blocks: list[_Block], rules: BlockRules) -> str:
     labels = [_first_pass(block, rules) for block in blocks]
     best = max((block.region for block in blocks), default=_PAGE)
     inside = [(block, label) for block, label in zip(blocks, labels) if block.region == best]
@@ -103,16 +130,17 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
         _GOOD not in labels or any(label == _GOOD or block.tag == "h1" for block, label in inside)
     )
     if bounded:
-        blocks, labels = zip(*inside)
+        blocks, labels = zip(*_leading_articles(inside))
     kept = _second_pass(labels, beyond=_GOOD if bounded else _BAD)
     return " ".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
-class _Block(NamedTuple):
-    text: str
-    link_density: float
-    tag: str
-    region: int
+def _leading_articles(labelled: list[tuple[_Block, str]]) -> list[tuple[_Block, str]]:
+    """Beside an article with the page's title and prose, the others are teasers or comments."""
+    titled = {block.article for block, _ in labelled if block.tag == "h1"}
+    if not any(label == _GOOD and block.article in titled for block, label in labelled):
+        return labelled
+    return [(block, label) for block, label in labelled if block.article in titled]
 
 
 def _first_pass(block: _Block, rules: BlockRules) -> str:
@@ -151,15 +179,20 @@ class _Element(NamedTuple):
     region: int = _PAGE
     in_link: bool = False
     unseen: bool = False
+    marks: float = _UNMARKED
+    article: int | None = None
+    number: int | None = None
+    parent: _Element | None = None
 
 
 class _Segmenter(HTMLParser):
-    """Cuts a page into blocks of visible text."""
+    """Cuts a page into blocks of visible text. `wrappers` are the numbers of layout elements."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int] = ()):
         super().__init__()
-        self._open, self._n_open = [_Element()], Counter()
+        self._open, self._n_open, self._numbers = [_Element()], Counter(), count()
         self._blocks, self._texts, self._link_chars = [], [], 0
+        self._wrappers, self._landmark = wrappers, _Element(marks=_SURE)
 
     def blocks_of(self, html: str) -> list[_Block]:
         # Browsers read `<![` as the start of a comment, where the parser would reject it.
@@ -168,6 +201,14 @@ class _Segmenter(HTMLParser):
         self._end_block()
         return self._blocks
 
+    def wrappers(self) -> set[int]:
+        """The elements around the least marked title, or around an article in a form."""
+        numbers, element = set(), self._landmark
+        while element.marks and element.parent:
+            numbers.add(element.number)
+            element = element.parent
+        return numbers
+
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCK_TAGS and not self._open[-1].unseen:
             self._end_block()
@@ -178,18 +219,11 @@ class _Segmenter(HTMLParser):
             self.handle_data(" ")
         if tag in _VOID_TAGS:
             return
-        parent, attributes = self._open[-1], {name: (value or "").lower() for name, value in attrs}
-        region = _region(tag, attributes, parent.region)
-        unseen = (
-            parent.unseen
-            or tag in _UNSEEN_TAGS
-            or "hidden" in attributes
-            or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
-            or (region == _CHROME != parent.region and tag not in _BLOCK_TAGS)
-        )
-        block_tag = tag if tag in _BLOCK_TAGS else parent.block_tag
-        in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, block_tag, region, in_link, unseen))
+        element = self._opened(tag, {name: value or "" for name, value in attrs})
+        is_landmark = tag == "h1" or (element.marks == _FORM and tag == "article")
+        if is_landmark and element.marks < self._landmark.marks:
+            self._landmark = element
+        self._open.append(element)
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -208,22 +242,55 @@ class _Segmenter(HTMLParser):
             self._texts.append(data)
             self._link_chars += len(data.strip()) if element.in_link else 0
 
+    def _opened(self, tag: str, attributes: dict[str, str]) -> _Element:
+        parent, number = self._open[-1], next(self._numbers)
+        kinds = tag, attributes.get("role", "").lower()
+        if "main" in kinds:
+            marks, region = _UNMARKED, max(parent.region, _MAIN)
+        else:
+            own = _SURE if parent.marks == _SURE else _mark(tag, attributes, parent.region)
+            marks = parent.marks + (_UNMARKED if own < _SURE and number in self._wrappers else own)
+            region = _CHROME if marks else _ARTICLE if "article" in kinds else parent.region
+        unseen = (
+            parent.unseen
+            or tag in _UNSEEN_TAGS
+            or "hidden" in attributes
+            or bool(_HIDDEN_STYLE.search(attributes.get("style", "").lower()))
+            or (region == _CHROME != parent.region and tag not in _BLOCK_TAGS)
+        )
+        block_tag = tag if tag in _BLOCK_TAGS else parent.block_tag
+        in_link = parent.in_link or (tag == "a" and "href" in attributes)
+        article = number if "article" in kinds else parent.article
+        return _Element(tag, block_tag, region, in_link, unseen, marks, article, number, parent)
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             element, link_density = self._open[-1], self._link_chars / len(text)
-            self._blocks.append(_Block(text, link_density, element.block_tag, element.region))
+            place = element.block_tag, element.region, element.article
+            self._blocks.append(_Block(text, link_density, *place))
         self._texts, self._link_chars = [], 0
 
 
-def _region(tag: str, attributes: dict[str, str], around: int) -> int:
-    if tag == "main" or attributes.get("role") == "main":
-        return max(around, _MAIN)
-    if around == _CHROME or tag in ("html", "body"):
-        return around
-    marks = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    names = set(re.findall("[a-z]+", _LAYOUT_CLASS.sub("", marks))) if marks else set()
+def _mark(tag: str, attributes: dict[str, str], around: int) -> float:
+    """How surely an element's own tag and names set it apart from the content."""
+    if tag in ("html", "body"):
+        return _UNMARKED
+    names = _names(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
     # A header inside the content holds its title.
-    page_header = around == _PAGE and "header" in (tag, *names)
+    page_header = around == _PAGE and (tag == "header" or "header" in names)
     if page_header or tag in _CHROME_TAGS or names & _CHROME_NAMES:
-        return _CHROME
-    return _ARTICLE if tag == "article" or attributes.get("role") == "article" else around
+        return _SURE
+    if names & _DOUBTFUL_NAMES:
+        return _DOUBTFUL
+    return _FORM if tag == "form" else _UNMARKED
+
+
+@lru_cache(maxsize=256)
+def _names(classes: str) -> frozenset[str]:
+    """The lower-case words in those of the classes that describe the element itself."""
+    names = set()
+    for name in classes.split():
+        words = [word.lower() for word in _NAME_WORD.findall(" ".join(_NAME.findall(name)))]
+        if _LAYOUT_WORDS.isdisjoint(words[:-1]):
+            names.update(words)
+    return frozenset(names)

@@ -11,7 +11,7 @@ from tests.support import rows_of
 FIRST, SECOND, OTHER = (f"It is the {prose(seed, 50)}" for seed in range(3))
 LINKS = '<div><a href="/a">Home</a> | <a href="/b">About us</a></div>'
 KEYWORDS = " ".join(f"keyword{n}" for n in range(30))
-SPLINTERS = "< > </ <p> </p> <li> <![ <!-- <svg> <article> <a/> & &# x".split()
+SPLINTERS = "< > </ <p> </p> <li> <![ <!-- <svg> <article> <form> <h1> <a/> & &# x".split()
 
 
 def test_everything_around_an_article_goes():
@@ -48,6 +48,40 @@ def test_blocks_are_judged_by_themselves_and_then_by_their_neighbours(html, text
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<form id="page">{}</form>',
+        '<div class="content-sidebar-wrap">{}</div>',
+        '<article class="post comments-open">{}</article>',
+        '<form><header><h1>The site</h1></header><div class="hasSidebar">{}</div></form>',
+        '<div id="post-5ad3f" class="kXAdQz">{}</div>',
+    ],
+)
+def test_a_wrapper_does_not_hide_the_article_nor_show_what_surrounds_it(wrapper):
+    sidebar = f'<div class="sidebar"><h1>About me</h1><p>{OTHER}</p></div>'
+    comments = f'<section id="comments"><article><p>{OTHER}</p></article></section>'
+    content = f"<nav>{LINKS}</nav>{sidebar}<h1>Title</h1><p>{FIRST}</p>{comments}"
+    assert main_text(wrapper.format(content)) == f"Title {FIRST}"
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (f"<form><article><p>{FIRST}</p></article><p>{OTHER}</p></form>", FIRST),
+        (f'<div class="cookieBanner">{OTHER}</div><p>{FIRST}<p id="AD2">{OTHER}', FIRST),
+        (f"<article><h1>A</h1><p>{FIRST}</article><article><h3>B</h3>{OTHER}", f"A {FIRST}"),
+        (f"<article><h1>A</h1><p>{FIRST}<article><p>{OTHER}</article></article>", f"A {FIRST}"),
+        (f"<article><h1>A</h1><article><p>{FIRST}</article></article>", f"A {FIRST}"),
+        (f'<div class="cookie-notice"><h1>Privacy</h1><p>{OTHER}</p></div>', ""),
+        (f'<div class="comments"><article><p>{OTHER}</p></article></div>', ""),
+        (f"<form><p>{OTHER}</p></form>", ""),
+    ],
+)
+def test_notices_teasers_and_comments_are_no_main_text(html, text):
+    assert main_text(html) == text
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
 @given(st.lists(st.sampled_from(SPLINTERS)))
 def test_broken_markup_never_fails(parts):
