@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import re
 import string
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import cycle, repeat, takewhile
 from math import ceil
 from operator import eq
 
@@ -20,6 +19,7 @@ from pyspark.sql.types import DataType
 
 from skyledger.llm.arrays import merged_spans
 from skyledger.llm.corpus import Workspace, unused_name
+from skyledger.operators.groups import union_all
 
 # A word is a run of ASCII letters, digits and anything beyond ASCII.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -29,6 +29,10 @@ _NORMALISE = bytes.maketrans(
     string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
 )
 
+# Each word of the items is spelt as one of these letters, and every other word as a blank. They
+# are few because the automaton tries a state's transitions one by one.
+_LETTERS, _OTHER_WORD = string.ascii_letters, " "
+
 _FINDINGS = (
     "struct<n_words: long, n_hit: long, items: array<string>,"
     " spans: array<struct<first_word: long, end_word: long, start: long, end: long>>>"
@@ -41,16 +45,17 @@ def find_contamination(
     item_fields: Sequence[str] = ("text",),
     window: int = 13,
     min_percent: int = 5,
-    max_automaton_bytes: int = 2**21,
+    max_automaton_bytes: int = 2**22,
     output: str = "contamination",
 ) -> DataFrame:
     """Add to each document where its `text` repeats `window` consecutive words of a test item.
 
     A-Z is lower-cased and punctuation ignored. Each of an item's `item_fields`, such as a question
     and its answer, is matched on its own, and as a whole if it has fewer words than the window.
-    Documents are not shuffled. A benchmark of up to `max_automaton_bytes` of text, which takes
-    about a hundred times that in each worker, is one automaton and one scan. A larger one is dealt
-    into parts of that size with one scan each, for the same result.
+    A benchmark of up to `max_automaton_bytes` of text, which takes about 25 times that in each
+    worker, is one automaton and one scan, and documents are not shuffled. A larger one is dealt
+    into parts of that size with one scan each, for the same result. Only their hits are stored,
+    and these are joined to the documents once, by `doc_id` and a digest of the text.
 
     The struct `output` replaces a column of that name. It holds `n_words`, `n_hit` (words inside a
     window), `items` (the distinct `item_id`s found, sorted as strings), `spans` (the runs of hit
@@ -66,15 +71,17 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_parts = ceil(size / max_automaton_bytes)
 
-    found = F.lit(None).cast(_FINDINGS)
-    for part in range(n_parts):
-        if part:
-            docs = Workspace(spark).materialize(docs)
+    def scan(part: int, earlier: Column = F.lit(None).cast(_FINDINGS)) -> Column:
         in_part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
         shared = spark.sparkContext.broadcast({"items": list(map(tuple, in_part.collect()))})
-        text = F.col("text").cast("string").cast("binary")
-        docs = docs.withColumn(output, _scanner(shared, window)(text, found))
-        found = F.col(output)
+        return _scanner(shared, window)(_text_bytes(), earlier)
+
+    if n_parts == 1:
+        docs = docs.withColumn(output, scan(0))
+    else:
+        docs = _with_hits(docs, map(scan, range(1, n_parts)), output)
+        docs = docs.withColumn(output, scan(0, F.col(output)))
+    found = F.col(output)
     contaminated = (found.n_hit > 0) & (100 * found.n_hit >= min_percent * found.n_words)
     return docs.withColumn(output, found.withField("contaminated", contaminated))
 
@@ -90,50 +97,73 @@ class WindowAutomaton:
     """Finds every occurrence of `window` consecutive words of an item in one pass over a text.
 
     Items are tiled with blocks of just over half a window, so every window holds a whole block.
-    The automaton has only these, which makes it as small as the items. Around a block that it
-    finds, the words of the text and of the item are compared to see how far the match reaches.
+    The automaton has only these, spelt with one letter per word, so it has at most one state per
+    word of the items. Where it finds a block's letters, the words of the text and of the item are
+    compared to see whether they match, and how far.
     """
 
     def __init__(self, items: Sequence[tuple[str | None, str]], window: int):
-        contexts = defaultdict(lambda: defaultdict(set))
+        known, self._contexts = {}, {}
         for item_id, text in items:
-            words = tuple(text.encode().translate(_NORMALISE).split())
-            needed = min(window, len(words))
-            size = needed if len(words) <= window else (window + 1) // 2
-            reach = needed - size
-            for start in range(0, len(words) - size + 1, size) if words else ():
-                end = start + size
-                before, after = words[max(start - reach, 0) : start], words[end : end + reach]
-                contexts[words[start:end]][before, after, reach].add(item_id)
-        self._automaton = ahocorasick.Automaton()
-        for block, around in contexts.items():
-            self._automaton.add_word(_spaced(block), (len(block), list(around.items())))
+            if words := text.encode().translate(_NORMALISE).split():
+                self._add(item_id, tuple(map(known.setdefault, words, words)), window)
+        self._letters = dict(zip(known, cycle(_LETTERS)))
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for block in self._contexts:
+            self._automaton.add_word(self._spelt(block))
         self._automaton.make_automaton()
 
-    def matches(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str | None]]]:
+    def matches(self, words: list[bytes]) -> Iterator[tuple[int, int, list[str | None]]]:
         """Runs of words, half-open, that windows cover, with the items of those windows."""
-        if not len(self._automaton):
+        if not self._contexts:
             return
-        text, counted, end = _spaced(words), 0, 0
-        for last, (size, around) in self._automaton.iter(text):
-            end, counted = end + text.count(" ", counted, last), last
-            start = end - size
-            for (before, after, reach), item_ids in around:
+        for last, size in self._automaton.iter(self._spelt(words)):
+            start, end = last + 1 - size, last + 1
+            contexts = self._contexts.get(tuple(words[start:end]), {})
+            for (before, after, reach), item_ids in contexts.items():
                 left = _agreement(before[::-1], words[max(start - reach, 0) : start][::-1])
                 right = _agreement(after, words[end : end + reach])
                 if left + right >= reach:
                     yield start - left, end + right, item_ids
 
+    def _spelt(self, words: Sequence[bytes]) -> str:
+        return "".join(map(self._letters.get, words, repeat(_OTHER_WORD)))
 
-def _spaced(words: Sequence[bytes]) -> str:
-    """The words with a space on both sides of each, and one character per byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
+    def _add(self, item_id: str | None, words: tuple[bytes, ...], window: int) -> None:
+        needed = min(window, len(words))
+        size = needed if len(words) <= window else (window + 1) // 2
+        reach = needed - size
+        for start in range(0, len(words) - size + 1, size):
+            end = start + size
+            context = words[max(start - reach, 0) : start], words[end : end + reach], reach
+            contexts = self._contexts.setdefault(words[start:end], {})
+            if (item_ids := contexts.setdefault(context, [item_id]))[-1] != item_id:
+                item_ids.append(item_id)
 
 
 def _agreement(these: Sequence[bytes], those: Sequence[bytes]) -> int:
     return sum(takewhile(bool, map(eq, these, those)))
 
 
+def _text_bytes() -> Column:
+    return F.col("text").cast("string").cast("binary")
+
+
+def _with_hits(docs: DataFrame, scans: Iterable[Column], output: str) -> DataFrame:
+    """The documents with the `items` and `spans` that all the scans find; null if there are none.
+
+    The id in the key spreads the copies of one text over all tasks.
+    """
+    work, name = Workspace(docs.sparkSession), unused_name(docs, f"{output}_key")
+    key = F.struct(F.xxhash64("doc_id").alias("id"), F.sha2(_text_bytes(), 256).alias("digest"))
+    hits = (docs.select(key.alias(name), scan.alias("found")) for scan in scans)
+    stored = (work.materialize(part.where("found.n_hit > 0").distinct()) for part in hits)
+    merged = (F.flatten(F.collect_list(f"found.{f}")).alias(f) for f in ("items", "spans"))
+    by_doc = union_all(stored).groupBy(name).agg(F.struct(*merged).alias(output))
+    keyed = docs.withColumn(name, key).drop(output)
+    return keyed.join(work.materialize(by_doc), name, "left").drop(name)
+
+
 def _scanner(shared: Broadcast, window: int) -> Callable[[Column, Column], Column]:
     """A function of the texts and of what earlier scans found in them."""
     result_type = DataType.fromDDL(_FINDINGS)
@@ -157,7 +187,7 @@ def _findings(automaton: WindowAutomaton, text: bytes, earlier: dict) -> dict:
     items = set(earlier.get("items", ()))
     for first, end, item_ids in automaton.matches(words):
         hits.add((first, end))
-        items |= item_ids
+        items.update(item_ids)
     places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))] if hits else []
     spans = merged_spans(hits)
     return {

@@ -59,9 +59,12 @@ def test_a_twentieth_of_the_words_condemns_a_document(spark):
     assert rows_of(kept) == rows_of(docs.where("doc_id > 1"))
 
 
-def test_odd_rows_have_defined_results(spark):
+@pytest.mark.parametrize("automaton_bytes", [2**21, 4])
+def test_odd_rows_have_defined_results(spark, automaton_bytes):
     items = [(1, None), (2, ""), (3, "?!"), (None, "One"), (5, "w59999"), (5, "w59999"), (5, "w0")]
-    found = find_contamination(documents(spark, ODD_DOCS), benchmark(spark, items))
+    docs = documents(spark, ODD_DOCS)
+    found = find_contamination(docs, benchmark(spark, items), max_automaton_bytes=automaton_bytes)
+    assert found.columns == [*docs.columns, "contamination"]
     found = found.select("doc_id", "contamination.*").drop("spans")
     assert len(found.collect()) == len(ODD_DOCS)
     assert rows_of(found.where("n_hit > 0 OR doc_id IN (1, 2, 3)")) == [
@@ -71,6 +74,13 @@ def test_odd_rows_have_defined_results(spark):
     ]
 
 
+def test_the_parts_of_a_benchmark_tell_rows_with_one_id_apart(spark):
+    docs = documents(spark, ODD_DOCS).selectExpr("*", "0 AS found", "0 AS contamination")
+    items = benchmark(spark, enumerate(["twice", "lesser", "the other", "an id", "a row"]))
+    in_parts = find_contamination(docs, items, max_automaton_bytes=10)
+    assert rows_of(in_parts) == rows_of(find_contamination(docs, items))
+
+
 def test_empty_tables_hit_nothing(spark):
     assert drop_contaminated(documents(spark, ODD_DOCS), benchmark(spark, [])).count() == 13
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, "x")])).count() == 0
