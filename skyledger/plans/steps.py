@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import timestamp_literal
@@ -166,10 +166,18 @@ def log_newer_facts(
     log_changes(load, TRACED_FACTS, _with_inserted(load, changed, winners, matches))
 
 
-def touched_blocks(load: Load, table: Table, rows: DataFrame) -> set[int] | None:
-    """The blocks of the table that the rows fall in; None if they are too many to name."""
-    blocks = load.layout(table).blocks_of(rows)
-    return blocks if len(blocks) <= MAX_REWRITTEN_BLOCKS else None
+def stored_with_blocks(
+    load: Load, table: Table, rows: DataFrame
+) -> tuple[DataFrame, set[int] | None]:
+    """The rows, stored, and the blocks of the table that they fall in; None if too many to name.
+
+    The writing tasks note the blocks, which spares a second scan. The calendar bounds their number.
+    """
+    seen = Observation()
+    noted = rows.observe(seen, F.collect_set(load.layout(table).block()).alias("blocks"))
+    stored = load.scratch.materialize(noted)
+    blocks = set(seen.get["blocks"])
+    return stored, blocks if len(blocks) <= MAX_REWRITTEN_BLOCKS else None
 
 
 def _winners(
@@ -181,10 +189,10 @@ def _winners(
     latest = winning_facts(staged.withColumnRenamed("id", "stage_id"), load, order_by, *aggregates)
     stamped = latest.withColumn("insert_time", timestamp_literal(load_time))
     # The last id is looked up ahead of the write, while the cluster is busy with this scan anyway.
-    winners, _ = side_by_side(
-        load.spark, lambda: load.scratch.materialize(stamped), lambda: load.last_id(FACTS)
+    winners_and_blocks, _ = side_by_side(
+        load.spark, lambda: stored_with_blocks(load, FACTS, stamped), lambda: load.last_id(FACTS)
     )
-    return winners, touched_blocks(load, FACTS, winners)
+    return winners_and_blocks
 
 
 def _with_inserted(load: Load, rows: DataFrame, winners: DataFrame, stored: DataFrame) -> DataFrame:

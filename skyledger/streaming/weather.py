@@ -12,7 +12,7 @@ from skyledger.operators.groups import latest_per_key
 from skyledger.operators.joins import look_up
 from skyledger.operators.merge import has_values
 from skyledger.operators.star import Star
-from skyledger.plans.steps import log_changes, touched_blocks
+from skyledger.plans.steps import log_changes, stored_with_blocks
 from skyledger.schemas import STAGING, Table
 from skyledger.sources.warehouse import Load, read_table
 from skyledger.streaming.runner import Pace, StreamJob
@@ -103,8 +103,7 @@ def stream_record_alerts(
 
 def _update_means(load: Load, temps: DataFrame) -> None:
     key = LATEST_TEMPS.key
-    latest = load.scratch.materialize(latest_per_key(temps, key, ["id"]))
-    blocks = touched_blocks(load, LATEST_TEMPS, latest)
+    latest, blocks = stored_with_blocks(load, LATEST_TEMPS, latest_per_key(temps, key, ["id"]))
     corrections = newer_rows(latest, load.read(LATEST_TEMPS, blocks), key, ["id"])
     log_changes(load, LATEST_TEMPS, corrections)
     dates = latest.select("date").distinct()
