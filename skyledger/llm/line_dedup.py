@@ -74,15 +74,10 @@ def dedup_lines(
         firsts = work.materialize(lines.groupBy("item").agg(first_place))
         members = shared_buckets(lines.select("item", "line"), post, firsts.count() * bands, work)
         candidates = firsts.join(members.select("item").distinct(), "item", "left_semi")
-        texts = work.materialize(_texts_at(candidates, named))
+        candidates = work.materialize(_with_texts_at(candidates, named))
+        texts = candidates.select("item", "text")
         components = _components(members, texts, sets_of, tile_size, work)
-        survivors = Workspace(spark).materialize(
-            with_components(firsts, components)
-            .groupBy("component")
-            .agg(F.min("place").alias("place"))
-            .groupBy("place.doc_id")
-            .agg(F.sort_array(F.collect_list("place.line_no")).alias("survivors"))
-        )
+        survivors = Workspace(spark).materialize(_survivors(firsts, candidates, components))
     return _rewritten(docs, split, survivors, output)
 
 
@@ -99,16 +94,37 @@ def _trimmed(text: Column) -> Column:
     return F.when(reduce(or_, edges), F.btrim(text, F.lit(_SPACES))).otherwise(text)
 
 
-def _texts_at(firsts: DataFrame, named: DataFrame) -> DataFrame:
-    """Each item's `text`, fetched by its place, so that no join has a common line as its key."""
+def _with_texts_at(firsts: DataFrame, named: DataFrame) -> DataFrame:
+    """Add each item's `text`, fetched by its `place`, so that no join has a common line as key."""
     wanted = F.collect_list(F.struct("item", "place.line_no")).alias("wanted")
 
     def fetched(entry: Column) -> Column:
-        line = _trimmed(F.col("lines")[entry.line_no])
-        return F.struct(entry.item.alias("item"), line.alias("text"))
+        return entry.withField("text", _trimmed(F.col("lines")[entry.line_no]))
 
-    by_doc = named.join(firsts.groupBy("place.doc_id").agg(wanted), "doc_id")
-    return by_doc.select(F.inline(F.transform("wanted", fetched)))
+    return (
+        named.join(firsts.groupBy("place.doc_id").agg(wanted), "doc_id")
+        .select("doc_id", F.inline(F.transform("wanted", fetched)))
+        .select("item", F.struct("doc_id", "line_no").alias("place"), "text")
+    )
+
+
+def _survivors(firsts: DataFrame, candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """Per document, the numbers of the lines that come first among those equal or linked to them.
+
+    Only candidates can lose to a different line, so all other lines are shuffled just once.
+    """
+    winners = with_components(candidates, components).groupBy("component").agg(F.min("place"))
+    roles = {"distinct": firsts, "contested": candidates, "won": winners.toDF("component", "place")}
+    places = (
+        rows.select("place.doc_id", F.col("place.line_no").alias(role))
+        for role, rows in roles.items()
+    )
+    distinct, contested, won = map(F.collect_list, roles)
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), places)
+        .groupBy("doc_id")
+        .agg(F.concat(F.array_except(distinct, contested), won).alias("survivors"))
+    )
 
 
 def _components(
