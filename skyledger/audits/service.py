@@ -63,7 +63,8 @@ def revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Each run's last word on a city and date is compared with that of the run before, at every
     age. Revisions at an age of five days or more show that the window of a run is too short.
     """
-    reports = (
+    # The reports are counted before they are reduced, and storing them spares a second parse.
+    reports = Scratch(spark).materialize(
         extract.distinct_observations(read_table(spark, data_dir, API_RESPONSES))
         .withColumn("age_days", F.datediff("run_date", "date"))
         .where(is_finite())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ ROWS_PER_TASK = 2**17
 
 _PROBE_BUCKETS = 2**14
 
+# By default Spark streams rows into this many shuffle partitions, and buffers them for more. So the
+# shares of a sort may grow by `_MAX_SHARE_GROWTH` before their number goes beyond it.
+_STREAMED_PARTITIONS = 200
+_MAX_SHARE_GROWTH = 16
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name."""
@@ -22,21 +28,28 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], *aggregates: Column
+    rows: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    *aggregates: Column,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """The last row of each key, with any further `aggregates` over all the key's rows.
 
-    Rows that tie in `order_by` must be copies. Being an aggregation, this sends at most one row
-    per key out of each task, however often the key repeats.
+    Rows that tie in `order_by` must be copies. To pick strings, or to order by several columns,
+    each task sorts all its rows, and a slice of a compressed file can hold many millions. Such rows
+    are therefore counted now, which costs a scan of their keys, and dealt out in small shares.
     """
     values = [column for column in rows.columns if column not in key]
     if len(order_by) == 1 and "string" not in (dict(rows.dtypes)[column] for column in values):
         # Picking column by column keeps numeric tables in Spark's fast hash aggregation.
         picks = [F.max_by(column, order_by[0]).alias(column) for column in values]
+        parts = [rows]
     else:
         latest = F.max_by(F.struct(*values), F.struct(*order_by))
         picks = [latest[column].alias(column) for column in values]
-    return rows.groupBy(*key).agg(*picks, *aggregates)
+        parts = _dealt_for_sorting(rows, key, order_by, rows_per_task)
+    return union_all(part.groupBy(*key).agg(*picks, *aggregates) for part in parts)
 
 
 def crowded_keys(
@@ -47,11 +60,8 @@ def crowded_keys(
     The rows are counted now, in a fixed number of hash buckets, which costs a scan but hardly any
     shuffle. Keys that share a bucket with a crowded one count as crowded too.
     """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(_PROBE_BUCKETS))
-    sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
-    limit = max(max_rows, 4 * sum(sizes["count"]) / _PROBE_BUCKETS)
-    crowded = [number for number, size in zip(sizes["bucket"], sizes["count"]) if size > limit]
-    return bucket.isin(crowded) if crowded else None
+    crowded = _crowded_buckets(_bucket_sizes(rows, key), max_rows)
+    return _bucket_of(key).isin(crowded) if crowded else None
 
 
 def salt_of(column: str) -> Column:
@@ -92,3 +102,46 @@ def top_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
     return rows.withColumn(rank, place).where(F.col(rank) <= n)
+
+
+def _dealt_for_sorting(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], rows_per_task: int
+) -> list[DataFrame]:
+    """The rows in parts that have no key in common, each partitioned into shares of bounded size.
+
+    An ordinary key lies in one share, so aggregating it takes no further shuffle. A crowded one is
+    spread by `order_by`, and only one row from each of its shares travels on.
+    """
+
+    def dealt(part: DataFrame, row_count: int, *columns: str) -> DataFrame:
+        shares = max(1, ceil(row_count / rows_per_task))
+        tasks = max(min(shares, _STREAMED_PARTITIONS), ceil(shares / _MAX_SHARE_GROWTH))
+        return part.repartition(tasks, *columns)
+
+    sizes = _bucket_sizes(rows, key)
+    total = sum(sizes.values())
+    if total <= rows_per_task:
+        return [rows]
+    crowded = _crowded_buckets(sizes, rows_per_task)
+    if not crowded:
+        return [dealt(rows, total, *key)]
+    is_crowded = _bucket_of(key).isin(crowded)
+    crowd = sum(sizes[bucket] for bucket in crowded)
+    return [
+        dealt(rows.where(~is_crowded), total - crowd, *key),
+        dealt(rows.where(is_crowded), crowd, *key, *order_by),
+    ]
+
+
+def _bucket_of(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(_PROBE_BUCKETS))
+
+
+def _bucket_sizes(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    sizes = rows.groupBy(_bucket_of(key).alias("bucket")).count().toArrow().to_pydict()
+    return dict(zip(sizes["bucket"], sizes["count"]))
+
+
+def _crowded_buckets(sizes: dict[int, int], max_rows: int) -> list[int]:
+    limit = max(max_rows, 4 * sum(sizes.values()) / _PROBE_BUCKETS)
+    return [bucket for bucket, size in sizes.items() if size > limit]

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import groupby
 from random import Random
 from statistics import median
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.clustering import k_means
-from skyledger.operators.groups import crowded_keys, with_group_values
+from skyledger.operators.groups import (
+    ROWS_PER_TASK,
+    crowded_keys,
+    latest_per_key,
+    with_group_values,
+)
 from skyledger.operators.joins import look_up
 from skyledger.operators.medians import group_medians
 from skyledger.operators.neighbours import nearest_neighbours, slabs_per_level
 from skyledger.operators.numbering import in_order, number_rows, rank_descending
 from skyledger.operators.versions import successive_versions
+from skyledger.plans.staging import compacted
 from skyledger.sources.scratch import Scratch
 from tests.support import changed_settings, rows_of
 
@@ -65,6 +72,40 @@ def test_only_keys_with_many_rows_are_crowded(spark):
     assert crowded_keys(rows, ["key"]) is None
 
 
+def test_compacting_never_sorts_a_large_input_partition_whole(spark):
+    cities = 2 * ROWS_PER_TASK
+    staged = spark.range(2 * cities, numPartitions=1).selectExpr(
+        "id",
+        f"string(id % {cities}) AS city",
+        "date_add(DATE'2025-03-01', int(id % 2)) AS date",
+        "'Fair' AS conditions",
+    )
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        latest = compacted(staged)
+        tasks = latest.groupBy(F.spark_partition_id()).agg(F.sum("version_count"), F.min("id"))
+        _, sorted_rows, first_ids = zip(*rows_of(tasks))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.rpartition("Exchange")[2]
+    assert max(sorted_rows) < 1.1 * ROWS_PER_TASK
+    assert (sum(sorted_rows), min(first_ids)) == (2 * cities, cities)
+
+
+@pytest.mark.parametrize("hot_key, other_keys", [("hot", 200), (None, 200), ("hot", 0)])
+def test_latest_rows_of_a_crowded_key_are_picked_in_many_tasks(spark, hot_key, other_keys):
+    keys = [hot_key] * 2000 + [str(number) for number in range(other_keys)] * 2
+    Random(7).shuffle(keys)
+    notes = [None if number % 2 else f"note {number}" for number in range(len(keys))]
+    rows, counts = frame(spark, key=keys, id=range(len(keys)), note=notes), Counter(keys)
+    with patch.object(type(rows), "groupBy", autospec=True, side_effect=type(rows).groupBy) as spy:
+        latest = latest_per_key(rows, ["key"], ["id"], F.count("*"), rows_per_task=100)
+    expected = {key: (key, number, notes[number], counts[key]) for number, key in enumerate(keys)}
+    assert Counter(rows_of(latest)) == Counter(expected.values())
+    grouped = [call.args[0] for call in spy.call_args_list if isinstance(call.args[1], str)]
+    tasks = [n for part in grouped for n in Counter(rows_of(part, F.spark_partition_id())).values()]
+    assert sum(tasks) == len(keys)
+    assert max(tasks) < 200
+
+
 def test_a_lookup_spreads_a_hot_key_over_all_tasks(spark, scratch):
     keys = [0] * 2000 + [1, 2, None]
     stored = scratch.materialize(frame(spark, key=[0, 1, 9], name=["hot", "cold", "unused"]))
